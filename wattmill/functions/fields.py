@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattmill.functions import text
+from wattmill.functions import clock, text
 
 # What spreadsheets and data-frame tools write for "no value".
 MISSING_MARKERS = (
@@ -17,7 +17,10 @@ MISSING_MARKERS = (
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-_TIME = r"\A\d{1,2}/\d{1,2}/(?!0000)\d{4} \d{1,2}:\d{1,2}\z"
+# Looking these up gives what the general rule would, and spares nearly all rows three regular expressions.
+_USUAL_LABELS = ("Weekday", "Weekend", "Light_Load", "Medium_Load", "Maximum_Load", *clock.ENGLISH_DAY_NAMES)
+
+_TIME = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (\d\d?:\d\d?)\z"
 _NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _INTEGER = r"\A *+[+-]?\d++ *+\z"
 _CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
@@ -34,15 +37,8 @@ def is_unreadable(field: Column, value: Column) -> Column:
 
 def read_time(field: Column) -> Column:
     """``day/month/year hour:minute`` as wall-clock time; leading zeros are optional."""
-    parts = F.split(F.translate(field, " :", "//"), "/")
-    day, month, year, hour, minute = (F.get(parts, place).try_cast("int") for place in range(5))
-    return F.when(field.rlike(_TIME), F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0)))
-
-
-def read_time_or_fail(field: Column) -> Column:
-    """Like ``read_time``, but an unreadable field fails the job and is named in the error."""
-    failure = F.raise_error(F.concat(F.lit("unreadable time: "), field))
-    return F.coalesce(read_time(field), F.when(~is_missing(field), failure))
+    year_first = F.regexp_replace(field, _TIME, "$3-$2-$1 $4")
+    return F.when(field.rlike(_TIME), year_first.try_cast("timestamp_ntz"))
 
 
 def read_number(field: Column) -> Column:
@@ -62,7 +58,9 @@ def read_text(field: Column) -> Column:
 
 def read_label(field: Column) -> Column:
     """A category label in its one spelling: ``' LIGHT_load'`` gives ``'Light_Load'``."""
-    return text.title_case(text.strip(read_text(field)))
+    spellings = ", ".join(f"'{label.lower()}', '{label}'" for label in _USUAL_LABELS)
+    usual = F.try_element_at(F.expr(f"map({spellings})"), F.lower(F.trim(field)))
+    return F.coalesce(usual, text.title_case(text.strip(read_text(field))))
 
 
 def split_csv_line(line: Column) -> Column:

@@ -27,7 +27,10 @@ class LedgerLoad:
         self.ledger = StoredTable(spark, f"{folder}/ledger")
 
     def run(self, source: str) -> int:
-        """Handle the files in ``source`` that the ledger does not have, and return how many there were."""
+        """Handle the files in ``source`` that the ledger does not have, and return how many there were.
+
+        Files delivered before the earliest of those are not even opened.
+        """
         pending = csv_files.list_files(self.spark, source)
         if self.ledger.exists:
             pending = pending.join(self.ledger.read().select("file_id"), "file_id", "left_anti")
@@ -36,7 +39,8 @@ class LedgerLoad:
         if not count:
             return 0
 
-        lines = csv_files.lines_of_scan(self._scan_since(source, since)).join(pending, "file_id", "left_semi")
+        recent = F.coalesce(F.col("delivered_at") >= F.lit(since).cast("timestamp_ntz"), F.lit(True))
+        lines = csv_files.read_lines(self.spark, source, only=recent).join(pending, "file_id", "left_semi")
         parsed, fingerprints = in_parallel(
             self.spark,
             lambda: materialize(exports.parse_lines(lines)),
@@ -53,12 +57,6 @@ class LedgerLoad:
         self.ledger.append(entries, run, runs=run)
         return count
 
-    def _scan_since(self, source: str, since: str | None) -> DataFrame:
-        """Files delivered before the earliest pending one are not even opened."""
-        delivered = csv_files.file_identity(F.col("path"))["delivered_at"]
-        earlier = delivered < F.lit(since).cast("timestamp_ntz")
-        return csv_files.scan_text(self.spark.read, source).where(~earlier.eqNullSafe(True))
-
     def _judge(self, pending: DataFrame, parsed: DataFrame, fingerprints: DataFrame) -> DataFrame:
         """New ledger rows. Of a meter's equal files, the one already loaded or else the earliest is the original."""
         tallies = parsed.groupBy("file_id").agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmill.functions import clock
 from wattmill.jobs.load import with_reading_day
 from wattmill.operators.cleaning import clean_records, rejected_records
 from wattmill.operators.selection import timed
@@ -14,9 +15,15 @@ from wattmill.sources.stored import StoredTable
 from wattmill.sources.tables import SOURCE_COLUMNS
 
 
-def quarantine_records(feed: DataFrame, quarantine: StoredTable, need_time: bool = False) -> StoredTable:
-    """Add the unreadable records of ``feed`` to a table divided by ``arrival_month``, each only once."""
-    rejected = rejected_records(feed, need_time).withColumn("arrival_month", F.trunc(F.to_date("arrived_at"), "month"))
+def quarantine_records(
+    feed: DataFrame, quarantine: StoredTable, need_time: bool = False, strict: bool = False
+) -> StoredTable:
+    """Add the unreadable records of ``feed`` to a table divided by ``arrival_month``, each only once.
+
+    With ``strict``, an unreadable time fails the job and the table stays as it was.
+    """
+    month = clock.month_start(F.to_date("arrived_at"))
+    rejected = rejected_records(feed, need_time, strict).withColumn("arrival_month", month)
     return quarantine.merge(rejected, lambda rows: rows.dropDuplicates(["record_id"]))
 
 

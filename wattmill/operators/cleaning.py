@@ -12,7 +12,7 @@ from wattmill.distributed.ordering import ranked
 from wattmill.distributed.skew import fits_broadcast, join_lookup
 from wattmill.functions import fields, text
 from wattmill.operators.selection import having
-from wattmill.sources.tables import LABEL_COLUMNS
+from wattmill.sources.tables import LABEL_COLUMNS, SOURCE_COLUMNS
 
 # Text column of the feed -> the typed column it becomes, and how it is read.
 _FEED_FIELDS = {
@@ -38,35 +38,41 @@ def normalize_labels(rows: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) ->
     return rows.withColumns({column: fields.read_label(F.col(column)) for column in columns})
 
 
-def _unreadable() -> dict[str, Column]:
-    return {raw: fields.is_unreadable(F.col(raw), read(F.col(raw))) for raw, (_, read) in _FEED_FIELDS.items()}
-
-
-def _any_unreadable() -> Column:
-    return F.greatest(*_unreadable().values())
-
-
 def clean_records(feed: DataFrame, strict: bool = False) -> DataFrame:
     """Typed readings from the records whose time and numbers are all readable or missing.
 
     With ``strict``, an unreadable time fails the job instead of being left to the quarantine.
     """
-    if strict:
-        feed = feed.where(fields.read_time_or_fail(F.col("date_text")).isNotNull() | fields.is_missing(F.col("date_text")))
-    typed = [read(F.col(raw)).alias(name) for raw, (name, read) in _FEED_FIELDS.items()]
-    kept = feed.where(~_any_unreadable())
-    return normalize_labels(kept.select("record_id", "meter_id", "plant_id", *typed, *LABEL_COLUMNS, "arrived_at"))
+    kept = _read_fields(feed, strict).where("readable")
+    return normalize_labels(kept.select("record_id", "meter_id", "plant_id", *SOURCE_COLUMNS, "arrived_at"))
 
 
-def rejected_records(feed: DataFrame, need_time: bool = False) -> DataFrame:
+def rejected_records(feed: DataFrame, need_time: bool = False, strict: bool = False) -> DataFrame:
     """The distinct records that ``clean_records`` leaves out, whole, with a map of their ``unreadable`` fields.
 
     With ``need_time``, records whose time is missing are rejected too; their map may be empty.
     """
-    flags = _unreadable()
-    entries = F.array(*[F.when(flag, F.struct(F.lit(raw), F.col(raw).alias("text"))) for raw, flag in flags.items()])
-    rejected = _any_unreadable() | (fields.is_missing(F.col("date_text")) if need_time else F.lit(False))
-    return feed.where(rejected).distinct().withColumn("unreadable", F.map_from_entries(F.array_compact(entries)))
+    texts = F.create_map(*[part for raw in _FEED_FIELDS for part in (F.lit(raw), f"unreadable_{raw}")])
+    return (
+        _read_fields(feed, strict)
+        .where("NOT readable OR reading_ts IS NULL" if need_time else "NOT readable")
+        .distinct()
+        .select(*feed.columns, F.map_filter(texts, lambda _, raw_value: raw_value.isNotNull()).alias("unreadable"))
+    )
+
+
+def _read_fields(feed: DataFrame, strict: bool) -> DataFrame:
+    """Add the typed columns, the text of each field again if it is unreadable, and whether none is."""
+    typed = feed.withColumns({name: read(F.col(raw)) for raw, (name, read) in _FEED_FIELDS.items()})
+    complaints = {raw: F.col(raw) for raw in _FEED_FIELDS}
+    if strict:
+        message = F.format_string("record %d has the unreadable time '%s'", "record_id", "date_text")
+        complaints["date_text"] = F.raise_error(message).cast("string")
+    unreadable = {
+        f"unreadable_{raw}": F.when(fields.is_unreadable(F.col(raw), F.col(name)), complaints[raw])
+        for raw, (name, _) in _FEED_FIELDS.items()
+    }
+    return typed.withColumns(unreadable).withColumn("readable", F.isnull(F.coalesce(*unreadable)))
 
 
 def category_codes(rows: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:

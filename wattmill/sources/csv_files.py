@@ -1,8 +1,9 @@
 """CSV exports as numbered lines, each with the header of its own file.
 
 Spark's CSV reader applies one header to a whole folder by position, while exports differ in the
-spelling, order and number of their columns. So files are read as text, which Spark splits like any
-other input, and columns are found by name for each file.
+spelling, order and number of their columns. So files are read as text, and columns are found by name
+for each file. A small file is read in one piece and needs no shuffle. A large one is split like any
+other input, and its lines are joined to its header.
 
 A file says who it is by ``key=value`` parts anywhere in its path, for example
 ``plant_id=7/meter_id=50001,file_id=12,delivered_at=20180301T060000.csv``. All are optional; a file
@@ -23,49 +24,39 @@ from pyspark.sql.streaming import DataStreamReader
 from wattmill.functions import fields, text
 
 FILE_COLUMNS = ("file_id", "meter_id", "plant_id", "delivered_at", "file_name")
+WHOLE_FILE_BYTES = 4 * 2**20
 
-_FOLDER_OPTIONS = {"recursiveFileLookup": "true"}
-
-
-def file_identity(path: Column) -> dict[str, Column]:
-    """The ``FILE_COLUMNS`` that a path states. A filter on them skips files without opening them."""
-
-    def part(key: str, pattern: str = r"-?\d+") -> Column:
-        return F.regexp_extract(path, rf"[/,]{key}=({pattern})", 1)
-
-    stamp = part("delivered_at", r"\d{8}T\d{6}(?:\.\d+)?")
-    return {
-        "file_id": F.coalesce(part("file_id").try_cast("long"), F.xxhash64(path)),
-        "meter_id": part("meter_id").try_cast("long"),
-        "plant_id": part("plant_id").try_cast("long"),
-        "delivered_at": F.regexp_replace(stamp, "(....)(..)(..)T(..)(..)", "$1-$2-$3 $4:$5:").try_cast("timestamp_ntz"),
-        "file_name": F.substring_index(path, "/", -1),
-    }
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``FILE_COLUMNS`` of every file in or below ``folder``, from the listing alone."""
-    listing = spark.read.format("binaryFile").options(**_FOLDER_OPTIONS).load(folder)
-    return listing.select(F.col("_metadata.file_path").alias("path")).withColumns(file_identity(F.col("path"))).drop("path")
+    return _scan(spark.read.format("binaryFile"), folder).select(*FILE_COLUMNS)
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The text of a folder as a batch or a stream, with the ``path`` and ``split`` that each line came from."""
-    return reader.options(**_FOLDER_OPTIONS, lineSep="\n").text(folder).selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_size AS file_bytes",
-        "_metadata.file_block_start AS split",
-        "value AS line",
-    )
+def read_lines(
+    spark: SparkSession, folder: str, only: Column | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The lines of one file, or of every file in or below a folder.
+
+    ``only`` is a condition on the ``FILE_COLUMNS``; files that fail it are not opened.
+    """
+    chosen = F.lit(True) if only is None else only
+    is_large = F.col("file_bytes") > whole_file_bytes
+    files = _scan(spark.read.format("binaryFile"), folder).where(chosen)
+    lines = _lines_of_texts(files.where(~is_large), F.col("content").cast("string"))
+    if files.where(is_large).isEmpty():
+        return lines
+    return lines.unionByName(lines_of_splits(scan_splits(spark.read, folder).where(chosen & is_large)))
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of one file, or of every file in or below a folder."""
-    return lines_of_scan(scan_text(spark.read, folder))
+def scan_splits(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The text of a folder as a batch or a stream, with the file and ``split`` that each line came from."""
+    return _scan(reader.format("text").option("lineSep", "\n"), folder).withColumnRenamed("value", "line")
 
 
-def lines_of_scan(scan: DataFrame) -> DataFrame:
-    """The lines of a ``scan_text`` that has not been shuffled yet.
+def lines_of_splits(scan: DataFrame) -> DataFrame:
+    """The lines of a ``scan_splits`` that has not been shuffled yet.
 
     A first pass sums up each split: how many lines it has, and which is its first with content. From
     that follow the header of each file and the number of each split's first line. Lines are joined
@@ -73,44 +64,36 @@ def lines_of_scan(scan: DataFrame) -> DataFrame:
     """
     scan = scan.withColumn("serial", F.monotonically_increasing_id())
     content = F.when(_content(F.col("line")) != "", F.struct("serial", "line"))
-    in_file = Window.partitionBy("path").orderBy("split")
-    to_line_number = F.sum("lines").over(in_file) - F.col("lines") - F.col("first_serial") + 1
+    file = Window.partitionBy("path")
+    to_line_number = F.sum("lines").over(file.orderBy("split")) - F.col("lines") - F.col("first_serial") + 1
     opening = F.struct((F.col("opening.serial") + F.col("to_line_number")).alias("number"), "opening.line")
     splits = (
         scan.groupBy("path", "split")
         .agg(F.count("*").alias("lines"), F.min("serial").alias("first_serial"), F.min(content).alias("opening"))
         .withColumn("to_line_number", to_line_number)
-        .withColumn("header", F.min(F.when(F.isnotnull("opening"), opening)).over(Window.partitionBy("path")))
+        .withColumn("header", F.min(F.when(F.isnotnull("opening"), opening)).over(file))
         .select(
             "path",
             "split",
+            *_identity(),
             "to_line_number",
             F.col("header.number").alias("header_number"),
-            _clean_names(F.col("header.line")).alias("names"),
+            _clean_names(_content(F.col("header.line"))).alias("names"),
         )
-        .withColumns(file_identity(F.col("path")))
     )
-    numbered = scan.join(splits, ["path", "split"]).withColumn("line_number", F.col("serial") + F.col("to_line_number"))
-    return _with_fields(numbered)
+    joined = scan.select("path", "split", "file_bytes", "serial", "line").join(splits, ["path", "split"], "left")
+    return _with_fields(joined.withColumn("line_number", F.col("serial") + F.col("to_line_number")))
 
 
 def lines_of_archive(exports: DataFrame) -> DataFrame:
-    """The lines of files that are kept whole in the column ``csv_text``. This needs no shuffle."""
-    leading_blanks = F.regexp_extract(_archived_text(), r"\A((?:\r?\n)*+)", 1)
-    files = exports.select(
-        *FILE_COLUMNS,
-        F.octet_length("csv_text").cast("long").alias("file_bytes"),
-        (F.regexp_count(leading_blanks, F.lit("\n")) + 1).alias("header_number"),
-        _clean_names(_archived_header()).alias("names"),
-        F.split(_archived_text(), "\n").alias("lines"),
-    )
-    exploded = files.select("*", F.posexplode("lines").alias("place", "line")).drop("lines")
-    return _with_fields(exploded.withColumn("line_number", F.col("place").cast("long") + 1))
+    """The lines of files that are kept whole in the column ``csv_text``."""
+    sized = exports.withColumn("file_bytes", F.octet_length("csv_text").cast("long"))
+    return _lines_of_texts(sized, F.coalesce("csv_text", F.lit("")))
 
 
 def archived_headers(exports: DataFrame) -> DataFrame:
     """Each header field of each archived file with its clean name, and whether that is empty or collides."""
-    raw = exports.select("file_id", fields.split_csv_line(_content(_archived_header())).alias("raw"))
+    raw = exports.select("file_id", fields.split_csv_line(_header_of(F.col("csv_text"))).alias("raw"))
     named = raw.select("file_id", F.posexplode("raw").alias("place", "raw_name")).select(
         "file_id",
         (F.col("place") + 1).alias("column_position"),
@@ -121,12 +104,45 @@ def archived_headers(exports: DataFrame) -> DataFrame:
     return named.withColumn("problem", F.when(F.col("clean_name") == "", "empty").when(uses > 1, "collision"))
 
 
-def _archived_text() -> Column:
-    return F.regexp_replace(F.coalesce("csv_text", F.lit("")), r"\A\ufeff", "")
+def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    files = reader.option("recursiveFileLookup", "true").load(folder).drop("path")
+    return files.selectExpr(
+        "*", "_metadata.file_path AS path", "_metadata.file_size AS file_bytes", "_metadata.file_block_start AS split"
+    ).select("*", *_identity())
 
 
-def _archived_header() -> Column:
-    return F.nullif(F.regexp_extract("csv_text", r"\A\ufeff?+(?:\r?\n)*+([^\r\n]*+)", 1), F.lit(""))
+def _identity() -> list[Column]:
+    """The ``FILE_COLUMNS`` as the column ``path`` states them."""
+
+    def part(key: str, pattern: str = r"-?\d+") -> Column:
+        return F.regexp_extract("path", rf"[/,]{key}=({pattern})", 1)
+
+    stamp = part("delivered_at", r"\d{8}T\d{6}(?:\.\d+)?")
+    return [
+        F.coalesce(part("file_id").try_cast("long"), F.xxhash64("path")).alias("file_id"),
+        part("meter_id").try_cast("long").alias("meter_id"),
+        part("plant_id").try_cast("long").alias("plant_id"),
+        F.regexp_replace(stamp, "(....)(..)(..)T(..)(..)", "$1-$2-$3 $4:$5:").try_cast("timestamp_ntz").alias("delivered_at"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+    ]
+
+
+def _lines_of_texts(files: DataFrame, whole_text: Column) -> DataFrame:
+    leading_blanks = F.regexp_extract(whole_text, rf"\A{_BYTE_ORDER_MARK}?+((?:\r?\n)*+)", 1)
+    described = files.select(
+        *FILE_COLUMNS,
+        "file_bytes",
+        (F.regexp_count(leading_blanks, F.lit("\n")) + 1).alias("header_number"),
+        _clean_names(_header_of(whole_text)).alias("names"),
+        F.ltrim(whole_text, F.lit(_BYTE_ORDER_MARK)).alias("text"),
+    )
+    exploded = described.select("*", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    return _with_fields(exploded.withColumn("line_number", F.col("place").cast("long") + 1))
+
+
+def _header_of(whole_text: Column) -> Column:
+    first_line = F.regexp_extract(whole_text, rf"\A{_BYTE_ORDER_MARK}?+(?:\r?\n)*+([^\r\n]*+)", 1)
+    return F.nullif(first_line, F.lit(""))
 
 
 def _content(line: Column) -> Column:
@@ -134,11 +150,17 @@ def _content(line: Column) -> Column:
 
 
 def _clean_names(header: Column) -> Column:
-    return F.transform(fields.split_csv_line(_content(header)), text.clean_name)
+    return F.transform(fields.split_csv_line(header), text.clean_name)
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    content = _content(F.col("line"))
+    content = F.col("content")
     is_data = (F.col("line_number") > F.col("header_number")) & (content != "")
-    split = F.when(is_data, fields.split_csv_line(content)).alias("fields")
-    return lines.select(*FILE_COLUMNS, "file_bytes", "names", "line_number", "line", split)
+    return lines.withColumn("content", _content(F.col("line"))).select(
+        *FILE_COLUMNS,
+        "file_bytes",
+        "names",
+        "line_number",
+        "line",
+        F.when(is_data, fields.split_csv_line(content)).alias("fields"),
+    )

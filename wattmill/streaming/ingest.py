@@ -16,7 +16,8 @@ from wattmill.workspace import materialize
 
 def watch_exports(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """The text of the CSV files that land in ``folder``. A file always falls whole into one batch."""
-    return csv_files.scan_text(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return csv_files.scan_splits(reader, folder).drop(*csv_files.FILE_COLUMNS)
 
 
 class ExportIngest(StreamJob):
@@ -28,7 +29,7 @@ class ExportIngest(StreamJob):
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        parsed = materialize(exports.parse_lines(csv_files.lines_of_scan(batch)))
+        parsed = materialize(exports.parse_lines(csv_files.lines_of_splits(batch)))
         in_parallel(
             self.spark,
             lambda: self.readings.append(with_reading_day(exports.sound_readings(parsed)), number),
