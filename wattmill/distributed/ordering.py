@@ -45,6 +45,7 @@ def running_sums(
         *[(F.col(f"running_{amount}") - F.col(amount)).alias(amount) for amount in amounts],
         *[f"group_{amount}" for amount in amounts],
     )
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     so_far = (
         Window.partitionBy(*keys, "_slice")
         .orderBy(F.desc_nulls_last("_opening"), *order)
@@ -52,6 +53,7 @@ def running_sums(
     )
     return (
         sliced.unionByName(openings, allowMissingColumns=True)
+        .repartitionById(tasks, "_slice")
         .withColumns(
             {f"running_{amount}": F.sum(amount).over(so_far) for amount in amounts}
             | {f"group_{amount}": F.first(f"group_{amount}").over(so_far) for amount in amounts}

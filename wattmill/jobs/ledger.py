@@ -36,7 +36,7 @@ class LedgerLoad:
             pending = pending.join(self.ledger.read().select("file_id"), "file_id", "left_anti")
         pending = materialize(pending)
         count, since = pending.agg(F.count("*"), F.min("delivered_at").cast("string")).first()
-        if not count:
+        if not count and self.ledger.exists:
             return 0
 
         recent = F.coalesce(F.col("delivered_at") >= F.lit(since).cast("timestamp_ntz"), F.lit(True))

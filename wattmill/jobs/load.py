@@ -21,10 +21,10 @@ _PROVENANCE = ("file_id", "meter_id", "plant_id", "delivered_at", "line_number",
 
 @dataclass(frozen=True)
 class Load:
-    """What a load left behind: the readings, and each file that failed with its reason."""
+    """What a load left behind: the readings, and its reports by name. ``failed_files`` is always among them."""
 
     table: StoredTable
-    failed_files: DataFrame
+    reports: dict[str, StoredTable]
 
 
 def with_reading_day(readings: DataFrame) -> DataFrame:
@@ -36,11 +36,11 @@ def store_readings(readings: DataFrame, target: str) -> StoredTable:
     return StoredTable(readings.sparkSession, target, "reading_day").replace(with_reading_day(readings))
 
 
-def load_exports(spark: SparkSession, source: str, target: str, reports: bool = True) -> Load:
+def load_exports(spark: SparkSession, source: str, target: str, profile: bool = True) -> Load:
     """Replace the table at ``target`` with the cleaned lines of all sound files in ``source``, in time order.
 
     A file that is not sound is left out and listed; the others still load. Extra columns are kept.
-    The reports only describe the stored rows, and are written to ``<target>/reports/<name>``.
+    Reports are written to ``<target>/reports/<name>``; without ``profile``, only that list is.
     """
     parsed = materialize(exports.parse_lines(csv_files.read_lines(spark, source)))
     readings = exports.promote_extra_columns(with_reading_day(exports.sound_readings(parsed)))
@@ -49,16 +49,19 @@ def load_exports(spark: SparkSession, source: str, target: str, reports: bool =
         lambda: StoredTable(spark, target, "reading_day").replace(readings, order=_TIME_ORDER),
         lambda: report_table(spark, target, "failed_files").replace(exports.rejected_files(parsed)),
     )
-    if reports:
-        write_reports(table)
-    return Load(table, failed.read())
+    return Load(table, {"failed_files": failed} | (write_reports(table) if profile else {}))
+
+
+def as_exported(readings: DataFrame) -> DataFrame:
+    """Loaded readings under the column names of the exports, plus their meter and plant, for a SQL database."""
+    return readings.drop(*set(_PROVENANCE) - {"meter_id", "plant_id"}).withColumnRenamed("reading_ts", "date")
 
 
 def report_table(spark: SparkSession, target: str, name: str) -> StoredTable:
     return StoredTable(spark, f"{target}/reports/{name}")
 
 
-def write_reports(table: StoredTable) -> None:
+def write_reports(table: StoredTable) -> dict[str, StoredTable]:
     """Profile the stored Parquet, which is far cheaper than parsing the text again for each report."""
     readings = table.read()
     measured = [name for name in readings.columns if name not in _PROVENANCE]
@@ -76,4 +79,4 @@ def write_reports(table: StoredTable) -> None:
     def write(name: str) -> Callable[[], StoredTable]:
         return lambda: report_table(table.spark, table.path, name).replace(reports[name]())
 
-    in_parallel(table.spark, *map(write, reports))
+    return dict(zip(reports, in_parallel(table.spark, *map(write, reports))))

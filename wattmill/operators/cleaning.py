@@ -34,10 +34,28 @@ def standardize_columns(rows: DataFrame, renames: Mapping[str, str] = text.RENAM
     return rows.toDF(*names)
 
 
+def parse_timestamps(rows: DataFrame, column: str = "date") -> DataFrame:
+    """Turn a column of day-first text into ``reading_ts``. Missing stays null; unreadable text fails the job."""
+    field = F.col(column)
+    failure = F.when(~fields.is_missing(field), F.raise_error(F.format_string("unreadable time '%s'", field)))
+    return rows.withColumn(column, F.coalesce(fields.read_time(field), failure)).withColumnRenamed(column, "reading_ts")
+
+
 def normalize_labels(rows: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
     return rows.withColumns({column: fields.read_label(F.col(column)) for column in columns})
 
 
+def label_spellings(rows: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
+    """Each raw spelling of a label that cleaning changes, what it becomes, and how many rows have it."""
+    combinations = rows.groupBy(*columns).count()
+    return (
+        combinations.unpivot("count", list(columns), "column_name", "raw_value")
+        .groupBy("column_name", "raw_value")
+        .agg(fields.read_label(F.col("raw_value")).alias("clean_value"), F.sum("count").alias("records"))
+        .where("raw_value IS DISTINCT FROM clean_value")
+    )
+
+
 def clean_records(feed: DataFrame, strict: bool = False) -> DataFrame:
     """Typed readings from the records whose time and numbers are all readable or missing.
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmill.config import DEFAULT_RULES, Rules
@@ -70,3 +72,21 @@ def energy_baseline(points: DataFrame, min_shifts: int = 5) -> DataFrame:
         .where((F.col("shifts") >= min_shifts) & F.col("output_varies"))
         .drop("output_varies")
     )
+
+
+def cumulative_savings(points: DataFrame, baseline_until: date) -> DataFrame:
+    """Each later day's energy against what the line's baseline expects for its output, with a running sum.
+
+    The baseline is fitted to the shifts through ``baseline_until``. A running sum that keeps rising shows
+    a lasting saving, and one that keeps falling shows waste, whatever production did meanwhile.
+    """
+    baseline = energy_baseline(points.where(F.col("shift_day") <= baseline_until))
+    expected = F.col("fixed_kwh") + F.col("kwh_per_tonne") * F.col("total_tonnes")
+    return (
+        points.where(F.col("shift_day") > baseline_until)
+        .join(baseline, "meter_id")
+        .groupBy("meter_id", "shift_day")
+        .agg(F.sum("shift_kwh").alias("actual_kwh"), F.sum(expected).alias("expected_kwh"))
+        .withColumn("saved_kwh", F.col("expected_kwh") - F.col("actual_kwh"))
+        .withColumn("cumulative_saved_kwh", F.sum("saved_kwh").over(Window.partitionBy("meter_id").orderBy("shift_day")))
+    )

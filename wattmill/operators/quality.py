@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from wattmill.config import DEFAULT_RULES, Rules
 from wattmill.distributed import quantiles
 from wattmill.distributed.ordering import ranked
-from wattmill.distributed.sequences import with_successor
+from wattmill.distributed.sequences import chain_spans, with_successor
 from wattmill.functions import clock
-from wattmill.operators.selection import timed
+from wattmill.operators.selection import having, timed
+from wattmill.operators.summaries import summarize
+from wattmill.operators.versions import current_usage
 from wattmill.sources.tables import LABEL_COLUMNS, SOURCE_COLUMNS
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -54,6 +56,31 @@ def cadence_histogram(readings: DataFrame) -> DataFrame:
     return numbered.withColumn("frequency_rank", F.col("frequency_rank").cast("int"))
 
 
+def implausible_readings(readings: DataFrame, by: Sequence[str] = ("meter_id",)) -> DataFrame:
+    """Per group and failed check, the readings that parse well but cannot be right, and when they were taken."""
+    status = F.col("week_status")
+    checks = {
+        "negative_usage": F.col("usage_kwh") < 0,
+        "negative_co2": F.col("co2tco2") < 0,
+        "co2_without_usage": (F.col("usage_kwh") == 0) & (F.col("co2tco2") > 0),
+        "power_factor_out_of_range": ~F.col("lagging_current_power_factor").between(0, 100),
+        "received_before_taken": F.col("received_at") < F.col("reading_ts"),
+        "wrong_week_status": status.isin("Weekday", "Weekend") & ((status == "Weekend") != clock.is_weekend("reading_ts")),
+    }
+    failed = F.explode(F.array(*[F.when(fails, name) for name, fails in checks.items()]))
+    suspects = readings.where(F.greatest(*checks.values())).withColumn("check_name", failed)
+    return summarize(having(suspects, "check_name"), ["readings", "first_ts", "last_ts"], [*by, "check_name"])
+
+
+def stuck_runs(readings: DataFrame, min_readings: int = 8, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Unbroken runs in which a meter's current readings repeat one usage other than zero."""
+    spans = current_usage(readings).where("usage_kwh <> 0").selectExpr(
+        "meter_id", "usage_kwh", "reading_ts AS start_ts", "reading_ts AS end_ts", "1 AS readings"
+    )
+    runs = chain_spans(spans, ["meter_id", "usage_kwh"], clock.minutes(rules.interval_minutes), {"readings": F.sum})
+    return runs.where(F.col("readings") >= min_readings)
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """The type and null count of every column, from one scan. NaN counts as null."""
 

@@ -75,30 +75,6 @@ def typical_day(readings: DataFrame, by: Sequence[str], rules: Rules = DEFAULT_R
     return summarize(on_grid, measures, [*by, "is_weekend", "time_key"], rules=rules)
 
 
-def power_factor_by_area(readings: DataFrame, meters: DataFrame) -> DataFrame:
-    """The plain and the energy-weighted mean power factor per plant, process area and month.
-
-    Readings are summed per meter and month first, so the join with the register is a small one.
-    """
-    factor, usage = F.col("lagging_current_power_factor"), F.col("usage_kwh")
-    weight = F.when(factor.isNotNull() & (usage > 0), usage)
-    per_meter = grouped(readings, ["plant_id", "meter_id", "month_start"]).agg(
-        F.count(factor).alias("values"),
-        F.sum(factor).alias("factors"),
-        F.sum(weight).alias("weights"),
-        F.sum(weight * factor).alias("weighted"),
-    )
-    return (
-        per_meter.join(meters.select("meter_id", "process_area"), "meter_id", "left")
-        .groupBy("plant_id", "process_area", "month_start")
-        .agg(
-            F.sum("values").alias("readings_with_factor"),
-            (F.try_divide(F.sum("factors"), F.sum("values")) / 100).alias("avg_power_factor"),
-            (F.try_divide(F.sum("weighted"), F.sum("weights")) / 100).alias("weighted_power_factor"),
-        )
-    )
-
-
 def carbon_footprint(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """Each plant's monthly CO2, its total for the year so far, its intensity and its share of the region."""
     both = F.isnotnull("co2tco2") & F.isnotnull("usage_kwh")

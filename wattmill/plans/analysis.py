@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wattmill.operators import attribution, demand, outliers, production, summaries, wear
+from wattmill.operators import attribution, demand, outliers, power_factor, production, summaries, wear
 from wattmill.sources.tables import read_readings, read_table
+from wattmill.workspace import materialize
+
+BASELINE_UNTIL = date(2018, 1, 31)
 
 
 def peak_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +75,17 @@ def energy_baseline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return production.energy_baseline(points)
 
 
+def energy_savings(spark: SparkSession, data_dir: str, baseline_until: date = BASELINE_UNTIL) -> DataFrame:
+    """Each line's daily and cumulative energy saved against its baseline, allowing for what it produced."""
+    points = production.energy_and_output(read_readings(spark, data_dir), read_table(spark, data_dir, "shift_output"))
+    return production.cumulative_savings(materialize(points), baseline_until)
+
+
+def power_factor_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter's monthly excess of reactive energy, and the capacitor rating that would remove it."""
+    return power_factor.correction_needed(read_readings(spark, data_dir))
+
+
 def power_factor_wear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's long-run power factor drift per day, unmoved by a few bad days."""
     return wear.power_factor_drift(read_readings(spark, data_dir))

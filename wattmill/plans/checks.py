@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.functions import clock
-from wattmill.operators import coverage, exports, quality, selection, sketches
+from wattmill.operators import cleaning, coverage, exports, quality, selection, sketches
 from wattmill.operators.versions import READING_KEY
 from wattmill.sources import csv_files
 from wattmill.sources.archive import restore_exports
@@ -41,6 +41,21 @@ def reconcile_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.reconcile(exports.parse_lines(lines), read_readings(spark, data_dir))
 
 
+def label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of labels in the feed that cleaning has to repair, and what each becomes."""
+    return cleaning.label_spellings(read_table(spark, data_dir, "meter_feed"))
+
+
+def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter and check, the readings that cannot be right, such as negative usage or a power factor over 100."""
+    return quality.implausible_readings(read_readings(spark, data_dir))
+
+
+def stuck_meter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of eight or more readings in which a meter repeated one value, as a frozen register does."""
+    return quality.stuck_runs(read_readings(spark, data_dir))
+
+
 def weekday_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per meter, the readings whose stated day of the week is not that of their time."""
     return quality.weekday_mismatches(read_readings(spark, data_dir), ["meter_id"])

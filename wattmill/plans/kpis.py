@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattmill.config import DEFAULT_RULES, Period
 from wattmill.functions import clock
-from wattmill.operators import dashboard, dimensions, selection, summaries, targets, trends
+from wattmill.operators import dashboard, dimensions, power_factor, selection, summaries, targets, trends
 from wattmill.operators.dashboard import DEFAULT_DATES
 from wattmill.operators.summaries import summarize
 from wattmill.sources.stored import StoredTable
@@ -90,7 +90,7 @@ def period_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avg_power_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain and the energy-weighted mean power factor by plant, process area and month."""
-    return summaries.power_factor_by_area(read_readings(spark, data_dir), read_table(spark, data_dir, "meters"))
+    return power_factor.power_factor_by_area(read_readings(spark, data_dir), read_table(spark, data_dir, "meters"))
 
 
 def inefficiency_co2(spark: SparkSession, data_dir: str) -> DataFrame:

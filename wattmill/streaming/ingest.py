@@ -10,6 +10,7 @@ from wattmill.operators import exports
 from wattmill.session import in_parallel
 from wattmill.sources import csv_files
 from wattmill.sources.stored import StoredTable
+from wattmill.sources.tables import SCHEMAS
 from wattmill.streaming.job import StreamJob
 from wattmill.workspace import materialize
 
@@ -37,7 +38,11 @@ class ExportIngest(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self.readings.read()
+        """The stored readings, of which there are none until the first file lands."""
+        if self.readings.exists:
+            return self.readings.read()
+        no_lines = csv_files.lines_of_archive(self.spark.createDataFrame([], SCHEMAS["csv_exports"]))
+        return with_reading_day(exports.data_lines(exports.parse_lines(no_lines)))
 
 
 class FeedUpsert(StreamJob):
