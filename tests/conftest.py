@@ -62,16 +62,19 @@ def many_slices(configure: Callable[[str, object], None]) -> None:
 
 
 @pytest.fixture
-def stop_at(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], None]:
-    """Make the next change to the named table fail after its files are written, as a crash would."""
-    commit, armed = StoredTable._commit, set()
+def stop_at(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
+    """Make one change to the named table fail after its files are written, as a crash would."""
+    commit, armed = StoredTable._commit, {}
 
     def failing_commit(table: StoredTable, *arguments: object) -> StoredTable:
         name = table.path.rsplit("/", 1)[-1]
-        if name in armed:
-            armed.remove(name)
+        if name in armed and table.version >= armed[name]:
+            del armed[name]
             raise RuntimeError("stopped on purpose")
         return commit(table, *arguments)
 
+    def arm(name: str, after_version: int = 0) -> None:
+        armed[name] = after_version
+
     monkeypatch.setattr(StoredTable, "_commit", failing_commit)
-    return armed.add
+    return arm

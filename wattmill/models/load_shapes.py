@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.operators.selection import timed
@@ -26,8 +27,8 @@ class ShapeClusters:
 
     def center_table(self) -> DataFrame:
         """Each cluster's ``usage_share`` in each ``hour``."""
-        spark: SparkSession = self.members.sparkSession
-        clusters = spark.range(1).select(F.posexplode(_literal(self.centers)).alias("cluster_id", "shape"))
+        shapes = F.posexplode(_literal(self.centers)).alias("cluster_id", "shape")
+        clusters = self.members.sparkSession.range(1, numPartitions=1).select(shapes)
         return clusters.select("cluster_id", F.posexplode("shape").alias("hour", "usage_share"))
 
 
@@ -49,33 +50,31 @@ def daily_shapes(readings: DataFrame) -> DataFrame:
 def cluster_shapes(shapes: DataFrame, clusters: int = 4, seed: int = 1) -> ShapeClusters:
     """Group shapes by k-means. Every cluster gets members if there are that many distinct shapes.
 
-    MLlib can end with fewer, when one shape dominates its sample or a cluster runs empty. The shape
-    farthest from its center then starts a new cluster.
+    Should a cluster run empty, the shape farthest from its center starts a new one.
     """
     shapes = materialize(shapes)
-    centers: list[Center] = []
-    if not shapes.isEmpty():
-        kmeans = KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-6)
+    centers = [row.shape for row in shapes.select("shape").distinct().take(clusters)]
+    k = len(centers)
+    if k > 1:
+        # MLlib fails if its seeding finds fewer than k distinct shapes; each further step finds at least one more.
+        kmeans = KMeans(k=k, seed=seed, initSteps=k + 1, maxIter=200, tol=1e-6)
         fitted = kmeans.fit(shapes.select(array_to_vector("shape").alias("features")))
-        sizes = fitted.summary.clusterSizes
-        centers = [center.tolist() for center, size in zip(fitted.clusterCenters(), sizes) if size]
-    while 0 < len(centers) < clusters:
-        distance, farthest = shapes.agg(F.max(F.struct(F.array_min(_distances(centers)), "shape"))).first()[0]
-        if distance < 1e-12:
-            break
-        centers.append(farthest)
+        centers = [center.tolist() for center, size in zip(fitted.clusterCenters(), fitted.summary.clusterSizes) if size]
+    while len(centers) < k:
+        centers.append(shapes.agg(F.max_by("shape", F.array_min(_distances(centers)))).first()[0])
 
     assigned = shapes.withColumn("distances", _distances(centers)).withColumn(
         "cluster_id", (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
     )
-    mean_shape = F.array(*[F.avg(F.col("shape")[hour]) for hour in range(_HOURS)])
-    means = [shape for _, shape in sorted(assigned.groupBy("cluster_id").agg(mean_shape).collect())]
-    distance = _distance(_literal(means)[F.col("cluster_id")]).alias("distance")
-    return ShapeClusters(assigned.select("meter_id", "reading_day", "cluster_id", distance), means)
+    mean_shape = F.array(*[F.avg(F.get("shape", hour)) for hour in range(_HOURS)])
+    for cluster, mean in assigned.groupBy("cluster_id").agg(mean_shape).collect():
+        centers[cluster] = mean
+    distance = _distance(F.get(_literal(centers), "cluster_id")).alias("distance")
+    return ShapeClusters(assigned.select("meter_id", "reading_day", "cluster_id", distance), centers)
 
 
 def _literal(centers: list[Center]) -> Column:
-    return F.lit(centers).cast("array<array<double>>")
+    return F.from_json(F.lit(json.dumps(centers)), "array<array<double>>")
 
 
 def _distance(center: Column) -> Column:

@@ -10,13 +10,10 @@ from pyspark.sql import functions as F
 from wattmill.functions import clock
 from wattmill.functions.numbers import clamp, comparable
 from wattmill.operators.selection import timed
+from wattmill.sources.tables import NUMBER_COLUMNS
 
-# Signal -> its column, and the day-to-day scatter assumed for it until a meter has shown its own.
-_SIGNALS = {
-    "usage": ("usage_kwh", 0.1),
-    "power_factor": ("lagging_current_power_factor", 1.0),
-    "co2": ("co2tco2", 0.1),
-}
+# The signals, each with the day-to-day scatter that is assumed until a meter has shown its own.
+_SIGNALS = {"usage": 0.1, "power_factor": 1.0, "co2_intensity": 0.05}
 _PRIOR_DAYS = 3
 _MAD_TO_DEVIATION = 1.4826
 
@@ -24,10 +21,10 @@ _MAD_TO_DEVIATION = 1.4826
 def unusual_days(readings: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Every meter-day with an ``anomaly_score``, its ``meter_rank``, and the signal that is furthest off.
 
-    The score is the Mahalanobis distance of the day's three departures from normal, so CO2 that stays
-    level while usage rises stands out even if neither is extreme. Scatter and correlations are learned
-    per meter, with medians and clipping so that the unusual days do not hide themselves, and lean on a
-    prior while the meter has few days. ``days_observed`` tells how much history stands behind a score.
+    The score is the Mahalanobis distance of the day's three departures from normal, so a combination
+    that the meter does not usually show stands out even if no part of it is extreme. Scatter and
+    correlations are learned per meter, with medians and clipping so that unusual days do not hide
+    themselves, and lean on a prior while the meter has few days, which ``days_observed`` tells.
     """
     meter = Window.partitionBy("meter_id")
     days = F.col("days_observed")
@@ -35,7 +32,7 @@ def unusual_days(readings: DataFrame, threshold: float = 5.0) -> DataFrame:
     def standardized(signal: str) -> Column:
         departure = F.col(f"{signal}_departure")
         own = F.median(F.abs(departure)).over(meter) * _MAD_TO_DEVIATION
-        scatter = (own * days + _SIGNALS[signal][1] * _PRIOR_DAYS) / (days + _PRIOR_DAYS)
+        scatter = (own * days + _SIGNALS[signal] * _PRIOR_DAYS) / (days + _PRIOR_DAYS)
         return F.coalesce(departure / scatter, F.lit(0.0))
 
     def correlation(first: str, second: str) -> Column:
@@ -68,23 +65,35 @@ def unusual_days(readings: DataFrame, threshold: float = 5.0) -> DataFrame:
 def _departures(readings: DataFrame) -> DataFrame:
     """How each meter-day differs from the meter's medians for the same hours of the same kind of day.
 
-    Comparing hour by hour keeps a half-read day from looking odd. The power factor departs in points;
-    usage and CO2 depart relative to the mean of the actual and the normal amount, so by -2 to 2.
+    Comparing hour by hour keeps a half-read day from looking odd. The power factor departs in points,
+    and usage relative to the mean of the actual and the normal amount, so by -2 to 2. CO2 follows usage
+    so closely that only the part of its departure that usage does not explain is a signal.
     """
     hours = (
         timed(readings)
         .groupBy("meter_id", F.to_date("reading_ts").alias("reading_day"), F.hour("reading_ts").alias("hour"))
-        .agg(*[F.avg(column).alias(signal) for signal, (column, _) in _SIGNALS.items()])
+        .agg(*[F.avg(column).alias(column) for column in NUMBER_COLUMNS])
     )
-    like_hours = Window.partitionBy("meter_id", clock.is_weekend("reading_day"), "hour")
-    normals = {f"normal_{s}": F.when(F.isnotnull(s), F.median(s).over(like_hours)) for s in _SIGNALS}
+    like_hours = Window.partitionBy("meter_id", "weekend", "hour")
+    normals = {f"normal_{name}": F.when(F.isnotnull(name), F.median(name).over(like_hours)) for name in NUMBER_COLUMNS}
 
-    def departure(signal: str) -> Column:
-        actual, normal = F.avg(signal), F.avg(f"normal_{signal}")
-        size = F.lit(1.0) if signal == "power_factor" else F.greatest((F.abs(actual) + F.abs(normal)) / 2, F.lit(1e-9))
-        return ((actual - normal) / size).alias(f"{signal}_departure")
+    def difference(column: str) -> Column:
+        return F.avg(column) - F.avg(f"normal_{column}")
 
-    return hours.withColumns(normals).groupBy("meter_id", "reading_day").agg(*map(departure, _SIGNALS))
+    def relative(column: str) -> Column:
+        size = (F.abs(F.avg(column)) + F.abs(F.avg(f"normal_{column}"))) / 2
+        return difference(column) / F.greatest(size, F.lit(1e-9))
+
+    return (
+        hours.withColumn("weekend", clock.is_weekend("reading_day"))
+        .withColumns(normals)
+        .groupBy("meter_id", "reading_day")
+        .agg(
+            relative("usage_kwh").alias("usage_departure"),
+            difference("lagging_current_power_factor").alias("power_factor_departure"),
+            (relative("co2tco2") - relative("usage_kwh")).alias("co2_intensity_departure"),
+        )
+    )
 
 
 def _mahalanobis(x: Column, y: Column, z: Column, xy: Column, xz: Column, yz: Column) -> Column:
