@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.operators.selection import timed
+from wattmill.session import in_parallel
 from wattmill.workspace import materialize
 
 _HOURS = 24
@@ -47,22 +49,10 @@ def daily_shapes(readings: DataFrame) -> DataFrame:
     return days.where((F.size("hours") == _HOURS) & (F.col("total") > 0)).select("meter_id", "reading_day", shape)
 
 
-def cluster_shapes(shapes: DataFrame, clusters: int = 4, seed: int = 1) -> ShapeClusters:
-    """Group shapes by k-means. Every cluster gets members if there are that many distinct shapes.
-
-    Should a cluster run empty, the shape farthest from its center starts a new one.
-    """
+def cluster_shapes(shapes: DataFrame, clusters: int = 4, starts: int = 5) -> ShapeClusters:
+    """Group shapes by k-means. Every cluster gets members if there are that many distinct shapes."""
     shapes = materialize(shapes)
-    centers = [row.shape for row in shapes.select("shape").distinct().take(clusters)]
-    k = len(centers)
-    if k > 1:
-        # MLlib fails if its seeding finds fewer than k distinct shapes; each further step finds at least one more.
-        kmeans = KMeans(k=k, seed=seed, initSteps=k + 1, maxIter=200, tol=1e-6)
-        fitted = kmeans.fit(shapes.select(array_to_vector("shape").alias("features")))
-        centers = [center.tolist() for center, size in zip(fitted.clusterCenters(), fitted.summary.clusterSizes) if size]
-    while len(centers) < k:
-        centers.append(shapes.agg(F.max_by("shape", F.array_min(_distances(centers)))).first()[0])
-
+    centers = _best_centers(materialize(shapes.groupBy("shape").count()), clusters, starts)
     assigned = shapes.withColumn("distances", _distances(centers)).withColumn(
         "cluster_id", (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
     )
@@ -73,6 +63,28 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 4, seed: int = 1) -> Shape
     return ShapeClusters(assigned.select("meter_id", "reading_day", "cluster_id", distance), centers)
 
 
+def _best_centers(weighted: DataFrame, clusters: int, starts: int) -> list[Center]:
+    """The tightest of several fits to distinct shapes and their ``count``.
+
+    Fits start from random shapes, because seeding by distance would spend clusters on single days
+    with a spike. Should a cluster run empty, the shape farthest from its center starts a new one.
+    """
+    centers = [row.shape for row in weighted.take(clusters + 1)]
+    if len(centers) <= clusters:
+        return centers
+    points = weighted.select(array_to_vector("shape").alias("features"), "count")
+    attempts = [
+        KMeans(k=clusters, weightCol="count", initMode="random", seed=seed, maxIter=200, tol=1e-5)
+        for seed in range(starts)
+    ]
+    fits = in_parallel(points.sparkSession, *[partial(attempt.fit, points) for attempt in attempts])
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    centers = [center.tolist() for center, size in zip(best.clusterCenters(), best.summary.clusterSizes) if size]
+    while len(centers) < clusters:
+        centers.append(weighted.agg(F.max_by("shape", F.array_min(_distances(centers)))).first()[0])
+    return centers
+
+
 def _literal(centers: list[Center]) -> Column:
     return F.from_json(F.lit(json.dumps(centers)), "array<array<double>>")
 
