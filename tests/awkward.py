@@ -36,11 +36,32 @@ _STRETCHES = [
     (-4, datetime(1969, 12, 31, 22), 20),
     (5, datetime(2018, 1, 1), 1),
 ]
-_TIMES = ["1/1/2018 0:0", "01/01/2018 00:15", "4/11/2018 0:15", "29/02/2020 23:59", "2/1/2018 6:00", "", "NA"]
-_BAD_TIMES = ["30/02/2018 1:00", "1/1/2018 24:00", "1/1/18 0:00", " 1/1/2018 0:00", "1/1/2018 0:00:00", "1/1/2018 0:60", "١/1/2018 0:00"]
+_TIMES = [
+    "1/1/2018 0:0", "01/01/2018 00:15", "2/1/2018 6:00", "4/11/2018 0:15", "29/02/2020 23:59",
+    "1/1/0001 0:00", "10/10/1582 12:00", "31/12/9999 23:59", "", "NA",
+]
+_BAD_TIMES = [
+    "30/02/2018 1:00", "1/1/2018 24:00", "1/1/18 0:00", " 1/1/2018 0:00", "1/1/2018 0:00:00", "1/1/2018 0:60",
+    "\N{ARABIC-INDIC DIGIT ONE}/1/2018 0:00",
+]
 _NUMBERS = ["480", "480.0000005", "35", " 91.5 ", "+1e2", ".5", "5.", "-0", "", "n/a", "-1.#IND"]
 _BAD_NUMBERS = ["3,5", "Infinity", "1e999", "5d", "0x10", " NA", " ", "\t5", "."]
-_LABELS = ["Monday", " LIGHT_load", "\xa0medium_LOAD\N{EM SPACE}", "MANUTENÇÃO", "o'clock 2nd-x", 'a,"b"', " \t", " NA", "NULL", ""]
+_LABELS = [
+    "Monday", " LIGHT_load", "\xa0medium_LOAD\N{EM SPACE}", "MANUTENÇÃO", "o'clock 2nd-x", 'a,"b"',
+    " \t", " NA", "NULL", "",
+]
+_EXTRA_COLUMNS = [
+    ("Tensão (%)", _NUMBERS),
+    ("Pulse.Count", ["1", " -7", "+9223372036854775807"]),
+    ("Big", ["1", "9223372036854775808"]),
+    ('Note, "free"', _LABELS),
+    ("Meter ID", ["77"]),
+]
+_BAD_HEADERS = [f"{HEADER},", f"{HEADER},%,§", f"{HEADER},Week Status", HEADER[5:], HEADER.replace(",", ";")]
+
+# The last two sort one way by code point and the other way in UTF-16.
+_ODD_LOAD_TYPES = [None, "Light_Load ", "\N{FULLWIDTH TILDE}", "\N{ELECTRIC PLUG}"]
+_DELAYS = [timedelta(hours=2)] * 6 + [timedelta(hours=24), timedelta(hours=24, microseconds=1), timedelta(days=20)]
 
 
 def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
@@ -81,16 +102,16 @@ def _readings(rng: random.Random) -> list[tuple]:
     rows: list[tuple] = []
 
     def add(meter: int, ts: datetime | None, usage: float | None, plant: int | None = None) -> None:
-        delay = rng.choice([timedelta(hours=2)] * 6 + [timedelta(hours=24), timedelta(hours=24, microseconds=1), timedelta(days=20)])
+        co2 = rng.choice([None, 0.0, 0.02, 0.31])
         factor = rng.choice([None, 92.0, 127.5, 97.25, *[round(rng.uniform(70, 92), 2)] * 8])
         labels = (
             rng.choice(["Weekday", "Weekend", "weekend", "", None]),
             rng.choice([f"{ts:%A}" if ts else "Monday"] * 4 + ["monday", None]),
-            rng.choice(["Light_Load", "Medium_Load", "Maximum_Load"] * 3 + ["Light_Load ", "\uff5e", "\U0001f50c", None]),
+            rng.choice(["Light_Load", "Medium_Load", "Maximum_Load"] * 3 + _ODD_LOAD_TYPES),
         )
         plant = plant or rng.choice([1, 1, 1, 2, 3])
-        received = (ts or datetime(2018, 1, 5)) + delay
-        rows.append((len(rows) - 5, meter, plant, ts, usage, factor, rng.choice([None, 0.0, 0.02, 0.31]), *labels, received))
+        received = (ts or datetime(2018, 1, 5)) + rng.choice(_DELAYS)
+        rows.append((len(rows) - 5, meter, plant, ts, usage, factor, co2, *labels, received))
 
     def usage() -> float | None:
         ordinary = [round(rng.gauss(40, 4), 2)] * 14
@@ -103,7 +124,7 @@ def _readings(rng: random.Random) -> list[tuple]:
                 continue
             add(meter, ts, usage())
             if rng.random() < 0.12:
-                add(meter, ts + rng.choice([timedelta(0)] * 2 + [timedelta(seconds=s) for s in (0.25, 30, 420)]), usage())
+                add(meter, ts + timedelta(seconds=rng.choice([0, 0, 0.25, 30, 420])), usage())
     for step in range(12):
         add(6, datetime(2018, 1, 31, 23) + timedelta(minutes=15 * step), 500.0, plant=4)
         add(rng.choice([1, 2]), None, usage())
@@ -125,9 +146,7 @@ def _exports(rng: random.Random) -> list[tuple]:
 
     def sound_file() -> str:
         columns = list(zip(HEADER.split(","), [_TIMES, *[_NUMBERS] * 3, *[_LABELS] * 3]))
-        extras = [("Tensão (%)", _NUMBERS), ("Pulse.Count", ["1", " -7", "+9223372036854775807"]), ("Big", ["1", "9223372036854775808"]),
-                  ('Note, "free"', _LABELS), ("Meter ID", ["77"])]
-        columns += rng.sample(extras, rng.randrange(4))
+        columns += rng.sample(_EXTRA_COLUMNS, rng.randrange(4))
         rng.shuffle(columns)
         lines = [",".join(quoted(name) for name, _ in columns)]
         for _ in range(rng.randrange(1, 15)):
@@ -138,15 +157,17 @@ def _exports(rng: random.Random) -> list[tuple]:
 
     line = "1/1/2018 0:00,1,2,3,a,b,c"
     texts = [sound_file() for _ in range(25)]
-    texts += [None, "", "\n\r\n", "\N{BOM}", HEADER, f"{HEADER}\n,,,,,,\n", f"{HEADER}\n{line},", f"{HEADER}\n \n{line}"]
-    texts += [f"{header}\n{line}" for header in (HEADER + ",", HEADER + ",%,§", HEADER + ",Week Status", HEADER[5:], HEADER.replace(",", ";"))]
+    texts += [None, "", "\n\r\n", "\N{BOM}", HEADER]
+    texts += [f"{HEADER}\n,,,,,,\n", f"{HEADER}\n{line},", f"{HEADER}\n \n{line}"]
+    texts += [f"{header}\n{line}" for header in _BAD_HEADERS]
     texts += [f"{HEADER}\n{line}\n{time},1" for time in _BAD_TIMES]
     texts += [f"{HEADER}\n{line}\n1/1/2018 0:00,1,2,{quoted(number)}" for number in _BAD_NUMBERS]
     files = [(rng.choice([1, 2, 3, 99]), text) for text in texts]
     files += [*files[:4], files[0], files[-1], (files[1][0], files[1][1] + "\n"), (98, files[2][1])]
     rng.shuffle(files)
+    deliveries = [datetime(2018, 11, day, 0, 30, 0, microsecond) for day in (3, 4) for microsecond in (0, 500)]
     return [
-        (file, meter, meter % 2, "same name.csv", datetime(2018, 11, rng.randint(3, 4), 0, 30, 0, rng.choice([0, 500])), text)
+        (file, meter, meter % 2, "same name.csv", rng.choice(deliveries), text)
         for file, (meter, text) in enumerate(files, start=-2)
     ]
 

@@ -18,7 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.driver.memory": "4g",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        "spark.driver.memory": "2g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

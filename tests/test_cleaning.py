@@ -59,10 +59,8 @@ def test_times_are_read_day_first_and_only_if_real(spark):
             return None
 
     rng = random.Random(2)
-    times = {
-        f"{rng.randint(0, 32)}/{rng.randint(0, 13):02}/{rng.choice([1500, 2018, 2020])} {rng.randint(0, 24)}:{rng.randint(0, 60)}"
-        for _ in range(2000)
-    }
+    parts = (range(33), range(14), [1500, 2018, 2020], range(25), range(61))
+    times = {"{}/{:02}/{} {}:{}".format(*map(rng.choice, parts)) for _ in range(2000)}
     assert applied(spark, fields.read_time, times) == {value: expected(value) for value in times}
 
 
@@ -107,4 +105,5 @@ def test_decoding_gives_the_labels_back(spark, awkward_dir, configure, broadcast
     configure(BROADCAST_BYTES, broadcast_bytes)
     labels = read_readings(spark, awkward_dir).select("reading_id", *LABEL_COLUMNS)
     codes = materialize(cleaning.category_codes(labels))
-    assert_same_rows(cleaning.decode_labels(cleaning.encode_labels(labels, codes), codes).select(labels.columns), labels)
+    decoded = cleaning.decode_labels(cleaning.encode_labels(labels, codes), codes)
+    assert_same_rows(decoded.select(labels.columns), labels)

@@ -50,13 +50,15 @@ def test_ranking_spreads_a_hot_group_evenly(lopsided):
     assert largest_task_share(numbered.where("place > 0")) < 0.2
 
 
-def test_a_lookup_too_large_to_broadcast_is_salted(spark, lopsided, configure):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_too_large_to_broadcast_is_salted(spark, lopsided, configure, how):
     configure(skew.BROADCAST_BYTES, 100)
+    configure(skew.HOT_GROUP_ROWS, 1000)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     lookup = spark.range(100).selectExpr("id AS key", "id * 2 AS twice")
-    joined = skew.join_lookup(lopsided, lookup, ["key"], "left")
+    joined = skew.join_lookup(lopsided, lookup, ["key"], how)
     assert "Broadcast" not in plan_of(joined)
-    assert values(joined) == values(lopsided.join(lookup, "key", "left"))
+    assert values(joined) == values(lopsided.join(lookup, "key", how))
     assert largest_task_share(joined) < 0.3
 
 
@@ -95,7 +97,7 @@ def test_subtree_sums_on_deep_chains_wide_trees_and_loops(spark):
     rng = random.Random(5)
     parents = {node: node + 1 for node in range(300)}
     parents |= {1000 + node: 1000 + (node + 1) % 37 for node in range(37)}
-    parents |= {node: rng.choice([None, 0, 0, 1000, rng.randrange(2000, 2200), rng.randrange(2000, 2200)]) for node in range(2000, 2200)}
+    parents |= {node: rng.choice([None, 0, 0, 1000, *rng.sample(range(2000, 2200), 2)]) for node in range(2000, 2200)}
     parents |= {3000: 3000, 3001: 3002, 3002: 3001}
     sums, roots = Counter(), defaultdict(lambda: None)
     for start in parents:
@@ -106,7 +108,9 @@ def test_subtree_sums_on_deep_chains_wide_trees_and_loops(spark):
         sums.update(dict.fromkeys(way, start))
         if node not in way:
             roots[start] = way[-1]
-    nodes = spark.createDataFrame([(node, parent, node) for node, parent in parents.items()], "node long, parent long, x long")
+    nodes = spark.createDataFrame(
+        [(node, parent, node) for node, parent in parents.items()], "node long, parent long, x long"
+    )
     assert values(subtree_sums(nodes, ["x"])) == [(node, roots[node], sums[node]) for node in sorted(parents)]
 
 

@@ -40,8 +40,11 @@ def test_the_ledger_loads_each_file_once_across_a_stop(spark, awkward_dir, tmp_p
 
     job = LedgerLoad(spark, str(tmp_path))
     ledger = job.ledger.read()
-    assert_matches_sql(ledger.select("file_id", "status", "duplicate_of", "rows_loaded"), SQL["resume_file_load"], awkward_dir)
-    assert values(job.readings.read().groupBy("file_id").count()) == values(ledger.where("rows_loaded > 0"), "file_id", "rows_loaded")
+    assert_matches_sql(
+        ledger.select("file_id", "status", "duplicate_of", "rows_loaded"), SQL["resume_file_load"], awkward_dir
+    )
+    stored_rows = job.readings.read().groupBy("file_id").count()
+    assert values(stored_rows) == values(ledger.where("rows_loaded > 0"), "file_id", "rows_loaded")
     assert values(job.quarantine.read(), "file_id") == values(ledger.where("status = 'rejected'"), "file_id")
 
 
@@ -49,7 +52,9 @@ def test_a_backfill_ignores_files_older_than_what_it_holds(spark, awkward_dir, t
     files, readings = read_table(spark, awkward_dir, "csv_exports"), read_readings(spark, awkward_dir)
     table = backfill.start_table(readings, f"{tmp_path}/table")
     for day in (4, 3):
-        backfill.reload_days(table, restore_exports(files.where(F.day("delivered_at") == day), f"{tmp_path}/inbox/{day}"))
+        backfill.reload_days(
+            table, restore_exports(files.where(F.day("delivered_at") == day), f"{tmp_path}/inbox/{day}")
+        )
     stored_files = set(table.read().inputFiles())
     backfill.reload_days(table, f"{tmp_path}/inbox")
 
@@ -70,10 +75,14 @@ def test_merges_can_stop_repeat_and_come_in_any_order(spark, awkward_dir, tmp_pa
 
     current.merge(feed.where("day(arrived_at) >= 2"))
     current.merge(feed.where("day(arrived_at) <= 2"))
-    merged = current.readings.read().select("meter_id", "reading_ts", "plant_id", *NUMBER_COLUMNS, *LABEL_COLUMNS, "source_id", "outcome")
+    merged = current.readings.read().select(
+        "meter_id", "reading_ts", "plant_id", *NUMBER_COLUMNS, *LABEL_COLUMNS, "source_id", "outcome"
+    )
     assert_matches_sql(merged, SQL["upsert_feed"], awkward_dir)
     usable = cleaning.clean_records(feed).where("reading_ts IS NOT NULL")
-    assert_same_rows(current.quarantine.read().select(feed.columns), feed.join(usable, "record_id", "left_anti").distinct())
+    assert_same_rows(
+        current.quarantine.read().select(feed.columns), feed.join(usable, "record_id", "left_anti").distinct()
+    )
 
 
 def test_daily_totals_mend_a_stop_between_their_two_tables(spark, awkward_dir, tmp_path, stop_at):
@@ -90,9 +99,13 @@ def test_daily_totals_mend_a_stop_between_their_two_tables(spark, awkward_dir, t
     job.apply_loads(readings)
 
     assert (job.history.version, job.totals.version) == versions
-    history = job.history.read().select("meter_id", "reading_day", "load_day", "revision", "added_readings", "readings", "total_kwh")
+    history = job.history.read().select(
+        "meter_id", "reading_day", "load_day", "revision", "added_readings", "readings", "total_kwh"
+    )
     assert_matches_sql(history, SQL["refresh_daily_totals"], awkward_dir)
-    assert_same_rows(job.totals.read().select("meter_id", "reading_day", "readings", "total_kwh"), daily_totals(readings))
+    assert_same_rows(
+        job.totals.read().select("meter_id", "reading_day", "readings", "total_kwh"), daily_totals(readings)
+    )
 
 
 def test_compaction_accounts_for_every_row(spark, awkward_dir, tmp_path):

@@ -16,7 +16,8 @@ from wattmill.sources import csv_files
 from wattmill.sources.archive import restore_exports
 from wattmill.sources.tables import read_table
 
-DIRTY = """date,Usage_kWh,CO2(tCO2),Lagging_Current_Power_Factor,WeekStatus,Day_of_week,Load_Type,NSM,Reactive.Power,Meter ID
+DIRTY = """\
+date,Usage_kWh,CO2(tCO2),Lagging_Current_Power_Factor,WeekStatus,Day_of_week,Load_Type,NSM,Reactive.Power,Meter ID
 01/01/2018 00:15,4.0,0.0,73.5,Weekday,Monday,Light_Load,900,2.95,m7
 01/01/2018 00:30,3.0,0.0,92.0, weekday ,MONDAY,light_load,1800,4,m7
 01/01/2018 00:30,3.0,0.0,92.0,Weekday,Monday,LIGHT_LOAD,1800,4,m7
@@ -55,7 +56,8 @@ def test_each_failed_file_is_listed_with_its_reason(loaded):
 
 def test_all_rows_are_stored_in_time_order(loaded):
     files = sorted(loaded.table.read().inputFiles())
-    times = [time for file in files for time in pq.ParquetFile(file.removeprefix("file://")).read()["reading_ts"].to_pylist()]
+    parts = [pq.ParquetFile(file.removeprefix("file://")).read() for file in files]
+    times = [time for part in parts for time in part["reading_ts"].to_pylist()]
     assert len(times) == 6 and times == sorted(times)
 
 
@@ -69,17 +71,22 @@ def test_extra_columns_are_kept_with_inferred_types(loaded):
 def test_the_reports_describe_the_stored_rows(loaded):
     assert report(loaded, "weekday_mismatches") == [(6, 2)]
     assert report(loaded, "duplicates") == [(6, 1)]
-    assert report(loaded, "gaps", "frequency_rank", "gap_seconds", "occurrences") == [(1, 900, 3), (2, 0, 1), (3, 2700, 1)]
-    assert [name for name, nulls in report(loaded, "columns", "column_name", "null_count") if nulls] == [
-        "day_of_week",
-        "lagging_current_power_factor",
-        "reactive_power",
-        "usage_kwh",
-    ]
-    assert report(loaded, "statistics", "column_name", "value_count", "mean_value", "p25", "p75")[-1] == ("usage_kwh", 5, 2.6, 2, 3)
+
+    gaps = report(loaded, "gaps", "frequency_rank", "gap_seconds", "occurrences")
+    assert gaps == [(1, 900, 3), (2, 0, 1), (3, 2700, 1)]
+
+    with_nulls = [name for name, nulls in report(loaded, "columns", "column_name", "null_count") if nulls]
+    assert with_nulls == ["day_of_week", "lagging_current_power_factor", "reactive_power", "usage_kwh"]
+
+    statistics = report(loaded, "statistics", "column_name", "value_count", "mean_value", "p25", "p75")
+    assert statistics[-1] == ("usage_kwh", 5, 2.6, 2, 3)
+
     labels = report(loaded, "label_values", "column_name", "appearance", "label_value")
-    assert [row[2] for row in labels if row[0] == "load_type"] == ["Maximum_Load", "Light_Load", "Medium_Load", "Idle_Load"]
-    assert [row[2] for row in report(loaded, "head_and_tail", "side", "place", "line_number")] == [7, 2, 3, 4, 5, 2, 3, 4, 5, 6]
+    load_types = [label for column, _, label in labels if column == "load_type"]
+    assert load_types == ["Maximum_Load", "Light_Load", "Medium_Load", "Idle_Load"]
+
+    preview = report(loaded, "head_and_tail", "side", "place", "line_number")
+    assert [line for _, _, line in preview] == [7, 2, 3, 4, 5, 2, 3, 4, 5, 6]
 
 
 def test_files_read_in_small_splits_give_the_same_lines(spark, awkward_dir, tmp_path, configure):

@@ -62,7 +62,8 @@ def test_validation_suite_on_a_full_day(full_day):
 
 
 def test_corrected_measures_stand_beside_the_dashboards_own(full_day):
-    assert values(summarize(full_day, ["time_in_target_share", "readings_above_limit"], period=NEW_YEAR)) == [(0.5625, 2)]
+    corrected = summarize(full_day, ["time_in_target_share", "readings_above_limit"], period=NEW_YEAR)
+    assert values(corrected) == [(0.5625, 2)]
 
 
 def test_quartiles_are_interpolated(full_day):

@@ -28,7 +28,8 @@ def altered(data_dir, tmp_path):
         folder = awkward.write_tables(tmp_path, {})
         changes = ", ".join(f"if(reading_ts >= '{day}', {new}, {name}) AS {name}" for name, new in replacements.items())
         with connect(data_dir) as tables:
-            tables.sql(f"SELECT * REPLACE ({changes}) FROM energy_readings").write_parquet(f"{folder}/energy_readings.parquet")
+            changed = tables.sql(f"SELECT * REPLACE ({changes}) FROM energy_readings")
+            changed.write_parquet(f"{folder}/energy_readings.parquet")
             tables.sql(f"FROM fault_log WHERE failed_at < '{day}'").write_parquet(f"{folder}/fault_log.parquet")
         return folder
 
@@ -50,7 +51,8 @@ def test_clusters_are_tight_and_centered_on_their_means(spark, data_dir):
     members = values(learning.load_profile_clusters(spark, data_dir))
     assert [row[:2] for row in members] == [row[:2] for row in shapes]
 
-    points, cluster = np.array([np.divide(row[2], sum(row[2])) for row in shapes]), np.array([row[2] for row in members])
+    points = np.array([np.divide(row[2], sum(row[2])) for row in shapes])
+    cluster = np.array([row[2] for row in members])
     distances = np.array([np.linalg.norm(points - points[cluster == k].mean(axis=0), axis=1) for k in range(4)])
     own = distances[cluster, np.arange(len(points))]
     assert [row[3] for row in members] == pytest.approx(own, abs=1e-9)
@@ -119,7 +121,8 @@ def test_forecasts_are_never_null_or_negative(spark, awkward_dir):
 
 def test_peak_risk_ranks_days_without_seeing_them(spark, data_dir, altered):
     result = learning.peak_risk_forecast(spark, data_dir)
-    labels = f"SELECT meter_id, reading_day, count(*) FILTER (usage_kwh > 480) > 0 AS had_peak FROM {MARCH_DAYS} GROUP BY ALL"
+    labels = f"""SELECT meter_id, reading_day, count(*) FILTER (usage_kwh > 480) > 0 AS had_peak
+                 FROM {MARCH_DAYS} GROUP BY ALL"""
     assert_matches_sql(result.drop("peak_risk"), labels, data_dir)
     days = result.toPandas()
     assert days.peak_risk.between(0, 1).all() and area_under_curve(days.had_peak, days.peak_risk) >= 0.8
@@ -138,7 +141,9 @@ def test_fault_risk_ranks_days_without_seeing_later_ones(spark, data_dir, altere
     assert days.fault_risk.between(0, 1).all() and area_under_curve(days.fault_follows, days.fault_risk) >= 0.7
 
     blinded = learning.fault_risk_forecast(spark, altered("2018-03-02", lagging_current_power_factor="50"))
-    assert_same_rows(*[scores.where("reading_day = '2018-03-01'").drop("fault_follows") for scores in (blinded, result)])
+    assert_same_rows(
+        *[scores.where("reading_day = '2018-03-01'").drop("fault_follows") for scores in (blinded, result)]
+    )
 
 
 def test_a_stored_risk_model_scores_as_the_trained_one(spark, awkward_dir, tmp_path):
@@ -151,9 +156,10 @@ def test_a_stored_risk_model_scores_as_the_trained_one(spark, awkward_dir, tmp_p
 
 def test_planted_days_rank_first_and_half_read_days_and_weekends_do_not(spark):
     rng, rows = np.random.default_rng(6), []
+    planted = {10: (3, 93, 5e-4), 23: (1, 80, 5e-4), 37: (1.25, 93, 3e-4)}
     for day in range(70):
         level, factor, intensity = rng.uniform(0.8, 1.2), rng.normal(93, 0.5), rng.normal(5e-4, 2e-6)
-        level, factor, intensity = {10: (3, 93, 5e-4), 23: (1, 80, 5e-4), 37: (1.25, 93, 3e-4)}.get(day, (level, factor, intensity))
+        level, factor, intensity = planted.get(day, (level, factor, intensity))
         for hour in range(6 if day == 30 else 24):
             usage = level * (100 if hour >= 8 and day % 7 < 5 else 20)
             ts = datetime(2018, 1, 1, hour) + timedelta(days=day)
@@ -167,6 +173,7 @@ def test_planted_days_rank_first_and_half_read_days_and_weekends_do_not(spark):
 
 def test_every_awkward_day_gets_a_finite_score(spark, awkward_dir):
     days = learning.unusual_day_detection(spark, awkward_dir)
-    meter_days = "SELECT DISTINCT meter_id, reading_ts::DATE AS reading_day FROM energy_readings WHERE reading_ts NOT NULL"
+    meter_days = """SELECT DISTINCT meter_id, reading_ts::DATE AS reading_day
+                    FROM energy_readings WHERE reading_ts NOT NULL"""
     assert_matches_sql(days.select("meter_id", "reading_day"), meter_days, awkward_dir)
     assert np.isfinite(values(days, "anomaly_score")).all()

@@ -15,12 +15,11 @@ def tables(request):
 
 
 def test_estimated_quantiles_are_close_in_rank(spark, tables):
+    sorted_values = "SELECT plant_id, list({0} ORDER BY {0}) FROM energy_readings WHERE {0} NOT NULL GROUP BY 1"
     exact = {
         (plant, column): values
         for column in NUMBER_COLUMNS
-        for plant, values in connect(tables)
-        .sql(f"SELECT plant_id, list({column} ORDER BY {column}) FROM energy_readings WHERE {column} NOT NULL GROUP BY 1")
-        .fetchall()
+        for plant, values in connect(tables).sql(sorted_values.format(column)).fetchall()
     }
     estimates = checks.approx_quartiles(spark, tables).collect()
     assert {row[:2] for row in estimates} == exact.keys()

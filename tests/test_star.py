@@ -21,7 +21,8 @@ def test_shift_boundaries(spark):
         "22:00:00": (1320, "Turno C"),
     }
     fact = dimensions.fact_view(readings(spark, [*(reading(f"2018-11-04 {time}") for time in expected), reading(None)]))
-    assert [row[1:] for row in values(fact, "reading_id", "time_key", "shift_name")] == [*expected.values(), (None, None)]
+    links = [row[1:] for row in values(fact, "reading_id", "time_key", "shift_name")]
+    assert links == [*expected.values(), (None, None)]
 
 
 def test_the_calendar_ends_in_week_one(spark):
@@ -42,7 +43,7 @@ def test_publishing_again_replaces_stale_objects_and_follows_the_table(spark, tm
 
     kinds = {relation.name: relation.tableType for relation in spark.catalog.listTables("republished")}
     assert [name for name in publish.RELATIONS if kinds[name] != "VIEW"] == ["fact_energy_raw", "dim_time"]
-    assert values(spark.table("republished.dim_load_type")) == [("Idle_Load", "Idle_Load"), ("Light_Load", "Carga Leve")]
+    assert values(spark.table("republished.dim_load_type"), "regime_carga") == ["Carga Leve", "Idle_Load"]
     assert_same_rows(spark.table("republished.vw_fact_consumo"), dimensions.fact_view(table.read()))
     assert_same_rows(spark.table("republished.dim_shift"), dimensions.dim_shift(spark))
 

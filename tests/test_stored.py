@@ -36,9 +36,17 @@ def test_a_batch_takes_the_place_of_its_earlier_attempt(table, days):
     assert values(table.read([MONDAY, None], before_batch=1), "x") == [1, 3, 10]
 
 
+def test_small_batches_are_folded_together(table, days):
+    table.fold_batches = 3
+    for batch in [0, 1, 2, 3, 3, 4]:
+        table.append(days((MONDAY, 10 + batch)), batch)
+    assert values(reopened(table).read([MONDAY]), "x") == [1, 10, 11, 12, 13, 14]
+    assert len(table.read([MONDAY]).inputFiles()) == 4
+
+
 def test_a_merge_rewrites_only_the_touched_partitions(table, days):
     untouched, replaced = table.read([TUESDAY]).inputFiles(), table.read([MONDAY, None]).inputFiles()
-    table.merge(days((MONDAY, 1), (MONDAY, 7), (None, 8)), lambda rows: rows.distinct())
+    table.merge(days((MONDAY, 1), (MONDAY, 7), (None, 8)), ["day", "x"], lambda rows: rows.distinct())
     assert values(table.read(), "x") == [1, 2, 3, 7, 8]
     assert table.read([TUESDAY]).inputFiles() == untouched
     assert {f"file://{folder}" for folder in table.unused_folders()} == {file.rsplit("/", 1)[0] for file in replaced}
@@ -52,7 +60,7 @@ def test_replacing_groups_can_remove_them(table, days):
 def test_a_stopped_change_leaves_the_table_whole(table, days, stop_at):
     stop_at("table")
     with pytest.raises(RuntimeError, match="on purpose"):
-        table.merge(days((MONDAY, 7)), lambda rows: rows)
+        table.merge(days((MONDAY, 7)), ["day"], lambda rows: rows)
     assert values(reopened(table).read(), "x") == [1, 2, 3]
 
 

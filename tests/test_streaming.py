@@ -51,14 +51,13 @@ def rough_ride(spark, tmp_path, stop_at, configure):
     configure("spark.sql.shuffle.partitions", 2)
 
     def ride(job, tables, failing_table, **options):
-        rows = {table: random.Random(1).sample(awkward.tables()[table], len(awkward.tables()[table])) for table in tables}
+        rows = {table: random.Random(1).sample(rows, len(rows)) for table, rows in awkward.tables().items()}
         for part in range(3):
             for table in tables:
                 land(tmp_path, table, rows[table][part::3])
-            stops = part == 1 and failing_table
-            if stops:
-                stop_at(failing_table, after_version=1)
-            with stopping() if stops else nullcontext():
+            if part == 1:
+                stop_at(failing_table)
+            with stopping() if part == 1 else nullcontext():
                 result = run(job(spark, str(tmp_path), **options), tables)
             if part == 0:
                 forget_commit(tmp_path, 0)
@@ -83,7 +82,7 @@ def test_stream_matches_the_batch_answer(rough_ride, awkward_dir, job, tables, f
 
 
 def test_no_alert_is_lost_or_repeated(spark, rough_ride, awkward_dir):
-    alerts = rough_ride(PeakAlerts, READINGS, None, plants=read_table(spark, awkward_dir, "plants"))
+    alerts = rough_ride(PeakAlerts, READINGS, "alerts", plants=read_table(spark, awkward_dir, "plants"))
     assert_matches_sql(alerts, SQL["stream_peak_alerts"], awkward_dir)
 
 
@@ -101,7 +100,9 @@ def test_each_landed_file_is_stored_or_quarantined_once(spark, awkward_dir, tmp_
     job = ExportIngest(spark, str(tmp_path))
     job.catch_up(watch_exports(spark, inbox))
 
-    assert_matches_sql(job.result().select("file_id", "meter_id", "plant_id", *SOURCE_COLUMNS), SQL["load_csv_exports"], awkward_dir)
+    assert_matches_sql(
+        job.result().select("file_id", "meter_id", "plant_id", *SOURCE_COLUMNS), SQL["load_csv_exports"], awkward_dir
+    )
     rejected = f"SELECT file_id FROM ({SQL['resume_file_load']}) WHERE status = 'rejected'"
     assert_matches_sql(job.quarantine.read().select("file_id"), rejected, awkward_dir)
 

@@ -100,11 +100,15 @@ def _parser() -> ArgumentParser:
         "--to-database", action="store_true", help="also replace the table in the database that the environment names"
     )
     command(_append, "source", "folder")
-    command(_watch, "source", "folder").add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    command(_watch, "source", "folder").add_argument(
+        "--every", help="keep running at this interval, such as '1 minute'"
+    )
     command(_dashboard, "source", "folder", delivers=True).add_argument("--database", default="energy")
     measure = command(_measure, "table", delivers=True)
     measure.add_argument("measures", nargs="+", choices=MEASURE_NAMES, metavar="measure", help="any of %(choices)s")
-    measure.add_argument("--by", nargs="+", default=[], help="columns, or reading_day, month_start, shift_name and the like")
+    measure.add_argument(
+        "--by", nargs="+", default=[], help="columns, or reading_day, month_start, shift_name and the like"
+    )
     measure.add_argument("--days", nargs="+", type=date.fromisoformat, help="one day, or the first and the last")
     return parser
 

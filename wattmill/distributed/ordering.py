@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattmill.session import shuffle_tasks
 from wattmill.workspace import materialize
 
 
@@ -45,7 +46,6 @@ def running_sums(
         *[(F.col(f"running_{amount}") - F.col(amount)).alias(amount) for amount in amounts],
         *[f"group_{amount}" for amount in amounts],
     )
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     so_far = (
         Window.partitionBy(*keys, "_slice")
         .orderBy(F.desc_nulls_last("_opening"), *order)
@@ -53,7 +53,7 @@ def running_sums(
     )
     return (
         sliced.unionByName(openings, allowMissingColumns=True)
-        .repartitionById(tasks, "_slice")
+        .repartitionById(shuffle_tasks(rows.sparkSession), "_slice")
         .withColumns(
             {f"running_{amount}": F.sum(amount).over(so_far) for amount in amounts}
             | {f"group_{amount}": F.first(f"group_{amount}").over(so_far) for amount in amounts}
@@ -65,5 +65,5 @@ def running_sums(
 
 def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows of each group from 1 in the column ``name``. Without keys, number all rows."""
-    counted = running_sums(rows.withColumn("one", F.lit(1)), keys, order, ["one"])
-    return counted.select(*rows.columns, F.col("running_one").alias(name))
+    counted = running_sums(rows.withColumns({"one": F.lit(1), "_all": F.lit(0)}), keys or ["_all"], order, ["one"])
+    return counted.select(*rows.columns, F.col("running_one").cast("int").alias(name))

@@ -7,32 +7,76 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattmill.functions import clock
+from wattmill.session import shuffle_tasks
+
 _GRID_CHUNK = 4096
 
 
-def with_successor(points: DataFrame, keys: Sequence[str], block: Column, point: Sequence[str]) -> DataFrame:
+def interval_bitmap(ts: str, interval_minutes: int) -> tuple[Column, Column]:
+    """A grouping column ``base`` and an aggregate ``bits``, whose bit i says that interval ``base`` + i occurs."""
+    interval = clock.interval_number(ts, interval_minutes)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), interval.bitwiseAND(63).cast("int"))
+    return interval.bitwiseAND(-64).alias("base"), F.bit_or(bit).alias("bits")
+
+
+def time_gaps(rows: DataFrame, keys: Sequence[str], ts: str, interval_minutes: int) -> DataFrame:
+    """The ``gap`` between consecutive non-null times of each series, with its ``occurrences``, not yet summed.
+
+    A repeated time is a gap of zero. Times that lie equally far into their intervals cross the shuffle
+    as one bitmap, so a regular series sends two or three rows a day; any other is still exact.
+    """
+    base, bits = interval_bitmap(ts, interval_minutes)
+    interval = clock.interval_number(ts, interval_minutes)
+    phase = F.col(ts) - clock.interval_start(interval, interval_minutes)
+    # The task count is fixed, or adaptive execution would size tasks by the bitmaps and not by their times.
+    times = (
+        rows.where(F.isnotnull(ts))
+        .groupBy(*keys, F.to_date(ts).alias("day"), base, phase.alias("phase"))
+        .agg(bits, F.count("*").alias("rows"), F.min(interval).alias("first"), F.max(interval).alias("last"))
+        .repartition(shuffle_tasks(rows.sparkSession), *keys, "day")
+        .withColumn("number", F.explode(F.sequence("first", "last")))
+        .where("getbit(bits, int(number - base)) = 1")
+        .withColumn("time", clock.interval_start(F.col("number"), interval_minutes) + F.col("phase"))
+        .withColumn("repeats", F.expr("if(number = first, rows - bit_count(bits), 0)"))
+    )
+    gaps = "stack(2, next.time - this.time, 1L, this.time - this.time, this.repeats) AS (gap, occurrences)"
+    pairs = with_successor(times, keys, "day", ["time", "repeats"])
+    return pairs.selectExpr(*keys, gaps).where("gap IS NOT NULL AND occurrences > 0")
+
+
+def with_successor(points: DataFrame, keys: Sequence[str], block: str, point: Sequence[str]) -> DataFrame:
     """Pair each point of a series with the next one, as the structs ``this`` and ``next``.
 
     ``point`` names the fields of those structs. The first is the position, which must be distinct
     within a series, and ``block`` must rise with it. A series is sorted block by block; only the two
     outermost points of each block meet those of the other blocks. The last point has a null ``next``.
+    Points that are partitioned by the keys and the block are not shuffled again.
     """
-    position = f"this.{point[0]}"
-    blocks = points.select(*keys, block.alias("_block"), F.struct(*point).alias("this")).repartition(*keys, "_block")
-    inner = blocks.withColumn("next", F.lead("this").over(Window.partitionBy(*keys, "_block").orderBy(position)))
-    edges = blocks.groupBy(*keys, "_block").agg(F.min("this").alias("_first"), F.max("this").alias("this"))
-    across = edges.withColumn("next", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_block")))
-    pair = [*keys, "this", "next"]
-    return inner.where(F.isnotnull("next")).select(*pair).unionByName(across.select(*pair))
+    position = point[0]
+    in_block = Window.partitionBy(*keys, block).orderBy(position)
+    inner = points.select(*keys, F.struct(*point).alias("this"), F.lead(F.struct(*point)).over(in_block).alias("next"))
+    first, last = (F.struct(*[end(name, position).alias(name) for name in point]) for end in (F.min_by, F.max_by))
+    across = (
+        points.groupBy(*keys, block)
+        .agg(first.alias("first"), last.alias("this"))
+        .select(*keys, "this", F.lead("first").over(Window.partitionBy(*keys).orderBy(block)).alias("next"))
+    )
+    return inner.where(F.isnotnull("next")).unionByName(across)
 
 
 def chain_spans(
-    spans: DataFrame, keys: Sequence[str], max_gap: Column, combine: Mapping[str, Callable[[str], Column]]
+    spans: DataFrame,
+    keys: Sequence[str],
+    max_gap: Column,
+    combine: Mapping[str, Callable[[str], Column]],
+    wanted: Column | None = None,
 ) -> DataFrame:
     """Join spans from ``start_ts`` to ``end_ts`` that overlap or lie at most ``max_gap`` apart.
 
     ``combine`` gives the aggregate, such as ``sum`` or ``max``, for each further column. Spans are
-    chained within each day first, so that the pass over a whole series sees only the chains.
+    chained within each day first, so that the pass over a whole series sees only the chains. If no
+    span crosses midnight, ``wanted`` can select chains; those that can no longer grow are judged early.
     """
 
     def chain(rows: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -47,7 +91,11 @@ def chain_spans(
         )
 
     columns = {"start_ts": F.min, "end_ts": F.max, **combine}
-    return chain(chain(spans.withColumn("_day", F.to_date("start_ts")), [*keys, "_day"]), keys)
+    daily = chain(spans.withColumn("_day", F.to_date("start_ts")), [*keys, "_day"])
+    if wanted is None:
+        return chain(daily, keys)
+    can_grow = F.to_date(F.col("start_ts") - max_gap) < F.to_date(F.col("end_ts") + max_gap)
+    return chain(daily.where(wanted | can_grow), keys).where(wanted)
 
 
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:

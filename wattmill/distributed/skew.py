@@ -4,22 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmill.session import shuffle_tasks
 from wattmill.workspace import materialize
 
 HOT_GROUP_ROWS = "spark.wattmill.hotGroupRows"
 BROADCAST_BYTES = "spark.wattmill.broadcastBytes"
-JOIN_SALTS = "spark.wattmill.joinSalts"
 
-_DEFAULTS = {HOT_GROUP_ROWS: 200_000, BROADCAST_BYTES: 64 * 2**20, JOIN_SALTS: 64}
+_DEFAULTS = {HOT_GROUP_ROWS: 200_000, BROADCAST_BYTES: 64 * 2**20}
+
+# A key that is not among the thousand hottest holds less than a thousandth of the rows.
+_SALTED_KEYS = 1000
 
 
 def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
+def _hot_groups(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    return rows.groupBy(*keys).count().where(F.col("count") > _setting(rows.sparkSession, HOT_GROUP_ROWS))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table of flat columns, counting its texts in full, against the broadcast limit."""
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
@@ -30,15 +37,18 @@ def fits_broadcast(table: DataFrame) -> bool:
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", small: bool | None = None
 ) -> DataFrame:
-    """Inner or left join of ``rows``, however skewed, with a stored table that has few rows per key.
+    """Inner, left, semi or anti join of ``rows``, however skewed, with a stored table that has few rows per key.
 
-    The lookup is broadcast if it is ``small``, which is measured unless the caller has done so.
-    Otherwise it is repeated for each salt, and the rows of a key are dealt out over the salts.
+    The lookup is broadcast if it is ``small``, which is measured unless the caller has done so. Otherwise
+    both sides are shuffled, and each hot key is salted: its rows are dealt out over all tasks, and its
+    lookup rows repeated for each. The keys must have the same types on both sides.
     """
     if fits_broadcast(lookup) if small is None else small:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salts = _setting(rows.sparkSession, JOIN_SALTS)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    key_hash = F.xxhash64(*keys)
+    hottest = _hot_groups(rows, [key_hash]).orderBy(F.desc("count")).take(_SALTED_KEYS)
+    salts = F.when(key_hash.isin([row[0] for row in hottest]), shuffle_tasks(rows.sparkSession)).otherwise(1)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return rows.withColumn("_salt", F.spark_partition_id() % salts).join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -55,9 +65,7 @@ def by_group_size(
     rows per group as ``rows``; passing the raw table avoids computing ``rows`` an extra time. The
     keys must not be null.
     """
-    keys = list(keys)
-    limit = _setting(rows.sparkSession, HOT_GROUP_ROWS)
-    hot_keys = materialize(census.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
+    hot_keys = materialize(_hot_groups(census, keys).select(*keys))
     if hot_keys.isEmpty():
         return ordinary(rows)
     marked = join_lookup(rows, hot_keys.withColumn("_hot", F.lit(True)), keys, "left")

@@ -27,7 +27,7 @@ _CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 def is_missing(field: Column) -> Column:
-    return field.isNull() | field.isin(*MISSING_MARKERS)
+    return F.array_contains(text.array_of(MISSING_MARKERS), F.coalesce(field, F.lit("")))
 
 
 def is_unreadable(field: Column, value: Column) -> Column:

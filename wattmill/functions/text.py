@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,3 +54,12 @@ def clean_schema_name(header: str) -> str:
 def sql_literal(value: str) -> str:
     """A string as a Spark SQL literal, for view definitions, which cannot take parameters."""
     return "'" + re.sub(r"['\\{}]", lambda match: f"\\u{ord(match[0]):04x}", value) + "'"
+
+
+def sql_list(values: Iterable[str]) -> str:
+    return ", ".join(map(sql_literal, values))
+
+
+def array_of(values: Iterable[str]) -> Column:
+    """A constant array of strings, built in one call to the JVM rather than one for each element."""
+    return F.expr(f"array({sql_list(values)})")

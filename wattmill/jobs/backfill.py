@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.jobs.load import store_readings, with_reading_day
+from wattmill.jobs.load import report_table, store_readings, with_reading_day
 from wattmill.operators import exports
 from wattmill.operators.selection import having, timed
 from wattmill.operators.versions import latest
@@ -26,17 +26,22 @@ def reload_days(table: StoredTable, source: str) -> StoredTable:
     """Give each meter-day that a sound file in ``source`` covers the lines of the latest such file.
 
     Files that earlier runs loaded take part in that choice, so loading the same or older files again
-    changes nothing. Only the days that do change are rewritten.
+    changes nothing. Only the days that do change are rewritten. Files that are not sound are listed in
+    the table's report ``failed_files``.
     """
     parsed = materialize(exports.parse_lines(csv_files.read_lines(table.spark, source)))
-    lines = with_reading_day(timed(exports.sound_readings(parsed))).withColumnsRenamed(
+    failed = report_table(table.spark, table.path, "failed_files").replace(exports.rejected_files(parsed))
+    lines = with_reading_day(timed(exports.sound_readings(parsed, failed.read()))).withColumnsRenamed(
         {"file_id": "source_file_id", "delivered_at": "received_at"}
     )
-    offered = lines.select(*_METER_DAY, *_FILE_VERSION, F.lit(False).alias("is_stored"))
-    stored = having(table.read(distinct_days(offered, "reading_day")), "source_file_id")
-    contenders = offered.unionByName(stored.select(*_METER_DAY, *_FILE_VERSION, F.lit(True).alias("is_stored")))
-    winners = materialize(latest(contenders.distinct(), _METER_DAY, [*_FILE_VERSION, "is_stored"]).where("NOT is_stored"))
+    stored = table.read(distinct_days(lines, "reading_day"))
+    contenders = _claims(lines, is_stored=False).union(_claims(stored, is_stored=True)).distinct()
+    winners = materialize(latest(contenders, _METER_DAY, [*_FILE_VERSION, "is_stored"]).where("NOT is_stored"))
 
     winning = lines.join(winners, ["source_file_id", "reading_day"], "left_semi")
-    rows = winning.select([name if name in lines.columns else F.lit(None).cast(kind).alias(name) for name, kind in stored.dtypes])
-    return table.replace_groups(winners.select(*_METER_DAY), rows)
+    absent = {name: F.lit(None).cast(kind) for name, kind in stored.dtypes if name not in lines.columns}
+    return table.replace_groups(winners.select(*_METER_DAY), winning.withColumns(absent).select(stored.columns))
+
+
+def _claims(rows: DataFrame, is_stored: bool) -> DataFrame:
+    return having(rows, "source_file_id").select(*_METER_DAY, *_FILE_VERSION, F.lit(is_stored).alias("is_stored"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmill.distributed.skew import join_lookup
 from wattmill.jobs.load import with_reading_day
 from wattmill.operators import exports
 from wattmill.session import in_parallel
@@ -46,7 +47,7 @@ class LedgerLoad:
             lambda: materialize(exports.parse_lines(lines)),
             lambda: materialize(exports.fingerprints(lines)),
         )
-        entries = materialize(self._judge(pending, parsed, fingerprints))
+        entries = materialize(self._judge(_with_content(pending.join(fingerprints, "file_id", "left")), parsed))
         loaded = exports.data_lines(parsed).join(entries.where("status = 'loaded'"), "file_id", "left_semi")
         run = self.ledger.notes.get("runs", 0) + 1
         in_parallel(
@@ -57,29 +58,37 @@ class LedgerLoad:
         self.ledger.append(entries, run, runs=run)
         return count
 
-    def _judge(self, pending: DataFrame, parsed: DataFrame, fingerprints: DataFrame) -> DataFrame:
-        """New ledger rows. Of a meter's equal files, the one already loaded or else the earliest is the original."""
-        tallies = parsed.groupBy("file_id").agg(
-            F.count_if("is_data").alias("lines"), (F.count("problem") == 0).alias("sound")
-        )
-        files = pending.join(tallies, "file_id", "left").join(fingerprints, "file_id", "left")
-        identity = [F.struct("meter_id", "fingerprint").alias("content"), "delivered_at", "file_id"]
-        candidates = files.where("sound").select(*identity, F.lit(True).alias("is_new"))
+    def _originals(self, files: DataFrame) -> DataFrame:
+        """For each ``content`` that several files have, the one that is already loaded or else the earliest."""
+        candidates = files.select("content", "delivered_at", "file_id", F.lit(True).alias("is_new"))
         if self.ledger.exists:
-            known = self.ledger.read().where("status = 'loaded'")
-            candidates = candidates.unionByName(known.select(*identity, F.lit(False).alias("is_new")))
-        originals = candidates.groupBy("content").agg(
-            F.min_by("file_id", F.struct("is_new", "delivered_at", "file_id")).alias("original")
+            known = _with_content(self.ledger.read().where("status = 'loaded'"))
+            candidates = candidates.union(known.select("content", "delivered_at", "file_id", F.lit(False)))
+        original = F.min_by("file_id", F.struct("is_new", "delivered_at", "file_id")).alias("original")
+        return candidates.groupBy("content").agg(original, F.count("*").alias("copies")).where("copies > 1")
+
+    def _judge(self, files: DataFrame, parsed: DataFrame) -> DataFrame:
+        """The ledger rows of new files."""
+        sound = (
+            parsed.groupBy("file_id")
+            .agg(F.count_if("is_data").alias("lines"), F.count("problem").alias("problems"))
+            .where("problems = 0")
         )
-        is_original = F.col("original") == F.col("file_id")
+        is_copy = F.col("original") != F.col("file_id")
         return (
-            files.select("*", identity[0])
-            .join(originals, "content", "left")
-            .select(
+            join_lookup(files, materialize(self._originals(files)), ["content"], "left")
+            .join(sound, "file_id", "left")
+            .withColumn("status", F.when(F.isnull("lines"), "rejected").when(is_copy, "duplicate").otherwise("loaded"))
+            .selectExpr(
                 *csv_files.FILE_COLUMNS,
                 "fingerprint",
-                F.when(is_original, "loaded").when(~is_original, "duplicate").otherwise("rejected").alias("status"),
-                F.when(~is_original, F.col("original")).alias("duplicate_of"),
-                F.when(is_original, F.col("lines")).otherwise(0).alias("rows_loaded"),
+                "status",
+                "if(status = 'duplicate', original, NULL) AS duplicate_of",
+                "if(status = 'loaded', lines, 0) AS rows_loaded",
             )
         )
+
+
+def _with_content(files: DataFrame) -> DataFrame:
+    """Files are copies if they have the same text and the same meter, whatever their names."""
+    return files.withColumn("content", F.concat_ws(":", "meter_id", "fingerprint"))

@@ -43,12 +43,9 @@ def load_exports(spark: SparkSession, source: str, target: str, profile: bool =
     Reports are written to ``<target>/reports/<name>``; without ``profile``, only that list is.
     """
     parsed = materialize(exports.parse_lines(csv_files.read_lines(spark, source)))
-    readings = exports.promote_extra_columns(with_reading_day(exports.sound_readings(parsed)))
-    table, failed = in_parallel(
-        spark,
-        lambda: StoredTable(spark, target, "reading_day").replace(readings, order=_TIME_ORDER),
-        lambda: report_table(spark, target, "failed_files").replace(exports.rejected_files(parsed)),
-    )
+    failed = report_table(spark, target, "failed_files").replace(exports.rejected_files(parsed))
+    readings = exports.promote_extra_columns(with_reading_day(exports.sound_readings(parsed, failed.read())))
+    table = StoredTable(spark, target, "reading_day").replace(readings, order=_TIME_ORDER)
     return Load(table, {"failed_files": failed} | (write_reports(table) if profile else {}))
 
 

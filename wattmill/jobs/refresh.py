@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -62,4 +63,5 @@ class DailyTotals:
     def _catch_up(self) -> None:
         if self.totals.notes != self.history.notes:
             restated = self.history.read_batch(self.history.notes["runs"]).drop("added_readings")
-            self.totals.merge(restated, lambda rows: latest(rows, _METER_DAY, ["revision"]), **self.history.notes)
+            last_revision = partial(latest, keys=_METER_DAY, version=["revision"])
+            self.totals.merge(restated, _METER_DAY, last_revision, **self.history.notes)

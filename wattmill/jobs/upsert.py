@@ -24,7 +24,7 @@ def quarantine_records(
     """
     month = clock.month_start(F.to_date("arrived_at"))
     rejected = rejected_records(feed, need_time, strict).withColumn("arrival_month", month)
-    return quarantine.merge(rejected, lambda rows: rows.dropDuplicates(["record_id"]))
+    return quarantine.merge(rejected, ["record_id"], lambda rows: rows.dropDuplicates(["record_id"]))
 
 
 class CurrentReadings:
@@ -49,7 +49,7 @@ class CurrentReadings:
         changes = _versions(clean_records(feed), "record_id", "arrived_at", "inserted")
         in_parallel(
             self.spark,
-            lambda: self.readings.merge(changes, _resolve),
+            lambda: self.readings.merge(changes, READING_KEY, _resolve),
             lambda: quarantine_records(feed, self.quarantine, need_time=True),
         )
 

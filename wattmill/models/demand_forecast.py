@@ -17,7 +17,9 @@ from wattmill.workspace import materialize
 _HISTORY_DAYS = 56
 
 
-def forecast_demand(readings: DataFrame, origin: date, horizon_days: int = 7, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def forecast_demand(
+    readings: DataFrame, origin: date, horizon_days: int = 7, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Forecasts for the days after ``origin``, for each meter with usage in the trend window up to it.
 
     The moving average, returned as ``trend_kwh``, mixes weekdays with weekends and takes a half-read
@@ -44,7 +46,8 @@ def forecast_demand(readings: DataFrame, origin: date, horizon_days: int = 7, ru
         recent.groupBy("meter_id", "own_ratio")
         .agg(F.avg("total_kwh").alias("trend_kwh"), F.median(full_day / day_effect("reading_day")).alias("level"))
         .withColumn("forecast_day", F.explode(ahead))
-        .select("meter_id", "forecast_day", "trend_kwh", (F.col("level") * day_effect("forecast_day")).alias("forecast_kwh"))
+        .withColumn("forecast_kwh", F.col("level") * day_effect("forecast_day"))
+        .select("meter_id", "forecast_day", "trend_kwh", "forecast_kwh")
     )
 
 

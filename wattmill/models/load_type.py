@@ -51,7 +51,8 @@ class LoadTypeModel:
             .groupBy(label, *_grid())
             .agg(F.count("*").cast("double").alias("weight"))
         )
-        prior = readings.sparkSession.range(len(LOAD_CLASSES), numPartitions=1).selectExpr("id AS label", "1e-3D AS weight")
+        classes = readings.sparkSession.range(len(LOAD_CLASSES), numPartitions=1)
+        prior = classes.selectExpr("id AS label", "1e-3D AS weight")
         examples = cells.unionByName(prior, allowMissingColumns=True).fillna(_UNKNOWN)
         features = array_to_vector(F.array(*cells.columns[1:-1]))
         tree = DecisionTreeClassifier(maxDepth=9, maxBins=64, weightCol="weight", minInstancesPerNode=5, seed=1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.distributed.ordering import ranked
@@ -97,7 +97,7 @@ def category_codes(rows: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> D
     """A ``code`` from 0 for each ``label_value`` of each ``column_name``, in code point order."""
     values = rows.select(*columns).distinct().unpivot([], list(columns), "column_name", "label_value")
     numbered = ranked(having(values, "label_value").distinct(), ["column_name"], ["label_value"], "code")
-    return numbered.withColumn("code", (F.col("code") - 1).cast("int"))
+    return numbered.withColumn("code", F.col("code") - 1)
 
 
 def encode_labels(rows: DataFrame, codes: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:

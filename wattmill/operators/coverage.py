@@ -6,11 +6,11 @@ readings cost nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmill.config import DEFAULT_RULES, MINUTES_PER_DAY, Rules
-from wattmill.distributed.sequences import explode_range, with_successor
+from wattmill.distributed.sequences import explode_range, interval_bitmap, with_successor
 from wattmill.functions import clock
 from wattmill.operators.selection import having, timed
 from wattmill.operators.trends import fill_calendar
@@ -19,16 +19,9 @@ from wattmill.operators.versions import READING_VERSION, latest
 _INTERVALS_PER_BLOCK = 1024
 
 
-def _bitmap(rules: Rules) -> tuple[Column, Column]:
-    """A grouping column ``base`` and an aggregate ``bits``, whose bit i stands for interval ``base`` + i."""
-    interval = clock.interval_number("reading_ts", rules.interval_minutes)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), interval.bitwiseAND(63).cast("int"))
-    return interval.bitwiseAND(-64).alias("base"), F.bit_or(bit).alias("bits")
-
-
 def daily_coverage(readings: DataFrame, late_minutes: int = MINUTES_PER_DAY, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Monitored hours, covered share and late arrivals for each day of each meter's life, zeros included."""
-    base, bits = _bitmap(rules)
+    base, bits = interval_bitmap("reading_ts", rules.interval_minutes)
     late = F.col("received_at") - F.col("reading_ts") > clock.minutes(late_minutes)
     days = (
         timed(readings)
@@ -54,7 +47,7 @@ def daily_coverage(readings: DataFrame, late_minutes: int = MINUTES_PER_DAY, rul
 
 def reading_gaps(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each run of intervals without a reading that lies between two intervals with one."""
-    base, bits = _bitmap(rules)
+    base, bits = interval_bitmap("reading_ts", rules.interval_minutes)
     offsets = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda offset: F.getbit("bits", offset) == 1)
     first, last = (F.col("base") + F.element_at("offsets", end) for end in (1, -1))
     bitmaps = (
@@ -86,8 +79,8 @@ def regular_grid(readings: DataFrame, longest_estimate: int = 4, rules: Rules =
     interval = clock.interval_number("reading_ts", rules.interval_minutes).alias("interval")
     values = having(readings, "reading_ts", "usage_kwh").select("meter_id", interval, "usage_kwh", *READING_VERSION)
     measured = latest(values, ["meter_id", "interval"], READING_VERSION)
-    block = F.floor(F.col("interval") / _INTERVALS_PER_BLOCK)
-    pairs = with_successor(measured, ["meter_id"], block, ["interval", "usage_kwh"])
+    blocks = measured.withColumn("block", F.floor(F.col("interval") / _INTERVALS_PER_BLOCK))
+    pairs = with_successor(blocks.repartition("meter_id", "block"), ["meter_id"], "block", ["interval", "usage_kwh"])
 
     start, end = F.col("this.interval"), F.col("next.interval")
     grid = explode_range(pairs, start, F.coalesce(end - 1, start), "interval")

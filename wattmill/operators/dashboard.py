@@ -60,7 +60,8 @@ def validation_suite(
     """
     day = Period.day(dates.day)
     that_day = in_period(readings, day)
-    figures = summarize(that_day, [*_VALIDATED_DAY_MEASURES, "midnight_readings_above_limit"], [key, "reading_day"], rules=rules)
+    measures = [*_VALIDATED_DAY_MEASURES, "midnight_readings_above_limit"]
+    figures = summarize(that_day, measures, [key, "reading_day"], rules=rules)
     worst = having(worst_shift(that_day, [key], rules), "target_ratio").select(key, "shift_name")
     return (
         figures.join(worst, key, "left")

@@ -11,11 +11,12 @@ from wattmill.config import DEFAULT_RULES, Rules
 from wattmill.distributed import quantiles
 from wattmill.distributed.ordering import running_sums
 from wattmill.distributed.sequences import chain_spans
-from wattmill.distributed.skew import by_group_size
+from wattmill.distributed.skew import by_group_size, join_lookup
 from wattmill.functions import clock
 from wattmill.functions.numbers import comparable
 from wattmill.operators.selection import timed
 from wattmill.operators.versions import current_usage, once_each
+from wattmill.workspace import materialize
 
 
 def peak_episodes(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -34,27 +35,36 @@ def peak_episodes(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def coincident_peak(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each plant's busiest interval of the month, the meter that drew most in it, and the load factor."""
-    interval = clock.interval_number("reading_ts", rules.interval_minutes).alias("interval")
-    greatest_first = -comparable(F.col("kwh"))
-    loads = (
+    """Each plant's busiest interval of the month, the meter that drew most in it, and the load factor.
+
+    Meters are compared in a second pass that shuffles only the readings of the peak intervals.
+    """
+    interval = clock.interval_number("reading_ts", rules.interval_minutes)
+    start = clock.interval_start(F.col("interval"), rules.interval_minutes)
+    greatest_first, load = -comparable(F.col("kwh")), F.sum("usage_kwh").alias("kwh")
+    peaks = materialize(
         current_usage(readings, "plant_id")
-        .groupBy("plant_id", interval, "meter_id")
-        .agg(F.sum("usage_kwh").alias("kwh"))
-        .groupBy("plant_id", "interval")
-        .agg(F.sum("kwh").alias("kwh"), F.min(F.struct(greatest_first, "meter_id"))["meter_id"].alias("meter_id"))
-        .withColumn("start", clock.interval_start(F.col("interval"), rules.interval_minutes))
+        .groupBy("plant_id", interval.alias("interval"))
+        .agg(load)
+        .groupBy("plant_id", clock.month_start(F.to_date(start)).alias("month_start"))
+        .agg(F.min(F.struct(greatest_first, "interval", "kwh")).alias("peak"), F.avg("kwh").alias("mean_kwh"))
+        .select("plant_id", "month_start", "peak.interval", "peak.kwh", "mean_kwh")
     )
-    months = loads.groupBy("plant_id", clock.month_start(F.to_date("start")).alias("month_start")).agg(
-        F.min(F.struct(greatest_first, "start", "kwh", "meter_id")).alias("peak"), F.avg("kwh").alias("mean_kwh")
+    at_peaks = join_lookup(readings.withColumn("interval", interval), peaks.select("interval").distinct(), ["interval"])
+    top_meters = (
+        current_usage(at_peaks, "plant_id", "interval")
+        .groupBy("plant_id", "interval", "meter_id")
+        .agg(load)
+        .groupBy("plant_id", "interval")
+        .agg(F.min(F.struct(greatest_first, "meter_id"))["meter_id"].alias("top_meter_id"))
     )
-    return months.select(
+    return peaks.join(top_meters, ["plant_id", "interval"]).select(
         "plant_id",
         "month_start",
-        F.col("peak.start").alias("peak_start"),
-        F.col("peak.kwh").alias("peak_kwh"),
-        F.col("peak.meter_id").alias("top_meter_id"),
-        F.when(comparable(F.col("peak.kwh")) > 0, F.col("mean_kwh") / F.col("peak.kwh")).alias("load_factor"),
+        start.alias("peak_start"),
+        F.col("kwh").alias("peak_kwh"),
+        "top_meter_id",
+        F.when(comparable(F.col("kwh")) > 0, F.col("mean_kwh") / F.col("kwh")).alias("load_factor"),
     )
 
 

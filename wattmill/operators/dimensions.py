@@ -5,13 +5,14 @@ Each is defined once, as SQL, so that the DataFrames here and the published view
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.config import DEFAULT_RULES, MINUTES_PER_DAY, Period, Rules
-from wattmill.functions import clock, text
+from wattmill.functions import clock
+from wattmill.functions.text import relabel, sql_list
 
 # The Portuguese captions that the dashboard shows.
 LOAD_TYPE_CAPTIONS = {"Light_Load": "Carga Leve", "Medium_Load": "Carga Média", "Maximum_Load": "Carga Máxima"}
@@ -29,14 +30,10 @@ LABEL_DIMENSIONS: Mapping[str, tuple[str, Mapping[str, str]]] = {
 }
 
 
-def _literals(values: Iterable[str]) -> str:
-    return ", ".join(map(text.sql_literal, values))
-
-
 def label_dimension_sql(readings: str, column: str) -> str:
     """The distinct values of a label column. One without a caption, null included, is its own caption."""
     caption, captions = LABEL_DIMENSIONS[column]
-    lookup = f"map({_literals(part for pair in captions.items() for part in pair)})"
+    lookup = f"map({sql_list(part for pair in captions.items() for part in pair)})"
     return f"""
         SELECT {column}, coalesce(try_element_at({lookup}, {column}), {column}) AS {caption}
         FROM {readings} GROUP BY {column}"""
@@ -47,9 +44,9 @@ def calendar_sql(period: Period) -> str:
         SELECT calendar_date,
                year(calendar_date) AS year,
                month(calendar_date) AS month,
-               elt(month(calendar_date), {_literals(MONTH_NAMES)}) AS month_name,
+               elt(month(calendar_date), {sql_list(MONTH_NAMES)}) AS month_name,
                day(calendar_date) AS day,
-               elt(weekday(calendar_date) + 1, {_literals(DAY_NAMES)}) AS day_name,
+               elt(weekday(calendar_date) + 1, {sql_list(DAY_NAMES)}) AS day_name,
                weekofyear(calendar_date) AS week_number,
                int(weekday(calendar_date) >= 5) AS is_weekend
         FROM (SELECT date_add(DATE '{period.first}', int(id)) AS calendar_date FROM range(0, {period.days}, 1, 1))"""
@@ -59,8 +56,8 @@ def shift_dimension_sql(dim_time: str, rules: Rules) -> str:
     roster = [rules.shift_at(hour) for hour in range(24)]
     return f"""
         SELECT time_key, full_time,
-               array({_literals(shift.name for shift in roster)})[hour] AS shift_name,
-               array({_literals(shift.period for shift in roster)})[hour] AS shift_period
+               array({sql_list(shift.name for shift in roster)})[hour] AS shift_name,
+               array({sql_list(shift.period for shift in roster)})[hour] AS shift_period
         FROM {dim_time}"""
 
 
@@ -74,8 +71,8 @@ def fact_view_sql(readings: str, rules: Rules) -> str:
     linked_hour = "if(extract(SECOND FROM reading_ts) = 0, hour(reading_ts), NULL)"
     return f"""
         SELECT *, hour(reading_ts) * 60 + minute(reading_ts) AS time_key,
-               get(array({_literals(shift.name for shift in roster)}), {linked_hour}) AS shift_name,
-               get(array({_literals(shift.period for shift in roster)}), {linked_hour}) AS shift_period
+               get(array({sql_list(shift.name for shift in roster)}), {linked_hour}) AS shift_name,
+               get(array({sql_list(shift.period for shift in roster)}), {linked_hour}) AS shift_period
         FROM {readings}"""
 
 
@@ -115,7 +112,7 @@ def with_attributes(fact: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     spares scanning the readings again to build those dimensions.
     """
     calendar = F.broadcast(dim_date(fact.sparkSession, rules.calendar))
-    captions = {name: text.relabel(F.col(column), labels) for column, (name, labels) in LABEL_DIMENSIONS.items()}
+    captions = {name: relabel(F.col(column), labels) for column, (name, labels) in LABEL_DIMENSIONS.items()}
     return fact.join(calendar, F.to_date("reading_ts") == F.col("calendar_date"), "left").withColumns(captions)
 
 

@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.config import DEFAULT_RULES, Rules
-from wattmill.distributed.sequences import with_successor
-from wattmill.functions import clock, fields
+from wattmill.distributed.sequences import time_gaps
+from wattmill.distributed.skew import join_lookup
+from wattmill.functions import clock, fields, text
 from wattmill.functions.numbers import TOLERANCE
 from wattmill.operators.quality import wrong_weekday
-from wattmill.operators.selection import having, timed
+from wattmill.operators.selection import having
 from wattmill.sources.csv_files import FILE_COLUMNS
 from wattmill.sources.tables import LABEL_COLUMNS, NUMBER_COLUMNS, SOURCE_COLUMNS
 from wattmill.workspace import materialize
@@ -26,9 +27,7 @@ REQUIRED_NAMES = ("date", *NUMBER_COLUMNS, *LABEL_COLUMNS)
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with its typed ``SOURCE_COLUMNS``, a map of its ``extra_columns``, and its ``problem`` if any."""
     names = F.col("names")
-    raw = lines.withColumns(
-        {f"raw_{name}": F.get("fields", F.array_position(names, name).cast("int") - 1) for name in REQUIRED_NAMES}
-    )
+    raw = lines.withColumns({f"raw_{name}": _field_named(name) for name in REQUIRED_NAMES})
     checked = {"date": "reading_ts"} | {name: name for name in NUMBER_COLUMNS}
     typed = raw.withColumns(
         {"reading_ts": fields.read_time(F.col("raw_date"))}
@@ -55,8 +54,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _field_named(name: Column | str) -> Column:
+    return F.get("fields", F.array_position("names", name).cast("int") - 1)
+
+
 def _header_problem(names: Column) -> Column:
-    absent = F.array_except(F.lit(list(REQUIRED_NAMES)), names)
+    absent = F.array_except(text.array_of(REQUIRED_NAMES), names)
     return (
         F.when(names.isNull(), "no header")
         .when(F.array_contains(names, ""), "a column has no usable name")
@@ -66,8 +69,8 @@ def _header_problem(names: Column) -> Column:
 
 
 def _extra_columns(names: Column) -> Column:
-    extra = F.array_except(names, F.lit(list(REQUIRED_NAMES)))
-    values = F.transform(extra, lambda name: fields.read_text(F.get("fields", F.array_position(names, name).cast("int") - 1)))
+    extra = F.array_except(names, text.array_of(REQUIRED_NAMES))
+    values = F.transform(extra, lambda name: fields.read_text(_field_named(name)))
     return F.when(F.size(names) > len(REQUIRED_NAMES), F.map_from_arrays(extra, values))
 
 
@@ -76,18 +79,13 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
     return having(parsed, "problem").groupBy(*FILE_COLUMNS).agg(F.min_by("problem", "line_number").alias("reason"))
 
 
-def of_sound_files(rows: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Those of ``rows`` whose ``file_id`` has no problem on any line."""
-    return rows.join(having(parsed, "problem").select("file_id").distinct(), "file_id", "left_anti")
-
-
 def data_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("is_data").drop("file_name", "is_data", "problem")
 
 
-def sound_readings(parsed: DataFrame) -> DataFrame:
-    """The data lines of sound files. ``parsed`` is read twice, so it is best materialized first."""
-    return of_sound_files(data_lines(parsed), parsed)
+def sound_readings(parsed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The data lines of all files that are not among the stored ``rejected_files``."""
+    return join_lookup(data_lines(parsed), rejected.select("file_id"), ["file_id"], "left_anti")
 
 
 def fingerprints(lines: DataFrame) -> DataFrame:
@@ -119,13 +117,13 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     cells = (
         lines.where(is_data | (F.col("line_number") == 1))
         .select("file_id", "fields", F.posexplode("names").alias("place", "column_name"))
-        .select("file_id", "place", "column_name", is_data.alias("is_data"), F.get("fields", F.col("place")).alias("field"))
+        .withColumns({"is_data": is_data, "field": F.get("fields", "place")})
     )
     columns = cells.groupBy("file_id", (F.col("place") + 1).alias("column_position"), "column_name").agg(
         inferred_type(F.col("field"), F.col("is_data")).alias("inferred_type"),
         F.count_if(F.col("is_data") & fields.is_missing(F.col("field"))).alias("missing_fields"),
     )
-    return of_sound_files(columns, parse_lines(lines))
+    return columns.join(rejected_files(parse_lines(lines)), "file_id", "left_anti")
 
 
 def promote_extra_columns(readings: DataFrame, most: int = 200) -> DataFrame:
@@ -161,25 +159,21 @@ def quality_by_file(parsed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
             F.sum(lines * nulls).alias("null_fields"),
             F.sum(F.greatest(lines - 1, F.lit(0))).alias("duplicate_rows"),
             F.sum(lines * wrong_weekday().cast("int")).alias("weekday_mismatches"),
-            F.greatest(F.sum(F.when(F.isnotnull("reading_ts"), lines)) - 1, F.lit(0)).alias("irregular_gaps"),
             F.min("reading_ts").alias("first_ts"),
             F.max("reading_ts").alias("last_ts"),
             F.sum("problems").alias("problems"),
         )
         .where("problems = 0")
     )
-    times = timed(parsed).select("file_id", "reading_ts").distinct()
-    regular = (
-        with_successor(times, ["file_id"], F.to_date("reading_ts"), ["reading_ts"])
-        .where(F.col("next.reading_ts") - F.col("this.reading_ts") == clock.minutes(rules.interval_minutes))
+    irregular = (
+        time_gaps(parsed, ["file_id"], "reading_ts", rules.interval_minutes)
+        .where(F.col("gap") != clock.minutes(rules.interval_minutes))
         .groupBy("file_id")
-        .count()
-    )
-    return (
-        figures.join(regular, "file_id", "left")
-        .withColumn("irregular_gaps", F.col("irregular_gaps") - F.coalesce("count", F.lit(0)))
-        .drop("problems", "count")
+        .agg(F.sum("occurrences").alias("irregular_gaps"))
     )
+    counts = ["row_count", "null_fields", "duplicate_rows", "weekday_mismatches", "irregular_gaps"]
+    report = figures.join(irregular, "file_id", "left").fillna(0, "irregular_gaps")
+    return report.select("file_id", *counts, "first_ts", "last_ts")
 
 
 def reconcile(parsed: DataFrame, stored: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmill.config import DEFAULT_RULES, Rules
+from wattmill.distributed.skew import join_lookup
 from wattmill.functions import clock
 from wattmill.functions.measures import Measures
 from wattmill.operators.selection import having, timed
@@ -26,7 +27,8 @@ def fault_context(tickets: DataFrame, readings: DataFrame, rules: Rules = DEFAUL
     probes = moments.withColumn(
         "reading_ts", F.explode(F.array("failed_at", F.col("failed_at") - clock.minutes(24 * 60)))
     ).withColumn("day", F.to_date("reading_ts"))
-    nearby = timed(readings).withColumn("day", F.to_date("reading_ts")).join(probes, ["meter_id", "day"], "left_semi")
+    dated = timed(readings).withColumn("day", F.to_date("reading_ts"))
+    nearby = join_lookup(dated, probes.select("meter_id", "day").distinct(), ["meter_id", "day"], "left_semi")
     points = (
         once_each(nearby, "meter_id", "day", "reading_ts", "usage_kwh", factor)
         .groupBy("meter_id", "day", "reading_ts")

@@ -81,6 +81,7 @@ def cumulative_savings(points: DataFrame, baseline_until: date) -> DataFrame:
     a lasting saving, and one that keeps falling shows waste, whatever production did meanwhile.
     """
     baseline = energy_baseline(points.where(F.col("shift_day") <= baseline_until))
+    so_far = Window.partitionBy("meter_id").orderBy("shift_day")
     expected = F.col("fixed_kwh") + F.col("kwh_per_tonne") * F.col("total_tonnes")
     return (
         points.where(F.col("shift_day") > baseline_until)
@@ -88,5 +89,5 @@ def cumulative_savings(points: DataFrame, baseline_until: date) -> DataFrame:
         .groupBy("meter_id", "shift_day")
         .agg(F.sum("shift_kwh").alias("actual_kwh"), F.sum(expected).alias("expected_kwh"))
         .withColumn("saved_kwh", F.col("expected_kwh") - F.col("actual_kwh"))
-        .withColumn("cumulative_saved_kwh", F.sum("saved_kwh").over(Window.partitionBy("meter_id").orderBy("shift_day")))
+        .withColumn("cumulative_saved_kwh", F.sum("saved_kwh").over(so_far))
     )

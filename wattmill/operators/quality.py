@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from wattmill.config import DEFAULT_RULES, Rules
 from wattmill.distributed import quantiles
 from wattmill.distributed.ordering import ranked
-from wattmill.distributed.sequences import chain_spans, with_successor
-from wattmill.functions import clock
-from wattmill.operators.selection import having, timed
+from wattmill.distributed.sequences import chain_spans, time_gaps
+from wattmill.functions import clock, text
+from wattmill.operators.selection import having
 from wattmill.operators.summaries import summarize
 from wattmill.operators.versions import current_usage
 from wattmill.sources.tables import LABEL_COLUMNS, SOURCE_COLUMNS
@@ -37,35 +37,26 @@ def duplicate_count(readings: DataFrame, by: Sequence[str] = (), columns: Sequen
     return copies.groupBy(*by).agg(rows.alias("readings"), (rows - F.count("*")).alias("duplicates"))
 
 
-def cadence_histogram(readings: DataFrame) -> DataFrame:
+def cadence_histogram(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How often each gap between a meter's consecutive times occurs; a repeated time is a gap of 0."""
-    times = timed(readings).groupBy("meter_id", "reading_ts").count()
-    pairs = with_successor(times, ["meter_id"], F.to_date("reading_ts"), ["reading_ts", "count"])
-    gaps = F.stack(
-        F.lit(2),
-        *((F.col("next.reading_ts") - F.col("this.reading_ts")).cast("long"), F.lit(1).cast("long")),
-        *(F.lit(0).cast("long"), F.col("this.count") - 1),
-    ).alias("gap_seconds", "occurrences")
     histogram = (
-        pairs.select("meter_id", gaps)
-        .where("gap_seconds IS NOT NULL AND occurrences > 0")
-        .groupBy("gap_seconds")
+        time_gaps(readings, ["meter_id"], "reading_ts", rules.interval_minutes)
+        .groupBy(F.col("gap").cast("long").alias("gap_seconds"))
         .agg(F.sum("occurrences").alias("occurrences"), F.count_distinct("meter_id").alias("meters"))
     )
-    numbered = ranked(histogram, [], [F.desc("occurrences"), "gap_seconds"], "frequency_rank")
-    return numbered.withColumn("frequency_rank", F.col("frequency_rank").cast("int"))
+    return ranked(histogram, [], [F.desc("occurrences"), "gap_seconds"], "frequency_rank")
 
 
 def implausible_readings(readings: DataFrame, by: Sequence[str] = ("meter_id",)) -> DataFrame:
     """Per group and failed check, the readings that parse well but cannot be right, and when they were taken."""
-    status = F.col("week_status")
+    opposite_status = F.get(text.array_of(["Weekend", "Weekday"]), clock.is_weekend("reading_ts").cast("int"))
     checks = {
         "negative_usage": F.col("usage_kwh") < 0,
         "negative_co2": F.col("co2tco2") < 0,
         "co2_without_usage": (F.col("usage_kwh") == 0) & (F.col("co2tco2") > 0),
         "power_factor_out_of_range": ~F.col("lagging_current_power_factor").between(0, 100),
         "received_before_taken": F.col("received_at") < F.col("reading_ts"),
-        "wrong_week_status": status.isin("Weekday", "Weekend") & ((status == "Weekend") != clock.is_weekend("reading_ts")),
+        "wrong_week_status": F.col("week_status") == opposite_status,
     }
     failed = F.explode(F.array(*[F.when(fails, name) for name, fails in checks.items()]))
     suspects = readings.where(F.greatest(*checks.values())).withColumn("check_name", failed)
@@ -75,10 +66,12 @@ def implausible_readings(readings: DataFrame, by: Sequence[str] = ("meter_id",))
 def stuck_runs(readings: DataFrame, min_readings: int = 8, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Unbroken runs in which a meter's current readings repeat one usage other than zero."""
     spans = current_usage(readings).where("usage_kwh <> 0").selectExpr(
-        "meter_id", "usage_kwh", "reading_ts AS start_ts", "reading_ts AS end_ts", "1 AS readings"
+        "meter_id", "string(usage_kwh) AS usage_kwh", "reading_ts AS start_ts", "reading_ts AS end_ts", "1 AS readings"
     )
-    runs = chain_spans(spans, ["meter_id", "usage_kwh"], clock.minutes(rules.interval_minutes), {"readings": F.sum})
-    return runs.where(F.col("readings") >= min_readings)
+    # The usage is a key as text: for a double, Spark shuffles again between a window and an aggregate.
+    gap, long_enough = clock.minutes(rules.interval_minutes), F.col("readings") >= min_readings
+    runs = chain_spans(spans, ["meter_id", "usage_kwh"], gap, {"readings": F.sum}, wanted=long_enough)
+    return runs.withColumn("usage_kwh", F.col("usage_kwh").cast("double"))
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -124,8 +117,7 @@ def category_values(readings: DataFrame, columns: Sequence[str] = LABEL_COLUMNS)
         .agg(F.sum("readings").alias("readings"), F.min("first_ts").alias("first_ts"))
     )
     order = [F.asc_nulls_last("first_ts"), F.asc_nulls_last("label_value")]
-    numbered = ranked(values, ["column_name"], order, "appearance")
-    return numbered.withColumn("appearance", F.col("appearance").cast("int"))
+    return ranked(values, ["column_name"], order, "appearance")
 
 
 def key_violations(rows: DataFrame, key: Sequence[str], *extra: Column) -> DataFrame:
@@ -158,10 +150,11 @@ def unmatched_dimension_keys(
         F.coalesce(clock.within("reading_ts", rules.calendar), F.lit(False)).alias("date"),
         F.coalesce(clock.on_whole_minute("reading_ts"), F.lit(False)).alias("shift"),
     ).agg(F.count("*").alias("rows"), F.sum("usage_kwh").alias("kwh"))
+    dimensions = ["meter", "plant", "date", "shift"]
     links = (
         per_meter.join(meters.select("meter_id", F.lit(True).alias("meter")), "meter_id", "left")
         .join(plants.select("plant_id", F.lit(True).alias("plant")), "plant_id", "left")
-        .unpivot(["plant_id", "meter_id", "rows", "kwh"], ["meter", "plant", "date", "shift"], "dimension_name", "linked")
+        .unpivot(["plant_id", "meter_id", "rows", "kwh"], dimensions, "dimension_name", "linked")
     )
     lost = ~F.col("linked").eqNullSafe(True)
     return links.groupBy("plant_id", "dimension_name").agg(

@@ -78,9 +78,10 @@ def typical_day(readings: DataFrame, by: Sequence[str], rules: Rules = DEFAULT_R
 def carbon_footprint(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """Each plant's monthly CO2, its total for the year so far, its intensity and its share of the region."""
     both = F.isnotnull("co2tco2") & F.isnotnull("usage_kwh")
+    paired_tonnes, paired_kwh = (F.sum(F.when(both, F.col(column))) for column in ("co2tco2", "usage_kwh"))
     monthly = grouped(readings, ["plant_id", "month_start"]).agg(
         F.sum("co2tco2").alias("co2_tonnes"),
-        ratio(F.sum(F.when(both, F.col("co2tco2"))) * 1000, F.sum(F.when(both, F.col("usage_kwh")))).alias("kg_per_kwh"),
+        ratio(paired_tonnes * 1000, paired_kwh).alias("kg_per_kwh"),
     )
     year_so_far = Window.partitionBy("plant_id", F.year("month_start")).orderBy("month_start")
     region = Window.partitionBy("grid_region", "month_start")

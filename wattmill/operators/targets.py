@@ -44,11 +44,12 @@ def financial_deviation(readings: DataFrame, plants: DataFrame, rules: Rules = D
 
 def monthly_targets(readings: DataFrame, by: Sequence[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The target by days with readings and by calendar days, for every month that a series spans."""
-    months = fill_calendar(summarize(readings, ["days_with_readings"], [*by, "month_start"]), by, "month_start", "MONTH")
+    months = summarize(readings, ["days_with_readings"], [*by, "month_start"])
     first = F.greatest("month_start", F.lit(rules.calendar.first))
     last = F.least(F.last_day("month_start"), F.lit(rules.calendar.last))
     return (
-        months.fillna(0, "days_with_readings")
+        fill_calendar(months, by, "month_start", "MONTH")
+        .fillna(0, "days_with_readings")
         .withColumn("calendar_days", F.greatest(F.datediff(last, first) + 1, F.lit(0)).cast("long"))
         .withColumn("dynamic_target_kwh", F.col("days_with_readings") * rules.daily_target_kwh)
         .withColumn("calendar_target_kwh", F.col("calendar_days") * rules.daily_target_kwh)
@@ -141,7 +142,9 @@ def shift_attainment(readings: DataFrame, versions: DataFrame, rules: Rules = DE
     """
     worked = by_worked_shift(readings, rules).agg(F.sum("usage_kwh").alias("total_kwh"))
     changes = versions.select(
-        "meter_id", "shift_name", F.col("valid_from").alias("shift_day"), F.struct("revision_id", "target_kwh").alias("change")
+        "meter_id", "shift_name", F.col("valid_from").alias("shift_day"), F.struct("revision_id", "target_kwh").alias(
+            "change"
+        )
     )
     timeline = Window.partitionBy("meter_id", "shift_name").orderBy("shift_day")
     target = F.coalesce("in_force.target_kwh", shifts.shift_target(F.col("shift_name"), rules))

@@ -2,7 +2,7 @@
 
 They run the operators, jobs, streams and models on the input tables in ``data_dir`` with the default
 rules. A query that stores tables, files or models puts them in a new folder under
-``spark.checkpoint.dir``; to choose the place, call the job that it is built on.
+``spark.checkpoint.dir``; to choose the place, pass ``folder`` or call the job that it is built on.
 
 Where a result can be stated in SQL, ``sql/<query>.sql`` states it independently for DuckDB.
 """

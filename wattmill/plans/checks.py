@@ -86,11 +86,12 @@ def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_quantiles(read_readings(spark, data_dir), ["plant_id"])
 
 
-def approx_reporting_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_reporting_coverage(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each plant's reporting meters and distinct readings per month, estimated from stored daily sketches."""
-    daily = StoredTable(spark, new_folder(spark, "reporting_sketches"))
+    daily = StoredTable(spark, folder or new_folder(spark, "reporting_sketches"))
     daily.replace(sketches.daily_reporting_sketches(read_readings(spark, data_dir)))
-    return sketches.reporting_coverage(daily.read(), ["plant_id", clock.month_start("reading_day").alias("month_start")])
+    month = clock.month_start("reading_day").alias("month_start")
+    return sketches.reporting_coverage(daily.read(), ["plant_id", month])
 
 
 def category_values(spark: SparkSession, data_dir: str) -> DataFrame:

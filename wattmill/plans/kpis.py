@@ -20,16 +20,16 @@ def kpi_validation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.validation_suite(read_readings(spark, data_dir))
 
 
-def daily_kpi_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_kpi_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store every single-day measure for every meter and day, and read the table back."""
     days = summarize(read_readings(spark, data_dir), dashboard.DAILY_MEASURES, ["meter_id", "reading_day"])
-    table = StoredTable(spark, new_folder(spark, "daily_kpi_table"), "reading_month")
+    table = StoredTable(spark, folder or new_folder(spark, "daily_kpi_table"), "reading_month")
     return table.replace(days.withColumn("reading_month", clock.month_start("reading_day"))).read().select(days.columns)
 
 
-def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_cube(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the measures for every filter combination of plant, month, shift and load type."""
-    table = StoredTable(spark, new_folder(spark, "dashboard_cube"))
+    table = StoredTable(spark, folder or new_folder(spark, "dashboard_cube"))
     return table.replace(dashboard.cube(read_readings(spark, data_dir))).read()
 
 

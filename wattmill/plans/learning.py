@@ -21,41 +21,50 @@ TRAINING_CUTOFF = date(2018, 3, 1)
 FORECAST_WEEK = Period(date(2018, 3, 25), date(2018, 3, 31))
 
 
-def load_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_profile_clusters(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each fully covered meter-day in one of four typical load shapes; the center shapes are stored."""
     clusters = load_shapes.cluster_shapes(load_shapes.daily_shapes(read_readings(spark, data_dir)))
-    StoredTable(spark, new_folder(spark, "load_shape_centers")).replace(clusters.center_table())
+    StoredTable(spark, folder or new_folder(spark, "load_shape_centers")).replace(clusters.center_table())
     return clusters.members
 
 
-def load_type_classifier(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def load_type_classifier(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, folder: str | None = None
+) -> DataFrame:
     """A predicted load type for each reading from the cutoff on, and for each earlier one that lacks a type."""
     columns = ["meter_id", "reading_ts", "usage_kwh", "lagging_current_power_factor", "load_type"]
     readings, is_history = once_each(timed(read_readings(spark, data_dir)), *columns), F.to_date("reading_ts") < cutoff
     model = LoadTypeModel.train(readings.where(is_history))
-    model.save(new_folder(spark, "load_type_model"))
+    model.save(folder or new_folder(spark, "load_type_model"))
     unlabelled = readings.where(~is_history | F.isnull("load_type"))
     return model.predict(unlabelled).select("reading_id", "load_type", "predicted_load_type")
 
 
-def daily_demand_forecast(spark: SparkSession, data_dir: str, week: Period = FORECAST_WEEK) -> DataFrame:
+def daily_demand_forecast(
+    spark: SparkSession, data_dir: str, week: Period = FORECAST_WEEK, folder: str | None = None
+) -> DataFrame:
     """Store each meter's daily forecast for a week, beside the moving average and what was really used."""
     readings = read_readings(spark, data_dir)
     forecasts = demand_forecast.forecast_demand(readings, week.first - timedelta(days=1), week.days)
-    table = StoredTable(spark, new_folder(spark, "daily_demand_forecast"))
+    table = StoredTable(spark, folder or new_folder(spark, "daily_demand_forecast"))
     return table.replace(demand_forecast.with_actuals(forecasts, readings, week)).read()
 
 
-def peak_risk_forecast(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def peak_risk_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, folder: str | None = None
+) -> DataFrame:
     """For each meter-day from the cutoff on, the day-ahead probability of a reading above the peak limit."""
-    scores = _backtest(risk.peak_examples(read_readings(spark, data_dir)), cutoff, 0, "peak_risk_model")
+    examples = risk.peak_examples(read_readings(spark, data_dir))
+    scores = _backtest(examples, cutoff, 0, folder or new_folder(spark, "peak_risk_model"))
     return scores.withColumnsRenamed({"label": "had_peak", "risk": "peak_risk"})
 
 
-def fault_risk_forecast(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def fault_risk_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, folder: str | None = None
+) -> DataFrame:
     """For each meter-day from the cutoff on, the probability of a fault in the next three days."""
     examples = risk.fault_examples(read_readings(spark, data_dir), read_table(spark, data_dir, "fault_log"))
-    scores = _backtest(examples, cutoff, risk.FAULT_HORIZON_DAYS, "fault_risk_model")
+    scores = _backtest(examples, cutoff, risk.FAULT_HORIZON_DAYS, folder or new_folder(spark, "fault_risk_model"))
     return scores.withColumnsRenamed({"label": "fault_follows", "risk": "fault_risk"})
 
 
@@ -64,8 +73,8 @@ def unusual_day_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return unusual_days(read_readings(spark, data_dir))
 
 
-def _backtest(examples: DataFrame, cutoff: date, horizon_days: int, model_name: str) -> DataFrame:
+def _backtest(examples: DataFrame, cutoff: date, horizon_days: int, model_folder: str) -> DataFrame:
     examples = materialize(examples)
     model = risk.train(risk.settled_before(examples, cutoff, horizon_days))
-    model.save(new_folder(examples.sparkSession, model_name))
+    model.save(model_folder)
     return risk.score(model, examples.where(F.col("reading_day") >= cutoff))

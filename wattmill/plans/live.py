@@ -22,7 +22,9 @@ from wattmill.workspace import new_folder
 _ARRIVAL_COLUMNS = {"energy_readings": "received_at", "meter_feed": "arrived_at", "fault_log": "failed_at"}
 
 
-def _replayed(spark: SparkSession, data_dir: str, job: Callable[[SparkSession, str], StreamJob], *tables: str) -> DataFrame:
+def _replayed(
+    spark: SparkSession, data_dir: str, job: Callable[[SparkSession, str], StreamJob], *tables: str
+) -> DataFrame:
     inputs = {table: (read_table(spark, data_dir, table), _ARRIVAL_COLUMNS[table]) for table in tables}
     return replay(spark, job, new_folder(spark, "stream"), inputs)
 
@@ -39,8 +41,8 @@ def stream_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current reading of each meter and time from the live feed, where corrections replace earlier values."""
-    current = _replayed(spark, data_dir, FeedUpsert, "meter_feed")
-    return current.select("meter_id", "reading_ts", F.col("source_id").alias("record_id"), "arrived_at", *NUMBER_COLUMNS)
+    current = _replayed(spark, data_dir, FeedUpsert, "meter_feed").withColumnRenamed("source_id", "record_id")
+    return current.select("meter_id", "reading_ts", "record_id", "arrived_at", *NUMBER_COLUMNS)
 
 
 def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from wattmill.sources.folders import Folder
 
+_FILE_NAME = "file_id=%d,meter_id=%d,plant_id=%d,delivered_at=%s.csv"
+
 
 def restore_exports(exports: DataFrame, folder: str) -> str:
     """Write each row's ``csv_text`` as one file under the name that ``csv_files`` expects; return the folder.
@@ -35,7 +37,7 @@ def restore_exports(exports: DataFrame, folder: str) -> str:
             yield batch.select(["name"])
 
     delivered = F.regexp_replace(F.translate(F.col("delivered_at").cast("string"), " ", "T"), "[-:]", "")
-    name = F.format_string("file_id=%d,meter_id=%d,plant_id=%d,delivered_at=%s.csv", "file_id", "meter_id", "plant_id", delivered)
+    name = F.format_string(_FILE_NAME, "file_id", "meter_id", "plant_id", delivered)
     content = F.when(~F.col("csv_text").isin("", "\ufeff"), F.col("csv_text")).otherwise("\n")
     files = exports.select(name.alias("name"), content.alias("content"))
     files.mapInArrow(write, "name string").write.format("noop").mode("append").save()

@@ -118,11 +118,12 @@ def _identity() -> list[Column]:
         return F.regexp_extract("path", rf"[/,]{key}=({pattern})", 1)
 
     stamp = part("delivered_at", r"\d{8}T\d{6}(?:\.\d+)?")
+    delivered = F.regexp_replace(stamp, "(....)(..)(..)T(..)(..)", "$1-$2-$3 $4:$5:")
     return [
         F.coalesce(part("file_id").try_cast("long"), F.xxhash64("path")).alias("file_id"),
         part("meter_id").try_cast("long").alias("meter_id"),
         part("plant_id").try_cast("long").alias("plant_id"),
-        F.regexp_replace(stamp, "(....)(..)(..)T(..)(..)", "$1-$2-$3 $4:$5:").try_cast("timestamp_ntz").alias("delivered_at"),
+        delivered.try_cast("timestamp_ntz").alias("delivered_at"),
         F.substring_index("path", "/", -1).alias("file_name"),
     ]
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from typing import NamedTuple
@@ -48,12 +49,18 @@ def distinct_days(rows: DataFrame, day: Column | str) -> set[date | None]:
     return {row[0] for row in rows.select(day).distinct().collect()}
 
 
+def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    return rows.join(keys, [rows[key].eqNullSafe(keys[key]) for key in keys.columns], how)
+
+
 class StoredTable:
     """A table at ``path``, divided by the date column ``partition_by`` if one is given.
 
     The keyword ``notes`` of a change are stored with it, for jobs to remember how far they got.
     """
 
+    fold_batches = 32
+
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
@@ -89,8 +96,8 @@ class StoredTable:
         return self._commit(rows, self._write(rows, order=order), notes)
 
     def append(self, rows: DataFrame, batch: int, **notes) -> StoredTable:
-        """Add the rows of a numbered batch. They take the place of any earlier attempt at that batch."""
-        kept = [piece for piece in self._pieces if piece.batch != batch]
+        """Add the rows of the newest batch. They take the place of any earlier attempt at that batch."""
+        kept = self._folded([piece for piece in self._pieces if piece.batch != batch])
         return self._commit(rows, kept + self._write(self._conform(rows), batch), self.notes | notes)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[date | None], **notes) -> StoredTable:
@@ -98,24 +105,30 @@ class StoredTable:
         kept = [piece for piece in self._pieces if piece.partition not in partitions]
         return self._commit(rows, kept + self._write(self._conform(rows)), self.notes | notes)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes) -> StoredTable:
-        """Rewrite the partitions that ``changes`` fall in as ``combine`` of their old and new rows."""
+    def merge(
+        self, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], **notes
+    ) -> StoredTable:
+        """For each key in ``changes``, store ``combine`` of its old and new rows. A key stays in one partition.
+
+        Only the partitions with changes are rewritten, and their other rows bypass ``combine``.
+        """
         if not self.exists:
             return self.replace(combine(changes), **notes)
         changes = materialize(changes)
         touched = distinct_days(changes, self.partition_by)
-        return self.replace_partitions(combine(self.read(touched).unionByName(changes)), touched, **notes)
+        stored, changed = self.read(touched), changes.select(*keys)
+        combined = combine(_matching(stored, changed, "left_semi").unionByName(changes))
+        return self.replace_partitions(_matching(stored, changed, "left_anti").unionByName(combined), touched, **notes)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame, **notes) -> StoredTable:
         """Put ``rows`` in the place of all stored rows that match a row of ``groups``.
 
-        ``groups`` holds distinct keys and the partition column, and is evaluated twice.
+        ``groups`` holds the keys and the partition column, and is evaluated twice.
         """
         if not self.exists:
             return self.replace(rows, **notes)
         touched = distinct_days(groups, self.partition_by)
-        stored = self.read(touched)
-        others = stored.join(groups, [stored[key].eqNullSafe(groups[key]) for key in groups.columns], "left_anti")
+        others = _matching(self.read(touched), groups, "left_anti")
         return self.replace_partitions(others.unionByName(rows), touched, **notes)
 
     def compact(self) -> str:
@@ -150,6 +163,14 @@ class StoredTable:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*[self._folder(piece.write, piece.folder) for piece in pieces]).select(schema.names)
 
+    def _folded(self, pieces: list[_Piece]) -> list[_Piece]:
+        """Where a partition has gathered many batches, rewrite them as one piece. No row is folded twice."""
+        batches = Counter(piece.folder for piece in pieces if piece.batch is not None)
+        crowded = {piece for piece in pieces if piece.batch is not None and batches[piece.folder] >= self.fold_batches}
+        if not crowded:
+            return pieces
+        return [piece for piece in pieces if piece not in crowded] + self._write(self._scan(sorted(crowded)))
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         if self.exists:
             stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(self._schema)}

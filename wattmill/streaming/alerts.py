@@ -6,7 +6,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from wattmill.config import DEFAULT_RULES, Rules
 from wattmill.distributed.sequences import chain_spans
@@ -16,37 +15,36 @@ from wattmill.jobs.load import with_reading_day
 from wattmill.operators.selection import having, timed
 from wattmill.operators.targets import target_crossings
 from wattmill.sources.stored import StoredTable, distinct_days
-from wattmill.streaming.job import StreamJob
+from wattmill.streaming.job import StreamJob, append_unseen
 from wattmill.workspace import materialize
 
 _METER_DAY = ["meter_id", "reading_day"]
+_ALERT = ["reading_id", "meter_id", "plant_id", "reading_ts", "usage_kwh"]
 
 
 class PeakAlerts(StreamJob):
     """Appends one alert per reading above its plant's limit, or above the standard one if it has none.
 
-    Copies are dropped after the filter, so the state holds only the ids of alerts.
+    Copies are dropped after the filter, against the stored alerts themselves, so the job has no state.
     """
 
     def __init__(self, spark: SparkSession, folder: str, plants: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, folder)
         self.limits = plants.select("plant_id", "peak_limit_kwh")
         self.rules = rules
+        self.alerts = StoredTable(spark, f"{folder}/alerts", "received_month")
 
     def prepare(self, readings: DataFrame) -> DataFrame:
-        limit = F.coalesce("peak_limit_kwh", F.lit(self.rules.peak_limit_kwh)).alias("limit_kwh")
-        return (
-            join_lookup(readings, self.limits, ["plant_id"], "left")
-            .select("reading_id", "meter_id", "plant_id", "reading_ts", "usage_kwh", limit)
-            .where("usage_kwh > limit_kwh")
-            .dropDuplicates(["reading_id"])
-        )
+        return readings.select(*_ALERT, "received_at")
 
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.format("parquet").option("path", f"{self.folder}/alerts")
+    def apply(self, batch: DataFrame, number: int) -> None:
+        limit = F.coalesce("peak_limit_kwh", F.lit(self.rules.peak_limit_kwh)).alias("limit_kwh")
+        month = clock.month_start(F.to_date("received_at")).alias("received_month")
+        judged = join_lookup(batch, self.limits, ["plant_id"], "left").select(*_ALERT, limit, month)
+        append_unseen(self.alerts, judged.where("usage_kwh > limit_kwh"), number)
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/alerts")
+        return self.alerts.read().drop("received_month")
 
 
 class PowerFactorSpells(StreamJob):
@@ -86,11 +84,12 @@ class PowerFactorSpells(StreamJob):
 
     def _record(self, batch: DataFrame, number: int) -> DataFrame:
         """Store the batch's low times. One that is already known can lower a minimum but counts as 0."""
-        times = batch.groupBy(*_METER_DAY, "reading_ts").agg(F.min("factor").alias("min_power_factor"))
+        key = [*_METER_DAY, "reading_ts"]
+        times = batch.groupBy(*key).agg(F.min("factor").alias("min_power_factor"))
         weight = F.lit(1)
         if self.low_times.exists:
-            known = self.low_times.read(distinct_days(batch, "reading_day"), before_batch=number).where("low_times = 1")
-            times = times.join(known.select(*_METER_DAY, "reading_ts", "low_times"), [*_METER_DAY, "reading_ts"], "left")
+            earlier = self.low_times.read(distinct_days(batch, "reading_day"), before_batch=number)
+            times = times.join(earlier.where("low_times = 1").select(*key, "low_times"), key, "left")
             weight = F.isnull("low_times").cast("int")
         return self.low_times.append(times.withColumn("low_times", weight), number).read_batch(number)
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from wattmill.jobs.load import with_reading_day
 from wattmill.jobs.upsert import CurrentReadings
 from wattmill.operators import exports
-from wattmill.session import in_parallel
 from wattmill.sources import csv_files
 from wattmill.sources.stored import StoredTable
 from wattmill.sources.tables import SCHEMAS
@@ -31,11 +30,8 @@ class ExportIngest(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         parsed = materialize(exports.parse_lines(csv_files.lines_of_splits(batch)))
-        in_parallel(
-            self.spark,
-            lambda: self.readings.append(with_reading_day(exports.sound_readings(parsed)), number),
-            lambda: self.quarantine.append(exports.rejected_files(parsed), number),
-        )
+        rejected = self.quarantine.append(exports.rejected_files(parsed), number).read_batch(number)
+        self.readings.append(with_reading_day(exports.sound_readings(parsed, rejected)), number)
 
     def result(self) -> DataFrame:
         """The stored readings, of which there are none until the first file lands."""

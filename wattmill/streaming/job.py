@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from wattmill.sources.stored import StoredTable, distinct_days
 from wattmill.sources.tables import SCHEMAS
 
 
@@ -13,7 +16,19 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-class StreamJob:
+def append_unseen(table: StoredTable, readings: DataFrame, batch: int) -> DataFrame:
+    """Append the readings whose id no earlier batch stored, each once, and return them.
+
+    Copies are equal in all columns, so only the partitions that the batch falls in are searched.
+    """
+    unseen = readings.distinct()
+    if table.exists:
+        earlier = table.read(distinct_days(readings, table.partition_by), before_batch=batch)
+        unseen = unseen.join(earlier, "reading_id", "left_anti")
+    return table.append(unseen, batch).read_batch(batch)
+
+
+class StreamJob(ABC):
     """A job whose tables and checkpoint live together under ``folder``, so that it resumes where it stopped.
 
     After a stop Spark hands over the unfinished batch again, with the same number and rows. ``apply``
@@ -31,22 +46,19 @@ class StreamJob:
         (stream,) = streams
         return stream
 
+    @abstractmethod
     def apply(self, batch: DataFrame, number: int) -> None:
         """Bring the stored tables up to date with one batch."""
-        raise NotImplementedError
 
+    @abstractmethod
     def result(self) -> DataFrame:
         """What the job has stored so far."""
-        raise NotImplementedError
-
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.foreachBatch(self.apply)
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``'1 minute'``, or by default until all present input is done."""
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return self.sink(writer).option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        return writer.foreachBatch(self.apply).option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process all input that is present now, then stop."""

@@ -37,13 +37,15 @@ class MeterStatus(StreamJob):
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         last_heard = F.max("received_at").alias("last_heard_at")
-        newest = latest(readings.select(*_READING, "received_at"), ["meter_id"], ["reading_ts", *READING_VERSION], last_heard)
+        recency = ["reading_ts", *READING_VERSION]
+        newest = latest(readings.select(*_READING, "received_at"), ["meter_id"], recency, last_heard)
         return newest.select(*_READING, "last_heard_at")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         meters = materialize(batch)
         now = F.lit(meters.agg(F.max("last_heard_at").cast("string")).first()[0]).cast("timestamp_ntz")
-        self.board.replace(meters.withColumn("is_silent", now - F.col("last_heard_at") > clock.minutes(self.silent_minutes)))
+        is_silent = now - F.col("last_heard_at") > clock.minutes(self.silent_minutes)
+        self.board.replace(meters.withColumn("is_silent", is_silent))
 
     def result(self) -> DataFrame:
         return self.board.read()

@@ -9,9 +9,11 @@ from wattmill.config import DEFAULT_RULES, Rules
 from wattmill.functions import clock
 from wattmill.operators.selection import having, timed
 from wattmill.operators.summaries import summarize
-from wattmill.sources.stored import StoredTable, distinct_days
+from wattmill.sources.stored import StoredTable
 from wattmill.sources.tables import NUMBER_COLUMNS
-from wattmill.streaming.job import StreamJob
+from wattmill.streaming.job import StreamJob, append_unseen
+
+_PLANT_DAY = ["plant_id", "reading_day"]
 
 # The daily figures, each with the aggregate that combines two of its partial values.
 _DAILY_FIGURES = {
@@ -44,17 +46,13 @@ class DailyKpis(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         if self.figures.notes.get("batch") == number:
             return
-        fresh = batch.distinct()
-        if self.counted.exists:
-            counted = self.counted.read(distinct_days(batch, "received_day"), before_batch=number)
-            fresh = fresh.join(counted, "reading_id", "left_anti")
-        fresh = self.counted.append(fresh, number).read_batch(number)
-
-        added = summarize(fresh, list(_DAILY_FIGURES), ["plant_id", "reading_day"], rules=self.rules)
+        fresh = append_unseen(self.counted, batch, number)
+        added = summarize(fresh, list(_DAILY_FIGURES), _PLANT_DAY, rules=self.rules)
         combined = [combine(name).alias(name) for name, combine in _DAILY_FIGURES.items()]
         self.figures.merge(
             added.withColumn("reading_month", clock.month_start("reading_day")),
-            lambda rows: rows.groupBy("plant_id", "reading_day", "reading_month").agg(*combined),
+            _PLANT_DAY,
+            lambda rows: rows.groupBy(*_PLANT_DAY, "reading_month").agg(*combined),
             batch=number,
         )
 
@@ -77,7 +75,7 @@ class WeeklyTrend(StreamJob):
         self.trend = StoredTable(spark, f"{folder}/trend")
 
     def prepare(self, readings: DataFrame) -> DataFrame:
-        return summarize(having(readings, "usage_kwh"), ["total_kwh"], ["plant_id", "reading_day"])
+        return summarize(having(readings, "usage_kwh"), ["total_kwh"], _PLANT_DAY)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         anchors = F.sequence("reading_day", F.date_add("reading_day", self.rules.trend_days - 1))

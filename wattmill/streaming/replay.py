@@ -18,7 +18,10 @@ def deliveries(rows: DataFrame, arrival: str) -> tuple[DataFrame, DataFrame]:
 
 
 def replay(
-    spark: SparkSession, job: Callable[[SparkSession, str], StreamJob], folder: str, inputs: Mapping[str, tuple[DataFrame, str]]
+    spark: SparkSession,
+    job: Callable[[SparkSession, str], StreamJob],
+    folder: str,
+    inputs: Mapping[str, tuple[DataFrame, str]],
 ) -> DataFrame:
     """Stream tables through a job in two deliveries, restarting it in between, and return its result.
 
