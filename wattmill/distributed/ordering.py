@@ -37,6 +37,8 @@ def running_sums(
     it. The slices are written out because their bounds are sampled and must not change between the
     two passes.
     """
+    if not keys:
+        return running_sums(rows.withColumn("_all", F.lit(0)), ["_all"], order, amounts).drop("_all")
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     subtotals = sliced.groupBy(*keys, "_slice").agg(*[F.sum(amount).alias(amount) for amount in amounts])
     openings = running_sums_in_task(subtotals, keys, ["_slice"], amounts).select(
@@ -65,5 +67,5 @@ def running_sums(
 
 def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows of each group from 1 in the column ``name``. Without keys, number all rows."""
-    counted = running_sums(rows.withColumns({"one": F.lit(1), "_all": F.lit(0)}), keys or ["_all"], order, ["one"])
+    counted = running_sums(rows.withColumn("one", F.lit(1)), keys, order, ["one"])
     return counted.select(*rows.columns, F.col("running_one").cast("int").alias(name))

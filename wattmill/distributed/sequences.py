@@ -7,17 +7,16 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattmill.config import MINUTES_PER_DAY
 from wattmill.functions import clock
 from wattmill.session import shuffle_tasks
 
 _GRID_CHUNK = 4096
 
 
-def interval_bitmap(ts: str, interval_minutes: int) -> tuple[Column, Column]:
-    """A grouping column ``base`` and an aggregate ``bits``, whose bit i says that interval ``base`` + i occurs."""
-    interval = clock.interval_number(ts, interval_minutes)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), interval.bitwiseAND(63).cast("int"))
-    return interval.bitwiseAND(-64).alias("base"), F.bit_or(bit).alias("bits")
+def bitmap(number: str) -> tuple[Column, Column]:
+    """A grouping column ``base`` and an aggregate ``bits``, whose bit i says that the number ``base`` + i occurs."""
+    return F.expr(f"`{number}` & -64 AS base"), F.expr(f"bit_or(shiftleft(1L, int(`{number}` & 63))) AS bits")
 
 
 def time_gaps(rows: DataFrame, keys: Sequence[str], ts: str, interval_minutes: int) -> DataFrame:
@@ -26,18 +25,20 @@ def time_gaps(rows: DataFrame, keys: Sequence[str], ts: str, interval_minutes: i
     A repeated time is a gap of zero. Times that lie equally far into their intervals cross the shuffle
     as one bitmap, so a regular series sends two or three rows a day; any other is still exact.
     """
-    base, bits = interval_bitmap(ts, interval_minutes)
-    interval = clock.interval_number(ts, interval_minutes)
-    phase = F.col(ts) - clock.interval_start(interval, interval_minutes)
+    base, bits = bitmap("number")
+    start = clock.minutes(interval_minutes) * F.col("number")
+    day = clock.whole_intervals("time", MINUTES_PER_DAY).alias("day")
     # The task count is fixed, or adaptive execution would size tasks by the bitmaps and not by their times.
     times = (
         rows.where(F.isnotnull(ts))
-        .groupBy(*keys, F.to_date(ts).alias("day"), base, phase.alias("phase"))
-        .agg(bits, F.count("*").alias("rows"), F.min(interval).alias("first"), F.max(interval).alias("last"))
+        .select(*keys, clock.elapsed(ts).alias("time"))
+        .withColumn("number", clock.whole_intervals("time", interval_minutes))
+        .groupBy(*keys, day, base, (F.col("time") - start).alias("phase"))
+        .agg(bits, F.count("*").alias("rows"), F.min("number").alias("first"), F.max("number").alias("last"))
         .repartition(shuffle_tasks(rows.sparkSession), *keys, "day")
         .withColumn("number", F.explode(F.sequence("first", "last")))
         .where("getbit(bits, int(number - base)) = 1")
-        .withColumn("time", clock.interval_start(F.col("number"), interval_minutes) + F.col("phase"))
+        .withColumn("time", start + F.col("phase"))
         .withColumn("repeats", F.expr("if(number = first, rows - bit_count(bits), 0)"))
     )
     gaps = "stack(2, next.time - this.time, 1L, this.time - this.time, this.repeats) AS (gap, occurrences)"

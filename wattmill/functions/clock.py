@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattmill.config import MINUTES_PER_DAY, Period
+from wattmill.config import Period
+from wattmill.functions.text import array_of
 
 ENGLISH_DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
+_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+
 
 def minutes(count: int) -> Column:
     """A fixed length of time that can be added to a timestamp or compared with a difference."""
@@ -46,7 +49,7 @@ def is_weekend(ts: Column | str) -> Column:
 
 
 def english_day_name(ts: Column | str) -> Column:
-    return F.get(F.lit(list(ENGLISH_DAY_NAMES)), F.weekday(ts))
+    return F.get(array_of(ENGLISH_DAY_NAMES), F.weekday(ts))
 
 
 def within(ts: Column | str, period: Period) -> Column:
@@ -59,12 +62,20 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("decimal(18,6)").cast("double")
 
 
-def interval_number(ts: Column | str, interval_minutes: int) -> Column:
-    """Which metering interval a time falls in, counted from 1970-01-01 00:00."""
-    whole_days = F.unix_date(F.to_date(ts)).cast("long") * (MINUTES_PER_DAY // interval_minutes)
-    return whole_days + F.floor(minute_of_day(ts) / interval_minutes)
+def elapsed(ts: str) -> Column:
+    """The wall-clock time since the start of year 1. Arithmetic on it is plain integer arithmetic."""
+    return F.expr(f"`{ts}` - {_ORIGIN}")
+
+
+def whole_intervals(duration: Column | str, interval_minutes: int) -> Column:
+    return F.call_function("div", duration, minutes(interval_minutes))
+
+
+def interval_number(ts: str, interval_minutes: int) -> Column:
+    """Which metering interval a time falls in. Consecutive intervals have consecutive numbers."""
+    return whole_intervals(elapsed(ts), interval_minutes)
 
 
 def interval_start(number: Column, interval_minutes: int) -> Column:
     """When the interval with that number begins."""
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + minutes(interval_minutes) * number
+    return F.expr(_ORIGIN) + minutes(interval_minutes) * number

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from wattmill.config import Rules, Shift
 from wattmill.functions import clock
+from wattmill.functions.text import array_of
 
 
 def shift_of_hour(hour: Column, rules: Rules) -> Column:
-    started = [F.when(hour >= shift.start_hour, shift.name) for shift in reversed(rules.shifts)]
-    return F.coalesce(*started, F.when(hour.isNotNull(), rules.shift_at(0).name))
+    return F.get(array_of(rules.shift_at(start).name for start in range(24)), hour)
 
 
 def linked_shift(ts: Column | str, rules: Rules) -> Column:
@@ -31,9 +31,5 @@ def shift_attribute(name: Column, rules: Rules, attribute: Callable[[Shift], obj
     return F.coalesce(*[F.when(name == shift.name, F.lit(attribute(shift))) for shift in rules.shifts])
 
 
-def shift_period(name: Column, rules: Rules) -> Column:
-    return shift_attribute(name, rules, lambda shift: shift.period)
-
-
 def shift_target(name: Column, rules: Rules) -> Column:
     return shift_attribute(name, rules, lambda shift: float(shift.target_kwh))

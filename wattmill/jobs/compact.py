@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmill.distributed.ordering import running_sums_in_task
+from wattmill.distributed.ordering import running_sums
 from wattmill.distributed.skew import join_lookup
 from wattmill.operators.versions import displaced_rows, latest_versions
 from wattmill.sources.stored import StoredTable
@@ -33,7 +33,7 @@ def read_with_row_index(spark: SparkSession, folder: str) -> DataFrame:
     stored = spark.read.parquet(folder)
     rows = stored.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     number = F.regexp_extract("_file", r"part-(\d+)", 1).cast("int")
-    files = running_sums_in_task(rows.groupBy("_file").count(), [], [number], ["count"])
+    files = running_sums(rows.groupBy("_file").count(), [], [number], ["count"])
     starts = materialize(files.select("_file", (F.col("running_count") - F.col("count")).alias("_start")))
     row_index = (F.col("_start") + F.col("_row")).alias("row_index")
     return join_lookup(rows, starts, ["_file"]).select(row_index, *stored.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmill.config import DEFAULT_RULES, MINUTES_PER_DAY, Rules
-from wattmill.distributed.sequences import explode_range, interval_bitmap, with_successor
+from wattmill.distributed.sequences import bitmap, explode_range, with_successor
 from wattmill.functions import clock
 from wattmill.operators.selection import having, timed
 from wattmill.operators.trends import fill_calendar
@@ -19,12 +19,16 @@ from wattmill.operators.versions import READING_VERSION, latest
 _INTERVALS_PER_BLOCK = 1024
 
 
+def _with_interval(readings: DataFrame, rules: Rules) -> DataFrame:
+    return timed(readings).withColumn("interval", clock.interval_number("reading_ts", rules.interval_minutes))
+
+
 def daily_coverage(readings: DataFrame, late_minutes: int = MINUTES_PER_DAY, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Monitored hours, covered share and late arrivals for each day of each meter's life, zeros included."""
-    base, bits = interval_bitmap("reading_ts", rules.interval_minutes)
+    base, bits = bitmap("interval")
     late = F.col("received_at") - F.col("reading_ts") > clock.minutes(late_minutes)
     days = (
-        timed(readings)
+        _with_interval(readings, rules)
         .groupBy("meter_id", F.to_date("reading_ts").alias("reading_day"), base)
         .agg(bits, F.count("*").alias("rows"), F.count_if(late).alias("late"))
         .groupBy("meter_id", "reading_day")
@@ -47,11 +51,11 @@ def daily_coverage(readings: DataFrame, late_minutes: int = MINUTES_PER_DAY, rul
 
 def reading_gaps(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each run of intervals without a reading that lies between two intervals with one."""
-    base, bits = interval_bitmap("reading_ts", rules.interval_minutes)
+    base, bits = bitmap("interval")
     offsets = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda offset: F.getbit("bits", offset) == 1)
     first, last = (F.col("base") + F.element_at("offsets", end) for end in (1, -1))
     bitmaps = (
-        timed(readings)
+        _with_interval(readings, rules)
         .groupBy("meter_id", base)
         .agg(bits)
         .withColumn("offsets", offsets)
@@ -76,9 +80,8 @@ def regular_grid(readings: DataFrame, longest_estimate: int = 4, rules: Rules =
 
     Gaps of up to ``longest_estimate`` intervals are bridged by a straight line; longer ones stay null.
     """
-    interval = clock.interval_number("reading_ts", rules.interval_minutes).alias("interval")
-    values = having(readings, "reading_ts", "usage_kwh").select("meter_id", interval, "usage_kwh", *READING_VERSION)
-    measured = latest(values, ["meter_id", "interval"], READING_VERSION)
+    values = _with_interval(readings, rules).select("meter_id", "interval", "usage_kwh", *READING_VERSION)
+    measured = latest(having(values, "usage_kwh"), ["meter_id", "interval"], READING_VERSION)
     blocks = measured.withColumn("block", F.floor(F.col("interval") / _INTERVALS_PER_BLOCK))
     pairs = with_successor(blocks.repartition("meter_id", "block"), ["meter_id"], "block", ["interval", "usage_kwh"])
 
