@@ -1,5 +1,6 @@
 """Loading CSV exports. The dirty and broken files are made up for the tests."""
 
+import os
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -64,7 +65,7 @@ def test_all_rows_are_stored_in_time_order(loaded):
 def test_extra_columns_are_kept_with_inferred_types(loaded):
     stored = loaded.table.read()
     assert stored.dtypes[-2:] == [("nsm", "bigint"), ("reactive_power", "double")]
-    assert stored.select("meter_id", "extra_columns").first() == (None, {"meter_id": "m7"})
+    assert stored.select("meter_id", "extra_columns").first() == (0, {"meter_id": "m7"})
     assert as_exported(stored).columns[:4] == ["meter_id", "plant_id", "date", "usage_kwh"]
 
 
@@ -118,10 +119,11 @@ def test_folders_and_names_tell_whose_file_it_is(spark, tmp_path):
 
 @pytest.mark.parametrize("stage", ["fact_energy_raw", "dim_time"])
 def test_the_dashboard_job_runs_again_after_a_stop(spark, source, tmp_path, stop_at, stage):
+    relative_folder = os.path.relpath(tmp_path)
     stop_at(stage)
     with pytest.raises(RuntimeError, match="on purpose"):
-        publish.exports_to_dashboard(spark, source, str(tmp_path), "restarted")
-    figures = publish.exports_to_dashboard(spark, source, str(tmp_path), "restarted")
+        publish.exports_to_dashboard(spark, source, relative_folder, "restarted")
+    figures = publish.exports_to_dashboard(spark, source, relative_folder, "restarted")
     assert values(figures, "shift_name", "readings", "total_kwh", "hours_off_target") == [("Turno C", 6, 13, 0.5)]
     by_hand = "SELECT SUM(usage_kwh) AS total_kwh FROM restarted.vw_fact_consumo WHERE DATE(`date`) = '2018-01-01'"
     assert_same_rows(spark.sql(by_hand), figures.select("total_kwh"))
@@ -131,3 +133,5 @@ def test_the_command_line_measures_a_stored_table(spark, loaded, tmp_path, monke
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     cli.main(f"measure {loaded.table.path} total_kwh --by shift_name --days 2018-01-01 --output {tmp_path}/out".split())
     assert values(spark.read.parquet(f"{tmp_path}/out")) == [("Turno C", 13)]
+    cli.main(f"validate {loaded.table.path} --output {tmp_path}/suite".split())
+    assert values(spark.read.parquet(f"{tmp_path}/suite"), "worst_shift", "weekly_trend") == [("Turno C", 13)]

@@ -13,6 +13,7 @@ from wattmill.config import Period
 from wattmill.functions.measures import MEASURE_NAMES
 from wattmill.jobs import load, publish
 from wattmill.jobs.ledger import LedgerLoad
+from wattmill.operators.dashboard import validation_suite
 from wattmill.operators.summaries import summarize
 from wattmill.plans.catalog import named_queries
 from wattmill.session import build_session
@@ -71,11 +72,16 @@ def _measure(options: Namespace) -> None:
     _deliver(summarize(readings, options.measures, options.by, period), options)
 
 
+def _validate(options: Namespace) -> None:
+    """Compute the dashboard's twenty validation measures for each meter of a stored table."""
+    _deliver(validation_suite(StoredTable(build_session(), options.table).read()), options)
+
+
 def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(options.rows, truncate=False)
+        result.show(options.rows, truncate=False, vertical=len(result.columns) > 16)
 
 
 def _parser() -> ArgumentParser:
@@ -104,6 +110,7 @@ def _parser() -> ArgumentParser:
         "--every", help="keep running at this interval, such as '1 minute'"
     )
     command(_dashboard, "source", "folder", delivers=True).add_argument("--database", default="energy")
+    command(_validate, "table", delivers=True)
     measure = command(_measure, "table", delivers=True)
     measure.add_argument("measures", nargs="+", choices=MEASURE_NAMES, metavar="measure", help="any of %(choices)s")
     measure.add_argument(

@@ -6,9 +6,9 @@ for each file. A small file is read in one piece and needs no shuffle. A large o
 other input, and its lines are joined to its header.
 
 A file says who it is by ``key=value`` parts anywhere in its path, for example
-``plant_id=7/meter_id=50001,file_id=12,delivered_at=20180301T060000.csv``. All are optional; a file
-without ``file_id`` is known by a hash of its path. Spark passes over files of zero bytes, so those
-count as not yet delivered.
+``plant_id=7/meter_id=50001,file_id=12,delivered_at=20180301T060000.csv``. All are optional: meter and
+plant default to 0, and ``file_id`` to a hash of the path. Spark passes over files of zero bytes, so
+those count as not yet delivered.
 
 Every function that returns *lines* gives one row for each line of a file, even an empty one, with
 the ``FILE_COLUMNS``, ``file_bytes``, the clean ``names`` of the header, ``line_number``, the ``line``
@@ -121,8 +121,8 @@ def _identity() -> list[Column]:
     delivered = F.regexp_replace(stamp, "(....)(..)(..)T(..)(..)", "$1-$2-$3 $4:$5:")
     return [
         F.coalesce(part("file_id").try_cast("long"), F.xxhash64("path")).alias("file_id"),
-        part("meter_id").try_cast("long").alias("meter_id"),
-        part("plant_id").try_cast("long").alias("plant_id"),
+        F.coalesce(part("meter_id").try_cast("long"), F.lit(0)).alias("meter_id"),
+        F.coalesce(part("plant_id").try_cast("long"), F.lit(0)).alias("plant_id"),
         delivered.try_cast("timestamp_ntz").alias("delivered_at"),
         F.substring_index("path", "/", -1).alias("file_name"),
     ]
@@ -135,7 +135,7 @@ def _lines_of_texts(files: DataFrame, whole_text: Column) -> DataFrame:
         "file_bytes",
         (F.regexp_count(leading_blanks, F.lit("\n")) + 1).alias("header_number"),
         _clean_names(_header_of(whole_text)).alias("names"),
-        F.ltrim(whole_text, F.lit(_BYTE_ORDER_MARK)).alias("text"),
+        F.regexp_replace(whole_text, rf"\A{_BYTE_ORDER_MARK}", "").alias("text"),
     )
     exploded = described.select("*", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     return _with_fields(exploded.withColumn("line_number", F.col("place").cast("long") + 1))
@@ -147,7 +147,7 @@ def _header_of(whole_text: Column) -> Column:
 
 
 def _content(line: Column) -> Column:
-    return F.rtrim(line, F.lit("\r"))
+    return F.btrim(line, F.lit("\r"))
 
 
 def _clean_names(header: Column) -> Column:

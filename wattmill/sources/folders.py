@@ -15,8 +15,13 @@ class Folder:
         self._path = self._hadoop.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def location(self) -> str:
+        """The absolute path with its scheme. The catalog would take a relative one to be in its warehouse."""
+        return self._files.makeQualified(self._path).toString()
+
     def create(self) -> str:
-        """Make sure that the folder exists, and return its full URI."""
+        """Make sure that the folder exists, and return its location as an escaped URI."""
         self._files.mkdirs(self._path)
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
