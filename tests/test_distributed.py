@@ -76,7 +76,17 @@ def test_summaries_agree_with_numpy(spark):
     assert summaries == [pytest.approx(expected, rel=1e-10), (2, 0, *[None] * 6)]
 
 
-@pytest.mark.parametrize("name, limit", [("usage_outliers", 25), ("clipped_baseline", 30), ("load_duration_curve", 15)])
+@pytest.mark.parametrize(
+    "name, limit",
+    [
+        ("usage_outliers", 25),
+        ("clipped_baseline", 30),
+        ("load_duration_curve", 15),
+        ("latest_reading_versions", 15),
+        ("stuck_meter_runs", 10),
+        ("stream_target_crossing", 100),
+    ],
+)
 def test_hot_groups_get_the_same_answer(spark, awkward_dir, configure, name, limit):
     configure(skew.HOT_GROUP_ROWS, limit)
     assert_matches_sql(named_queries()[name](spark, awkward_dir), expected_sql()[name], awkward_dir)

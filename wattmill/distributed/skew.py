@@ -52,22 +52,21 @@ def join_lookup(
     return rows.withColumn("_salt", F.spark_partition_id() % salts).join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def by_group_size(
+def per_group(
     rows: DataFrame,
     keys: Sequence[str],
-    ordinary: Callable[[DataFrame], DataFrame],
-    hot: Callable[[DataFrame], DataFrame],
-    census: DataFrame,
+    work: Callable[[DataFrame], DataFrame],
+    hot_work: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Apply ``ordinary`` to the groups that are proven to fit a task, and ``hot`` to all others.
+    """Do ``work`` that stays within groups, with a single shuffle for all groups that fit a task.
 
-    Both must compute the same thing. Groups are counted in ``census``, which needs at least as many
-    rows per group as ``rows``; passing the raw table avoids computing ``rows`` an extra time. The
-    keys must not be null.
+    The groups are counted first, from their keys alone, which must not be null. The ordinary ones are
+    then brought together, so none of their aggregates and windows shuffles again. Hot groups are left
+    spread out; they go to ``hot_work`` if ``work`` needs a group in one place.
     """
-    hot_keys = materialize(_hot_groups(census, keys).select(*keys))
+    hot_keys = materialize(_hot_groups(rows, keys).select(*keys))
     if hot_keys.isEmpty():
-        return ordinary(rows)
-    marked = join_lookup(rows, hot_keys.withColumn("_hot", F.lit(True)), keys, "left")
-    ordinary_rows, hot_rows = (marked.where(test("_hot")).drop("_hot") for test in (F.isnull, F.isnotnull))
-    return ordinary(ordinary_rows).unionByName(hot(hot_rows))
+        return work(rows.repartition(*keys))
+    small = fits_broadcast(hot_keys)
+    ordinary, hot = (join_lookup(rows, hot_keys, keys, how, small) for how in ("left_anti", "left_semi"))
+    return work(ordinary.repartition(*keys)).unionByName((hot_work or work)(hot))

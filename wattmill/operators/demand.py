@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from wattmill.config import DEFAULT_RULES, Rules
 from wattmill.distributed import quantiles
 from wattmill.distributed.ordering import running_sums
 from wattmill.distributed.sequences import chain_spans
-from wattmill.distributed.skew import by_group_size, join_lookup
+from wattmill.distributed.skew import join_lookup, per_group
 from wattmill.functions import clock
 from wattmill.functions.numbers import comparable
 from wattmill.operators.selection import timed
@@ -83,13 +84,11 @@ def top_peaks(readings: DataFrame, count: int = 10) -> DataFrame:
 def load_duration_curve(readings: DataFrame, step_percent: int = 5) -> DataFrame:
     """For each share of a meter's time, the usage that it reached or exceeded for that long."""
 
-    def curve(place_values: Callable[..., DataFrame]) -> Callable[[DataFrame], DataFrame]:
-        return lambda rows: _duration_points(place_values(rows, ["meter_id"], -F.col("usage_kwh")), step_percent)
+    def curve(place_values: Callable[..., DataFrame], rows: DataFrame) -> DataFrame:
+        return _duration_points(place_values(current_usage(rows), ["meter_id"], -F.col("usage_kwh")), step_percent)
 
-    usage = current_usage(readings).select("meter_id", "usage_kwh")
-    return by_group_size(
-        usage, ["meter_id"], curve(quantiles.placed_values_in_task), curve(quantiles.placed_values), census=readings
-    )
+    in_task, in_slices = partial(curve, quantiles.placed_values_in_task), partial(curve, quantiles.placed_values)
+    return per_group(readings, ["meter_id"], in_task, in_slices)
 
 
 def _duration_points(placed: DataFrame, step_percent: int) -> DataFrame:

@@ -181,7 +181,7 @@ def reconcile(parsed: DataFrame, stored: DataFrame) -> DataFrame:
 
     A line is never paired with all stored rows of its meter and time. Stored usage is reduced to the
     extremes of cells twice the tolerance wide, and a line looks only into its own cell and the two
-    beside it.
+    beside it. Null usage has the cell NaN, which Spark's joins treat as equal to itself.
     """
     key, usage = ["meter_id", "reading_ts"], F.col("usage_kwh")
     cell = F.coalesce(F.rint(usage / (2 * TOLERANCE)), F.lit(float("nan")))

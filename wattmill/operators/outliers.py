@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmill.distributed import quantiles
-from wattmill.distributed.skew import by_group_size, join_lookup
+from wattmill.distributed.skew import fits_broadcast, join_lookup, per_group
 from wattmill.functions import clock
 from wattmill.functions.numbers import TOLERANCE
 from wattmill.operators.selection import having
-from wattmill.operators.versions import once_each
 from wattmill.workspace import materialize
 
 _PEERS = ["meter_id", "hour", "weekend"]
@@ -29,26 +28,28 @@ def usage_outliers(readings: DataFrame, spreads: float = 6.0, min_peers: int = 1
 
     Peers are the meter's readings in the same hour of the day, on weekdays or on weekends.
     """
-    usable = having(readings, "reading_ts", "usage_kwh")
-    peer_keys = {"hour": F.hour("reading_ts"), "weekend": clock.is_weekend("reading_ts")}
-    values = once_each(usable, "meter_id", "reading_ts", "usage_kwh").withColumns(peer_keys)
-    judged = by_group_size(values, _PEERS, _spread_in_task, _spread_in_passes, census=usable.withColumns(peer_keys))
+    usable = having(readings, "reading_ts", "usage_kwh").select("reading_id", "meter_id", "reading_ts", "usage_kwh")
+    values = usable.withColumns({"hour": F.hour("reading_ts"), "weekend": clock.is_weekend("reading_ts")})
+    judged = per_group(values, _PEERS, _spread_in_task, _spread_in_passes)
     distance = F.abs(F.col("usage_kwh") - F.col("median_kwh"))
     return judged.where(
         (F.col("peers") >= min_peers)
         & (F.col("spread_kwh") > TOLERANCE)
         & (distance > F.col("spread_kwh") * spreads + TOLERANCE)
-    ).select("reading_id", "meter_id", "reading_ts", "usage_kwh", "median_kwh", "spread_kwh")
+    ).select(*usable.columns, "median_kwh", "spread_kwh")
 
 
 def _spread_in_task(values: DataFrame) -> DataFrame:
     peers = Window.partitionBy(*_PEERS)
-    centered = values.withColumns({"peers": F.count("*").over(peers), "median_kwh": F.median("usage_kwh").over(peers)})
-    return centered.withColumn("spread_kwh", F.median(F.abs(F.col("usage_kwh") - F.col("median_kwh"))).over(peers))
+    return (
+        values.distinct()
+        .withColumns({"peers": F.count("*").over(peers), "median_kwh": F.median("usage_kwh").over(peers)})
+        .withColumn("spread_kwh", F.median(F.abs(F.col("usage_kwh") - F.col("median_kwh"))).over(peers))
+    )
 
 
 def _spread_in_passes(values: DataFrame) -> DataFrame:
-    values = materialize(values)
+    values = materialize(values.distinct())
     centers = quantiles.placed_values(values, _PEERS, F.col("usage_kwh")).groupBy(*_PEERS)
     centers = materialize(centers.agg(F.sum("count").alias("peers"), quantiles.quantile(0.5).alias("median_kwh")))
     centered = join_lookup(values, centers, _PEERS)
@@ -61,13 +62,11 @@ def clipped_baseline(readings: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Mean usage per meter and load type after dropping values beyond ``deviations``, until none is left."""
     if deviations < 1:
         raise ValueError("fewer than one deviation could discard a whole group")
-    usable = having(readings, "usage_kwh", "load_type")
-    return by_group_size(
-        once_each(usable, *_LOAD_GROUP, "usage_kwh").drop("reading_id"),
+    return per_group(
+        having(readings, "usage_kwh", "load_type").select("reading_id", *_LOAD_GROUP, "usage_kwh"),
         _LOAD_GROUP,
-        lambda values: _clip_in_task(values, deviations),
-        lambda values: _clip_in_passes(values, deviations),
-        census=usable,
+        lambda values: _clip_in_task(values.distinct(), deviations),
+        lambda values: _clip_in_passes(values.distinct().drop("reading_id"), deviations),
     )
 
 
@@ -104,9 +103,10 @@ def _clip_in_passes(values: DataFrame, deviations: float) -> DataFrame:
     stays = usage.between(F.col("min_kwh"), F.col("max_kwh")) & (F.abs(usage - mean) <= F.col("reach"))
 
     groups = materialize(values.groupBy(*_LOAD_GROUP).agg(F.count("*").alias("values"), *statistics))
+    small = fits_broadcast(groups)
     while not groups.where(unsettled).isEmpty():
-        remaining = join_lookup(values, groups.where(unsettled), _LOAD_GROUP).where(stays)
+        remaining = join_lookup(values, groups.where(unsettled), _LOAD_GROUP, small=small).where(stays)
         narrowed = remaining.groupBy(*_LOAD_GROUP, "values").agg(*statistics)
-        groups = materialize(groups.where(~unsettled).unionByName(narrowed).hint("rebalance"))
+        groups = materialize(groups.where(~unsettled).unionByName(narrowed))
     discarded = (F.col("values") - F.col("kept")).alias("discarded")
     return groups.select(*_LOAD_GROUP, "kept", discarded, "baseline_kwh", "min_kwh", "max_kwh")

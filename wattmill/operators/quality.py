@@ -12,6 +12,7 @@ from wattmill.config import DEFAULT_RULES, Rules
 from wattmill.distributed import quantiles
 from wattmill.distributed.ordering import ranked
 from wattmill.distributed.sequences import chain_spans, time_gaps
+from wattmill.distributed.skew import per_group
 from wattmill.functions import clock, text
 from wattmill.operators.selection import having
 from wattmill.operators.summaries import summarize
@@ -65,13 +66,15 @@ def implausible_readings(readings: DataFrame, by: Sequence[str] = ("meter_id",))
 
 def stuck_runs(readings: DataFrame, min_readings: int = 8, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Unbroken runs in which a meter's current readings repeat one usage other than zero."""
-    spans = current_usage(readings).where("usage_kwh <> 0").selectExpr(
-        "meter_id", "string(usage_kwh) AS usage_kwh", "reading_ts AS start_ts", "reading_ts AS end_ts", "1 AS readings"
-    )
-    # The usage is a key as text: for a double, Spark shuffles again between a window and an aggregate.
     gap, long_enough = clock.minutes(rules.interval_minutes), F.col("readings") >= min_readings
-    runs = chain_spans(spans, ["meter_id", "usage_kwh"], gap, {"readings": F.sum}, wanted=long_enough)
-    return runs.withColumn("usage_kwh", F.col("usage_kwh").cast("double"))
+    # The usage is a key as text: for a double, Spark shuffles again between a window and an aggregate.
+    span = ["string(usage_kwh) AS usage_kwh", "reading_ts AS start_ts", "reading_ts AS end_ts", "1 AS readings"]
+
+    def runs(rows: DataFrame) -> DataFrame:
+        spans = current_usage(rows).where("usage_kwh <> 0").selectExpr("meter_id", *span)
+        return chain_spans(spans, ["meter_id", "usage_kwh"], gap, {"readings": F.sum}, wanted=long_enough)
+
+    return per_group(readings, ["meter_id"], runs).withColumn("usage_kwh", F.col("usage_kwh").cast("double"))
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

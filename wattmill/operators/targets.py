@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wattmill.config import DEFAULT_RULES, Period, Rules
+from wattmill.distributed.skew import per_group
 from wattmill.functions import shifts, text
 from wattmill.functions.measures import priced_deviation
 from wattmill.functions.numbers import comparable
@@ -59,20 +60,22 @@ def monthly_targets(readings: DataFrame, by: Sequence[str], rules: Rules = DEFAU
 def target_crossings(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The first time of each meter-day at which the running total, each id counted once, passed the target."""
     meter_day = ["meter_id", "reading_day"]
-    usage = once_each(having(readings, "usage_kwh"), "meter_id", "reading_ts", "usage_kwh")
     running = F.sum("total_kwh").over(Window.partitionBy(*meter_day).orderBy("reading_ts"))
     time_if_over = F.when(comparable(F.col("running") - rules.daily_target_kwh) > 0, F.col("reading_ts"))
-    days = (
-        summarize(usage, ["total_kwh"], [*meter_day, "reading_ts"])
-        .withColumn("running", running)
-        .groupBy(*meter_day)
-        .agg(
-            F.min(time_if_over).alias("crossed_at"),
-            F.min_by("running", time_if_over).alias("kwh_at_crossing"),
-            F.sum("total_kwh").alias("total_kwh"),
+
+    def crossings(rows: DataFrame) -> DataFrame:
+        return (
+            summarize(once_each(rows, "meter_id", "reading_ts", "usage_kwh"), ["total_kwh"], [*meter_day, "reading_ts"])
+            .withColumn("running", running)
+            .groupBy(*meter_day)
+            .agg(
+                F.min(time_if_over).alias("crossed_at"),
+                F.min_by("running", time_if_over).alias("kwh_at_crossing"),
+                F.sum("total_kwh").alias("total_kwh"),
+            )
         )
-    )
-    return having(days, "crossed_at")
+
+    return having(per_group(having(readings, "usage_kwh"), ["meter_id"], crossings), "crossed_at")
 
 
 def shift_comparison(readings: DataFrame, by: Sequence[str] = (), rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.distributed.skew import join_lookup, per_group
 from wattmill.operators.selection import having, timed
 
 READING_KEY = ("meter_id", "reading_ts")
@@ -36,15 +37,19 @@ def current_usage(readings: DataFrame, *columns: str) -> DataFrame:
 
 def latest_versions(readings: DataFrame) -> DataFrame:
     """The latest row of each meter and time, with its number of ``versions`` and of ``deliveries``."""
-    copies = timed(readings).groupBy(*readings.columns).agg(F.count("*").alias("_copies"))
     counts = F.count("*").alias("versions"), F.sum("_copies").alias("deliveries")
-    return latest(copies, READING_KEY, READING_VERSION, *counts).select(*readings.columns, "versions", "deliveries")
+
+    def compact(rows: DataFrame) -> DataFrame:
+        copies = timed(rows).groupBy(*readings.columns).agg(F.count("*").alias("_copies"))
+        return latest(copies, READING_KEY, READING_VERSION, *counts)
+
+    return per_group(readings, ["meter_id"], compact).select(*readings.columns, "versions", "deliveries")
 
 
 def displaced_rows(readings: DataFrame, compacted: DataFrame) -> DataFrame:
     """The distinct rows that ``latest_versions`` left out, each with a ``reason`` and its ``copies``."""
     contested = compacted.where("deliveries > 1").select(*READING_KEY, F.col("reading_id").alias("_winner"))
-    candidates = readings.join(contested, list(READING_KEY)).unionByName(
+    candidates = join_lookup(readings, contested, READING_KEY).unionByName(
         readings.where(F.isnull("reading_ts")), allowMissingColumns=True
     )
     won = F.col("reading_id").eqNullSafe(F.col("_winner"))

@@ -1,7 +1,8 @@
 WITH $timed,
 gaps AS (
     SELECT meter_id,
-           (epoch_us(reading_ts) - epoch_us(lag(reading_ts) OVER (PARTITION BY meter_id ORDER BY reading_ts))) // 1000000
+           (epoch_us(reading_ts) - epoch_us(lag(reading_ts)
+               OVER (PARTITION BY meter_id ORDER BY reading_ts))) // 1000000
                AS gap_seconds
     FROM timed
 )

@@ -1,5 +1,6 @@
 WITH profiles AS (
-    SELECT {'kind': typeof(min(COLUMNS(*))), 'filled': count(COLUMNS(*)), 'total': count(*)} AS "\0" FROM energy_readings
+    SELECT {'kind': typeof(min(COLUMNS(*))), 'filled': count(COLUMNS(*)), 'total': count(*)} AS "\0"
+    FROM energy_readings
 )
 SELECT column_name,
        CASE profile.kind WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(profile.kind) END

@@ -12,7 +12,8 @@ roots AS (
     WHERE NOT EXISTS (SELECT 1 FROM cost_centers above WHERE above.center_id = top.parent_center_id)
 ),
 used AS (SELECT meter_id, sum(usage_kwh) AS kwh, sum(co2tco2) AS tonnes FROM energy_readings GROUP BY meter_id)
-SELECT covers.center_id, root_center_id, count(DISTINCT covered_id) AS covered_centers, count(meter_id) AS covered_meters,
+SELECT covers.center_id, root_center_id, count(DISTINCT covered_id) AS covered_centers,
+       count(meter_id) AS covered_meters,
        coalesce(sum(kwh), 0) AS total_kwh, coalesce(sum(tonnes), 0) AS co2_tonnes
 FROM covers
 LEFT JOIN roots ON roots.center_id = covers.center_id

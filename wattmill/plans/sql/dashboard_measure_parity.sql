@@ -11,11 +11,13 @@ measured AS (
 ),
 compared AS (
     SELECT meter_id, reading_day, shift_name, measure,
-           CASE WHEN count(*) = 2 THEN 'differs' WHEN min(side) = 'fact' THEN 'not_on_dashboard' ELSE 'not_in_fact_view' END
+           CASE WHEN count(*) = 2 THEN 'differs' WHEN min(side) = 'fact' THEN 'not_on_dashboard'
+               ELSE 'not_in_fact_view' END
                AS finding,
            max(amount) FILTER (side = 'dashboard') AS dashboard_value,
            max(amount) FILTER (side = 'fact') AS fact_value
-    FROM measured UNPIVOT INCLUDE NULLS (amount FOR measure IN (COLUMNS(* EXCLUDE (side, meter_id, reading_day, shift_name))))
+    FROM measured UNPIVOT INCLUDE NULLS (amount FOR measure IN (COLUMNS(* EXCLUDE (side, meter_id, reading_day,
+        shift_name))))
     GROUP BY meter_id, reading_day, shift_name, measure
 )
 SELECT *, dashboard_value - fact_value AS difference

@@ -1,6 +1,7 @@
 WITH $timed,
 months AS (
-    SELECT plant_id, meter_id, month_start, sum(usage_kwh) AS total_kwh, count(DISTINCT reading_day) AS days_with_readings
+    SELECT plant_id, meter_id, month_start, sum(usage_kwh) AS total_kwh,
+           count(DISTINCT reading_day) AS days_with_readings
     FROM timed GROUP BY ALL
 )
 SELECT months.*,

@@ -5,4 +5,5 @@ WITH numbered AS (
 )
 SELECT meter_id, 'head' AS side, n::INTEGER AS place, reading_id, reading_ts, usage_kwh FROM numbered WHERE n <= 5
 UNION ALL
-SELECT meter_id, 'tail', (n - before_tail)::INTEGER, reading_id, reading_ts, usage_kwh FROM numbered WHERE n > before_tail
+SELECT meter_id, 'tail', (n - before_tail)::INTEGER, reading_id, reading_ts, usage_kwh FROM numbered
+WHERE n > before_tail

@@ -21,7 +21,8 @@ longer AS (
            avg(total_kwh) FILTER (reading_day BETWEEN '2017-12-26' AND '2018-01-01') AS weekly_trend,
            sum(total_kwh) FILTER (reading_day BETWEEN '2018-01-01' AND '2018-02-01')
                - 980 * count(*) FILTER (reading_day BETWEEN '2018-01-01' AND '2018-02-01') AS target_deviation,
-           (sum(total_kwh) FILTER (month_start = '2018-03-01') - sum(total_kwh) FILTER (month_start = '2018-02-01')) / 1000
+           (sum(total_kwh) FILTER (month_start = '2018-03-01') - sum(total_kwh)
+               FILTER (month_start = '2018-02-01')) / 1000
                AS change_thousand_kwh
     FROM days GROUP BY meter_id
 )

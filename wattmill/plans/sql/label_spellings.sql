@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT unnest(['week_status', 'day_of_week', 'load_type']) AS name, unnest([week_status, day_of_week, load_type]) AS field
+    SELECT unnest(['week_status', 'day_of_week', 'load_type']) AS name,
+           unnest([week_status, day_of_week, load_type]) AS field
     FROM meter_feed
 ),
 $read_cells

@@ -1,5 +1,6 @@
 WITH totals AS (
-    SELECT plant_id, meter_id, sum(usage_kwh) AS total_kwh FROM energy_readings GROUP BY ALL HAVING round(total_kwh, 6) > 0
+    SELECT plant_id, meter_id, sum(usage_kwh) AS total_kwh FROM energy_readings GROUP BY ALL
+    HAVING round(total_kwh, 6) > 0
 )
 SELECT *, (row_number() OVER ranking)::INTEGER AS consumer_rank,
        total_kwh / sum(total_kwh) OVER plant AS usage_share,

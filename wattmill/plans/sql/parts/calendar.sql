@@ -6,7 +6,8 @@ calendar AS (
            ['janeiro', 'fevereiro', 'março', 'abril', 'maio', 'junho',
             'julho', 'agosto', 'setembro', 'outubro', 'novembro', 'dezembro'][month(range)] AS month_name,
            day(range)::INTEGER AS day,
-           ['segunda-feira', 'terça-feira', 'quarta-feira', 'quinta-feira', 'sexta-feira', 'sábado', 'domingo'][isodow(range)]
+           ['segunda-feira', 'terça-feira', 'quarta-feira', 'quinta-feira', 'sexta-feira', 'sábado',
+               'domingo'][isodow(range)]
                AS day_name,
            week(range)::INTEGER AS week_number,
            (isodow(range) > 5)::INTEGER AS is_weekend

@@ -6,7 +6,8 @@ csv_lines AS (
                lambda f: CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END) AS fields
     FROM (
         SELECT file_id, generate_subscripts(lines, 1) AS line_number, unnest(lines) AS line
-        FROM (SELECT file_id, regexp_extract_all(regexp_replace(csv_text, '\A\x{FEFF}', ''), '[^\r\n]+') AS lines FROM csv_exports)
+        FROM (SELECT file_id, regexp_extract_all(regexp_replace(csv_text, '\A\x{FEFF}', ''), '[^\r\n]+') AS lines
+            FROM csv_exports)
     )
 ),
 csv_headers AS (
@@ -14,7 +15,8 @@ csv_headers AS (
     FROM (
         SELECT *,
                lower(regexp_replace(raw_name, '\A[\s\v\x85\pZ]+|[\s\v\x85\pZ]+\z', '', 'g')) AS stripped,
-               regexp_replace(regexp_replace(translate(stripped, ' .', '__'), '[^a-z0-9_]', '', 'g'), '_+', '_', 'g') AS plain
+               regexp_replace(regexp_replace(translate(stripped, ' .', '__'), '[^a-z0-9_]', '', 'g'), '_+', '_', 'g')
+                   AS plain
         FROM (
             SELECT file_id, generate_subscripts(fields, 1)::INTEGER AS column_position, unnest(fields) AS raw_name
             FROM csv_lines WHERE line_number = 1

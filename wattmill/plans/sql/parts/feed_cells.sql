@@ -1,6 +1,7 @@
 cells AS (
     SELECT record_id, meter_id, plant_id, arrived_at,
-           unnest(['date_text', 'usage_text', 'power_factor_text', 'co2_text', 'week_status', 'day_of_week', 'load_type']) AS name,
+           unnest(['date_text', 'usage_text', 'power_factor_text', 'co2_text', 'week_status', 'day_of_week',
+               'load_type']) AS name,
            unnest([date_text, usage_text, power_factor_text, co2_text, week_status, day_of_week, load_type]) AS field
     FROM (SELECT DISTINCT * FROM meter_feed)
 ),

@@ -2,7 +2,8 @@ WITH $exported,
 $days,
 reloaded AS (
     SELECT * FROM (
-        SELECT meter_id, reading_ts::DATE AS reading_day, file_id, delivered_at, count(*) AS readings, sum(usage_kwh) AS total_kwh
+        SELECT meter_id, reading_ts::DATE AS reading_day, file_id, delivered_at, count(*) AS readings,
+               sum(usage_kwh) AS total_kwh
         FROM exported WHERE reading_ts IS NOT NULL GROUP BY ALL
     )
     QUALIFY row_number() OVER (PARTITION BY meter_id, reading_day ORDER BY delivered_at DESC, file_id DESC) = 1

@@ -1,6 +1,7 @@
 WITH $exported,
 originals AS (
-    SELECT file_id, first_value(file_id) OVER (PARTITION BY meter_id, csv_text ORDER BY delivered_at, file_id) AS original
+    SELECT file_id, first_value(file_id) OVER (PARTITION BY meter_id, csv_text ORDER BY delivered_at, file_id)
+           AS original
     FROM sound_files
 )
 SELECT file_id,

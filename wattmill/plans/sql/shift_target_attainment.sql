@@ -1,7 +1,8 @@
 WITH $timed,
 $usable_targets,
 worked AS (
-    SELECT meter_id, (reading_ts - INTERVAL 6 HOUR)::DATE AS shift_day, worked_shift AS shift_name, sum(usage_kwh) AS total_kwh
+    SELECT meter_id, (reading_ts - INTERVAL 6 HOUR)::DATE AS shift_day, worked_shift AS shift_name,
+           sum(usage_kwh) AS total_kwh
     FROM timed GROUP BY 1, 2, 3
 )
 SELECT worked.*, planned.revision_id, coalesce(planned.target_kwh, shifts.target_kwh) AS target_kwh,

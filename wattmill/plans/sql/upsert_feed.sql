@@ -11,4 +11,5 @@ SELECT meter_id, reading_ts, plant_id, usage_kwh, lagging_current_power_factor,
             ELSE 'updated' END AS outcome
 FROM versions
 WHERE reading_ts IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY meter_id, reading_ts ORDER BY from_feed DESC, arrived_at DESC, source_id DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY meter_id, reading_ts ORDER BY from_feed DESC, arrived_at DESC,
+    source_id DESC) = 1

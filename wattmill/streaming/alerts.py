@@ -14,8 +14,8 @@ from wattmill.functions import clock
 from wattmill.jobs.load import with_reading_day
 from wattmill.operators.selection import having, timed
 from wattmill.operators.targets import target_crossings
-from wattmill.sources.stored import StoredTable, distinct_days
-from wattmill.streaming.job import StreamJob, append_unseen
+from wattmill.sources.stored import StoredTable
+from wattmill.streaming.job import StreamJob, append_unseen, stored_earlier
 from wattmill.workspace import materialize
 
 _METER_DAY = ["meter_id", "reading_day"]
@@ -88,7 +88,7 @@ class PowerFactorSpells(StreamJob):
         times = batch.groupBy(*key).agg(F.min("factor").alias("min_power_factor"))
         weight = F.lit(1)
         if self.low_times.exists:
-            earlier = self.low_times.read(distinct_days(batch, "reading_day"), before_batch=number)
+            earlier = stored_earlier(self.low_times, batch, key, number)
             times = times.join(earlier.where("low_times = 1").select(*key, "low_times"), key, "left")
             weight = F.isnull("low_times").cast("int")
         return self.low_times.append(times.withColumn("low_times", weight), number).read_batch(number)

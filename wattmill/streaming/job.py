@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wattmill.distributed.skew import join_lookup
 from wattmill.sources.stored import StoredTable, distinct_days
 from wattmill.sources.tables import SCHEMAS
 
@@ -16,15 +18,20 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def append_unseen(table: StoredTable, readings: DataFrame, batch: int) -> DataFrame:
-    """Append the readings whose id no earlier batch stored, each once, and return them.
+def stored_earlier(table: StoredTable, rows: DataFrame, keys: Sequence[str], batch: int) -> DataFrame:
+    """What earlier batches stored under the keys of ``rows``.
 
-    Copies are equal in all columns, so only the partitions that the batch falls in are searched.
+    Only the partitions that ``rows`` fall in are scanned, and a small batch spares them the shuffle.
     """
+    earlier = table.read(distinct_days(rows, table.partition_by), before_batch=batch)
+    return join_lookup(earlier, rows.select(*keys).distinct(), keys, "left_semi")
+
+
+def append_unseen(table: StoredTable, readings: DataFrame, batch: int) -> DataFrame:
+    """Append the readings whose id no earlier batch stored, each once, and return them."""
     unseen = readings.distinct()
     if table.exists:
-        earlier = table.read(distinct_days(readings, table.partition_by), before_batch=batch)
-        unseen = unseen.join(earlier, "reading_id", "left_anti")
+        unseen = unseen.join(stored_earlier(table, readings, ["reading_id"], batch), "reading_id", "left_anti")
     return table.append(unseen, batch).read_batch(batch)
 
 
