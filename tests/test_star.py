@@ -41,7 +41,7 @@ def test_publishing_again_replaces_stale_objects_and_follows_the_table(spark, tm
     table.append(with_reading_day(readings(spark, [reading("2018-01-01 15:00", load_type="Idle_Load")])), batch=1)
     publish.publish_star(table, "republished", str(tmp_path))
 
-    kinds = {relation.name: relation.tableType for relation in spark.catalog.listTables("republished")}
+    kinds = {name: spark.catalog.getTable(f"republished.{name}").tableType for name in publish.RELATIONS}
     assert [name for name in publish.RELATIONS if kinds[name] != "VIEW"] == ["fact_energy_raw", "dim_time"]
     assert values(spark.table("republished.dim_load_type"), "regime_carga") == ["Carga Leve", "Idle_Load"]
     assert_same_rows(spark.table("republished.vw_fact_consumo"), dimensions.fact_view(table.read()))

@@ -36,7 +36,8 @@ def forecast_demand(
         .withColumn("own_ratio", clamp(own_ratio, 0.01, 100.0))
         .where(clock.within("reading_day", Period.trailing(origin, rules.trend_days)))
     )
-    typical_ratio = recent.agg(F.percentile_approx("own_ratio", 0.5)).first()[0] or 1.0
+    # Rounded, the ratios take at most 10,000 values, so their exact median needs little memory.
+    typical_ratio = recent.agg(F.median(F.round("own_ratio", 2))).first()[0] or 1.0
 
     def day_effect(day: str) -> Column:
         return F.when(clock.is_weekend(day), F.coalesce("own_ratio", F.lit(typical_ratio))).otherwise(1.0)

@@ -17,6 +17,7 @@ from wattmill.workspace import materialize
 LOAD_CLASSES = ("Light_Load", "Medium_Load", "Maximum_Load")
 
 _UNKNOWN = -99.0
+_CELL_FILES = 4
 
 
 @dataclass(frozen=True)
@@ -54,9 +55,11 @@ class LoadTypeModel:
         classes = readings.sparkSession.range(len(LOAD_CLASSES), numPartitions=1)
         prior = classes.selectExpr("id AS label", "1e-3D AS weight")
         examples = cells.unionByName(prior, allowMissingColumns=True).fillna(_UNKNOWN)
-        features = array_to_vector(F.array(*cells.columns[1:-1]))
+        # MLlib samples its split points by position, so a fixed layout makes training repeatable.
+        examples = materialize(examples.repartition(_CELL_FILES, *cells.columns).sortWithinPartitions(*cells.columns))
+        features = array_to_vector(F.array(*cells.drop("label", "weight").columns))
         tree = DecisionTreeClassifier(maxDepth=9, maxBins=64, weightCol="weight", minInstancesPerNode=5, seed=1)
-        return cls(profiles, tree.fit(materialize(examples).withColumn("features", features)))
+        return cls(profiles, tree.fit(examples.withColumn("features", features)))
 
     def predict(self, readings: DataFrame) -> DataFrame:
         """``readings`` with a ``predicted_load_type``, which is a class even where all measurements are null."""

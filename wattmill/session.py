@@ -19,6 +19,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keep the state of streams, such as one row per meter, off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 
