@@ -62,6 +62,14 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, lopsided, configure, h
     assert largest_task_share(joined) < 0.3
 
 
+def test_rebalancing_splits_only_the_hot_key(lopsided, configure):
+    configure(skew.HOT_GROUP_ROWS, 1000)
+    balanced = skew.rebalance_salted(lopsided, "key")
+    tasks_per_key = balanced.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert values(tasks_per_key.where("count > 1"), "key") == [0]
+    assert largest_task_share(balanced) < 0.3
+
+
 def test_long_texts_count_against_the_broadcast_limit(spark, configure):
     configure(skew.BROADCAST_BYTES, 1000)
     assert skew.fits_broadcast(spark.range(1).selectExpr("repeat('x', 10) AS note"))

@@ -1,4 +1,4 @@
-"""Running sums and ranks over groups of any size."""
+"""Sorting, running sums and ranks over groups of any size."""
 
 from __future__ import annotations
 
@@ -11,6 +11,17 @@ from wattmill.session import shuffle_tasks
 from wattmill.workspace import materialize
 
 
+def sorted_in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Like ``orderBy``, but even rows that tie, such as copies of one row, are spread over the tasks."""
+    order = [*order, "_input"]
+    return (
+        rows.withColumn("_input", F.spark_partition_id())
+        .repartitionByRange(shuffle_tasks(rows.sparkSession), *order)
+        .sortWithinPartitions(*order)
+        .drop("_input")
+    )
+
+
 def running_sums_in_task(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:

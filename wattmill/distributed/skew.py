@@ -52,6 +52,20 @@ def join_lookup(
     return rows.withColumn("_salt", F.spark_partition_id() % salts).join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def rebalance_salted(rows: DataFrame, key: str) -> DataFrame:
+    """Bring each key's rows together, except that a hot key with over a tenth of them is salted.
+
+    This costs a pass over the key column. Adaptive execution alone goes by compressed bytes, and so
+    overlooks a key whose many rows are all copies.
+    """
+    tasks, key_hash = shuffle_tasks(rows.sparkSession), F.xxhash64(key)
+    counts = dict(rows.groupBy(key_hash).count().orderBy(F.desc("count")).take(_SALTED_KEYS))
+    limit = max(sum(counts.values()) / 10, _setting(rows.sparkSession, HOT_GROUP_ROWS))
+    is_hot = key_hash.isin([value for value, count in counts.items() if count > limit])
+    salt = F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0)
+    return rows.withColumn("_salt", salt).hint("rebalance", key, "_salt").drop("_salt")
+
+
 def per_group(
     rows: DataFrame,
     keys: Sequence[str],

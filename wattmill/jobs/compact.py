@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmill.distributed.ordering import running_sums
+from wattmill.distributed.ordering import running_sums, sorted_in_slices
 from wattmill.distributed.skew import join_lookup
 from wattmill.operators.versions import displaced_rows, latest_versions
 from wattmill.sources.stored import StoredTable
@@ -20,12 +20,8 @@ def compact_readings(readings: DataFrame, folder: str) -> tuple[StoredTable, Sto
 
 
 def write_in_time_order(readings: DataFrame, folder: str) -> None:
-    """Write to a new folder whose files, taken by number, run through time, with untimed rows last.
-
-    The input partition is the last sort key, so that even copies of one row can be split over files.
-    """
-    order = [F.asc_nulls_last("reading_ts"), "reading_id", "_input"]
-    readings.withColumn("_input", F.spark_partition_id()).orderBy(*order).drop("_input").write.parquet(folder)
+    """Write to a new folder whose files, taken by number, run through time, with untimed rows last."""
+    sorted_in_slices(readings, [F.asc_nulls_last("reading_ts"), "reading_id"]).write.parquet(folder)
 
 
 def read_with_row_index(spark: SparkSession, folder: str) -> DataFrame:

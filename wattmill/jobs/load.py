@@ -33,7 +33,7 @@ def with_reading_day(readings: DataFrame) -> DataFrame:
 
 def store_readings(readings: DataFrame, target: str) -> StoredTable:
     """Replace the table at ``target``, rows and schema, with ``readings`` divided by ``reading_day``."""
-    return StoredTable(readings.sparkSession, target, "reading_day").replace(with_reading_day(readings))
+    return StoredTable(readings.sparkSession, target, "reading_day", salted=True).replace(with_reading_day(readings))
 
 
 def load_exports(spark: SparkSession, source: str, target: str, profile: bool = True) -> Load:

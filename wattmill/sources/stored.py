@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattmill.distributed.ordering import sorted_in_slices
+from wattmill.distributed.skew import rebalance_salted
 from wattmill.sources.folders import Folder
 from wattmill.workspace import materialize
 
@@ -56,13 +58,15 @@ def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 class StoredTable:
     """A table at ``path``, divided by the date column ``partition_by`` if one is given.
 
+    A table of raw rows, among which one may be repeated without bound, should be written ``salted``.
     The keyword ``notes`` of a change are stored with it, for jobs to remember how far they got.
     """
 
     fold_batches = 32
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, salted: bool = False) -> None:
         self.spark = spark
+        self.salted = salted
         self.path = path.rstrip("/")
         self._versions = Folder(spark, f"{self.path}/versions")
         names = self._versions.names()
@@ -182,12 +186,12 @@ class StoredTable:
         return self._written(self._write_folder(rows, order), batch)
 
     def _write_folder(self, rows: DataFrame, order: Sequence[Column | str] = ()) -> str:
-        """Both layouts give a partition few files, yet spread a very large one over many tasks."""
+        """All layouts give a partition few files, yet spread a very large one over many tasks."""
         partition = [self.partition_by] if self.partition_by else []
         if order:
-            rows = rows.repartitionByRange(*partition, *order).sortWithinPartitions(*partition, *order)
+            rows = sorted_in_slices(rows, [*partition, *order])
         elif partition:
-            rows = rows.hint("rebalance", *partition)
+            rows = rebalance_salted(rows, *partition) if self.salted else rows.hint("rebalance", *partition)
         write = f"w{uuid.uuid4().hex[:16]}"
         rows.write.parquet(self._folder(write), partitionBy=partition or None)
         return write

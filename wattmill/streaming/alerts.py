@@ -109,7 +109,7 @@ class TargetCrossings(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, folder)
         self.rules = rules
-        self.usage = StoredTable(spark, f"{folder}/usage", "reading_day")
+        self.usage = StoredTable(spark, f"{folder}/usage", "reading_day", salted=True)
         self.crossings = StoredTable(spark, f"{folder}/crossings", "reading_month")
 
     def prepare(self, readings: DataFrame) -> DataFrame:

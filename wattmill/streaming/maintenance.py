@@ -61,7 +61,7 @@ class FaultContext(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, folder)
         self.rules = rules
-        self.readings = StoredTable(spark, f"{folder}/readings", "reading_day")
+        self.readings = StoredTable(spark, f"{folder}/readings", "reading_day", salted=True)
         self.tickets = StoredTable(spark, f"{folder}/tickets", "failed_month")
 
     def prepare(self, tickets: DataFrame, readings: DataFrame) -> DataFrame:
