@@ -1,6 +1,7 @@
 """Cleaning of names, labels, times and numbers. The malformed texts are made up for the tests."""
 
 import random
+import re
 from datetime import datetime
 
 import pytest
@@ -11,7 +12,8 @@ from tests.compare import assert_same_rows
 from tests.rows import table, values
 from wattmill.distributed.skew import BROADCAST_BYTES
 from wattmill.functions import fields, text
-from wattmill.operators import cleaning
+from wattmill.operators import cleaning, exports
+from wattmill.sources.csv_files import lines_of_archive
 from wattmill.sources.tables import LABEL_COLUMNS, read_readings, read_table
 from wattmill.workspace import materialize
 
@@ -94,6 +96,12 @@ def test_strict_mode_fails_on_an_unreadable_time_but_not_on_a_number(spark, step
         step(feed("30/02/2018 1:00"), strict=True).collect()
 
 
+def test_the_generated_parsers_are_small_enough_for_the_jvm_to_compile(spark, awkward_dir, capsys):
+    cleaning.clean_records(read_table(spark, awkward_dir, "meter_feed")).explain("codegen")
+    exports.parse_lines(lines_of_archive(read_table(spark, awkward_dir, "csv_exports"))).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_every_record_is_either_cleaned_or_rejected(spark, awkward_dir):
     feed = read_table(spark, awkward_dir, "meter_feed").distinct()
     handled = values(cleaning.clean_records(feed), "record_id") + values(cleaning.rejected_records(feed), "record_id")

@@ -17,7 +17,7 @@ MISSING_MARKERS = (
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# Looking these up gives what the general rule would, and spares nearly all rows three regular expressions.
+# Looking these up gives what the general rule would, and spares nearly all rows its regular expressions.
 _USUAL_LABELS = ("Weekday", "Weekend", "Light_Load", "Medium_Load", "Maximum_Load", *clock.ENGLISH_DAY_NAMES)
 
 _TIME = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (\d\d?:\d\d?)\z"
@@ -67,8 +67,8 @@ def split_csv_line(line: Column) -> Column:
     """The fields of a comma-separated line, without their quoting."""
 
     def unquote(field: Column) -> Column:
-        inner = F.substring(field, 2, F.length(field) - 2)
-        return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD))
     return F.when(line.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(line, ","))

@@ -23,11 +23,9 @@ def strip(text: Column | str) -> Column:
 def title_case(text: Column | str) -> Column:
     """Upper case for a letter that comes first or follows a non-letter, lower case for the rest.
 
-    ``initcap`` starts a word only after a space, which would give ``Light_load``. So a space is put
-    after every non-letter for it to see, and taken out again.
+    ``initcap`` alone starts a word only after a space, and would give ``Light_load``.
     """
-    spaced = F.regexp_replace(text, r"(\P{L})", "$1 ")
-    return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
+    return F.array_join(F.transform(F.split(text, r"(?<=\P{L})"), F.initcap), "")
 
 
 def relabel(value: Column, labels: Mapping[str, str]) -> Column:

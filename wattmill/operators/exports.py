@@ -7,6 +7,8 @@ Any other file fails as a whole.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,12 @@ from wattmill.workspace import materialize
 REQUIRED_NAMES = ("date", *NUMBER_COLUMNS, *LABEL_COLUMNS)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its typed ``SOURCE_COLUMNS``, a map of its ``extra_columns``, and its ``problem`` if any."""
+def parse_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every line with its typed ``SOURCE_COLUMNS``, a map of its ``extra_columns``, and its ``problem`` if any.
+
+    Aggregate or materialize the result before filtering it: Spark would push the filter down, and split
+    the line again for each field that the filter depends on.
+    """
     names = F.col("names")
     raw = lines.withColumns({f"raw_{name}": _field_named(name) for name in REQUIRED_NAMES})
     checked = {"date": "reading_ts"} | {name: name for name in NUMBER_COLUMNS}
@@ -51,6 +57,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         *SOURCE_COLUMNS,
         _extra_columns(names).alias("extra_columns"),
         problem.alias("problem"),
+        *keep,
     )
 
 
@@ -113,17 +120,20 @@ def inferred_type(field: Column, counts: Column) -> Column:
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """The type and the number of missing fields of every column of every sound file."""
-    is_data = F.isnotnull("fields")
-    cells = (
-        lines.where(is_data | (F.col("line_number") == 1))
-        .select("file_id", "fields", F.posexplode("names").alias("place", "column_name"))
-        .withColumns({"is_data": is_data, "field": F.get("fields", "place")})
-    )
-    columns = cells.groupBy("file_id", (F.col("place") + 1).alias("column_position"), "column_name").agg(
-        inferred_type(F.col("field"), F.col("is_data")).alias("inferred_type"),
-        F.count_if(F.col("is_data") & fields.is_missing(F.col("field"))).alias("missing_fields"),
+    field, is_data = F.col("field"), F.col("is_data")
+    return (
+        parse_lines(lines, keep=["names", "fields"])
+        .select("file_id", "is_data", "problem", "fields", F.posexplode("names").alias("place", "column_name"))
+        .withColumn("field", F.get("fields", "place"))
+        .groupBy("file_id", (F.col("place") + 1).alias("column_position"), "column_name")
+        .agg(
+            inferred_type(field, is_data).alias("inferred_type"),
+            F.count_if(is_data & fields.is_missing(field)).alias("missing_fields"),
+            F.count("problem").alias("problems"),
+        )
+        .where("problems = 0")
+        .drop("problems")
     )
-    return columns.join(rejected_files(parse_lines(lines)), "file_id", "left_anti")
 
 
 def promote_extra_columns(readings: DataFrame, most: int = 200) -> DataFrame:

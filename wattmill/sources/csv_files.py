@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from wattmill.functions import fields, text
+from wattmill.session import shuffle_tasks
 
 FILE_COLUMNS = ("file_id", "meter_id", "plant_id", "delivered_at", "file_name")
 WHOLE_FILE_BYTES = 4 * 2**20
@@ -44,7 +45,9 @@ def read_lines(
     chosen = F.lit(True) if only is None else only
     is_large = F.col("file_bytes") > whole_file_bytes
     files = _scan(spark.read.format("binaryFile"), folder).where(chosen)
-    lines = _lines_of_texts(files.where(~is_large), F.col("content").cast("string"))
+    # Spark would give a task only 32 small files, and whatever is written from them would be as fragmented.
+    tasks = 2 * max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)
+    lines = _lines_of_texts(files.where(~is_large).coalesce(tasks), F.col("content").cast("string"))
     if files.where(is_large).isEmpty():
         return lines
     return lines.unionByName(lines_of_splits(scan_splits(spark.read, folder).where(chosen & is_large)))
@@ -147,7 +150,7 @@ def _header_of(whole_text: Column) -> Column:
 
 
 def _content(line: Column) -> Column:
-    return F.btrim(line, F.lit("\r"))
+    return F.replace(line, F.lit("\r"))
 
 
 def _clean_names(header: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wattmill.distributed.skew import join_lookup
+from wattmill.session import bulk_listing
 from wattmill.sources.stored import StoredTable, distinct_days
 from wattmill.sources.tables import SCHEMAS
 
@@ -69,4 +70,5 @@ class StreamJob(ABC):
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process all input that is present now, then stop."""
-        self.start(*streams).awaitTermination()
+        with bulk_listing(self.spark):
+            self.start(*streams).awaitTermination()
