@@ -1,10 +1,12 @@
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tests.rows import values
 from wattmill import workspace
+from wattmill.session import in_parallel
 from wattmill.sources.stored import StoredTable
 
 MONDAY, TUESDAY = date(2018, 1, 1), date(2018, 1, 2)
@@ -91,6 +93,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert workspace.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_job_discards_only_the_scratch_that_it_made(spark):
+    def scratch_file():
+        (file,) = workspace.materialize(spark.range(1, numPartitions=1)).inputFiles()
+        return Path(file.removeprefix("file://"))
+
+    earlier = scratch_file()
+    with workspace.discarding_scratch():
+        own = [scratch_file(), *in_parallel(spark, scratch_file)]
+        assert all(file.exists() for file in own)
+    assert earlier.exists() and not any(file.exists() for file in own)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

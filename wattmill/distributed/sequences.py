@@ -77,7 +77,7 @@ def chain_spans(
 
     ``combine`` gives the aggregate, such as ``sum`` or ``max``, for each further column. Spans are
     chained within each day first, so that the pass over a whole series sees only the chains. If no
-    span crosses midnight, ``wanted`` can select chains; those that can no longer grow are judged early.
+    span crosses midnight, ``wanted`` can select chains; those that can no longer grow are sifted early.
     """
 
     def chain(rows: DataFrame, within: Sequence[str]) -> DataFrame:

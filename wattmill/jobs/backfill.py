@@ -11,7 +11,7 @@ from wattmill.operators.selection import having, timed
 from wattmill.operators.versions import latest
 from wattmill.sources import csv_files
 from wattmill.sources.stored import StoredTable, distinct_days
-from wattmill.workspace import materialize
+from wattmill.workspace import discarding_scratch, materialize
 
 _METER_DAY = ["meter_id", "reading_day"]
 _FILE_VERSION = ["received_at", "source_file_id"]
@@ -22,6 +22,7 @@ def start_table(readings: DataFrame, target: str) -> StoredTable:
     return store_readings(readings.withColumn("source_file_id", F.lit(None).cast("long")), target)
 
 
+@discarding_scratch()
 def reload_days(table: StoredTable, source: str) -> StoredTable:
     """Give each meter-day that a sound file in ``source`` covers the lines of the latest such file.
 

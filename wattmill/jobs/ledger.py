@@ -11,7 +11,7 @@ from wattmill.operators import exports
 from wattmill.session import in_parallel
 from wattmill.sources import csv_files
 from wattmill.sources.stored import StoredTable
-from wattmill.workspace import materialize
+from wattmill.workspace import discarding_scratch, materialize
 
 
 class LedgerLoad:
@@ -27,6 +27,7 @@ class LedgerLoad:
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
         self.ledger = StoredTable(spark, f"{folder}/ledger")
 
+    @discarding_scratch()
     def run(self, source: str) -> int:
         """Handle the files in ``source`` that the ledger does not have, and return how many there were.
 
@@ -47,7 +48,7 @@ class LedgerLoad:
             lambda: materialize(exports.parse_lines(lines)),
             lambda: materialize(exports.fingerprints(lines)),
         )
-        entries = materialize(self._judge(_with_content(pending.join(fingerprints, "file_id", "left")), parsed))
+        entries = materialize(self._entries(_with_content(pending.join(fingerprints, "file_id", "left")), parsed))
         loaded = exports.data_lines(parsed).join(entries.where("status = 'loaded'"), "file_id", "left_semi")
         run = self.ledger.notes.get("runs", 0) + 1
         in_parallel(
@@ -67,7 +68,7 @@ class LedgerLoad:
         original = F.min_by("file_id", F.struct("is_new", "delivered_at", "file_id")).alias("original")
         return candidates.groupBy("content").agg(original, F.count("*").alias("copies")).where("copies > 1")
 
-    def _judge(self, files: DataFrame, parsed: DataFrame) -> DataFrame:
+    def _entries(self, files: DataFrame, parsed: DataFrame) -> DataFrame:
         """The ledger rows of new files."""
         sound = (
             parsed.groupBy("file_id")

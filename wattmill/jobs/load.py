@@ -13,7 +13,7 @@ from wattmill.operators.selection import head_and_tail
 from wattmill.session import in_parallel
 from wattmill.sources import csv_files
 from wattmill.sources.stored import StoredTable
-from wattmill.workspace import materialize
+from wattmill.workspace import discarding_scratch, materialize
 
 _TIME_ORDER = ("reading_ts", "file_id", "line_number")
 _PROVENANCE = ("file_id", "meter_id", "plant_id", "delivered_at", "line_number", "reading_day", "extra_columns")
@@ -36,6 +36,7 @@ def store_readings(readings: DataFrame, target: str) -> StoredTable:
     return StoredTable(readings.sparkSession, target, "reading_day", salted=True).replace(with_reading_day(readings))
 
 
+@discarding_scratch()
 def load_exports(spark: SparkSession, source: str, target: str, profile: bool = True) -> Load:
     """Replace the table at ``target`` with the cleaned lines of all sound files in ``source``, in time order.
 

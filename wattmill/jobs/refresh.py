@@ -12,7 +12,7 @@ from wattmill.functions import clock
 from wattmill.operators.summaries import summarize
 from wattmill.operators.versions import latest
 from wattmill.sources.stored import StoredTable
-from wattmill.workspace import materialize
+from wattmill.workspace import discarding_scratch, materialize
 
 _METER_DAY = ["meter_id", "reading_day"]
 
@@ -33,6 +33,7 @@ class DailyTotals:
         day = self.history.notes.get("last_load")
         return date.fromisoformat(day) if day else None
 
+    @discarding_scratch()
     def apply_loads(self, readings: DataFrame, through: date | None = None) -> None:
         """Apply the loads after the last applied one, up to ``through``. They must be complete by now."""
         self._catch_up()

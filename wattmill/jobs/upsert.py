@@ -13,6 +13,7 @@ from wattmill.operators.versions import READING_KEY, latest
 from wattmill.session import in_parallel
 from wattmill.sources.stored import StoredTable
 from wattmill.sources.tables import SOURCE_COLUMNS
+from wattmill.workspace import discarding_scratch
 
 
 def quarantine_records(
@@ -44,6 +45,7 @@ class CurrentReadings:
         """Replace the table with the latest version of each timed reading in ``history``."""
         self.readings.replace(_resolve(_versions(history, "reading_id", "received_at", "kept")))
 
+    @discarding_scratch()
     def merge(self, feed: DataFrame) -> None:
         """Fold raw feed records in. Only the days that they fall on are rewritten, all at once."""
         changes = _versions(clean_records(feed), "record_id", "arrived_at", "inserted")

@@ -208,7 +208,7 @@ def reconcile(parsed: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(F.min(usage).alias("low"), F.max(usage).alias("high"), F.lit(True).alias("found"))
     )
     close = F.least(F.abs(usage - F.col("low")), F.abs(usage - F.col("high"))) <= TOLERANCE
-    judged = (
+    compared = (
         lines.join(cells.select(*key, F.lit(True).alias("stored")).distinct(), key, "left")
         .withColumn("cell", F.explode(F.array(cell - 1, cell, cell + 1)))
         .join(cells, [*key, "cell"], "left")
@@ -223,5 +223,5 @@ def reconcile(parsed: DataFrame, stored: DataFrame) -> DataFrame:
         "differing_lines": F.col("stored") & ~F.col("matches"),
     }
     counts = [F.sum(F.col("lines") * test.cast("int")).alias(name) for name, test in classes.items()]
-    files = judged.groupBy("file_id", "meter_id").agg(*counts, F.sum("problems").alias("problems"))
+    files = compared.groupBy("file_id", "meter_id").agg(*counts, F.sum("problems").alias("problems"))
     return files.where("problems = 0").drop("problems")

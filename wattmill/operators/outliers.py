@@ -30,9 +30,9 @@ def usage_outliers(readings: DataFrame, spreads: float = 6.0, min_peers: int = 1
     """
     usable = having(readings, "reading_ts", "usage_kwh").select("reading_id", "meter_id", "reading_ts", "usage_kwh")
     values = usable.withColumns({"hour": F.hour("reading_ts"), "weekend": clock.is_weekend("reading_ts")})
-    judged = per_group(values, _PEERS, _spread_in_task, _spread_in_passes)
+    scored = per_group(values, _PEERS, _spread_in_task, _spread_in_passes)
     distance = F.abs(F.col("usage_kwh") - F.col("median_kwh"))
-    return judged.where(
+    return scored.where(
         (F.col("peers") >= min_peers)
         & (F.col("spread_kwh") > TOLERANCE)
         & (distance > F.col("spread_kwh") * spreads + TOLERANCE)

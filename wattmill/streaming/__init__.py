@@ -1,7 +1,7 @@
 """Streaming jobs that keep stored tables current.
 
 Readings can come weeks late and still count, so no job here has a watermark. Spark's state store is
-used where the state is small by nature: a row per meter, per plant-day or per alert. Where a job must
-remember single readings, they go to a Parquet table divided by day, and a batch reads only the days
-that it touches.
+used where the state is small by nature: a row per meter or per plant-day. Where a job must remember
+single readings, they go to a Parquet table divided by date, and a batch reads only the dates that it
+touches.
 """

@@ -40,8 +40,8 @@ class PeakAlerts(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         limit = F.coalesce("peak_limit_kwh", F.lit(self.rules.peak_limit_kwh)).alias("limit_kwh")
         month = clock.month_start(F.to_date("received_at")).alias("received_month")
-        judged = join_lookup(batch, self.limits, ["plant_id"], "left").select(*_ALERT, limit, month)
-        append_unseen(self.alerts, judged.where("usage_kwh > limit_kwh"), number)
+        limited = join_lookup(batch, self.limits, ["plant_id"], "left").select(*_ALERT, limit, month)
+        append_unseen(self.alerts, limited.where("usage_kwh > limit_kwh"), number)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("received_month")

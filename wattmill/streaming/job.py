@@ -12,6 +12,7 @@ from wattmill.distributed.skew import join_lookup
 from wattmill.session import bulk_listing
 from wattmill.sources.stored import StoredTable, distinct_days
 from wattmill.sources.tables import SCHEMAS
+from wattmill.workspace import discarding_scratch
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -66,7 +67,8 @@ class StreamJob(ABC):
         """Run a batch at an interval such as ``'1 minute'``, or by default until all present input is done."""
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.foreachBatch(self.apply).option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        writer = writer.foreachBatch(discarding_scratch()(self.apply))
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process all input that is present now, then stop."""

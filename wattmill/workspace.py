@@ -8,9 +8,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scratch: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("scratch")
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs in one process."""
@@ -37,6 +42,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of the written result."""
-    path = new_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = new_folder(spark, "scratch")
+    rows.write.mode("errorifexists").parquet(path)
+    _scratch.get([]).append((spark, path))
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def discarding_scratch() -> Iterator[None]:
+    """On leaving, remove the folders that ``materialize`` created meanwhile, and nothing else.
+
+    This is for jobs that store all their results; a DataFrame that still reads those folders would fail.
+    """
+    created: list[tuple[SparkSession, str]] = []
+    token = _scratch.set(created)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        for spark, path in created:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
