@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.distributed.skew import fits_broadcast, join_lookup
 from wattmill.workspace import materialize
 
 
@@ -21,27 +22,28 @@ def subtree_sums(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
     and a chain a million deep takes twenty passes.
     """
     state = start = materialize(_first_steps(nodes, amounts))
+    small = fits_broadcast(state)
     steps, climbing_before = 1, None
     while climbing := state.where(F.isnotnull("ancestor")).count():
         if climbing == climbing_before and steps >= climbing:
             return _close_loops(state, start, amounts)
-        state = materialize(_double(state, amounts))
+        state = materialize(_double(state, amounts, small))
         steps, climbing_before = steps * 2, climbing
     return state.select("node", F.col("furthest").alias("root"), *amounts)
 
 
 def _first_steps(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """``furthest`` and ``smallest`` are the last and the least node passed on the way to ``ancestor``."""
-    listed = nodes.select(F.col("node").alias("ancestor"))
-    return nodes.join(listed, F.col("parent") == F.col("ancestor"), "left").select(
+    listed = nodes.selectExpr("node AS parent", "node AS ancestor")
+    return join_lookup(nodes, listed, ["parent"], "left").select(
         "node", "ancestor", F.col("node").alias("furthest"), F.col("node").alias("smallest"), *amounts
     )
 
 
-def _double(state: DataFrame, amounts: Sequence[str]) -> DataFrame:
+def _double(state: DataFrame, amounts: Sequence[str], small: bool) -> DataFrame:
     onward = state.select(F.col("node").alias("ancestor"), F.struct("ancestor", "furthest", "smallest").alias("onward"))
     climbing = state.where(F.isnotnull("ancestor"))
-    moved = climbing.join(onward, "ancestor").select(
+    moved = join_lookup(climbing, onward, ["ancestor"], small=small).select(
         "node",
         "onward.ancestor",
         "onward.furthest",

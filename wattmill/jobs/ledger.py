@@ -42,14 +42,14 @@ class LedgerLoad:
             return 0
 
         recent = F.coalesce(F.col("delivered_at") >= F.lit(since).cast("timestamp_ntz"), F.lit(True))
-        lines = csv_files.read_lines(self.spark, source, only=recent).join(pending, "file_id", "left_semi")
+        lines = _of_files(csv_files.read_lines(self.spark, source, only=recent), pending)
         parsed, fingerprints = in_parallel(
             self.spark,
             lambda: materialize(exports.parse_lines(lines)),
             lambda: materialize(exports.fingerprints(lines)),
         )
         entries = materialize(self._entries(_with_content(pending.join(fingerprints, "file_id", "left")), parsed))
-        loaded = exports.data_lines(parsed).join(entries.where("status = 'loaded'"), "file_id", "left_semi")
+        loaded = _of_files(exports.data_lines(parsed), entries.where("status = 'loaded'"))
         run = self.ledger.notes.get("runs", 0) + 1
         in_parallel(
             self.spark,
@@ -90,6 +90,10 @@ class LedgerLoad:
         )
 
 
+def _of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    return join_lookup(lines, files.select("file_id"), ["file_id"], "left_semi")
+
+
 def _with_content(files: DataFrame) -> DataFrame:
     """Files are copies if they have the same text and the same meter, whatever their names."""
     return files.withColumn("content", F.concat_ws(":", "meter_id", "fingerprint"))

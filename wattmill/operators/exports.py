@@ -201,9 +201,9 @@ def reconcile(parsed: DataFrame, stored: DataFrame) -> DataFrame:
         )
     )
     meter_day = ["meter_id", F.to_date("reading_ts").alias("day")]
+    exported_days = lines.select(*meter_day).distinct()
     cells = (
-        stored.select(*meter_day, "reading_ts", "usage_kwh")
-        .join(lines.select(*meter_day), ["meter_id", "day"], "left_semi")
+        join_lookup(stored.select(*meter_day, "reading_ts", usage), exported_days, ["meter_id", "day"], "left_semi")
         .groupBy(*key, cell.alias("cell"))
         .agg(F.min(usage).alias("low"), F.max(usage).alias("high"), F.lit(True).alias("found"))
     )

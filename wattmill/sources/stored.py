@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattmill.distributed.ordering import sorted_in_slices
-from wattmill.distributed.skew import rebalance_salted
+from wattmill.distributed.skew import fits_broadcast, join_lookup, rebalance_salted
 from wattmill.sources.folders import Folder
 from wattmill.workspace import materialize
 
@@ -51,8 +51,11 @@ def distinct_days(rows: DataFrame, day: Column | str) -> set[date | None]:
     return {row[0] for row in rows.select(day).distinct().collect()}
 
 
-def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    return rows.join(keys, [rows[key].eqNullSafe(keys[key]) for key in keys.columns], how)
+def _matching(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that match one of ``keys``, and the others. Inside a struct, null matches null."""
+    key, small = F.struct(*keys.columns).alias("_key"), fits_broadcast(keys)
+    keyed, lookup = rows.select("*", key), keys.distinct().select(key)
+    return tuple(join_lookup(keyed, lookup, ["_key"], how, small).drop("_key") for how in ("left_semi", "left_anti"))
 
 
 class StoredTable:
@@ -120,19 +123,18 @@ class StoredTable:
             return self.replace(combine(changes), **notes)
         changes = materialize(changes)
         touched = distinct_days(changes, self.partition_by)
-        stored, changed = self.read(touched), changes.select(*keys)
-        combined = combine(_matching(stored, changed, "left_semi").unionByName(changes))
-        return self.replace_partitions(_matching(stored, changed, "left_anti").unionByName(combined), touched, **notes)
+        changed, others = _matching(self.read(touched), changes.select(*keys))
+        return self.replace_partitions(others.unionByName(combine(changed.unionByName(changes))), touched, **notes)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame, **notes) -> StoredTable:
         """Put ``rows`` in the place of all stored rows that match a row of ``groups``.
 
-        ``groups`` holds the keys and the partition column, and is evaluated twice.
+        ``groups`` holds the keys and the partition column, and should be materialized.
         """
         if not self.exists:
             return self.replace(rows, **notes)
         touched = distinct_days(groups, self.partition_by)
-        others = _matching(self.read(touched), groups, "left_anti")
+        _, others = _matching(self.read(touched), groups)
         return self.replace_partitions(others.unionByName(rows), touched, **notes)
 
     def compact(self) -> str:

@@ -120,7 +120,7 @@ class TargetCrossings(StreamJob):
         self.usage.append(batch, number)
         month = {"reading_month": clock.month_start("reading_day")}
         touched = materialize(batch.select(*_METER_DAY).distinct().withColumns(month))
-        readings = self.usage.read(self.usage.partitions(number)).join(touched, _METER_DAY, "left_semi")
+        readings = join_lookup(self.usage.read(self.usage.partitions(number)), touched, _METER_DAY, "left_semi")
         self.crossings.replace_groups(touched, target_crossings(readings, self.rules).withColumns(month))
 
     def result(self) -> DataFrame:
