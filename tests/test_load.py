@@ -15,6 +15,7 @@ from wattmill.jobs.load import as_exported, load_exports
 from wattmill.operators import exports
 from wattmill.sources import csv_files
 from wattmill.sources.archive import restore_exports
+from wattmill.sources.database import Database, read_database_table
 from wattmill.sources.tables import read_table
 
 DIRTY = """\
@@ -135,3 +136,12 @@ def test_the_command_line_measures_a_stored_table(spark, loaded, tmp_path, monke
     assert values(spark.read.parquet(f"{tmp_path}/out")) == [("Turno C", 13)]
     cli.main(f"validate {loaded.table.path} --output {tmp_path}/suite".split())
     assert values(spark.read.parquet(f"{tmp_path}/suite"), "worst_shift", "weekly_trend") == [("Turno C", 13)]
+
+
+def test_the_command_line_loads_into_the_database_that_the_environment_names(spark, source, tmp_path, monkeypatch):
+    database = Database.embedded(spark)
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setenv("DB_URL", database.url)
+    cli.main(["load", source, str(tmp_path), "--to-database"])
+    stored = read_database_table(spark, database, "fact_energy_raw", "nsm")
+    assert values(stored, "date", "nsm")[-1] == (datetime(2018, 1, 1, 1, 30), 5400)

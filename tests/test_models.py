@@ -11,6 +11,7 @@ from tests import awkward
 from tests.compare import assert_matches_sql, assert_same_rows, connect
 from tests.rows import reading, readings, values
 from wattmill.models import load_shapes, risk
+from wattmill.models.demand_forecast import forecast_demand
 from wattmill.models.load_type import LOAD_CLASSES, LoadTypeModel
 from wattmill.models.unusual_days import unusual_days
 from wattmill.operators.selection import timed
@@ -114,6 +115,12 @@ def test_the_forecast_beats_the_moving_average_without_seeing_the_week(spark, da
     assert_same_rows(blinded.drop("actual_kwh"), result.drop("actual_kwh"))
 
 
+def test_a_meter_on_another_cadence_is_forecast_at_its_own(spark):
+    hourly = [reading(datetime(2018, 1, 1) + timedelta(hours=hour), 10.0) for hour in range(14 * 24)]
+    forecasts = forecast_demand(readings(spark, hourly), origin=date(2018, 1, 14))
+    assert values(forecasts, "forecast_kwh") == [240] * 7
+
+
 def test_forecasts_are_never_null_or_negative(spark, awkward_dir):
     forecasts = values(learning.daily_demand_forecast(spark, awkward_dir), "forecast_kwh")
     assert len(forecasts) == 7 and all(0 <= forecast < np.inf for forecast in forecasts)

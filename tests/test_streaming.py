@@ -31,7 +31,8 @@ def stopping():
 def land(folder, table, rows):
     inbox = folder / "inbox" / table
     inbox.mkdir(parents=True, exist_ok=True)
-    pq.write_table(awkward.arrow_table(table, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+    pq.write_table(awkward.arrow_table(table, rows), inbox / ".landing")
+    (inbox / ".landing").rename(inbox / f"{len(list(inbox.iterdir()))}.parquet")
 
 
 def run(job, tables=READINGS):
@@ -118,9 +119,16 @@ def test_a_late_reading_joins_two_spells_across_a_month_end(spark, tmp_path):
     ]
 
 
-def test_a_late_negative_reading_undoes_a_crossing(spark, tmp_path):
+def test_a_late_negative_reading_undoes_a_crossing_while_the_stream_runs(spark, tmp_path):
     first, late = numbered([reading("2018-01-01 12:00", 1000.0), reading("2018-01-01 08:00", -20.0)])
     land(tmp_path, "energy_readings", [first])
-    assert values(run(TargetCrossings(spark, str(tmp_path))), "kwh_at_crossing") == [1000]
-    land(tmp_path, "energy_readings", [late])
-    assert run(TargetCrossings(spark, str(tmp_path))).isEmpty()
+    job = TargetCrossings(spark, str(tmp_path))
+    query = job.start(read_stream(spark, f"{tmp_path}/inbox/energy_readings", "energy_readings"), every="1 second")
+    try:
+        query.processAllAvailable()
+        assert values(job.result(), "kwh_at_crossing") == [1000]
+        land(tmp_path, "energy_readings", [late])
+        query.processAllAvailable()
+        assert job.result().isEmpty()
+    finally:
+        query.stop()

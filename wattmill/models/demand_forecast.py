@@ -15,6 +15,7 @@ from wattmill.operators.summaries import daily_totals
 from wattmill.workspace import materialize
 
 _HISTORY_DAYS = 56
+_SETTLING_DAYS = 5
 
 
 def forecast_demand(
@@ -23,16 +24,19 @@ def forecast_demand(
     """Forecasts for the days after ``origin``, for each meter with usage in the trend window up to it.
 
     The moving average, returned as ``trend_kwh``, mixes weekdays with weekends and takes a half-read
-    day for a quiet one. This forecast scales each day to full coverage, learns from eight weeks how a
-    meter's weekends compare with its weekdays, and takes the median recent level with that effect
-    removed. A meter that has not seen both kinds of day borrows the typical ratio of all meters.
+    day for a quiet one. This forecast scales each day to the meter's usual number of readings, learns
+    from eight weeks how its weekends compare with its weekdays, and takes the median recent level with
+    that effect removed. A meter that has not seen both kinds of day borrows the typical ratio of all
+    meters, and a new one, whose first days are partial, is expected to report at least every interval.
     """
     history = having(in_period(readings, Period.trailing(origin, max(_HISTORY_DAYS, rules.trend_days))), "usage_kwh")
-    full_day = F.greatest(F.col("total_kwh") / F.col("readings") * rules.intervals_per_day, F.lit(0.0))
+    full_day = F.greatest(F.col("total_kwh") / F.col("readings") * F.col("usual_readings"), F.lit(0.0))
     weekend, meter = clock.is_weekend("reading_day"), Window.partitionBy("meter_id")
     own_ratio = ratio(F.median(F.when(weekend, full_day)).over(meter), F.median(F.when(~weekend, full_day)).over(meter))
+    while_new = F.when(F.count("*").over(meter) < _SETTLING_DAYS, rules.intervals_per_day)
     recent = materialize(
         daily_totals(history)
+        .withColumn("usual_readings", F.greatest(F.median("readings").over(meter), while_new))
         .withColumn("own_ratio", clamp(own_ratio, 0.01, 100.0))
         .where(clock.within("reading_day", Period.trailing(origin, rules.trend_days)))
     )
