@@ -73,15 +73,15 @@ def _close_loops(state: DataFrame, start: DataFrame, amounts: Sequence[str]) ->
     )
     sums = [F.sum(amount).alias(amount) for amount in amounts]
     inflow = start.select("node", *amounts).join(state.select("node", "ancestor").dropna(), "node")
-    loop_sums = (
+    loop_sums = materialize(
         inflow.groupBy(F.col("ancestor").alias("node"))
         .agg(*sums)
         .join(on_loop, "node")
         .groupBy("loop")
-        .agg(F.struct(*sums).alias("whole"))
+        .agg(*[F.sum(amount).alias(f"loop_{amount}") for amount in amounts])
     )
-    return state.join(on_loop.join(loop_sums, "loop"), "node", "left").select(
+    return state.join(join_lookup(on_loop, loop_sums, ["loop"]), "node", "left").select(
         "node",
         F.when(F.isnull("ancestor"), F.col("furthest")).alias("root"),
-        *[F.coalesce(f"whole.{amount}", amount).alias(amount) for amount in amounts],
+        *[F.coalesce(f"loop_{amount}", amount).alias(amount) for amount in amounts],
     )
