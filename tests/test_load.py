@@ -16,6 +16,7 @@ from wattmill.operators import exports
 from wattmill.sources import csv_files
 from wattmill.sources.archive import restore_exports
 from wattmill.sources.database import Database, read_database_table
+from wattmill.sources.stored import StoredTable
 from wattmill.sources.tables import read_table
 
 DIRTY = """\
@@ -91,6 +92,13 @@ def test_the_reports_describe_the_stored_rows(loaded):
     assert [line for _, _, line in preview] == [7, 2, 3, 4, 5, 2, 3, 4, 5, 6]
 
 
+def test_a_delivery_of_only_broken_files_does_not_empty_the_table(spark, source, tmp_path):
+    load_exports(spark, source, str(tmp_path), profile=False)
+    with pytest.raises(ValueError, match="no loadable readings"):
+        load_exports(spark, f"{source}/bad_date.csv", str(tmp_path))
+    assert StoredTable(spark, str(tmp_path)).read().count() == 6
+
+
 def test_files_read_in_small_splits_give_the_same_lines(spark, awkward_dir, tmp_path, configure):
     folder = restore_exports(read_table(spark, awkward_dir, "csv_exports"), f"{tmp_path}/in box")
     configure("spark.sql.files.openCostInBytes", 0)

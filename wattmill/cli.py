@@ -44,6 +44,8 @@ def _load(options: Namespace) -> None:
     for name, report in loaded.reports.items():
         print(name)
         report.read().show(options.rows, truncate=60)
+    if not loaded.table.partitions():
+        raise SystemExit(f"{options.source} has no loadable readings")
     if database:
         replace_table(load.as_exported(loaded.table.read()), database, publish.FACT_TABLE)
 

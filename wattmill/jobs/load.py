@@ -42,11 +42,15 @@ def load_exports(spark: SparkSession, source: str, target: str, profile: bool =
 
     A file that is not sound is left out and listed; the others still load. Extra columns are kept.
     Reports are written to ``<target>/reports/<name>``; without ``profile``, only that list is.
+    A source that yields no readings at all is an error rather than a reason to empty the table.
     """
     parsed = materialize(exports.parse_lines(csv_files.read_lines(spark, source)))
     failed = report_table(spark, target, "failed_files").replace(exports.rejected_files(parsed))
     readings = exports.promote_extra_columns(with_reading_day(exports.sound_readings(parsed, failed.read())))
-    table = StoredTable(spark, target, "reading_day").replace(readings, order=_TIME_ORDER)
+    table = StoredTable(spark, target, "reading_day")
+    if table.partitions() and readings.isEmpty():
+        raise ValueError(f"{source} has no loadable readings, so {target} is kept; see {failed.path}")
+    table.replace(readings, order=_TIME_ORDER)
     return Load(table, {"failed_files": failed} | (write_reports(table) if profile else {}))
 
 
