@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -43,15 +43,23 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 
 @contextmanager
-def bulk_listing(spark: SparkSession) -> Iterator[None]:
-    """While this is open, Spark looks up many paths in each task, instead of starting a task for every path."""
-    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    before = spark.conf.get(name)
-    spark.conf.set(name, min(int(before), 4 * max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)))
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings while this is open, and then put back what was there."""
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def bulk_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """While this is open, Spark looks up many paths in each task, instead of starting a task for every path."""
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    tasks = 4 * max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)
+    return using_settings(spark, {name: str(min(int(spark.conf.get(name)), tasks))})
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
