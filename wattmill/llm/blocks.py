@@ -121,10 +121,15 @@ def with_rewritten(
     return with_computed(joined, work, schema, text=F.col("text"), **inputs).drop(spare)
 
 
-def with_findings(rows: DataFrame, findings: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Add the columns of ``findings``, which has at most one row for each ``key``."""
+def never_broadcast(findings: DataFrame) -> DataFrame:
+    """Mark a stored table that grows with the corpus. Spark would judge it by its files, a twentieth of its size."""
+    return findings.hint("merge")
+
+
+def with_findings(rows: DataFrame, findings: DataFrame, key: str = "doc_id", small: bool = False) -> DataFrame:
+    """Add the columns of ``findings``, which has at most one row for each ``key`` and may be known to be ``small``."""
     spare = _spare_name(rows, findings)
-    findings = findings.withColumnRenamed(key, spare)
+    findings = (F.broadcast if small else never_broadcast)(findings.withColumnRenamed(key, spare))
     return rows.drop(*findings.columns).join(findings, F.col(key) == F.col(spare), "left").drop(spare)
 
 

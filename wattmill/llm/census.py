@@ -10,7 +10,7 @@ There is about one mark for every word, so marks travel in arrays and not as row
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,9 @@ from wattmill.session import shuffle_tasks
 Marks = dict[str, np.ndarray]
 
 MARKS_PER_BUCKET = 500_000
+TOTALS = ("key", "copies", "first_doc")
 
+_PASSING_LOT = 1024
 _NUMPY_TYPES = {"boolean": bool, "int": np.int32, "bigint": np.int64}
 
 
@@ -32,6 +34,7 @@ def shared_marks(
     mark: Callable[[pa.RecordBatch], Marks],
     fields: Mapping[str, str],
     expected: int,
+    answer: Sequence[str],
     conclude: Callable[[Marks], Columns],
     schema: str,
 ) -> DataFrame:
@@ -42,12 +45,14 @@ def shared_marks(
     is sent of it, at the price of taking about one unique mark in ten thousand for a shared one.
     ``expected`` is a rough total of marks, from which the buckets are sized.
 
-    Marks come back with ``later``, which tells whether the key occurs at an earlier place. One mark for each key
-    and block also has the key's total ``copies`` and its ``first_doc``; ``with_totals`` gives them to all.
+    Marks come back with only the fields that ``answer`` names. Those can also be ``later``, which tells whether the key
+    occurs at an earlier place, and the ``TOTALS``, from which ``with_totals`` gives every mark its key's number of
+    ``copies`` and its ``first_doc``.
     """
     buckets = max(shuffle_tasks(rows.sparkSession), expected // MARKS_PER_BUCKET)
     sent = {"key": "bigint", "doc_id": "bigint", "start": "int", **fields, "copies": "int"}
-    returned = {**sent, "copies": "bigint", "first_doc": "bigint", "later": "boolean"}
+    known = {**sent, "copies": "bigint", "first_doc": "bigint", "later": "boolean"}
+    returned = {name: known[name] for name in answer}
 
     def send(block: pa.RecordBatch) -> Columns:
         marks, home = mark(block), block["doc_id"].to_numpy()[:1]
@@ -55,7 +60,8 @@ def shared_marks(
         first = group_min(index, group)
         speaks = first == index
         marks["copies"] = np.where(speaks, np.bincount(group)[group], 0)
-        bucket = (np.where(speaks, marks["key"], mix(home)) >> 32) * np.uint64(buckets) >> 32
+        # The other marks only pass through, in small lots that any bucket can take.
+        bucket = (np.where(speaks, marks["key"], mix(home + index // _PASSING_LOT)) >> 32) * np.uint64(buckets) >> 32
         # A repeated row repeats its marks at the same place; those are no further occurrences.
         counts = speaks | (marks["doc_id"][first] != marks["doc_id"]) | (marks["start"][first] != marks["start"])
         targets, parcels = _pack(marks, sent, bucket.astype(np.min_scalar_type(buckets)), counts)

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.distributed.skew import fits_broadcast
 from wattmill.llm.arrays import changes, enumerate_groups, merge_spans, window_hashes
 from wattmill.llm.blocks import Columns, identified_texts, map_blocks, settled, total_bytes, with_findings
 from wattmill.llm.cgk import EditHasher, best_match
@@ -63,9 +64,10 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     A clean document has no ids and null edits. Null and empty texts, on either side, match nothing; repeated items
     count once; an item without an id contaminates but is not listed.
     """
-    found = find_leaks(docs, benchmark, matching).groupBy("doc_id")
-    found = found.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.min("edits").alias("min_edits"))
-    return with_findings(docs, found).withColumns({
+    leaks = find_leaks(docs, benchmark, matching)
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    found = leaks.groupBy("doc_id").agg(item_ids, F.min("edits").alias("min_edits"))
+    return with_findings(docs, found, small=fits_broadcast(leaks)).withColumns({
         "contaminated": F.col("min_edits").isNotNull(),
         "item_ids": F.coalesce("item_ids", F.array().cast("array<bigint>")),
     })

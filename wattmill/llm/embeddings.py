@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wattmill.distributed.skew import join_lookup
 from wattmill.llm.arrays import enumerate_groups, flatten, mix
 from wattmill.llm.blocks import Columns, map_groups, settled, with_findings
-from wattmill.llm.census import Marks, shared_marks, with_totals
+from wattmill.llm.census import TOTALS, Marks, shared_marks, with_totals
 from wattmill.llm.components import connected_components
 from wattmill.workspace import materialize
 
@@ -156,8 +156,8 @@ def _tiles(distinct: DataFrame, size: int, tables: HashTables, chunk_vectors: in
         return {name: seats[name].to_numpy() for name in seats.column_names}
 
     rows = distinct.select("doc_id", "embedding", (8 * (F.size("embedding") + tables.tables)).alias("weight"))
-    seats = shared_marks(rows, tables.mark, {}, size * tables.tables, circles_of, "doc_id bigint, circle bigint")
-    seats = materialize(seats)
+    answer, schema = ["doc_id", *TOTALS], "doc_id bigint, circle bigint"
+    seats = materialize(shared_marks(rows, tables.mark, {}, size * tables.tables, answer, circles_of, schema))
     chunks = seats.groupBy("circle").agg(F.ceil(F.count("*") / chunk_vectors).alias("chunks"))
     seats = join_lookup(seats, chunks, ["circle"], small=False)
     seats = seats.groupBy("doc_id").agg(F.collect_list(F.struct("circle", "chunks")).alias("seats"))

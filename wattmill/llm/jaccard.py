@@ -26,8 +26,17 @@ from pyspark.sql import functions as F
 
 from wattmill.distributed.skew import join_lookup
 from wattmill.llm.arrays import changes, enumerate_groups, group_sums, mix, offsets_of, run_offsets
-from wattmill.llm.blocks import Columns, identified_texts, map_blocks, map_groups, settled, with_computed, with_findings
-from wattmill.llm.census import Marks, shared_marks, with_totals
+from wattmill.llm.blocks import (
+    Columns,
+    identified_texts,
+    map_blocks,
+    map_groups,
+    never_broadcast,
+    settled,
+    with_computed,
+    with_findings,
+)
+from wattmill.llm.census import TOTALS, Marks, shared_marks, with_totals
 from wattmill.llm.components import connected_components
 from wattmill.llm.words import Words
 from wattmill.workspace import materialize
@@ -85,12 +94,13 @@ def _with_originals(texts: DataFrame, join: _Join) -> DataFrame:
 def _circle_members(texts: DataFrame, sets: DataFrame, join: _Join, chunk_bytes: int) -> DataFrame:
     """The originals that have company in a circle, with their text and their ``circles``."""
     blocks = (sets.agg(F.sum("n_shingles")).first()[0] or 0) * 2 // 3
-    offers = shared_marks(texts, join.mark_blocks, {"spare": "int"}, blocks, _rarest, "doc_id bigint, circle bigint")
+    answer, schema = ["doc_id", "start", "spare", *TOTALS], "doc_id bigint, circle bigint"
+    offers = shared_marks(texts, join.mark_blocks, {"spare": "int"}, blocks, answer, _rarest, schema)
     seats = materialize(offers.join(sets.where("doc_id = original").select("doc_id", "size"), "doc_id").distinct())
     circles = seats.groupBy("circle").agg(F.count("*").alias("n"), F.ceil(F.sum("size") / chunk_bytes).alias("chunks"))
     seats = join_lookup(seats, circles.where("n > 1"), ["circle"], small=False)
     seats = seats.groupBy("doc_id").agg(F.collect_list(F.struct("circle", "chunks", "size")).alias("circles"))
-    return texts.join(materialize(seats), "doc_id").dropDuplicates(["doc_id", "text"])
+    return texts.join(never_broadcast(materialize(seats)), "doc_id").dropDuplicates(["doc_id", "text"])
 
 
 def _rarest(marks: Marks) -> Columns:

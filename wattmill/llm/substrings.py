@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.llm.arrays import SPANS, group_numbers, merge_spans, read_spans, run_offsets, span_lists, window_hashes
-from wattmill.llm.blocks import Columns, identified_texts, map_blocks, settled, total_bytes, with_rewritten
+from wattmill.llm.blocks import (
+    Columns,
+    identified_texts,
+    map_blocks,
+    never_broadcast,
+    settled,
+    total_bytes,
+    with_rewritten,
+)
 from wattmill.llm.census import Marks, shared_marks
 from wattmill.llm.words import Words, excerpts, without_spans
 from wattmill.workspace import materialize
@@ -53,7 +61,7 @@ def _later_windows(texts: DataFrame, lengths: list[int]) -> DataFrame:
     size = total_bytes(passages)
     for length in shorter:
         runs = materialize(_repeated_runs(passages, size, length, window).distinct())
-        survivors = passages.join(runs, ["doc_id", "passage"])
+        survivors = passages.join(never_broadcast(runs), ["doc_id", "passage"])
         passages = materialize(map_blocks(survivors, _cut_out, "doc_id bigint, passage int, text binary"))
         if not (size := total_bytes(passages)):
             return runs.select("doc_id", "spans")
@@ -67,7 +75,8 @@ def _later_windows(texts: DataFrame, lengths: list[int]) -> DataFrame:
     def mark(block: pa.RecordBatch) -> Marks:
         return _mark_windows(block, window, ["key", "check"])
 
-    repeats = shared_marks(passages, mark, {"check": "bigint"}, size // _BYTES_PER_WORD, conclude, _REPEATS)
+    answer = ["doc_id", "start", "later"]
+    repeats = shared_marks(passages, mark, {"check": "bigint"}, size // _BYTES_PER_WORD, answer, conclude, _REPEATS)
     return repeats.groupBy("doc_id").agg(F.flatten(F.collect_set("spans")).alias("spans"))
 
 
@@ -89,8 +98,8 @@ def _repeated_runs(passages: DataFrame, size: int, length: int, window: int) ->
     def mark(block: pa.RecordBatch) -> Marks:
         return _mark_windows(block, length, ["key"])
 
-    fields = {"key": "int", "passage": "int"}
-    return shared_marks(passages, mark, fields, size // _BYTES_PER_WORD, conclude, f"passage int, {_REPEATS}")
+    fields, answer = {"key": "int", "passage": "int"}, ["doc_id", "passage", "start"]
+    return shared_marks(passages, mark, fields, size // _BYTES_PER_WORD, answer, conclude, f"passage int, {_REPEATS}")
 
 
 def _mark_windows(passages: pa.RecordBatch, length: int, hashes: list[str]) -> Marks:

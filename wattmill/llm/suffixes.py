@@ -38,6 +38,7 @@ from wattmill.llm.blocks import (
     identified_texts,
     map_blocks,
     map_groups,
+    never_broadcast,
     settled,
     total_bytes,
     with_rewritten,
@@ -108,7 +109,7 @@ def _repeated_starts(texts: DataFrame, depth: int, keep_first: bool, bucket_suff
 
     Stating it this way round spares the copies of a folded segment from being told their result.
     """
-    suspected = materialize(_shared_anchors(texts, depth))
+    suspected = never_broadcast(materialize(_shared_anchors(texts, depth)))
     segments = materialize(_distinct_segments(texts.join(suspected, "doc_id"), depth))
 
     def clear(bucket: pa.RecordBatch) -> Columns:
@@ -160,7 +161,8 @@ def _shared_anchors(texts: DataFrame, depth: int) -> DataFrame:
         return {"doc_id": doc_id[offsets[:-1]], "suspected": span_lists(start, end, offsets)}
 
     expected, schema = 3 * total_bytes(texts) // depth, f"doc_id bigint, suspected {SPANS}"
-    shared = shared_marks(texts, mark, {"key": "int", "end": "int"}, expected, conclude, schema)
+    fields, answer = {"key": "int", "end": "int"}, ["doc_id", "start", "end"]
+    shared = shared_marks(texts, mark, fields, expected, answer, conclude, schema)
     return shared.groupBy("doc_id").agg(F.max("suspected").alias("suspected"))
 
 
