@@ -25,7 +25,7 @@ from wattmill.llm.words import Words
 _RARE = 0
 _BYTE_PAIRS = 256 * 256
 _STRIP_TOKENS = 32
-_STRIPS_PER_STEP = 128
+_STRIPS_PER_STEP = 256
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ class MaskedModel:
         """The log-probability of each word given those on both sides of it."""
         tokens = self.tokens(words)
         strips, place = self.strips(words, tokens)
-        steps = np.array_split(strips, len(strips) // (2 * _STRIPS_PER_STEP) + 1)
+        steps = np.array_split(strips, len(strips) // _STRIPS_PER_STEP + 1)
         result = np.concatenate([self.network.log_probabilities(self.weights, step) for step in steps])[place]
         pairs, offsets = _byte_pairs(words, tokens == _RARE)
         result[tokens == _RARE] += group_sums(self.spelling[pairs], offsets)
@@ -62,7 +62,7 @@ class MaskedModel:
 
 def fit_masked_model(
     docs: DataFrame,
-    vocabulary_size: int = 8192,
+    vocabulary_size: int = 4096,
     window: int = 2,
     embedding_size: int = 16,
     hidden_size: int = 32,
@@ -94,7 +94,8 @@ def fit_masked_model(
 def score_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add ``n_tokens``, ``log_likelihood`` (summed over all words) and ``perplexity``, which is lower for usual text.
 
-    A text that is null or has no words has a log-likelihood of 0 and a null perplexity.
+    Garbled text has a high perplexity and repetitive text a very low one, so a filter should cut both ends. A text that
+    is null or has no words has a log-likelihood of 0 and a null perplexity. Equal texts score alike to single precision.
     """
 
     def score(block: pa.RecordBatch) -> Columns:

@@ -74,16 +74,16 @@ class WindowNetwork:
         order = order[: bounds[-1]]
         neighbours = np.stack([strips[:, shift : shift + width].ravel()[order] for shift in shifts], axis=1)
         inputs = embeddings.take(neighbours, axis=0).reshape(len(order), len(hidden_layer))
-        hidden = np.tanh(inputs @ hidden_layer)
+        hidden = (inputs @ hidden_layer).clip(-1, 1)
         hidden[:, 0] = 1
 
         learning = gradient is not None
         d_embeddings, d_hidden_layer, d_class_layer, d_token_layer = self._layers(gradient if learning else weights)
-        probability, d_hidden = np.ones(len(order)), np.zeros_like(hidden)
+        probability, d_hidden = np.ones(len(order)), np.zeros_like(hidden) if learning else None
 
         def softmax(rows: slice, layer: np.ndarray, d_layer: np.ndarray, target: np.ndarray) -> None:
+            # The hidden units are bounded, which keeps the exponents far from overflowing.
             odds = layer @ hidden[rows].T
-            odds -= odds.max(axis=0)
             np.exp(odds, out=odds)
             total, chosen = odds.sum(axis=0), (target, np.arange(len(target)))
             probability[rows] *= odds[chosen] / total
@@ -100,7 +100,7 @@ class WindowNetwork:
                 softmax(slice(first, last), token_layer[low:high], d_token_layer[low:high], targets[first:last] - low)
 
         if learning:
-            d_hidden *= 1 - hidden * hidden
+            d_hidden *= np.abs(hidden) < 1
             d_hidden_layer[:] = inputs.T @ d_hidden
             in_place = np.zeros((len(tokens), self.hidden_size), weights.dtype)
             in_place[order] = d_hidden
