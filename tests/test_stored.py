@@ -7,6 +7,7 @@ import pytest
 from tests.rows import values
 from wattmill import workspace
 from wattmill.session import in_parallel
+from wattmill.sources.revised import KeyedTable
 from wattmill.sources.stored import StoredTable
 
 MONDAY, TUESDAY = date(2018, 1, 1), date(2018, 1, 2)
@@ -46,6 +47,22 @@ def test_small_batches_are_folded_together(table, days):
     assert len(table.read([MONDAY]).inputFiles()) == 4
 
 
+def test_revisions_replace_and_remove_rows_and_are_folded(spark, tmp_path):
+    def rows(*meters_and_values):
+        listed = ", ".join(map(str, meters_and_values))
+        return spark.sql(f"SELECT DATE '2018-01-01' AS day, * FROM VALUES {listed} AS given (meter_id, x)")
+
+    table = KeyedTable(spark, str(tmp_path), "day", ["meter_id"])
+    table.versions.fold_batches = 2
+    table.revise(rows((1, 10), (2, 20), (3, 30)), 0)
+    table.revise(rows((3, 99)), 1)
+    table.revise(rows((1, 11)), 1, outdated=rows((1, 0), (2, 0)))
+    assert values(table.read(), "x") == [11, 30]
+    table.revise(rows((2, 22)), 2)
+    assert values(table.read(), "x") == values(table.versions.read(), "x") == [11, 22, 30]
+    assert values(table.read_groups(rows((2, 0), (3, 0)).drop("x"), before_batch=2), "x") == [30]
+
+
 def test_a_merge_rewrites_only_the_touched_partitions(table, days):
     untouched, replaced = table.read([TUESDAY]).inputFiles(), table.read([MONDAY, None]).inputFiles()
     table.merge(days((MONDAY, 1), (MONDAY, 7), (None, 8)), ["day", "x"], lambda rows: rows.distinct())

@@ -7,18 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattmill.distributed.skew import HOT_GROUP_ROWS, setting
 from wattmill.session import shuffle_tasks
 from wattmill.workspace import materialize
 
 
 def sorted_in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Like ``orderBy``, but even rows that tie, such as copies of one row, are spread over the tasks."""
-    order = [*order, "_input"]
+    order = [*order, "__input"]
     return (
-        rows.withColumn("_input", F.spark_partition_id())
+        rows.withColumn("__input", F.spark_partition_id())
         .repartitionByRange(shuffle_tasks(rows.sparkSession), *order)
         .sortWithinPartitions(*order)
-        .drop("_input")
+        .drop("__input")
     )
 
 
@@ -49,33 +50,43 @@ def running_sums(
     two passes.
     """
     if not keys:
-        return running_sums(rows.withColumn("_all", F.lit(0)), ["_all"], order, amounts).drop("_all")
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    subtotals = sliced.groupBy(*keys, "_slice").agg(*[F.sum(amount).alias(amount) for amount in amounts])
-    openings = running_sums_in_task(subtotals, keys, ["_slice"], amounts).select(
+        return running_sums(rows.withColumn("__all", F.lit(0)), ["__all"], order, amounts).drop("__all")
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("__slice", F.spark_partition_id()))
+    subtotals = sliced.groupBy(*keys, "__slice").agg(*[F.sum(amount).alias(amount) for amount in amounts])
+    openings = running_sums_in_task(subtotals, keys, ["__slice"], amounts).select(
         *keys,
-        "_slice",
-        F.lit(True).alias("_opening"),
+        "__slice",
+        F.lit(True).alias("__opening"),
         *[(F.col(f"running_{amount}") - F.col(amount)).alias(amount) for amount in amounts],
         *[f"group_{amount}" for amount in amounts],
     )
     so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(F.desc_nulls_last("_opening"), *order)
+        Window.partitionBy(*keys, "__slice")
+        .orderBy(F.desc_nulls_last("__opening"), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
         sliced.unionByName(openings, allowMissingColumns=True)
-        .repartitionById(shuffle_tasks(rows.sparkSession), "_slice")
+        .repartitionById(shuffle_tasks(rows.sparkSession), "__slice")
         .withColumns(
             {f"running_{amount}": F.sum(amount).over(so_far) for amount in amounts}
             | {f"group_{amount}": F.first(f"group_{amount}").over(so_far) for amount in amounts}
         )
-        .where(F.isnull("_opening"))
-        .drop("_slice", "_opening")
+        .where(F.isnull("__opening"))
+        .drop("__slice", "__opening")
     )
 
 
+def running_sums_of_summary(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+) -> DataFrame:
+    """The same again, for rows that are dear to compute and mostly few. They are counted, and sliced only if many."""
+    rows = materialize(rows)
+    if rows.count() > setting(rows.sparkSession, HOT_GROUP_ROWS):
+        return running_sums(rows, keys, order, amounts)
+    return running_sums_in_task(rows, keys, order, amounts)
+
+
 def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows of each group from 1 in the column ``name``. Without keys, number all rows."""
     counted = running_sums(rows.withColumn("one", F.lit(1)), keys, order, ["one"])

@@ -19,19 +19,19 @@ _DEFAULTS = {HOT_GROUP_ROWS: 200_000, BROADCAST_BYTES: 64 * 2**20}
 _SALTED_KEYS = 1000
 
 
-def _setting(spark: SparkSession, name: str) -> int:
+def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
 def _hot_groups(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    return rows.groupBy(*keys).count().where(F.col("count") > _setting(rows.sparkSession, HOT_GROUP_ROWS))
+    return rows.groupBy(*keys).count().where(F.col("count") > setting(rows.sparkSession, HOT_GROUP_ROWS))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table of flat columns, counting its texts in full, against the broadcast limit."""
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
     size = table.agg(F.sum(sum(texts, F.lit(16 * len(table.columns)).cast("long")))).first()[0]
-    return (size or 0) <= _setting(table.sparkSession, BROADCAST_BYTES)
+    return (size or 0) <= setting(table.sparkSession, BROADCAST_BYTES)
 
 
 def join_lookup(
@@ -47,9 +47,12 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), list(keys), how)
     key_hash = F.xxhash64(*keys)
     hottest = _hot_groups(rows, [key_hash]).orderBy(F.desc("count")).take(_SALTED_KEYS)
+    if not hottest:
+        return rows.join(lookup, list(keys), how)
     salts = F.when(key_hash.isin([row[0] for row in hottest]), shuffle_tasks(rows.sparkSession)).otherwise(1)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.withColumn("_salt", F.spark_partition_id() % salts).join(repeated, [*keys, "_salt"], how).drop("_salt")
+    repeated = lookup.withColumn("__salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = rows.withColumn("__salt", F.spark_partition_id() % salts)
+    return salted.join(repeated, [*keys, "__salt"], how).drop("__salt")
 
 
 def rebalance_salted(rows: DataFrame, key: str) -> DataFrame:
@@ -60,10 +63,10 @@ def rebalance_salted(rows: DataFrame, key: str) -> DataFrame:
     """
     tasks, key_hash = shuffle_tasks(rows.sparkSession), F.xxhash64(key)
     counts = dict(rows.groupBy(key_hash).count().orderBy(F.desc("count")).take(_SALTED_KEYS))
-    limit = max(sum(counts.values()) / 10, _setting(rows.sparkSession, HOT_GROUP_ROWS))
+    limit = max(sum(counts.values()) / 10, setting(rows.sparkSession, HOT_GROUP_ROWS))
     is_hot = key_hash.isin([value for value, count in counts.items() if count > limit])
     salt = F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0)
-    return rows.withColumn("_salt", salt).hint("rebalance", key, "_salt").drop("_salt")
+    return rows.withColumn("__salt", salt).hint("rebalance", key, "__salt").drop("__salt")
 
 
 def per_group(

@@ -62,8 +62,8 @@ def head_and_tail(rows: DataFrame, order: Sequence[str], by: Sequence[str] = (),
 
     def side(name: str, ordering: list) -> DataFrame:
         if by:
-            numbered = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*by).orderBy(*ordering)))
-            chosen = numbered.where(F.col("_place") <= count).drop("_place")
+            numbered = rows.withColumn("__place", F.row_number().over(Window.partitionBy(*by).orderBy(*ordering)))
+            chosen = numbered.where(F.col("__place") <= count).drop("__place")
         else:
             chosen = rows.orderBy(*ordering).limit(count)
         return chosen.withColumn("side", F.lit(name))

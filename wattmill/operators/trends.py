@@ -30,11 +30,11 @@ def fill_calendar(
     """
     step = F.expr(f"INTERVAL 1 {unit}")
     before_next = F.lead(column).over(Window.partitionBy(*by).orderBy(column)) - step
-    spread = totals.withColumn("_until", F.coalesce(before_next, F.col(column) if through is None else through))
-    spread = spread.withColumn("_filled", F.explode(F.sequence(column, "_until", step)))
+    spread = totals.withColumn("__until", F.coalesce(before_next, F.col(column) if through is None else through))
+    spread = spread.withColumn("__filled", F.explode(F.sequence(column, "__until", step)))
     values = [name for name in totals.columns if name not in (*by, column)]
-    own = F.col("_filled") == F.col(column)
-    return spread.select(*by, F.col("_filled").alias(column), *[F.when(own, F.col(v)).alias(v) for v in values])
+    own = F.col("__filled") == F.col(column)
+    return spread.select(*by, F.col("__filled").alias(column), *[F.when(own, F.col(v)).alias(v) for v in values])
 
 
 def weekly_trend(

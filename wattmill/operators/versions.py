@@ -20,8 +20,8 @@ READING_VERSION = ("received_at", "reading_id")
 def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str], *extra: Column) -> DataFrame:
     """For each key, the whole row with the greatest ``version``, beside any ``extra`` aggregates."""
     rest = [column for column in rows.columns if column not in (*keys, *version)]
-    chosen = rows.groupBy(*keys).agg(F.max(F.struct(*version, *rest)).alias("_row"), *extra)
-    return chosen.select("*", "_row.*").drop("_row")
+    chosen = rows.groupBy(*keys).agg(F.max(F.struct(*version, *rest)).alias("__row"), *extra)
+    return chosen.select("*", "__row.*").drop("__row")
 
 
 def once_each(readings: DataFrame, *columns: Column | str) -> DataFrame:
@@ -37,10 +37,10 @@ def current_usage(readings: DataFrame, *columns: str) -> DataFrame:
 
 def latest_versions(readings: DataFrame) -> DataFrame:
     """The latest row of each meter and time, with its number of ``versions`` and of ``deliveries``."""
-    counts = F.count("*").alias("versions"), F.sum("_copies").alias("deliveries")
+    counts = F.count("*").alias("versions"), F.sum("__copies").alias("deliveries")
 
     def compact(rows: DataFrame) -> DataFrame:
-        copies = timed(rows).groupBy(*readings.columns).agg(F.count("*").alias("_copies"))
+        copies = timed(rows).groupBy(*readings.columns).agg(F.count("*").alias("__copies"))
         return latest(copies, READING_KEY, READING_VERSION, *counts)
 
     return per_group(readings, ["meter_id"], compact).select(*readings.columns, "versions", "deliveries")
@@ -48,13 +48,13 @@ def latest_versions(readings: DataFrame) -> DataFrame:
 
 def displaced_rows(readings: DataFrame, compacted: DataFrame) -> DataFrame:
     """The distinct rows that ``latest_versions`` left out, each with a ``reason`` and its ``copies``."""
-    contested = compacted.where("deliveries > 1").select(*READING_KEY, F.col("reading_id").alias("_winner"))
+    contested = compacted.where("deliveries > 1").select(*READING_KEY, F.col("reading_id").alias("__winner"))
     candidates = join_lookup(readings, contested, READING_KEY).unionByName(
         readings.where(F.isnull("reading_ts")), allowMissingColumns=True
     )
-    won = F.col("reading_id").eqNullSafe(F.col("_winner"))
+    won = F.col("reading_id").eqNullSafe(F.col("__winner"))
     return (
-        candidates.groupBy(*readings.columns, "_winner")
+        candidates.groupBy(*readings.columns, "__winner")
         .count()
         .select(
             *readings.columns,

@@ -32,6 +32,9 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._hadoop.Path(self._path, name))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop.Path(self._path, name))
         try:

@@ -5,7 +5,7 @@ and a merge cannot read the partitions that it replaces. Here each change is an
 write into a new folder, followed by one small file that lists the folders which now make up the
 table::
 
-    <path>/data/write=<id>/[<partition column>=<day>/]part-*.parquet
+    <path>/data/write__id=<id>/[<partition column>=<day>/]part-*.parquet
     <path>/versions/<number>.json
 
 A table has one writer at a time. Nothing is ever deleted; ``unused_folders`` tells a retention job
@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from typing import NamedTuple
@@ -31,9 +32,13 @@ from wattmill.sources.folders import Folder
 from wattmill.workspace import materialize
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Spark reads this as a column. Like all internal columns, it has a double underscore, which no clean name can have.
+_WRITE = "write__id="
+# Files are sorted by the first of these that a table has, so that a search for a few values skips most of their rows.
+_SORT_KEYS = ("meter_id", "plant_id")
 
 
-class _Piece(NamedTuple):
+class Piece(NamedTuple):
     """The files that one write put into one partition."""
 
     write: str
@@ -53,9 +58,21 @@ def distinct_days(rows: DataFrame, day: Column | str) -> set[date | None]:
 
 def _matching(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that match one of ``keys``, and the others. Inside a struct, null matches null."""
-    key, small = F.struct(*keys.columns).alias("_key"), fits_broadcast(keys)
+    key, small = F.struct(*keys.columns).alias("__key"), fits_broadcast(keys)
     keyed, lookup = rows.select("*", key), keys.distinct().select(key)
-    return tuple(join_lookup(keyed, lookup, ["_key"], how, small).drop("_key") for how in ("left_semi", "left_anti"))
+    return tuple(join_lookup(keyed, lookup, ["__key"], how, small).drop("__key") for how in ("left_semi", "left_anti"))
+
+
+def _version_file(version: int) -> str:
+    return f"{version:012d}.json"
+
+
+def _latest_version(versions: Folder) -> int:
+    """Versions are numbered without gaps, so a few probes find the last, however many there are."""
+    beyond = 1
+    while versions.has(_version_file(beyond)):
+        beyond *= 2
+    return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not versions.has(_version_file(n))) - 1
 
 
 class StoredTable:
@@ -72,13 +89,12 @@ class StoredTable:
         self.salted = salted
         self.path = path.rstrip("/")
         self._versions = Folder(spark, f"{self.path}/versions")
-        names = self._versions.names()
-        current = json.loads(self._versions.read_text(names[-1])) if names else {}
-        self.version: int = current.get("version", 0)
+        self.version = _latest_version(self._versions)
+        current = json.loads(self._versions.read_text(_version_file(self.version))) if self.version else {}
         self.partition_by: str | None = partition_by or current.get("partition_by")
         self.notes: dict = current.get("notes", {})
         self._schema = current.get("schema")
-        self._pieces = [_Piece(*piece) for piece in current.get("pieces", [])]
+        self._pieces = [Piece(*piece) for piece in current.get("pieces", [])]
 
     @property
     def exists(self) -> bool:
@@ -95,6 +111,18 @@ class StoredTable:
             pieces = [piece for piece in pieces if piece.batch is None or piece.batch < before_batch]
         return self._scan(pieces)
 
+    def read_groups(self, groups: DataFrame, before_batch: int | None = None) -> DataFrame:
+        """The rows that match a row of ``groups``, which holds keys and the partition column, and is materialized.
+
+        Only their partitions are scanned, and in those only the range of meters or plants that they span.
+        """
+        key = next(name for name in (*_SORT_KEYS, *groups.columns) if name in groups.columns)
+        ranges = groups.groupBy(self.partition_by).agg(F.min(key), F.max(key)).collect()
+        rows = self.read({partition for partition, _, _ in ranges}, before_batch)
+        if ranges and key in _SORT_KEYS:
+            rows = rows.where(F.col(key).between(min(row[1] for row in ranges), max(row[2] for row in ranges)))
+        return _matching(rows, groups)[0]
+
     def read_batch(self, batch: int) -> DataFrame:
         return self._scan([piece for piece in self._pieces if piece.batch == batch])
 
@@ -149,7 +177,7 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and abandoned writes. They can go once no job is using the table."""
         used = {(piece.write, piece.folder) for piece in self._pieces}
-        writes = [name.removeprefix("write=") for name in Folder(self.spark, f"{self.path}/data").names()]
+        writes = [name.removeprefix(_WRITE) for name in Folder(self.spark, f"{self.path}/data").names()]
         unused = []
         for write in writes:
             folders = [piece.folder for piece in self._written(write)]
@@ -158,9 +186,9 @@ class StoredTable:
         return unused
 
     def _folder(self, write: str, folder: str = "") -> str:
-        return f"{self.path}/data/write={write}/{folder}".rstrip("/")
+        return f"{self.path}/data/{_WRITE}{write}/{folder}".rstrip("/")
 
-    def _scan(self, pieces: Sequence[_Piece]) -> DataFrame:
+    def _scan(self, pieces: Sequence[Piece]) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
         schema = StructType.fromJson(self._schema)
@@ -169,13 +197,20 @@ class StoredTable:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*[self._folder(piece.write, piece.folder) for piece in pieces]).select(schema.names)
 
-    def _folded(self, pieces: list[_Piece]) -> list[_Piece]:
+    def _folded(self, pieces: list[Piece]) -> list[Piece]:
         """Where a partition has gathered many batches, rewrite them as one piece. No row is folded twice."""
-        batches = Counter(piece.folder for piece in pieces if piece.batch is not None)
-        crowded = {piece for piece in pieces if piece.batch is not None and batches[piece.folder] >= self.fold_batches}
-        if not crowded:
-            return pieces
-        return [piece for piece in pieces if piece not in crowded] + self._write(self._scan(sorted(crowded)))
+        batches = self._by_partition([piece for piece in pieces if piece.batch is not None]).values()
+        crowded = {piece for gathered in batches if len(gathered) >= self.fold_batches for piece in gathered}
+        return self._fold(sorted(crowded), [piece for piece in pieces if piece not in crowded]) if crowded else pieces
+
+    def _fold(self, crowded: list[Piece], others: list[Piece]) -> list[Piece]:
+        return others + self._write(self._scan(crowded))
+
+    def _by_partition(self, pieces: list[Piece] | None = None) -> dict[date | None, list[Piece]]:
+        gathered = defaultdict(list)
+        for piece in self._pieces if pieces is None else pieces:
+            gathered[piece.partition].append(piece)
+        return gathered
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         if self.exists:
@@ -184,7 +219,7 @@ class StoredTable:
                 raise ValueError(f"{self.path} has the columns {stored}, not {dict(rows.dtypes)}")
         return rows
 
-    def _write(self, rows: DataFrame, batch: int | None = None, order: Sequence[Column | str] = ()) -> list[_Piece]:
+    def _write(self, rows: DataFrame, batch: int | None = None, order: Sequence[Column | str] = ()) -> list[Piece]:
         return self._written(self._write_folder(rows, order), batch)
 
     def _write_folder(self, rows: DataFrame, order: Sequence[Column | str] = ()) -> str:
@@ -194,17 +229,18 @@ class StoredTable:
             rows = sorted_in_slices(rows, [*partition, *order])
         elif partition:
             rows = rebalance_salted(rows, *partition) if self.salted else rows.hint("rebalance", *partition)
+            rows = rows.sortWithinPartitions(*partition, *[key for key in _SORT_KEYS if key in rows.columns][:1])
         write = f"w{uuid.uuid4().hex[:16]}"
         rows.write.parquet(self._folder(write), partitionBy=partition or None)
         return write
 
-    def _written(self, write: str, batch: int | None = None) -> list[_Piece]:
+    def _written(self, write: str, batch: int | None = None) -> list[Piece]:
         folders = Folder(self.spark, self._folder(write)).names() if self.partition_by else [""]
-        return [_Piece(write, folder, batch) for folder in folders]
+        return [Piece(write, folder, batch) for folder in folders]
 
-    def _commit(self, rows: DataFrame, pieces: list[_Piece], notes: dict) -> StoredTable:
+    def _commit(self, rows: DataFrame, pieces: list[Piece], notes: dict) -> StoredTable:
         version, schema = self.version + 1, rows.schema.jsonValue()
         entry = {"version": version, "partition_by": self.partition_by, "notes": notes, "schema": schema}
-        self._versions.add_text(f"{version:012d}.json", json.dumps(entry | {"pieces": pieces}))
+        self._versions.add_text(_version_file(version), json.dumps(entry | {"pieces": pieces}))
         self.version, self.notes, self._schema, self._pieces = version, notes, schema, pieces
         return self
