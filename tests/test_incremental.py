@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import values
 from wattmill.jobs import backfill
-from wattmill.jobs.compact import compact_readings
+from wattmill.jobs.compact import compact_readings, read_with_row_index, write_in_time_order
 from wattmill.jobs.ledger import LedgerLoad
 from wattmill.jobs.refresh import DailyTotals
+from wattmill.jobs.strict import load_outcome, replace_meters
 from wattmill.jobs.upsert import CurrentReadings
 from wattmill.operators import cleaning, targets
 from wattmill.operators.summaries import daily_totals, summarize
 from wattmill.plans.catalog import expected_sql
 from wattmill.sources.archive import restore_exports
+from wattmill.sources.stored import StoredTable
 from wattmill.sources.tables import LABEL_COLUMNS, NUMBER_COLUMNS, read_readings, read_table
 
 SQL = expected_sql()
@@ -64,6 +66,26 @@ def test_a_backfill_ignores_files_older_than_what_it_holds(spark, awkward_dir, t
     assert table.read([None]).count() == readings.where("reading_ts IS NULL").count()
 
 
+def test_a_strict_load_is_all_or_nothing_and_repeatable(spark, awkward_dir, tmp_path, stop_at):
+    readings = read_readings(spark, awkward_dir)
+    table = backfill.start_table(readings, f"{tmp_path}/table")
+    inbox = restore_exports(read_table(spark, awkward_dir, "csv_exports"), f"{tmp_path}/inbox")
+    stop_at("table")
+    with stopping():
+        replace_meters(table, inbox)
+    assert_same_rows(StoredTable(spark, table.path).read().select(readings.columns), readings)
+    replace_meters(table, inbox)
+    assert_matches_sql(load_outcome(table, replace_meters(table, inbox)), SQL["strict_csv_load"], awkward_dir)
+
+
+def test_the_time_order_holds_when_a_task_writes_many_files(spark, awkward_dir, tmp_path, configure):
+    configure("spark.sql.files.maxRecordsPerFile", 40)
+    write_in_time_order(read_readings(spark, awkward_dir), f"{tmp_path}/sorted")
+    ordered = read_with_row_index(spark, f"{tmp_path}/sorted")
+    columns = ["row_index", "reading_id", "meter_id", "reading_ts", "usage_kwh"]
+    assert_matches_sql(ordered.select(columns), SQL["sort_by_time"], awkward_dir)
+
+
 def test_merges_can_stop_repeat_and_come_in_any_order(spark, awkward_dir, tmp_path, stop_at):
     feed = read_table(spark, awkward_dir, "meter_feed")
     CurrentReadings(spark, str(tmp_path)).start_from(read_readings(spark, awkward_dir))

@@ -1,5 +1,6 @@
 """Loading CSV exports. The dirty and broken files are made up for the tests."""
 
+import gzip
 import os
 from datetime import datetime
 
@@ -10,8 +11,10 @@ from tests.awkward import HEADER
 from tests.compare import assert_same_rows
 from tests.rows import values
 from wattmill import cli
+from wattmill.distributed.skew import BROADCAST_BYTES
 from wattmill.jobs import publish
-from wattmill.jobs.load import as_exported, load_exports
+from wattmill.jobs.ledger import LedgerLoad
+from wattmill.jobs.load import LoadRefused, as_exported, load_exports
 from wattmill.operators import exports
 from wattmill.sources import csv_files
 from wattmill.sources.archive import restore_exports
@@ -37,6 +40,7 @@ def source(tmp_path_factory):
     (folder / "bad_date.csv").write_text(f"{HEADER}\n1/1/2018 0:00,1\n\n31/02/2018 00:15,1\n")
     (folder / "no_load_type.csv").write_text(HEADER.removesuffix(",Load_Type"))
     (folder / "blank.csv").write_text("\n")
+    (folder / "empty.csv").touch()
     return str(folder)
 
 
@@ -53,6 +57,7 @@ def test_each_failed_file_is_listed_with_its_reason(loaded):
     assert report(loaded, "failed_files", "file_name", "reason") == [
         ("bad_date.csv", "line 4: unreadable date: 31/02/2018 00:15"),
         ("blank.csv", "no header"),
+        ("empty.csv", "no header"),
         ("no_load_type.csv", "missing columns: load_type"),
     ]
 
@@ -67,7 +72,7 @@ def test_all_rows_are_stored_in_time_order(loaded):
 def test_extra_columns_are_kept_with_inferred_types(loaded):
     stored = loaded.table.read()
     assert stored.dtypes[-2:] == [("nsm", "bigint"), ("reactive_power", "double")]
-    assert stored.select("meter_id", "extra_columns").first() == (0, {"meter_id": "m7"})
+    assert stored.select("meter_id", "extra__meter_id").first() == (0, "m7")
     assert as_exported(stored).columns[:4] == ["meter_id", "plant_id", "date", "usage_kwh"]
 
 
@@ -103,23 +108,57 @@ def test_files_read_in_small_splits_give_the_same_lines(spark, awkward_dir, tmp_
     folder = restore_exports(read_table(spark, awkward_dir, "csv_exports"), f"{tmp_path}/in box")
     configure("spark.sql.files.openCostInBytes", 0)
 
-    def outcome(whole_file_bytes, split_bytes):
+    def outcome(broadcast_bytes, split_bytes):
         configure("spark.sql.files.maxPartitionBytes", split_bytes)
-        lines = csv_files.read_lines(spark, folder, whole_file_bytes=whole_file_bytes)
+        configure(BROADCAST_BYTES, broadcast_bytes)
+        lines = csv_files.read_lines(spark, folder)
         data = values(lines.where("fields IS NOT NULL"), *csv_files.FILE_COLUMNS, "line_number", "names", "fields")
         return data, values(exports.rejected_files(exports.parse_lines(lines)))
 
-    assert outcome(whole_file_bytes=120, split_bytes=500) == outcome(whole_file_bytes=2**20, split_bytes=2**20)
+    assert outcome(broadcast_bytes=0, split_bytes=500) == outcome(broadcast_bytes=2**20, split_bytes=2**20)
 
 
 def test_a_fingerprint_does_not_depend_on_the_splits(spark, source, configure):
     def fingerprints(split_bytes):
         configure("spark.sql.files.maxPartitionBytes", split_bytes)
-        return values(exports.fingerprints(csv_files.read_lines(spark, source, whole_file_bytes=0)))
+        return values(exports.fingerprints(csv_files.read_lines(spark, source)))
 
     assert fingerprints(50) == fingerprints(2**20)
 
 
+def test_a_compressed_file_loads_like_a_plain_one(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text(DIRTY)
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(DIRTY.encode()))
+    lines = csv_files.read_lines(spark, str(tmp_path))
+    assert values(lines.groupBy("line_number", "names", "fields").count(), "count") == [2] * 7
+
+
+def test_a_file_of_zero_bytes_reaches_the_ledger(spark, source, tmp_path):
+    job = LedgerLoad(spark, str(tmp_path))
+    assert (job.run(f"{source}/empty.csv"), job.run(f"{source}/empty.csv")) == (1, 0)
+    assert values(job.ledger.read(), "file_name", "status") == [("empty.csv", "rejected")]
+    assert values(job.quarantine.read(), "reason") == ["no header"]
+
+
+def test_any_number_of_extra_columns_under_any_names_keep_their_values(spark, tmp_path):
+    names = {"Shift Name": "extra__shift_name", "time_key": "extra__time_key", "Place": "extra__place"}
+    names |= {"Write": "write", "# Input": "_input", "# Salt": "_salt", "Count": "count", "Value": "value", "2": "2"}
+    names |= {f"Sensor {number}": f"sensor_{number}" for number in range(205)}
+    cells = ",".join(map(str, range(len(names))))
+    (tmp_path / "wide.csv").write_text(f"{HEADER},{','.join(names)}\n1/1/2018 7:00,1,2,3,a,b,c,{cells}\n")
+    figures = publish.exports_to_dashboard(spark, f"{tmp_path}/wide.csv", f"{tmp_path}/star", "wide")
+    assert values(figures, "shift_name", "total_kwh") == [("Turno A", 1)]
+    for rows in (spark.table("wide.vw_fact_consumo"), as_exported(spark.table("wide.fact_energy_raw"))):
+        stored = rows.first()
+        assert [stored[name] for name in names.values()] == list(range(len(names)))
+
+
+def test_a_strict_load_stops_before_it_writes(spark, source, tmp_path):
+    with pytest.raises(LoadRefused, match="bad_date.csv failed .line 4"):
+        load_exports(spark, source, str(tmp_path), strict=True)
+    assert not StoredTable(spark, str(tmp_path)).exists
+
+
 def test_folders_and_names_tell_whose_file_it_is(spark, tmp_path):
     (tmp_path / "plant_id=7").mkdir()
     (tmp_path / "plant_id=7" / "meter_id=5,file_id=12,delivered_at=20181104T001500.csv").write_text(HEADER)
@@ -146,6 +185,17 @@ def test_the_command_line_measures_a_stored_table(spark, loaded, tmp_path, monke
     assert values(spark.read.parquet(f"{tmp_path}/suite"), "worst_shift", "weekly_trend") == [("Turno C", 13)]
 
 
+def test_the_command_line_takes_dates_and_rules(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    rows = [(time, usage, 93.0, 0.0, "a", "b", "c") for time, usage in [("3/5/2024 7:00", 30.0), ("9/4/2024 7:00", 10.0)]]
+    spark.createDataFrame(rows, HEADER.split(",")).coalesce(1).write.json(f"{tmp_path}/export")
+    cli.main(f"import {tmp_path}/export {tmp_path}/table --format json".split())
+    command = f"validate {tmp_path}/table --day 2024-05-03 --output {tmp_path}/out --rule power_factor_floor=95"
+    cli.main([*command.split(), "--rule", "Turno A=50", "--calendar", "2024-01-01", "2024-12-31"])
+    figures = ["hours_off_target", "target_deviation", "calendar_target", "change_thousand_kwh"]
+    assert values(spark.read.parquet(f"{tmp_path}/out"), *figures) == [(0.25, 30 - 680, 680, 0.02)]
+
+
 def test_the_command_line_loads_into_the_database_that_the_environment_names(spark, source, tmp_path, monkeypatch):
     database = Database.embedded(spark)
     monkeypatch.setattr(cli, "build_session", lambda: spark)

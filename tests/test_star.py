@@ -44,10 +44,22 @@ def test_publishing_again_replaces_stale_objects_and_follows_the_table(spark, tm
     kinds = {name: spark.catalog.getTable(f"republished.{name}").tableType for name in publish.RELATIONS}
     assert [name for name in publish.RELATIONS if kinds[name] != "VIEW"] == ["fact_energy_raw", "dim_time"]
     assert values(spark.table("republished.dim_load_type"), "regime_carga") == ["Carga Leve", "Idle_Load"]
-    assert_same_rows(spark.table("republished.vw_fact_consumo"), dimensions.fact_view(table.read()))
+    dated = table.read().selectExpr("*", "reading_ts AS date")
+    assert_same_rows(spark.table("republished.vw_fact_consumo"), dimensions.fact_view(dated))
     assert_same_rows(spark.table("republished.dim_shift"), dimensions.dim_shift(spark))
 
 
+def test_a_failed_publication_leaves_the_old_view_readable(spark, tmp_path, monkeypatch):
+    table = store_readings(readings(spark, [reading("2018-01-01 07:00", 5.0)]), f"{tmp_path}/readings")
+    publish.publish_star(table, "survivor", str(tmp_path))
+    with pytest.raises(ValueError, match="shift_name"):
+        publish.publish_star(table.replace(table.read().selectExpr("*", "1 AS shift_name")), "survivor", str(tmp_path))
+    monkeypatch.setattr(spark.catalog, "recoverPartitions", lambda name: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        publish.publish_star(table.replace(table.read().drop("shift_name")), "survivor", str(tmp_path))
+    assert values(spark.table("survivor.vw_fact_consumo"), "usage_kwh", "shift_name") == [(5, "Turno A")]
+
+
 def test_a_database_name_cannot_smuggle_in_sql(spark, tmp_path):
     table = store_readings(readings(spark, []), str(tmp_path))
     with pytest.raises(ValueError, match="plain database name"):

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import inspect
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from wattmill.config import Period
+from wattmill.config import DEFAULT_RULES, Period, Rules
 from wattmill.functions.measures import MEASURE_NAMES
 from wattmill.jobs import load, publish
 from wattmill.jobs.ledger import LedgerLoad
-from wattmill.operators.dashboard import validation_suite
+from wattmill.operators.dashboard import DEFAULT_DATES, ValidationDates, validation_suite
 from wattmill.operators.summaries import summarize
 from wattmill.plans.catalog import named_queries
 from wattmill.session import build_session
@@ -21,6 +22,9 @@ from wattmill.sources.database import Database, check_connection, replace_table
 from wattmill.sources.stored import StoredTable
 from wattmill.streaming.ingest import ExportIngest, watch_exports
 
+_NUMERIC_RULES = {name: type(value) for name, value in asdict(DEFAULT_RULES).items() if isinstance(value, int | float)}
+_SHIFT_TARGETS = {shift.name: float for shift in DEFAULT_RULES.shifts}
+
 
 def _list(options: Namespace) -> None:
     """List the named queries and what each is for."""
@@ -40,7 +44,10 @@ def _load(options: Namespace) -> None:
         if not database:
             raise SystemExit("--to-database needs DB_URL, or DB_HOST and DB_NAME, in the environment")
         check_connection(spark, database)
-    loaded = load.load_exports(spark, options.source, options.table)
+    try:
+        loaded = load.load_exports(spark, options.source, options.table, strict=options.strict)
+    except load.LoadRefused as refusal:
+        raise SystemExit(str(refusal)) from None
     for name, report in loaded.reports.items():
         print(name)
         report.read().show(options.rows, truncate=60)
@@ -50,6 +57,11 @@ def _load(options: Namespace) -> None:
         replace_table(load.as_exported(loaded.table.read()), database, publish.FACT_TABLE)
 
 
+def _import(options: Namespace) -> None:
+    """Replace a stored table with an export in another of Spark's formats."""
+    load.import_table(build_session().read.load(options.source, options.format), options.table)
+
+
 def _append(options: Namespace) -> None:
     """Load the CSV files that the ledger does not have yet."""
     print(f"{LedgerLoad(build_session(), options.folder).run(options.source)} new files")
@@ -64,19 +76,46 @@ def _watch(options: Namespace) -> None:
 
 def _dashboard(options: Namespace) -> None:
     """Load CSV files, publish the star schema, and give its figures by plant, day and shift."""
-    _deliver(publish.exports_to_dashboard(build_session(), options.source, options.folder, options.database), options)
+    places = options.source, options.folder, options.database
+    _deliver(publish.exports_to_dashboard(build_session(), *places, _rules(options)), options)
 
 
 def _measure(options: Namespace) -> None:
     """Compute measures of a stored table for a period and a grouping."""
-    period = Period(options.days[0], options.days[-1]) if options.days else None
     readings = StoredTable(build_session(), options.table).read()
-    _deliver(summarize(readings, options.measures, options.by, period), options)
+    _deliver(summarize(readings, options.measures, options.by, _period(options.days), _rules(options)), options)
 
 
 def _validate(options: Namespace) -> None:
     """Compute the dashboard's twenty validation measures for each meter of a stored table."""
-    _deliver(validation_suite(StoredTable(build_session(), options.table).read()), options)
+    dates = DEFAULT_DATES
+    if options.day:
+        dates = ValidationDates(options.day, Period.month_of(options.day), Period.month_of(options.day))
+    dates = replace(
+        dates,
+        target_period=_period(options.target_days) or dates.target_period,
+        month=Period.month_of(options.month) if options.month else dates.month,
+    )
+    readings = StoredTable(build_session(), options.table).read()
+    _deliver(validation_suite(readings, dates=dates, rules=_rules(options)), options)
+
+
+def _period(days: Sequence[date] | None) -> Period | None:
+    return Period(days[0], days[-1]) if days else None
+
+
+def _rule(setting: str) -> tuple[str, float]:
+    name, _, value = setting.partition("=")
+    kinds = _NUMERIC_RULES | _SHIFT_TARGETS
+    if name not in kinds:
+        raise ArgumentTypeError(f"choose from {', '.join(kinds)}")
+    return name, kinds[name](value)
+
+
+def _rules(options: Namespace) -> Rules:
+    chosen = dict(options.rule)
+    shifts = [replace(shift, target_kwh=chosen.pop(shift.name, shift.target_kwh)) for shift in DEFAULT_RULES.shifts]
+    return Rules(shifts=tuple(shifts), calendar=_period(options.calendar) or DEFAULT_RULES.calendar, **chosen)
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:
@@ -104,21 +143,38 @@ def _parser() -> ArgumentParser:
     query = command(_query, delivers=True)
     query.add_argument("name", choices=list(named_queries()), metavar="name")
     query.add_argument("data_dir")
-    command(_load, "source", "table").add_argument(
+    loading = command(_load, "source", "table")
+    loading.add_argument("--strict", action="store_true", help="change nothing if any file is not sound")
+    loading.add_argument(
         "--to-database", action="store_true", help="also replace the table in the database that the environment names"
     )
+    command(_import, "source", "table").add_argument("--format", default="parquet")
     command(_append, "source", "folder")
     command(_watch, "source", "folder").add_argument(
         "--every", help="keep running at this interval, such as '1 minute'"
     )
-    command(_dashboard, "source", "folder", delivers=True).add_argument("--database", default="energy")
-    command(_validate, "table", delivers=True)
+    dashboard = command(_dashboard, "source", "folder", delivers=True)
+    dashboard.add_argument("--database", default="energy")
+    validate = command(_validate, "table", delivers=True)
+    validate.add_argument("--day", type=date.fromisoformat, help="the day to check; its month is the others' default")
+    validate.add_argument("--target-days", nargs=2, type=date.fromisoformat, help="the period of the target deviation")
+    validate.add_argument("--month", type=date.fromisoformat, help="a day of the month to compare with the one before")
     measure = command(_measure, "table", delivers=True)
     measure.add_argument("measures", nargs="+", choices=MEASURE_NAMES, metavar="measure", help="any of %(choices)s")
     measure.add_argument(
         "--by", nargs="+", default=[], help="columns, or reading_day, month_start, shift_name and the like"
     )
     measure.add_argument("--days", nargs="+", type=date.fromisoformat, help="one day, or the first and the last")
+    for ruled in (dashboard, validate, measure):
+        ruled.add_argument("--calendar", nargs=2, type=date.fromisoformat, help="the calendar's first and last day")
+        ruled.add_argument(
+            "--rule",
+            action="append",
+            default=[],
+            type=_rule,
+            metavar="NAME=VALUE",
+            help=f"set a shift's target, or any of {', '.join(_NUMERIC_RULES)}",
+        )
     return parser
 
 

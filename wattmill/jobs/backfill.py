@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.distributed.skew import join_lookup
 from wattmill.jobs.load import report_table, store_readings, with_reading_day
 from wattmill.operators import exports
 from wattmill.operators.selection import having, timed
@@ -22,6 +23,13 @@ def start_table(readings: DataFrame, target: str) -> StoredTable:
     return store_readings(readings.withColumn("source_file_id", F.lit(None).cast("long")), target)
 
 
+def as_stored(lines: DataFrame, table: StoredTable) -> DataFrame:
+    """Data lines in the columns of such a table. They were received when their file was delivered, and have no id."""
+    rows = with_reading_day(lines).withColumnsRenamed({"file_id": "source_file_id", "delivered_at": "received_at"})
+    stored = table.read().dtypes
+    return rows.select([name if name in rows.columns else F.lit(None).cast(kind).alias(name) for name, kind in stored])
+
+
 @discarding_scratch()
 def reload_days(table: StoredTable, source: str) -> StoredTable:
     """Give each meter-day that a sound file in ``source`` covers the lines of the latest such file.
@@ -32,16 +40,14 @@ def reload_days(table: StoredTable, source: str) -> StoredTable:
     """
     parsed = materialize(exports.parse_lines(csv_files.read_lines(table.spark, source)))
     failed = report_table(table.spark, table.path, "failed_files").replace(exports.rejected_files(parsed))
-    lines = with_reading_day(timed(exports.sound_readings(parsed, failed.read()))).withColumnsRenamed(
-        {"file_id": "source_file_id", "delivered_at": "received_at"}
-    )
+    lines = as_stored(timed(exports.sound_readings(parsed, failed.read())), table)
     stored = table.read(distinct_days(lines, "reading_day"))
     contenders = _claims(lines, is_stored=False).union(_claims(stored, is_stored=True)).distinct()
     winners = materialize(latest(contenders, _METER_DAY, [*_FILE_VERSION, "is_stored"]).where("NOT is_stored"))
 
-    winning = lines.join(winners, ["source_file_id", "reading_day"], "left_semi")
-    absent = {name: F.lit(None).cast(kind) for name, kind in stored.dtypes if name not in lines.columns}
-    return table.replace_groups(winners.select(*_METER_DAY), winning.withColumns(absent).select(stored.columns))
+    file_day = ["source_file_id", "reading_day"]
+    winning = join_lookup(lines, winners.select(*file_day), file_day, "left_semi")
+    return table.replace_groups(winners.select(*_METER_DAY), winning)
 
 
 def _claims(rows: DataFrame, is_stored: bool) -> DataFrame:

@@ -27,9 +27,9 @@ def write_in_time_order(readings: DataFrame, folder: str) -> None:
 def read_with_row_index(spark: SparkSession, folder: str) -> DataFrame:
     """Read a sorted folder with each row's place in it, from 0. Only one count per file is shuffled."""
     stored = spark.read.parquet(folder)
-    rows = stored.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    number = F.regexp_extract("_file", r"part-(\d+)", 1).cast("int")
-    files = running_sums(rows.groupBy("_file").count(), [], [number], ["count"])
-    starts = materialize(files.select("_file", (F.col("running_count") - F.col("count")).alias("_start")))
-    row_index = (F.col("_start") + F.col("_row")).alias("row_index")
-    return join_lookup(rows, starts, ["_file"]).select(row_index, *stored.columns)
+    rows = stored.select("*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    task_and_counter = [F.regexp_extract("__file", r"^part-(\d+)-.*-c(\d+)\.", group).cast("int") for group in (1, 2)]
+    files = running_sums(rows.groupBy("__file").count(), [], task_and_counter, ["count"])
+    starts = materialize(files.select("__file", (F.col("running_count") - F.col("count")).alias("__start")))
+    row_index = (F.col("__start") + F.col("__row")).alias("row_index")
+    return join_lookup(rows, starts, ["__file"]).select(row_index, *stored.columns)

@@ -23,7 +23,7 @@ class LedgerLoad:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.readings = StoredTable(spark, f"{folder}/readings", "reading_day")
+        self.readings = StoredTable(spark, f"{folder}/readings", "reading_day", salted=True)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
         self.ledger = StoredTable(spark, f"{folder}/ledger")
 
@@ -33,7 +33,8 @@ class LedgerLoad:
 
         Files delivered before the earliest of those are not even opened.
         """
-        pending = csv_files.list_files(self.spark, source)
+        delivered = csv_files.ExportFolder(self.spark, source)
+        pending = delivered.files()
         if self.ledger.exists:
             pending = pending.join(self.ledger.read().select("file_id"), "file_id", "left_anti")
         pending = materialize(pending)
@@ -42,7 +43,7 @@ class LedgerLoad:
             return 0
 
         recent = F.coalesce(F.col("delivered_at") >= F.lit(since).cast("timestamp_ntz"), F.lit(True))
-        lines = _of_files(csv_files.read_lines(self.spark, source, only=recent), pending)
+        lines = _of_files(delivered.lines(only=recent), pending)
         parsed, fingerprints = in_parallel(
             self.spark,
             lambda: materialize(exports.parse_lines(lines)),

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmill.operators import exports, quality
+from wattmill.operators import cleaning, exports, quality
 from wattmill.operators.selection import head_and_tail
 from wattmill.session import in_parallel
 from wattmill.sources import csv_files
@@ -16,7 +16,11 @@ from wattmill.sources.stored import StoredTable
 from wattmill.workspace import discarding_scratch, materialize
 
 _TIME_ORDER = ("reading_ts", "file_id", "line_number")
-_PROVENANCE = ("file_id", "meter_id", "plant_id", "delivered_at", "line_number", "reading_day", "extra_columns")
+_PROVENANCE = ("file_id", "meter_id", "plant_id", "delivered_at", "line_number", "reading_day")
+
+
+class LoadRefused(ValueError):
+    """A load stopped before it changed the stored readings."""
 
 
 @dataclass(frozen=True)
@@ -37,23 +41,36 @@ def store_readings(readings: DataFrame, target: str) -> StoredTable:
 
 
 @discarding_scratch()
-def load_exports(spark: SparkSession, source: str, target: str, profile: bool = True) -> Load:
+def load_exports(spark: SparkSession, source: str, target: str, profile: bool = True, strict: bool = False) -> Load:
     """Replace the table at ``target`` with the cleaned lines of all sound files in ``source``, in time order.
 
-    A file that is not sound is left out and listed; the others still load. Extra columns are kept.
-    Reports are written to ``<target>/reports/<name>``; without ``profile``, only that list is.
+    A file that is not sound is left out and listed; the others still load, unless the load is ``strict``. Extra
+    columns are kept. Reports are written to ``<target>/reports/<name>``; without ``profile``, only that list is.
     A source that yields no readings at all is an error rather than a reason to empty the table.
     """
     parsed = materialize(exports.parse_lines(csv_files.read_lines(spark, source)))
     failed = report_table(spark, target, "failed_files").replace(exports.rejected_files(parsed))
+    if strict and (first := failed.read().orderBy("file_name").first()):
+        raise LoadRefused(f"{first.file_name} failed ({first.reason}), so {target} is kept; see {failed.path}")
     readings = exports.promote_extra_columns(with_reading_day(exports.sound_readings(parsed, failed.read())))
     table = StoredTable(spark, target, "reading_day")
     if table.partitions() and readings.isEmpty():
-        raise ValueError(f"{source} has no loadable readings, so {target} is kept; see {failed.path}")
+        raise LoadRefused(f"{source} has no loadable readings, so {target} is kept; see {failed.path}")
     table.replace(readings, order=_TIME_ORDER)
     return Load(table, {"failed_files": failed} | (write_reports(table) if profile else {}))
 
 
+def import_table(exported: DataFrame, target: str) -> StoredTable:
+    """Replace the table at ``target`` with an export that another reader has typed, such as a Parquet or JSON file.
+
+    Names, times and labels are cleaned as those of CSV files are. An unreadable time fails the job, and the table
+    stays as it was. Without columns for them, the rows belong to meter and plant 0.
+    """
+    readings = cleaning.normalize_labels(cleaning.parse_timestamps(cleaning.standardize_columns(exported)))
+    unnamed = {name: F.lit(0).cast("long") for name in ("meter_id", "plant_id") if name not in readings.columns}
+    return store_readings(readings.withColumns(unnamed), target)
+
+
 def as_exported(readings: DataFrame) -> DataFrame:
     """Loaded readings under the column names of the exports, plus their meter and plant, for a SQL database."""
     return readings.drop(*set(_PROVENANCE) - {"meter_id", "plant_id"}).withColumnRenamed("reading_ts", "date")

@@ -19,12 +19,16 @@ from wattmill.functions import clock, fields, text
 from wattmill.functions.numbers import TOLERANCE
 from wattmill.operators.quality import wrong_weekday
 from wattmill.operators.selection import having
+from wattmill.operators.summaries import TIME_ATTRIBUTES
 from wattmill.sources.csv_files import FILE_COLUMNS
 from wattmill.sources.tables import LABEL_COLUMNS, NUMBER_COLUMNS, SOURCE_COLUMNS
 from wattmill.workspace import materialize
 
 REQUIRED_NAMES = ("date", *NUMBER_COLUMNS, *LABEL_COLUMNS)
 
+# The columns that the fact view, the measures and the load's preview add to stored readings.
+_RESERVED_NAMES = (*TIME_ATTRIBUTES, "shift_period", "side", "place")
+
 
 def parse_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every line with its typed ``SOURCE_COLUMNS``, a map of its ``extra_columns``, and its ``problem`` if any.
@@ -61,6 +65,18 @@ def parse_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def defect_kind() -> Column:
+    """A line's ``problem`` as empty, header, surplus_fields, unreadable_time or unreadable_number."""
+    problem = F.col("problem")
+    return (
+        F.when(problem == "no header", "empty")
+        .when(~problem.startswith("line "), "header")
+        .when(problem.rlike(r"^line \d+: more fields"), "surplus_fields")
+        .when(problem.rlike(r"^line \d+: unreadable date"), "unreadable_time")
+        .otherwise("unreadable_number")
+    )
+
+
 def _field_named(name: Column | str) -> Column:
     return F.get("fields", F.array_position("names", name).cast("int") - 1)
 
@@ -136,24 +152,20 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
-def promote_extra_columns(readings: DataFrame, most: int = 200) -> DataFrame:
-    """Turn ``extra_columns`` into typed columns of their own.
+def promote_extra_columns(readings: DataFrame) -> DataFrame:
+    """Replace the map ``extra_columns`` by a typed column for each of its names, however many there are.
 
-    Names that are already taken, and the rarest ones beyond ``most``, stay in the map.
+    A name that the readings, the fact view or a report already uses becomes ``extra__<name>``. No clean name has a
+    double underscore, so that cannot collide again.
     """
     cells = readings.select(F.explode("extra_columns").alias("name", "field"))
-    kinds = dict(
-        cells.where(~F.col("name").isin(*readings.columns))
-        .groupBy("name")
-        .agg(inferred_type(F.col("field"), F.lit(True)).alias("kind"), F.count("*").alias("lines"))
-        .orderBy(F.desc("lines"), "name")
-        .limit(most)
-        .select("name", "kind")
-        .collect()
-    )
-    promoted = {name: F.try_element_at("extra_columns", F.lit(name)).cast(kinds[name]) for name in sorted(kinds)}
-    rest = F.map_filter("extra_columns", lambda name, _: ~name.isin(*kinds))
-    return readings.withColumns(promoted | {"extra_columns": rest})
+    kinds = dict(cells.groupBy("name").agg(inferred_type(F.col("field"), F.lit(True))).collect())
+    taken = {*readings.columns, *_RESERVED_NAMES}
+    promoted = [
+        f"CAST(try_element_at(extra_columns, '{name}') AS {kinds[name]}) AS `{'extra__' * (name in taken)}{name}`"
+        for name in sorted(kinds)
+    ]
+    return readings.selectExpr("* EXCEPT (extra_columns)", *promoted)
 
 
 def quality_by_file(parsed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 
 from wattmill.sources.folders import Folder
 
-_FILE_NAME = "file_id=%d,meter_id=%d,plant_id=%d,delivered_at=%s.csv"
+_FILE_NAME = "%.6s/file_id=%d,meter_id=%d,plant_id=%d,delivered_at=%s.csv"
 
 
 def restore_exports(exports: DataFrame, folder: str) -> str:
     """Write each row's ``csv_text`` as one file under the name that ``csv_files`` expects; return the folder.
 
     Executors write the files. Each appears under its fixed name only when complete, so a retried
-    task does no harm. A text without any line is written as one empty line, because Spark would
-    otherwise not see the file and could not report it.
+    task does no harm. Files lie in one folder for each month of delivery. A null text gives an empty file.
     """
     spark = exports.sparkSession
     target = re.sub(r"^s3[an]:", "s3:", Folder(spark, folder).create())
@@ -29,7 +28,10 @@ def restore_exports(exports: DataFrame, folder: str) -> str:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = fs.FileSystem.from_uri(target)
         for batch in batches:
-            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
+            names = batch["name"].to_pylist()
+            for month in {name.partition("/")[0] for name in names}:
+                files.create_dir(f"{root}/{month}")
+            for name, content in zip(names, batch["content"]):
                 draft = f"{root}/.{uuid.uuid4().hex}"
                 with files.open_output_stream(draft) as stream:
                     stream.write(content.as_buffer())
@@ -37,8 +39,7 @@ def restore_exports(exports: DataFrame, folder: str) -> str:
             yield batch.select(["name"])
 
     delivered = F.regexp_replace(F.translate(F.col("delivered_at").cast("string"), " ", "T"), "[-:]", "")
-    name = F.format_string(_FILE_NAME, "file_id", "meter_id", "plant_id", delivered)
-    content = F.when(~F.col("csv_text").isin("", "\ufeff"), F.col("csv_text")).otherwise("\n")
-    files = exports.select(name.alias("name"), content.alias("content"))
+    name = F.format_string(_FILE_NAME, delivered, "file_id", "meter_id", "plant_id", delivered)
+    files = exports.select(name.alias("name"), F.coalesce("csv_text", F.lit("")).alias("content"))
     files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
     return folder

@@ -2,13 +2,13 @@
 
 Spark's CSV reader applies one header to a whole folder by position, while exports differ in the
 spelling, order and number of their columns. So files are read as text, and columns are found by name
-for each file. A small file is read in one piece and needs no shuffle. A large one is split like any
-other input, and its lines are joined to its header.
+for each file. Files of every size, compressed or not, in a batch or a stream, go through the same reader:
+they are split like any other input, and their lines are joined to their header.
 
 A file says who it is by ``key=value`` parts anywhere in its path, for example
 ``plant_id=7/meter_id=50001,file_id=12,delivered_at=20180301T060000.csv``. All are optional: meter and
-plant default to 0, and ``file_id`` to a hash of the path. Spark passes over files of zero bytes, so
-those count as not yet delivered.
+plant default to 0, and ``file_id`` to a hash of the path. A file without any line, such as one of
+zero bytes, is found from the listing and reads as one empty line.
 
 Every function that returns *lines* gives one row for each line of a file, even an empty one, with
 the ``FILE_COLUMNS``, ``file_bytes``, the clean ``names`` of the header, ``line_number``, the ``line``
@@ -21,71 +21,98 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from wattmill.distributed.skew import BROADCAST_BYTES, join_lookup, setting
 from wattmill.functions import fields, text
-from wattmill.session import shuffle_tasks
+from wattmill.workspace import materialize
 
 FILE_COLUMNS = ("file_id", "meter_id", "plant_id", "delivered_at", "file_name")
-WHOLE_FILE_BYTES = 4 * 2**20
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``FILE_COLUMNS`` of every file in or below ``folder``, from the listing alone."""
-    return _scan(spark.read.format("binaryFile"), folder).select(*FILE_COLUMNS)
+class ExportFolder:
+    """One file, or every file in or below a folder, as listed once when this is made."""
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._scan = scan_splits(spark.read, folder)
 
-def read_lines(
-    spark: SparkSession, folder: str, only: Column | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The lines of one file, or of every file in or below a folder.
+    def files(self) -> DataFrame:
+        """The ``FILE_COLUMNS`` of every file, from the listing alone."""
+        return _identified(_listed_paths(self._scan)).select(*FILE_COLUMNS)
 
-    ``only`` is a condition on the ``FILE_COLUMNS``; files that fail it are not opened.
-    """
-    chosen = F.lit(True) if only is None else only
-    is_large = F.col("file_bytes") > whole_file_bytes
-    files = _scan(spark.read.format("binaryFile"), folder).where(chosen)
-    # Spark would give a task only 32 small files, and whatever is written from them would be as fragmented.
-    tasks = 2 * max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)
-    lines = _lines_of_texts(files.where(~is_large).coalesce(tasks), F.col("content").cast("string"))
-    if files.where(is_large).isEmpty():
-        return lines
-    return lines.unionByName(lines_of_splits(scan_splits(spark.read, folder).where(chosen & is_large)))
+    def lines(self, only: Column | None = None) -> DataFrame:
+        """Their lines. ``only`` is a condition on the ``FILE_COLUMNS``; files that fail it are not opened."""
+        sides = self._scan, _listed_paths(self._scan)
+        if only is not None:
+            sides = (_identified(side).where(only).select(side.columns) for side in sides)
+        return lines_of_splits(*sides)
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    return ExportFolder(spark, folder).files()
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return ExportFolder(spark, folder).lines()
 
 
 def scan_splits(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The text of a folder as a batch or a stream, with the file and ``split`` that each line came from."""
-    return _scan(reader.format("text").option("lineSep", "\n"), folder).withColumnRenamed("value", "line")
+    return reader.options(lineSep="\n", recursiveFileLookup=True).text(folder).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_size").alias("file_bytes"),
+        F.col("_metadata.file_block_start").alias("split"),
+    )
 
 
-def lines_of_splits(scan: DataFrame) -> DataFrame:
-    """The lines of a ``scan_splits`` that has not been shuffled yet.
+def lines_of_splits(scan: DataFrame, paths: DataFrame) -> DataFrame:
+    """The lines of a ``scan_splits`` that has not been shuffled yet, given the ``path`` of all its files.
 
     A first pass sums up each split: how many lines it has, and which is its first with content. From
     that follow the header of each file and the number of each split's first line. Lines are joined
     to this by split and not by file, so one huge file is spread like many small ones.
     """
+    spark = scan.sparkSession
     scan = scan.withColumn("serial", F.monotonically_increasing_id())
+    splits = materialize(_described_splits(scan, paths))
+    own_bytes = F.octet_length(F.concat_ws(",", "path", "file_name", "names")) + 16 * len(splits.columns)
+    text_bytes, lookup_bytes = splits.agg(F.sum("text_bytes"), F.sum(own_bytes)).fillna(0).first()
+    # Spark would give a task only 32 small files, and whatever is written from them would be as fragmented.
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    scan = scan.coalesce(max(spark.sparkContext.defaultParallelism, 2 * text_bytes // task_bytes))
+    small = lookup_bytes <= setting(spark, BROADCAST_BYTES)
+    lines = join_lookup(scan, splits, ["path", "split"], small=small)
+    without_lines = splits.where(F.isnull("split")).withColumns({"line_number": F.lit(1), "line": F.lit("")})
+    lines = lines.withColumn("line_number", F.col("serial") + F.col("to_line_number"))
+    return _with_fields(lines.unionByName(without_lines, allowMissingColumns=True))
+
+
+def _described_splits(scan: DataFrame, paths: DataFrame) -> DataFrame:
+    """Each split with what its lines need to know. A file that has no line has one row with a null ``split``."""
     content = F.when(_content(F.col("line")) != "", F.struct("serial", "line"))
-    file = Window.partitionBy("path")
+    file = Window.partitionBy(_plain_path("path"))
     to_line_number = F.sum("lines").over(file.orderBy("split")) - F.col("lines") - F.col("first_serial") + 1
     opening = F.struct((F.col("opening.serial") + F.col("to_line_number")).alias("number"), "opening.line")
     splits = (
         scan.groupBy("path", "split")
-        .agg(F.count("*").alias("lines"), F.min("serial").alias("first_serial"), F.min(content).alias("opening"))
-        .withColumn("to_line_number", to_line_number)
-        .withColumn("header", F.min(F.when(F.isnotnull("opening"), opening)).over(file))
-        .select(
-            "path",
-            "split",
-            *_identity(),
-            "to_line_number",
-            F.col("header.number").alias("header_number"),
-            _clean_names(_content(F.col("header.line"))).alias("names"),
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum(F.octet_length("line")).alias("text_bytes"),
+            F.min("serial").alias("first_serial"),
+            F.min(content).alias("opening"),
         )
+        .unionByName(paths, allowMissingColumns=True)
+        .withColumns({"to_line_number": to_line_number, "splits": F.count("split").over(file), "uri": F.col("path")})
+        .withColumn("header", F.min(F.when(F.isnotnull("opening"), opening)).over(file))
+        .where("split IS NOT NULL OR splits = 0")
+    )
+    return _identified(splits).select(
+        F.col("uri").alias("path"),
+        *("split", *FILE_COLUMNS, "text_bytes", "to_line_number"),
+        F.col("header.number").alias("header_number"),
+        _clean_names(_content(F.col("header.line"))).alias("names"),
     )
-    joined = scan.select("path", "split", "file_bytes", "serial", "line").join(splits, ["path", "split"], "left")
-    return _with_fields(joined.withColumn("line_number", F.col("serial") + F.col("to_line_number")))
 
 
 def lines_of_archive(exports: DataFrame) -> DataFrame:
@@ -107,11 +134,21 @@ def archived_headers(exports: DataFrame) -> DataFrame:
     return named.withColumn("problem", F.when(F.col("clean_name") == "", "empty").when(uses > 1, "collision"))
 
 
-def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    files = reader.option("recursiveFileLookup", "true").load(folder).drop("path")
-    return files.selectExpr(
-        "*", "_metadata.file_path AS path", "_metadata.file_size AS file_bytes", "_metadata.file_block_start AS split"
-    ).select("*", *_identity())
+def _plain_path(uri: str) -> Column:
+    """One spelling for a path without a host, which Spark gives now with one slash and now with three."""
+    return F.replace(uri, F.lit(":///"), F.lit(":/")).alias("path")
+
+
+def _listed_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file in the listing that Spark holds for a scan. It does not leave the JVM."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")
+
+
+def _identified(paths: DataFrame) -> DataFrame:
+    return paths.withColumn("path", _plain_path("path")).select("*", *_identity())
 
 
 def _identity() -> list[Column]:
