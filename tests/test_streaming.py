@@ -1,6 +1,8 @@
 """Streams reach the batch answer whatever the order of arrival, the batches, and the stops."""
 
+import os
 import random
+import time
 from contextlib import nullcontext
 from datetime import datetime
 
@@ -10,11 +12,12 @@ from pyspark.errors import StreamingQueryException
 
 from tests import awkward
 from tests.compare import assert_matches_sql
-from tests.rows import numbered, reading, values
+from tests.rows import numbered, reading, readings, values
 from wattmill.plans.catalog import expected_sql
 from wattmill.sources.archive import restore_exports
 from wattmill.sources.tables import NUMBER_COLUMNS, SOURCE_COLUMNS, read_table
 from wattmill.streaming.alerts import PeakAlerts, PowerFactorSpells, TargetCrossings
+from wattmill.streaming.dashboard import FeedDashboard
 from wattmill.streaming.ingest import ExportIngest, FeedUpsert, watch_exports
 from wattmill.streaming.job import read_stream
 from wattmill.streaming.maintenance import FaultContext, MeterStatus
@@ -110,7 +113,7 @@ def test_each_landed_file_is_stored_or_quarantined_once(spark, awkward_dir, tmp_
 
 def test_a_late_reading_joins_two_spells_across_a_month_end(spark, tmp_path):
     times = ["01-31 23:15", "01-31 23:30", "02-01 00:00", "02-01 00:15", "01-31 23:45"]
-    rows = numbered(reading(f"2018-{time}", lagging_current_power_factor=80.0) for time in times)
+    rows = numbered(reading(f"2018-{moment}", lagging_current_power_factor=80.0) for moment in times)
     land(tmp_path, "energy_readings", rows[:4])
     assert run(PowerFactorSpells(spark, str(tmp_path))).isEmpty()
     land(tmp_path, "energy_readings", rows[3:])
@@ -132,3 +135,62 @@ def test_a_late_negative_reading_undoes_a_crossing_while_the_stream_runs(spark,
         assert job.result().isEmpty()
     finally:
         query.stop()
+
+
+def test_the_live_dashboard_agrees_with_its_readings_after_stops(spark, rough_ride, awkward_dir):
+    def job(spark, folder):
+        return FeedDashboard(spark, folder).start_from(read_table(spark, awkward_dir, "energy_readings"))
+
+    assert_matches_sql(rough_ride(job, ["meter_feed"], "figures"), SQL["stream_feed_to_dashboard"], awkward_dir)
+
+
+def record(number, meter, plant, usage):
+    return number, meter, plant, datetime(2018, 1, 2), "1/1/2018 7:00", usage, "", "", "a", "b", "c"
+
+
+def test_a_correction_lowers_a_peak_and_empties_another_plants_shift(spark, tmp_path):
+    history = [reading("2018-01-01 07:00", 900.0), reading("2018-01-01 07:00", 5.0, meter_id=2, plant_id=2)]
+    job = FeedDashboard(spark, str(tmp_path)).start_from(readings(spark, history))
+    land(tmp_path, "meter_feed", [record(1, meter=1, plant=1, usage="9"), record(2, meter=2, plant=1, usage="6")])
+    assert values(run(job, ["meter_feed"]), "plant_id", "readings", "total_kwh", "peak_kwh") == [(1, 2, 15, 9)]
+
+
+def backdate(file, days):
+    os.utime(file, (time.time() - days * 86_400,) * 2)
+
+
+def test_a_month_old_parquet_file_is_counted_once(spark, tmp_path):
+    first, late = numbered([reading("2018-01-01 12:00"), reading("2018-01-01 08:00")])
+    land(tmp_path, "energy_readings", [first])
+    run(DailyKpis(spark, str(tmp_path)))
+    land(tmp_path, "energy_readings", [late])
+    backdate(tmp_path / "inbox" / "energy_readings" / "2.parquet", 30)
+    assert values(run(DailyKpis(spark, str(tmp_path))), "readings") == [2]
+
+
+def test_month_old_and_empty_exports_are_handled_once(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, age, text in [("new", 0, f"{awkward.HEADER}\n,1"), ("old", 30, f"{awkward.HEADER}\n,2"), ("empty", 0, "")]:
+        (inbox / f"{name}.csv").write_text(text)
+        backdate(inbox / f"{name}.csv", age)
+        job = ExportIngest(spark, str(tmp_path))
+        job.catch_up(watch_exports(spark, str(inbox)))
+    assert values(job.result(), "usage_kwh") == [1, 2]
+    assert values(job.quarantine.read(), "file_name", "reason") == [("empty.csv", "no header")]
+
+
+@pytest.mark.parametrize("job", [FeedUpsert, PowerFactorSpells, TargetCrossings, MeterStatus])
+def test_one_late_record_writes_only_its_own_meters_rows(spark, tmp_path, job):
+    meters = [*range(50), 7]
+    low = [reading("2018-01-01 07:00", 999.0, meter_id=meter, lagging_current_power_factor=80.0) for meter in meters]
+    table, rows = "energy_readings", numbered(low)
+    if job is FeedUpsert:
+        table, rows = "meter_feed", [record(number, meter, 1, "5") for number, meter in enumerate(meters)]
+    land(tmp_path, table, rows[:-1])
+    run(job(spark, str(tmp_path)), [table])
+    before = set(tmp_path.glob("*/data/**/*.parquet"))
+    land(tmp_path, table, rows[-1:])
+    run(job(spark, str(tmp_path)), [table])
+    written = set(tmp_path.glob("*/data/**/*.parquet")) - before
+    assert {meter for file in written for meter in pq.ParquetFile(file).read()["meter_id"].to_pylist()} == {7}

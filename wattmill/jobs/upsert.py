@@ -11,6 +11,7 @@ from wattmill.operators.cleaning import clean_records, rejected_records
 from wattmill.operators.selection import timed
 from wattmill.operators.versions import READING_KEY, latest
 from wattmill.session import in_parallel
+from wattmill.sources.revised import RevisedTable
 from wattmill.sources.stored import StoredTable
 from wattmill.sources.tables import SOURCE_COLUMNS
 from wattmill.workspace import discarding_scratch
@@ -23,9 +24,7 @@ def quarantine_records(
 
     With ``strict``, an unreadable time fails the job and the table stays as it was.
     """
-    month = clock.month_start(F.to_date("arrived_at"))
-    rejected = rejected_records(feed, need_time, strict).withColumn("arrival_month", month)
-    return quarantine.merge(rejected, ["record_id"], lambda rows: rows.dropDuplicates(["record_id"]))
+    return quarantine.merge(_rejected(feed, need_time, strict), ["record_id"], _once_each)
 
 
 class CurrentReadings:
@@ -38,8 +37,8 @@ class CurrentReadings:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.readings = StoredTable(spark, f"{folder}/readings", "reading_day")
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", "arrival_month")
+        self.readings = RevisedTable(spark, f"{folder}/readings", "reading_day", _resolve)
+        self.quarantine = RevisedTable(spark, f"{folder}/quarantine", "arrival_month", _once_each)
 
     def start_from(self, history: DataFrame) -> None:
         """Replace the table with the latest version of each timed reading in ``history``."""
@@ -47,7 +46,7 @@ class CurrentReadings:
 
     @discarding_scratch()
     def merge(self, feed: DataFrame) -> None:
-        """Fold raw feed records in. Only the days that they fall on are rewritten, all at once."""
+        """Fold a large delivery of raw records in. Only the days that they fall on are rewritten, all at once."""
         changes = _versions(clean_records(feed), "record_id", "arrived_at", "inserted")
         in_parallel(
             self.spark,
@@ -55,6 +54,24 @@ class CurrentReadings:
             lambda: quarantine_records(feed, self.quarantine, need_time=True),
         )
 
+    def add(self, feed: DataFrame, batch: int) -> None:
+        """Append a stream's batch of raw records as new versions. No stored row is read or rewritten for them."""
+        changes = _resolve(_versions(clean_records(feed), "record_id", "arrived_at", "inserted"))
+        in_parallel(
+            self.spark,
+            lambda: self.readings.append(changes, batch),
+            lambda: self.quarantine.append(_rejected(feed, need_time=True), batch),
+        )
+
+
+def _rejected(feed: DataFrame, need_time: bool, strict: bool = False) -> DataFrame:
+    month = clock.month_start(F.to_date("arrived_at"))
+    return rejected_records(feed, need_time, strict).withColumn("arrival_month", month)
+
+
+def _once_each(records: DataFrame) -> DataFrame:
+    return records.dropDuplicates(["record_id"])
+
 
 def _versions(rows: DataFrame, source_id: str, arrived_at: str, outcome: str) -> DataFrame:
     return with_reading_day(timed(rows)).select(

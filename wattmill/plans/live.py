@@ -12,6 +12,7 @@ from wattmill.functions.measures import Measures
 from wattmill.sources.archive import restore_exports
 from wattmill.sources.tables import NUMBER_COLUMNS, read_table
 from wattmill.streaming.alerts import PeakAlerts, PowerFactorSpells, TargetCrossings
+from wattmill.streaming.dashboard import FeedDashboard
 from wattmill.streaming.ingest import ExportIngest, FeedUpsert, watch_exports
 from wattmill.streaming.job import StreamJob
 from wattmill.streaming.maintenance import FaultContext, MeterStatus
@@ -45,6 +46,15 @@ def stream_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.select("meter_id", "reading_ts", "record_id", "arrived_at", *NUMBER_COLUMNS)
 
 
+def stream_feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's figures by plant, day and shift, kept current as the feed adds and corrects readings."""
+
+    def job(spark: SparkSession, folder: str) -> FeedDashboard:
+        return FeedDashboard(spark, folder).start_from(read_table(spark, data_dir, "energy_readings"))
+
+    return _replayed(spark, data_dir, job, "meter_feed")
+
+
 def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's daily consumption, peak, CO2 and off-target hours, kept current as readings arrive."""
     return _replayed(spark, data_dir, DailyKpis, "energy_readings")

@@ -3,5 +3,5 @@
 Readings can come weeks late and still count, so no job here has a watermark. Spark's state store is
 used where the state is small by nature: a row per meter or per plant-day. Where a job must remember
 single readings, they go to a Parquet table divided by date, and a batch reads only the dates that it
-touches.
+touches. Results are revised by appending, so a late record costs its own meter's rows and no one else's.
 """

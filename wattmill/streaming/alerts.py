@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.config import DEFAULT_RULES, Rules
@@ -14,11 +14,13 @@ from wattmill.functions import clock
 from wattmill.jobs.load import with_reading_day
 from wattmill.operators.selection import having, timed
 from wattmill.operators.targets import target_crossings
+from wattmill.sources.revised import KeyedTable
 from wattmill.sources.stored import StoredTable
 from wattmill.streaming.job import StreamJob, append_unseen, stored_earlier
 from wattmill.workspace import materialize
 
 _METER_DAY = ["meter_id", "reading_day"]
+_LONGEST_MONTH = 31
 _ALERT = ["reading_id", "meter_id", "plant_id", "reading_ts", "usage_kwh"]
 
 
@@ -50,8 +52,8 @@ class PeakAlerts(StreamJob):
 class PowerFactorSpells(StreamJob):
     """Keeps the chains of times at which a meter's power factor was below the floor.
 
-    Low times are only ever added, so chains only grow or join. A batch is chained together with the
-    stored chains that end late enough to touch it; short chains are stored too, as they may yet grow.
+    Low times are only ever added, so chains only grow or join. A batch is chained together with its own
+    meters' stored chains around its times; short chains are stored too, as they may yet grow.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_hours: float = 1.0, rules: Rules = DEFAULT_RULES) -> None:
@@ -59,7 +61,7 @@ class PowerFactorSpells(StreamJob):
         self.min_hours = min_hours
         self.rules = rules
         self.low_times = StoredTable(spark, f"{folder}/low_times", "reading_day")
-        self.spells = StoredTable(spark, f"{folder}/spells", "end_month")
+        self.spells = KeyedTable(spark, f"{folder}/spells", "end_month", ["meter_id", "start_ts", "end_ts"])
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         factor = F.col("lagging_current_power_factor")
@@ -67,20 +69,25 @@ class PowerFactorSpells(StreamJob):
         return with_reading_day(low.select("meter_id", "reading_ts", factor.alias("factor")))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        if self.spells.notes.get("batch") == number:
-            return
         spans = self._record(batch, number).selectExpr(
             "meter_id", "reading_ts AS start_ts", "reading_ts AS end_ts", "low_times", "min_power_factor"
         )
-        months = set()
-        if self.spells.exists and (days := self.low_times.partitions(number)):
-            earliest = (min(days) - timedelta(days=1)).replace(day=1)
-            months = {month for month in self.spells.partitions() if month >= earliest}
-            spans = spans.unionByName(self.spells.read(months).select(spans.columns))
-        gap = clock.minutes(self.rules.interval_minutes)
+        gap, neighbours = clock.minutes(self.rules.interval_minutes), None
+        if self.spells.exists:
+            neighbours = materialize(self._neighbours(spans, gap, number))
+            spans = spans.unionByName(neighbours.select(spans.columns))
         chains = chain_spans(spans, ["meter_id"], gap, {"low_times": F.sum, "min_power_factor": F.min})
-        chains = chains.withColumn("end_month", clock.month_start(F.to_date("end_ts")))
-        self.spells.replace_partitions(chains, months, batch=number)
+        self.spells.revise(chains.withColumn("end_month", clock.month_start(F.to_date("end_ts"))), number, neighbours)
+
+    def _neighbours(self, spans: DataFrame, gap: Column, number: int) -> DataFrame:
+        """The earlier batches' chains that reach into the stretch of time in which their meter has new spans."""
+        stretches = spans.groupBy("meter_id").agg(F.min("start_ts").alias("since"), F.max("end_ts").alias("until"))
+        first_day = min(self.low_times.partitions(number), default=date.max)
+        months = {month for month in self.spells.versions.partitions() if (first_day - month).days <= _LONGEST_MONTH}
+        stored = self.spells.versions.read(months, before_batch=number)
+        reaches = (F.col("end_ts") + gap >= F.col("since")) & (F.col("start_ts") - gap <= F.col("until"))
+        near = join_lookup(stored, materialize(stretches), ["meter_id"]).where(reaches)
+        return self.spells.resolved(near.select(stored.columns))
 
     def _record(self, batch: DataFrame, number: int) -> DataFrame:
         """Store the batch's low times. One that is already known can lower a minimum but counts as 0."""
@@ -110,7 +117,7 @@ class TargetCrossings(StreamJob):
         super().__init__(spark, folder)
         self.rules = rules
         self.usage = StoredTable(spark, f"{folder}/usage", "reading_day", salted=True)
-        self.crossings = StoredTable(spark, f"{folder}/crossings", "reading_month")
+        self.crossings = KeyedTable(spark, f"{folder}/crossings", "reading_month", _METER_DAY)
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         usable = having(readings, "reading_ts", "usage_kwh")
@@ -119,9 +126,9 @@ class TargetCrossings(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         self.usage.append(batch, number)
         month = {"reading_month": clock.month_start("reading_day")}
-        touched = materialize(batch.select(*_METER_DAY).distinct().withColumns(month))
-        readings = join_lookup(self.usage.read(self.usage.partitions(number)), touched, _METER_DAY, "left_semi")
-        self.crossings.replace_groups(touched, target_crossings(readings, self.rules).withColumns(month))
+        touched = materialize(batch.select(*_METER_DAY).distinct())
+        crossings = target_crossings(self.usage.read_groups(touched), self.rules)
+        self.crossings.revise(crossings.withColumns(month), number, touched.withColumns(month))
 
     def result(self) -> DataFrame:
         return self.crossings.read().drop("reading_month")

@@ -10,14 +10,13 @@ from wattmill.operators import exports
 from wattmill.sources import csv_files
 from wattmill.sources.stored import StoredTable
 from wattmill.sources.tables import SCHEMAS
-from wattmill.streaming.job import StreamJob
+from wattmill.streaming.job import StreamJob, file_reader
 from wattmill.workspace import materialize
 
 
 def watch_exports(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """The text of the CSV files that land in ``folder``. A file always falls whole into one batch."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return csv_files.scan_splits(reader, folder).drop(*csv_files.FILE_COLUMNS)
+    return csv_files.scan_splits(file_reader(spark, files_per_batch), folder)
 
 
 class ExportIngest(StreamJob):
@@ -25,11 +24,11 @@ class ExportIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.readings = StoredTable(spark, f"{folder}/readings", "reading_day")
+        self.readings = StoredTable(spark, f"{folder}/readings", "reading_day", salted=True)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        parsed = materialize(exports.parse_lines(csv_files.lines_of_splits(batch)))
+        parsed = materialize(exports.parse_lines(csv_files.lines_of_splits(batch, self.files_of(number))))
         rejected = self.quarantine.append(exports.rejected_files(parsed), number).read_batch(number)
         self.readings.append(with_reading_day(exports.sound_readings(parsed, rejected)), number)
 
@@ -42,14 +41,14 @@ class ExportIngest(StreamJob):
 
 
 class FeedUpsert(StreamJob):
-    """Merges each batch of raw feed records into the current readings. An older record never wins."""
+    """Adds each batch of raw feed records to the current readings, rewriting none. An older record never wins."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.current = CurrentReadings(spark, folder)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.current.merge(batch)
+        self.current.add(batch, number)
 
     def result(self) -> DataFrame:
-        return self.current.readings.read()
+        return self.current.readings.current()

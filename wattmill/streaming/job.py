@@ -6,18 +6,25 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from wattmill.distributed.skew import join_lookup
 from wattmill.session import bulk_listing
+from wattmill.sources.folders import Folder
 from wattmill.sources.stored import StoredTable, distinct_days
 from wattmill.sources.tables import SCHEMAS
 from wattmill.workspace import discarding_scratch
 
 
+def file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of landing files of any age. By default, Spark skips those a week older than the newest it has seen."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="3650000d")
+
+
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
     """The Parquet files that land in ``folder`` as a stream with the declared schema of ``table``."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return file_reader(spark, files_per_batch).schema(SCHEMAS[table]).parquet(folder)
 
 
 def stored_earlier(table: StoredTable, rows: DataFrame, keys: Sequence[str], batch: int) -> DataFrame:
@@ -63,6 +70,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def files_of(self, number: int) -> DataFrame:
+        """The ``path`` of every file in a batch of a single file stream, from the checkpoint: also those without rows."""
+        log = f"{self.folder}/checkpoint/sources/0"
+        name = str(number) if Folder(self.spark, log).has(str(number)) else f"{number}.compact"
+        entries = self.spark.read.schema("path string, batchId long").json(f"{log}/{name}")
+        return entries.where(F.col("batchId") == number).select("path")
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``'1 minute'``, or by default until all present input is done."""
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.config import DEFAULT_RULES, MINUTES_PER_DAY, Rules
@@ -13,6 +13,7 @@ from wattmill.jobs.load import with_reading_day
 from wattmill.operators.faults import fault_context
 from wattmill.operators.selection import having, timed
 from wattmill.operators.versions import READING_VERSION, latest
+from wattmill.sources.revised import KeyedTable
 from wattmill.sources.stored import StoredTable, distinct_days
 from wattmill.streaming.job import StreamJob
 from wattmill.workspace import materialize
@@ -24,16 +25,16 @@ _TICKET = ("fault_id", "meter_id", "failed_at")
 class MeterStatus(StreamJob):
     """Keeps each meter's newest reading, and whether it has been quiet for too long.
 
-    Silence is measured against the latest arrival of any meter, so every batch can change every row,
-    and the board is written whole. The state is one row per meter.
+    A batch writes only the meters that it heard from. Silence is measured against the latest arrival of any
+    meter, which is stored once and applied on reading. The state is one row per meter.
     """
 
-    output_mode = "complete"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, silent_minutes: int = MINUTES_PER_DAY) -> None:
         super().__init__(spark, folder)
         self.silent_minutes = silent_minutes
-        self.board = StoredTable(spark, f"{folder}/board")
+        self.board = KeyedTable(spark, f"{folder}/board", None, ["meter_id"])
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         last_heard = F.max("received_at").alias("last_heard_at")
@@ -43,12 +44,15 @@ class MeterStatus(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         meters = materialize(batch)
-        now = F.lit(meters.agg(F.max("last_heard_at").cast("string")).first()[0]).cast("timestamp_ntz")
-        is_silent = now - F.col("last_heard_at") > clock.minutes(self.silent_minutes)
-        self.board.replace(meters.withColumn("is_silent", is_silent))
+        now = meters.agg(F.greatest(F.max("last_heard_at"), self._latest_arrival()).cast("string")).first()[0]
+        self.board.revise(meters, number, latest_arrival=now)
 
     def result(self) -> DataFrame:
-        return self.board.read()
+        quiet_for = self._latest_arrival() - F.col("last_heard_at")
+        return self.board.read().withColumn("is_silent", quiet_for > clock.minutes(self.silent_minutes))
+
+    def _latest_arrival(self) -> Column:
+        return F.lit(self.board.versions.notes.get("latest_arrival")).cast("timestamp_ntz")
 
 
 class FaultContext(StreamJob):
