@@ -121,6 +121,13 @@ def test_a_meter_on_another_cadence_is_forecast_at_its_own(spark):
     assert values(forecasts, "forecast_kwh") == [240] * 7
 
 
+def test_the_forecast_learns_from_all_history(spark):
+    # The only weekend that the meter ever reported lies three months back.
+    days = {datetime(2018, 1, 6): 5.0, datetime(2018, 1, 7): 5.0, **{datetime(2018, 4, day): 10.0 for day in range(2, 7)}}
+    forecasts = forecast_demand(readings(spark, [reading(*day) for day in days.items()]), origin=date(2018, 4, 6))
+    assert values(forecasts, "forecast_kwh") == [5] * 2 + [10] * 5
+
+
 def test_forecasts_are_never_null_or_negative(spark, awkward_dir):
     forecasts = values(learning.daily_demand_forecast(spark, awkward_dir), "forecast_kwh")
     assert len(forecasts) == 7 and all(0 <= forecast < np.inf for forecast in forecasts)

@@ -14,7 +14,6 @@ from wattmill.operators.selection import having, in_period
 from wattmill.operators.summaries import daily_totals
 from wattmill.workspace import materialize
 
-_HISTORY_DAYS = 56
 _SETTLING_DAYS = 5
 
 
@@ -25,11 +24,11 @@ def forecast_demand(
 
     The moving average, returned as ``trend_kwh``, mixes weekdays with weekends and takes a half-read
     day for a quiet one. This forecast scales each day to the meter's usual number of readings, learns
-    from eight weeks how its weekends compare with its weekdays, and takes the median recent level with
+    from all history how its weekends compare with its weekdays, and takes the median recent level with
     that effect removed. A meter that has not seen both kinds of day borrows the typical ratio of all
     meters, and a new one, whose first days are partial, is expected to report at least every interval.
     """
-    history = having(in_period(readings, Period.trailing(origin, max(_HISTORY_DAYS, rules.trend_days))), "usage_kwh")
+    history = having(in_period(readings, Period(date.min, origin)), "usage_kwh")
     full_day = F.greatest(F.col("total_kwh") / F.col("readings") * F.col("usual_readings"), F.lit(0.0))
     weekend, meter = clock.is_weekend("reading_day"), Window.partitionBy("meter_id")
     own_ratio = ratio(F.median(F.when(weekend, full_day)).over(meter), F.median(F.when(~weekend, full_day)).over(meter))

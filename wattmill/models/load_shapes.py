@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.operators.selection import timed
-from wattmill.session import in_parallel
 from wattmill.workspace import materialize
 
 _HOURS = 24
+# A fit has settled when a pass moves no more than this share of the days to another cluster.
+_SETTLED_SHARE = 0.005
 
 Center = list[float]
 
@@ -64,7 +65,7 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 4, starts: int = 5) -> Sha
 
 
 def _best_centers(weighted: DataFrame, clusters: int, starts: int) -> list[Center]:
-    """The tightest of several fits to distinct shapes and their ``count``.
+    """The tightest of several fits to distinct shapes and their ``count``. The fits share their passes.
 
     Fits start from random shapes, because seeding by distance would spend clusters on single days
     with a spike. Should a cluster run empty, the shape farthest from its center starts a new one.
@@ -72,19 +73,44 @@ def _best_centers(weighted: DataFrame, clusters: int, starts: int) -> list[Cente
     centers = [row.shape for row in weighted.take(clusters + 1)]
     if len(centers) <= clusters:
         return centers
-    points = weighted.select(array_to_vector("shape").alias("features"), "count")
-    attempts = [
-        KMeans(k=clusters, weightCol="count", initMode="random", seed=seed, maxIter=200, tol=1e-5)
-        for seed in range(starts)
-    ]
-    fits = in_parallel(points.sparkSession, *[partial(attempt.fit, points) for attempt in attempts])
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    centers = [center.tolist() for center, size in zip(best.clusterCenters(), best.summary.clusterSizes) if size]
+    seeds = [row.shape for row in weighted.orderBy(F.xxhash64("shape")).take(clusters * starts)]
+    fits = np.resize(seeds, (starts, clusters, _HOURS))
+    earlier = np.zeros_like(fits)
+    while True:
+        sums, sizes, costs, moved = np.split(_lloyd_pass(weighted, fits, earlier), [_HOURS, -2, -1], axis=2)
+        earlier, fits = fits, np.where(sizes > 0, sums / np.maximum(sizes, 1), fits)
+        if (moved.sum(axis=1) <= _SETTLED_SHARE * sizes.sum(axis=1)).all():
+            break
+    best = costs.sum(axis=1).argmin()
+    centers = fits[best][sizes[best, :, 0] > 0].tolist()
     while len(centers) < clusters:
         centers.append(weighted.agg(F.max_by("shape", F.array_min(_distances(centers)))).first()[0])
     return centers
 
 
+def _lloyd_pass(weighted: DataFrame, fits: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """One pass over the shapes for all fits at once.
+
+    For each fit and cluster it gives the sum of the members, their number, their squared distances, and how many of
+    them belonged elsewhere under the ``earlier`` centers.
+    """
+    layout = (*fits.shape[:2], fits.shape[2] + 3)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(layout)
+        for batch in batches:
+            shapes, counts = batch["shape"].flatten().to_numpy().reshape(len(batch), -1), batch["count"].to_numpy()
+            for total, *both in zip(totals, fits, earlier):
+                now, before = (((shapes[:, None] - centers) ** 2).sum(axis=2) for centers in both)
+                moved = now.argmin(axis=1) != before.argmin(axis=1)
+                members = (now.argmin(axis=1) == np.arange(len(total))[:, None]) * counts
+                total += members @ np.column_stack([shapes, np.ones(len(batch)), now.min(axis=1), moved])
+        yield pa.record_batch({"place": np.arange(totals.size), "total": totals.ravel()})
+
+    sums = weighted.mapInArrow(tally, "place long, total double").groupBy("place").sum("total").collect()
+    return np.reshape([total for _, total in sorted(sums)], layout)
+
+
 def _literal(centers: list[Center]) -> Column:
     return F.from_json(F.lit(json.dumps(centers)), "array<array<double>>")
 

@@ -21,11 +21,13 @@ from wattmill.operators.trends import day_window
 FAULT_HORIZON_DAYS = 3
 
 _METER_DAY = ["meter_id", "reading_day"]
-_HISTORY_DAYS = 56
 
 
-def peak_examples(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each meter-day with its ``label``, whether it had a peak, and features known the evening before."""
+def peak_examples(readings: DataFrame, usual_days: int = 56, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each meter-day with its ``label``, whether it had a peak, and features known the evening before.
+
+    Every day is an example. One of its features is what was usual for the meter in the ``usual_days`` before.
+    """
     limit = rules.peak_limit_kwh
     days = grouped(readings, _METER_DAY).agg(
         (F.count_if(F.col("usage_kwh") > limit) > 0).alias("label"),
@@ -35,7 +37,7 @@ def peak_examples(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     windows = {
         "yesterday": day_window(["meter_id"], "reading_day", -1, -1),
         "week": day_window(["meter_id"], "reading_day", -7, -1),
-        "like_days": day_window(["meter_id", "weekend"], "reading_day", -_HISTORY_DAYS, -1),
+        "like_days": day_window(["meter_id", "weekend"], "reading_day", -usual_days, -1),
     }
     features = {"weekend": F.col("weekend")}
     for name, window in windows.items():
@@ -45,11 +47,11 @@ def peak_examples(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     return _examples(days, features)
 
 
-def fault_examples(readings: DataFrame, tickets: DataFrame) -> DataFrame:
+def fault_examples(readings: DataFrame, tickets: DataFrame, usual_days: int = 56) -> DataFrame:
     """Each meter-day with its ``label``, whether a fault followed soon, and features known that evening.
 
-    The telling sign is a *sag*: a power factor below what the meter had on earlier days of the same
-    kind. A fault in the last days matters too, because it explains a sag that is now over.
+    The telling sign is a *sag*: a power factor below what the meter had on days of the same kind in the
+    ``usual_days`` before. A fault in the last days matters too, because it explains a sag that is now over.
     """
     factor = F.col("lagging_current_power_factor")
     offsets = F.sequence(F.lit(-FAULT_HORIZON_DAYS), F.lit(FAULT_HORIZON_DAYS))
@@ -63,7 +65,7 @@ def fault_examples(readings: DataFrame, tickets: DataFrame) -> DataFrame:
             F.bool_or(F.col("days_since") > 0).alias("fault_lately"),
         )
     )
-    usual = F.avg("factor").over(day_window(["meter_id", "weekend"], "reading_day", -_HISTORY_DAYS, -1))
+    usual = F.avg("factor").over(day_window(["meter_id", "weekend"], "reading_day", -usual_days, -1))
     days = (
         grouped(readings, _METER_DAY)
         .agg(F.avg(F.when((factor > 0) & (factor <= 100), factor)).alias("factor"))
