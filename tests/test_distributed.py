@@ -76,11 +76,13 @@ def test_long_texts_count_against_the_broadcast_limit(spark, configure):
     assert not skew.fits_broadcast(spark.range(1).selectExpr("repeat('x', 2000) AS note"))
 
 
-def test_summaries_agree_with_numpy(spark):
-    sample = np.random.default_rng(4).lognormal(size=998).round(1) + 1e6
+@pytest.mark.parametrize("size, decimals, hot_rows", [(998, 1, 200_000), (1001, 9, 200_000), (30_000, 3, 50)])
+def test_summaries_agree_with_numpy(spark, configure, size, decimals, hot_rows):
+    configure(skew.HOT_GROUP_ROWS, hot_rows)
+    sample = np.random.default_rng(4).lognormal(size=size).round(decimals) + 1e6
     rows = spark.createDataFrame([(1, float(x)) for x in sample] + [(1, None), (2, None)], "key int, x double")
     summaries = values(quantiles.summaries(rows, ["key"], F.col("x"), {"p10": 0.1, "p99": 0.99}))
-    expected = (1, 998, sample.mean(), sample.std(ddof=1), *np.quantile(sample, [0, 0.1, 0.99, 1]))
+    expected = (1, size, sample.mean(), sample.std(ddof=1), *np.quantile(sample, [0, 0.1, 0.99, 1]))
     assert summaries == [pytest.approx(expected, rel=1e-10), (2, 0, *[None] * 6)]
 
 
@@ -111,6 +113,10 @@ def test_a_long_range_is_exploded_without_holes(spark):
     assert values(numbers, "n") == list(range(-5, 10_001))
 
 
+def test_a_long_range_is_spread_over_the_tasks(spark):
+    assert largest_task_share(explode_range(spark.range(1), F.col("id"), F.col("id") + 500_000, "n")) < 0.2
+
+
 def test_subtree_sums_on_deep_chains_wide_trees_and_loops(spark):
     rng = random.Random(5)
     parents = {node: node + 1 for node in range(300)}
@@ -139,3 +145,4 @@ def test_the_median_slope_is_that_of_all_pairs(seed):
     y = [rng.normal(90, 3, len(x)), rng.integers(88, 91, len(x)) * 1.0, 92 - 0.01 * x, np.full(len(x), 92.1)][seed % 4]
     slopes = [(y[j] - y[i]) / (x[j] - x[i]) for i, j in combinations(range(len(x)), 2)]
     assert median_slope(x, y) == pytest.approx(median(slopes), abs=1e-12)
+    assert median_slope(x, y, at_once=20) == median_slope(x, y)

@@ -11,7 +11,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.distributed.ordering import running_sums, running_sums_in_task
+from wattmill.distributed.ordering import running_sums, running_sums_in_task, running_sums_of_summary
+from wattmill.distributed.skew import fits_broadcast, join_lookup
+from wattmill.workspace import materialize
+
+# The sketch misplaces a value by at most one in this many rows; a bracket reaches five times as far to each side.
+_ACCURACY = 1000
+_MARGIN = 5 / _ACCURACY
 
 
 def placed_values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
@@ -40,26 +46,39 @@ def quantile(share: float) -> Column:
 
 
 def summaries(rows: DataFrame, keys: Sequence[str], value: Column, shares: Mapping[str, float]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and the named quantiles of each group, from one scan.
+    """Count, mean, sample deviation, extremes and the named quantiles of each group, all exact.
 
-    Nulls weigh nothing, but a group that has only nulls keeps its row.
+    The first scan takes the moments, and from a sketch with a guaranteed error a narrow bracket around each quantile.
+    The second tells apart only the values inside a bracket, and merely counts those between. Nulls weigh nothing, but
+    a group that has only nulls keeps its row.
     """
-    counts = (
-        rows.groupBy(*keys, value.alias("value"))
-        .agg(F.count(value).alias("count"))
-        .withColumn("mass", F.coalesce(F.col("value") * F.col("count"), F.lit(0.0)))
-    )
-    mean = F.try_divide("group_mass", "group_count")
-    variance = F.try_divide(F.sum(F.col("count") * (F.col("value") - mean) ** 2), F.sum("count") - 1)
-    return (
-        running_sums(counts, keys, ["value"], ["count", "mass"])
-        .groupBy(*keys)
-        .agg(
-            F.sum("count").alias("value_count"),
-            F.max(mean).alias("mean_value"),
-            F.sqrt(variance).alias("std_value"),
+    values = rows.select(F.struct(*keys).alias("key"), value.alias("value"))
+    edges = [min(max(share + side * _MARGIN, 0.0), 1.0) for share in sorted(shares.values()) for side in (-1, 1)]
+    # In a small group, the margin would not reach from a quantile's place to the values on both sides of it.
+    brackets = F.when(F.count("value") > _ACCURACY, F.percentile_approx("value", edges, _ACCURACY))
+    moments = materialize(
+        values.groupBy("key").agg(
+            F.count("value").alias("value_count"),
+            F.avg("value").alias("mean_value"),
+            F.stddev_samp("value").alias("std_value"),
             F.min("value").alias("min_value"),
-            *[quantile(share).alias(name) for name, share in shares.items()],
             F.max("value").alias("max_value"),
+            brackets.otherwise(F.array(*[F.min("value"), F.max("value")] * len(shares))).alias("edges"),
         )
     )
+    bounds = moments.select("key", *[F.col("edges")[place].alias(f"edge_{place}") for place in range(len(edges))])
+    # A value below a bracket counts as its lower edge, and one above them all as infinite. No quantile moves by that.
+    stand_ins = [
+        F.when(F.col("value") <= F.col(f"edge_{low + 1}"), F.greatest("value", f"edge_{low}"))
+        for low in range(0, len(edges), 2)
+    ]
+    small = fits_broadcast(bounds.select("key.*", *bounds.columns[1:]))
+    counts = (
+        join_lookup(values.where(F.isnotnull("value")), bounds, ["key"], small=small)
+        .groupBy("key", F.coalesce(*stand_ins, F.lit(float("inf"))).alias("value"))
+        .count()
+    )
+    placed = running_sums_of_summary(counts, ["key"], ["value"], ["count"])
+    exact = placed.groupBy("key").agg(*[quantile(share).alias(name) for name, share in shares.items()])
+    described = moments.join(exact, "key", "left")
+    return described.select("key.*", "value_count", "mean_value", "std_value", "min_value", *shares, "max_value")

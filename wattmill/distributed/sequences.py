@@ -67,43 +67,40 @@ def with_successor(points: DataFrame, keys: Sequence[str], block: str, point: Se
 
 
 def chain_spans(
-    spans: DataFrame,
-    keys: Sequence[str],
-    max_gap: Column,
-    combine: Mapping[str, Callable[[str], Column]],
-    wanted: Column | None = None,
+    spans: DataFrame, keys: Sequence[str], max_gap: Column, combine: Mapping[str, Callable[[str], Column]]
 ) -> DataFrame:
     """Join spans from ``start_ts`` to ``end_ts`` that overlap or lie at most ``max_gap`` apart.
 
     ``combine`` gives the aggregate, such as ``sum`` or ``max``, for each further column. Spans are
-    chained within each day first, so that the pass over a whole series sees only the chains. If no
-    span crosses midnight, ``wanted`` can select chains; those that can no longer grow are sifted early.
+    chained within each day first, so that the pass over a whole series sees only the chains.
     """
 
     def chain(rows: DataFrame, within: Sequence[str]) -> DataFrame:
         ordered = Window.partitionBy(*within).orderBy("start_ts", "end_ts")
         reach = F.max("end_ts").over(ordered.rowsBetween(Window.unboundedPreceding, -1)) + max_gap
         return (
-            rows.withColumn("_breaks", F.col("start_ts") > reach)
-            .withColumn("_chain", F.count_if("_breaks").over(ordered))
-            .groupBy(*within, "_chain")
+            rows.withColumn("__breaks", F.col("start_ts") > reach)
+            .withColumn("__chain", F.count_if("__breaks").over(ordered))
+            .groupBy(*within, "__chain")
             .agg(*[merge(name).alias(name) for name, merge in columns.items()])
             .select(*keys, *columns)
         )
 
     columns = {"start_ts": F.min, "end_ts": F.max, **combine}
-    daily = chain(spans.withColumn("_day", F.to_date("start_ts")), [*keys, "_day"])
-    if wanted is None:
-        return chain(daily, keys)
-    can_grow = F.to_date(F.col("start_ts") - max_gap) < F.to_date(F.col("end_ts") + max_gap)
-    return chain(daily.where(wanted | can_grow), keys).where(wanted)
+    return chain(chain(spans.withColumn("__day", F.to_date("start_ts")), [*keys, "__day"]), keys)
 
 
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
-    """One row for each integer from ``first`` through ``last``, in chunks so that no array grows large."""
-    chunk = F.col("_chunk")
+    """One row for each integer from ``first`` through ``last``.
+
+    A short range is expanded where it is. A long one is cut into chunks, which are dealt out over all tasks first.
+    """
+    chunk, is_long = F.col("__chunk"), last - first >= _GRID_CHUNK
+    chunks = rows.where(is_long).withColumn("__chunk", F.explode(F.sequence(first, last, F.lit(_GRID_CHUNK))))
     return (
-        rows.withColumn("_chunk", F.explode(F.sequence(first, last, F.lit(_GRID_CHUNK))))
+        rows.where(~is_long)
+        .withColumn("__chunk", first)
+        .unionByName(chunks.repartition(shuffle_tasks(rows.sparkSession)))
         .withColumn(name, F.explode(F.sequence(chunk, F.least(chunk + (_GRID_CHUNK - 1), last))))
-        .drop("_chunk")
+        .drop("__chunk")
     )

@@ -61,8 +61,9 @@ def clean_records(feed: DataFrame, strict: bool = False) -> DataFrame:
 
     With ``strict``, an unreadable time fails the job instead of being left to the quarantine.
     """
-    kept = _read_fields(feed, strict).where("readable")
-    return normalize_labels(kept.select("record_id", "meter_id", "plant_id", *SOURCE_COLUMNS, "arrived_at"))
+    record = F.struct("record_id", "meter_id", "plant_id", *SOURCE_COLUMNS, "arrived_at")
+    # A generator does the filtering, because Spark would push a filter down and parse every field again for it.
+    return normalize_labels(_read_fields(feed, strict).select(F.inline(F.when(F.col("readable"), F.array(record)))))
 
 
 def rejected_records(feed: DataFrame, need_time: bool = False, strict: bool = False) -> DataFrame:

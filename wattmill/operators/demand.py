@@ -16,13 +16,18 @@ from wattmill.distributed.skew import join_lookup, per_group
 from wattmill.functions import clock
 from wattmill.functions.numbers import comparable
 from wattmill.operators.selection import timed
-from wattmill.operators.versions import current_usage, once_each
+from wattmill.operators.versions import READING_KEY, current_usage, once_each
 from wattmill.workspace import materialize
 
 
 def peak_episodes(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Unbroken runs of a meter's current readings above the peak limit."""
-    high = current_usage(readings).where(F.col("usage_kwh") > rules.peak_limit_kwh)
+    """Unbroken runs of a meter's current readings above the peak limit.
+
+    Only readings of which some version is that high have their versions compared.
+    """
+    is_high = F.col("usage_kwh") > rules.peak_limit_kwh
+    ever_high = timed(readings).where(is_high).select(*READING_KEY).distinct()
+    high = current_usage(join_lookup(readings, ever_high, READING_KEY, "left_semi")).where(is_high)
     spans = high.select(
         "meter_id",
         F.col("reading_ts").alias("start_ts"),

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from wattmill.config import DEFAULT_RULES, Rules
 from wattmill.distributed import quantiles
-from wattmill.distributed.ordering import ranked
-from wattmill.distributed.sequences import chain_spans, time_gaps
+from wattmill.distributed.ordering import ranked, running_sums_of_summary
+from wattmill.distributed.sequences import chain_spans, time_gaps, with_successor
 from wattmill.distributed.skew import per_group
 from wattmill.functions import clock, text
 from wattmill.operators.selection import having
@@ -33,8 +33,8 @@ def weekday_mismatches(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
 def duplicate_count(readings: DataFrame, by: Sequence[str] = (), columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
     """How many rows repeat an earlier one of their group in all ``columns``, nulls being equal."""
-    copies = readings.groupBy(*by, *columns).agg(F.count("*").alias("_copies"))
-    rows = F.coalesce(F.sum("_copies"), F.lit(0))
+    copies = readings.groupBy(*by, *columns).agg(F.count("*").alias("__copies"))
+    rows = F.coalesce(F.sum("__copies"), F.lit(0))
     return copies.groupBy(*by).agg(rows.alias("readings"), (rows - F.count("*")).alias("duplicates"))
 
 
@@ -45,7 +45,9 @@ def cadence_histogram(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
         .groupBy(F.col("gap").cast("long").alias("gap_seconds"))
         .agg(F.sum("occurrences").alias("occurrences"), F.count_distinct("meter_id").alias("meters"))
     )
-    return ranked(histogram, [], [F.desc("occurrences"), "gap_seconds"], "frequency_rank")
+    commonest_first = [F.desc("occurrences"), "gap_seconds"]
+    counted = running_sums_of_summary(histogram.withColumn("gaps", F.lit(1)), [], commonest_first, ["gaps"])
+    return counted.select(*histogram.columns, F.col("running_gaps").cast("int").alias("frequency_rank"))
 
 
 def implausible_readings(readings: DataFrame, by: Sequence[str] = ("meter_id",)) -> DataFrame:
@@ -65,16 +67,22 @@ def implausible_readings(readings: DataFrame, by: Sequence[str] = ("meter_id",))
 
 
 def stuck_runs(readings: DataFrame, min_readings: int = 8, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Unbroken runs in which a meter's current readings repeat one usage other than zero."""
-    gap, long_enough = clock.minutes(rules.interval_minutes), F.col("readings") >= min_readings
-    # The usage is a key as text: for a double, Spark shuffles again between a window and an aggregate.
-    span = ["string(usage_kwh) AS usage_kwh", "reading_ts AS start_ts", "reading_ts AS end_ts", "1 AS readings"]
+    """Runs in which a meter's current readings repeat one usage other than zero.
+
+    A gap of more than an interval ends a run, and so does any other usage in between.
+    """
+    is_close = F.col("next.reading_ts") <= F.col("this.reading_ts") + clock.minutes(rules.interval_minutes)
+    repeat = ["this.reading_ts AS start_ts", "next.reading_ts AS end_ts", "this.usage_kwh", "1 AS repeats"]
 
     def runs(rows: DataFrame) -> DataFrame:
-        spans = current_usage(rows).where("usage_kwh <> 0").selectExpr("meter_id", *span)
-        return chain_spans(spans, ["meter_id", "usage_kwh"], gap, {"readings": F.sum}, wanted=long_enough)
+        days = current_usage(rows).withColumn("day", F.to_date("reading_ts"))
+        pairs = with_successor(days, ["meter_id"], "day", ["reading_ts", "usage_kwh"])
+        repeats = pairs.where("this.usage_kwh = next.usage_kwh AND this.usage_kwh <> 0").where(is_close)
+        combine = {"usage_kwh": F.max, "repeats": F.sum}
+        return chain_spans(repeats.selectExpr("meter_id", *repeat), ["meter_id"], clock.minutes(0), combine)
 
-    return per_group(readings, ["meter_id"], runs).withColumn("usage_kwh", F.col("usage_kwh").cast("double"))
+    found = per_group(readings, ["meter_id"], runs).where(F.col("repeats") + 1 >= min_readings)
+    return found.selectExpr("meter_id", "usage_kwh", "start_ts", "end_ts", "repeats + 1 AS readings")
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -106,8 +114,8 @@ def describe(
         (clock.seconds_between(origin, F.col(name)) if name in times else F.col(name).cast("double")).alias(name)
         for name in columns
     ]
-    values = rows.select(*by, *numbers).unpivot(list(by), list(columns), "column_name", "_number")
-    described = quantiles.summaries(values, [*by, "column_name"], F.col("_number"), QUARTILES)
+    values = rows.select(*by, *numbers).unpivot(list(by), list(columns), "column_name", "__number")
+    described = quantiles.summaries(values, [*by, "column_name"], F.col("__number"), QUARTILES)
     return described.withColumn("std_value", F.when(~F.col("column_name").isin(times), F.col("std_value")))
 
 

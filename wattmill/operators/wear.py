@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import sys
-from bisect import bisect_right
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def power_factor_drift(readings: DataFrame, min_days: int = 7) -> DataFrame:
     """The median slope between any two of a meter's daily mean power factors (the Theil-Sen estimator).
 
-    A meter reaches its task as one value per calendar day, and its pairs of days are never listed.
+    A meter reaches its task as one value per calendar day, and its pairs of days never become rows.
     """
 
     @F.pandas_udf("double")
@@ -41,37 +42,37 @@ def power_factor_drift(readings: DataFrame, min_days: int = 7) -> DataFrame:
     return long_enough.withColumn("drift_per_day", drift("points.day", "points.value")).drop("points")
 
 
-def median_slope(x: np.ndarray, y: np.ndarray) -> float:
-    """The median of the slopes between all pairs of points with rising ``x``, in linear memory."""
-    x = (x - x[0]).astype(float)
+def median_slope(x: np.ndarray, y: np.ndarray, at_once: int = 2**20) -> float:
+    """The median of the slopes between all pairs of points with rising ``x``, holding about ``at_once`` of them."""
     pairs = len(x) * (len(x) - 1) // 2
-    middle = {(pairs + 1) // 2, pairs // 2 + 1}
-    return sum(_slope_of_rank(x, y, rank, pairs) for rank in middle) / len(middle)
-
-
-def _slope_of_rank(x: np.ndarray, y: np.ndarray, rank: int, pairs: int) -> float:
-    """Halve a range of slopes until only the wanted one is left in it, then find the pair that has it."""
-    high = 2 * np.abs(np.diff(y) / np.diff(x)).max() + 1
-    low, below_low, below_high = -high, 0, pairs
-    while below_high - below_low > 1 and high - low > 1e-15 * max(1.0, abs(high)):
-        middle = (low + high) / 2
-        below = _inversions(y - middle * x)
-        if below >= rank:
-            high, below_high = middle, below
-        else:
-            low, below_low = middle, below
-    order = np.argsort(y - low * x, kind="stable")
-    swap = np.argmin(np.diff((y - high * x)[order]))
-    first, second = order[swap : swap + 2]
-    return (y[second] - y[first]) / (x[second] - x[first])
-
-
-def _inversions(residuals: np.ndarray) -> int:
-    """A pair is out of order after subtracting a line exactly if its slope is below that line's."""
-    seen: list[float] = []
-    count = 0
-    for residual in residuals.tolist():
-        place = bisect_right(seen, residual)
-        count += len(seen) - place
-        seen.insert(place, residual)
-    return count
+    middle = {(pairs - 1) // 2, pairs // 2}
+    return sum(_slopes_of_ranks(x, y, middle, -np.inf, np.inf, pairs, at_once)) / len(middle)
+
+
+def _slopes_of_ranks(
+    x: np.ndarray, y: np.ndarray, ranks: set[int], low: float, high: float, count: int, at_once: int
+) -> list[float]:
+    """Quickselect among the ``count`` slopes between ``low`` and ``high``, which are computed anew for each step."""
+    if not ranks:
+        return []
+    blocks, middle_of = partial(_slopes, x, y, low, high, at_once), partial(np.quantile, q=0.5, method="lower")
+    if count <= at_once:
+        return list(np.sort(np.concatenate(list(blocks())))[list(ranks)])
+    pivot = middle_of([middle_of(block) for block in blocks() if len(block)])
+    less, through = sum(np.array([(block < pivot).sum(), (block <= pivot).sum()]) for block in blocks())
+    below, above = {rank for rank in ranks if rank < less}, {rank - through for rank in ranks if rank >= through}
+    return [
+        *_slopes_of_ranks(x, y, below, low, pivot, less, at_once),
+        *[pivot] * (len(ranks) - len(below) - len(above)),
+        *_slopes_of_ranks(x, y, above, pivot, high, count - through, at_once),
+    ]
+
+
+def _slopes(x: np.ndarray, y: np.ndarray, low: float, high: float, at_once: int) -> Iterator[np.ndarray]:
+    """In blocks, the slopes from each point to all later ones that lie strictly between ``low`` and ``high``."""
+    points = max(at_once // len(x), 1)
+    for first in range(0, len(x), points):
+        run, rise = (values[first:] - values[first : first + points, None] for values in (x, y))
+        later = run > 0
+        slopes = rise[later] / run[later]
+        yield slopes[(slopes > low) & (slopes < high)]
