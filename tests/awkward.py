@@ -18,6 +18,7 @@ _ARROW_TYPES = {
     "int": pa.int32(),
     "double": pa.float64(),
     "string": pa.string(),
+    "boolean": pa.bool_(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
@@ -95,6 +96,8 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
         "shift_output": _output(rng),
         "fault_log": [(fault, rng.choice([1, 1, 2, 3, 9]), rng.choice(times), "trip", None) for fault in range(60)]
         + [(60, 1, None, None, None), (61, 3, datetime(2018, 11, 5), "a", ""), (62, 3, datetime(2018, 11, 5), "b", "")],
+        "tariff_periods": _tariffs(rng),
+        "dashboard_values": _shown_values(rng),
     }
 
 
@@ -224,3 +227,34 @@ def _output(rng: random.Random) -> list[tuple]:
         )
         for report in rng.sample(range(1000), 200)
     ]
+
+
+def _tariffs(rng: random.Random) -> list[tuple]:
+    return [
+        (
+            period,
+            rng.choice([1, 1, 1, 2, 3, 9]),
+            rng.choice([None, date(1960, 1, 1), *[date(2018, 1, 1)] * 3, date(2018, 1, 4), date(2030, 1, 1)]),
+            rng.choice(["Weekday", "Weekend"] * 4 + ["weekday", None]),
+            *[rng.choice([None, 0, 0, 6, 7, 17, 18, 21, 23, 24]) for _ in range(2)],
+            rng.choice([None, *[True, False] * 5]),
+            rng.choice([None, 0.0, -0.1, 0.3, 0.45, 0.9, 1.2, 2.5]),
+        )
+        for period in rng.sample(range(500), 70)
+    ] + [(500, 4, date(2018, 1, 1), "Weekday", 5, 5, True, 3.0)]
+
+
+def _shown_values(rng: random.Random) -> list[tuple]:
+    measures = ["monitored_hours", "total_kwh", "peak_kwh", "performance_index", "weekly_trend", "financial_deviation"]
+    return [
+        (
+            value,
+            rng.choice([1, 2, 10, 10, 11, 14, 99]),
+            rng.choice([None, *[date(2018, 1, 1)] * 5, date(2018, 1, 7), date(2018, 1, 8)]),
+            rng.choice([None, "Turno A", "Turno B", "Turno C"] * 3 + ["turno a ", ""]),
+            rng.choice([*measures, *measures, "Total_kWh", "", None]),
+            rng.choice([None, 0.0, 0.2, 0.8, 1.0, 35.0, 38.4, 98.0]),
+            rng.choice([None, 0, 1, 3]),
+        )
+        for value in range(600)
+    ]

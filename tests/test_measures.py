@@ -6,9 +6,9 @@ import pytest
 
 from tests.rows import plan_of, reading, readings, values
 from wattmill import Period, Rules, Shift
-from wattmill.functions.measures import MEASURE_NAMES
+from wattmill.functions.measures import MEASURE_NAMES, Measures
 from wattmill.jobs.load import store_readings
-from wattmill.operators import coverage, dashboard, dimensions, quality, targets, trends
+from wattmill.operators import coverage, dashboard, dimensions, parity, quality, targets, trends
 from wattmill.operators.summaries import summarize
 
 NEW_YEAR = Period.day(date(2018, 1, 1))
@@ -127,7 +127,7 @@ def test_parity_finds_a_wrong_a_missing_and_a_surplus_figure(spark, full_day):
         [("Turno A", 32, 62.9375), ("Turno B", 32, 90.0), ("Turno D", 1, None)],
         "shift_name string, readings long, avg_kwh double",
     )
-    found = dashboard.measure_differences(shown, dimensions.fact_view(full_day), ["shift_name"])
+    found = parity.measure_differences(shown, dimensions.fact_view(full_day), ["shift_name"])
     assert values(found, "shift_name", "measure", "finding", "difference") == [
         ("Turno B", "avg_kwh", "differs", -4.625),
         ("Turno C", "avg_kwh", "not_on_dashboard", None),
@@ -137,6 +137,18 @@ def test_parity_finds_a_wrong_a_missing_and_a_surplus_figure(spark, full_day):
     ]
 
 
+def test_the_audit_finds_a_stale_value_and_a_wrong_formula(full_day, monkeypatch):
+    def differences(stored_from):
+        daily = summarize(stored_from, dashboard.DAILY_MEASURES, ["meter_id", "reading_day"])
+        audit = parity.audit_stored(daily, dashboard.cube(full_day), dimensions.fact_view(full_day))
+        return [row for row in values(audit, "table_name", "measure", "differences") if row[2]]
+
+    assert differences(full_day) == []
+    assert differences(full_day.withColumn("co2tco2", full_day.co2tco2 + 1)) == [("daily_kpi_table", "co2_tonnes", 1)]
+    monkeypatch.setattr(Measures, "performance_index", Measures.time_in_target_share)
+    assert differences(full_day) == [("daily_kpi_table", "performance_index", 1)]
+
+
 def test_a_period_prunes_partitions_rows_and_columns(sparse_days, tmp_path):
     plan = plan_of(summarize(store_readings(sparse_days, str(tmp_path)).read(), ["total_kwh"], period=NEW_YEAR))
     details = dict(line.split(": ", 1) for line in plan.splitlines() if ": " in line)

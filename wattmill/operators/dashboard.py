@@ -1,8 +1,7 @@
-"""The tables behind the dashboard, and the checks that its figures are right."""
+"""The tables behind the dashboard, and the measures by which it is validated."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from itertools import combinations
@@ -11,13 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.config import DEFAULT_RULES, Period, Rules
-from wattmill.functions import clock
-from wattmill.functions.measures import change_in_thousands
-from wattmill.functions.numbers import TOLERANCE
-from wattmill.operators import dimensions
-from wattmill.operators.selection import having, in_period
-from wattmill.operators.summaries import daily_totals, grouped, summarize
-from wattmill.operators.targets import calendar_target, worst_shift
+from wattmill.functions import clock, shifts
+from wattmill.functions.measures import Measures, change_in_thousands
+from wattmill.functions.numbers import comparable
+from wattmill.operators.selection import in_period
+from wattmill.operators.summaries import daily_totals, grouped
+from wattmill.operators.targets import calendar_target
 
 DAILY_MEASURES = (
     "readings", "monitored_hours", "total_kwh", "min_kwh", "avg_kwh", "peak_kwh", "co2_tonnes", "avg_power_factor",
@@ -59,19 +57,19 @@ def validation_suite(
     share a scan of just the time and the usage.
     """
     day = Period.day(dates.day)
-    that_day = in_period(readings, day)
-    measures = [*_VALIDATED_DAY_MEASURES, "midnight_readings_above_limit"]
-    figures = summarize(that_day, measures, [key, "reading_day"], rules=rules)
-    worst = having(worst_shift(that_day, [key], rules), "target_ratio").select(key, "shift_name")
+    measures = Measures(rules, single_day=True).named(*_VALIDATED_DAY_MEASURES, "midnight_readings_above_limit")
     return (
-        figures.join(worst, key, "left")
+        in_period(readings, day)
+        .withColumn("shift_name", shifts.linked_shift("reading_ts", rules))
+        .groupBy(key)
+        .agg(*measures, _worst_shift(rules).alias("worst_shift"))
         .join(_longer_measures(readings, key, dates, rules), key, "left")
         .select(
             key,
             *_VALIDATED_DAY_MEASURES,
             F.lit(calendar_target(day, rules)).alias("calendar_target"),
             F.col("midnight_readings_above_limit").alias("midnight_peaks"),
-            F.col("shift_name").alias("worst_shift"),
+            "worst_shift",
             "weekly_trend",
             "target_deviation",
             "change_thousand_kwh",
@@ -79,6 +77,16 @@ def validation_suite(
     )
 
 
+def _worst_shift(rules: Rules) -> Column:
+    """Aggregate: the shift with the highest ratio of mean reading to target; a tie goes to the first name."""
+
+    def standing(name: str, target_kwh: float) -> Column:
+        ratio = F.try_divide(F.avg(F.when(F.col("shift_name") == name, F.col("usage_kwh"))), F.lit(target_kwh))
+        return F.when(ratio.isNotNull(), F.struct((-comparable(ratio, 9)).alias("rank"), F.lit(name).alias("name")))
+
+    return F.array_min(F.array(*[standing(shift.name, shift.target_kwh) for shift in rules.shifts]))["name"]
+
+
 def _longer_measures(readings: DataFrame, key: str, dates: ValidationDates, rules: Rules) -> DataFrame:
     def totals_in(period: Period) -> Column:
         return F.when(clock.within("reading_day", period), F.col("total_kwh"))
@@ -135,58 +143,3 @@ def cube(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
             (F.col("total_kwh") / F.col("meter_days")).alias("kwh_per_meter_day"),
         )
     )
-
-
-def as_shown(readings: DataFrame, by: Sequence[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The daily measures as the dashboard arrives at them, through the relationships of its model.
-
-    It finds a reading's day in the calendar and its shift by ``time_key``. So it does not show days
-    outside the calendar, and it counts readings off the whole minute in a shift, where the fact view
-    gives them none.
-    """
-    spark = readings.sparkSession
-    calendar = dimensions.dim_date(spark, rules.calendar).select(F.col("calendar_date").alias("reading_day"))
-    related = (
-        readings.withColumns({"reading_day": F.to_date("reading_ts"), "time_key": clock.minute_of_day("reading_ts")})
-        .join(F.broadcast(calendar), "reading_day")
-        .join(F.broadcast(dimensions.dim_shift(spark, rules)), "time_key")
-    )
-    return summarize(related, DAILY_MEASURES, by, rules=rules)
-
-
-def measure_differences(
-    shown: DataFrame, fact: DataFrame, by: Sequence[str], tolerance: float = TOLERANCE, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Every value in ``shown`` that is not what the same measure gives on the fact view.
-
-    ``shown`` has the columns ``by`` and one column per measure, under the measure's name. Groups that
-    only one side has are listed too. ``tolerance`` is relative for values above 1, else absolute.
-    """
-    names = [column for column in shown.columns if column not in by]
-
-    def packed(rows: DataFrame, side: str) -> DataFrame:
-        values = F.array(*[F.col(name).cast("double") for name in names])
-        return rows.select(F.struct(*by).alias("key"), values.alias(side))
-
-    compared = (
-        packed(shown, "shown")
-        .join(packed(summarize(fact, names, by, rules=rules), "computed"), "key", "full")
-        .select("*", F.posexplode(F.lit(names)).alias("place", "measure"))
-    )
-    on_dashboard, in_fact = F.get("shown", F.col("place")), F.get("computed", F.col("place"))
-    agrees = on_dashboard.eqNullSafe(in_fact) | (
-        F.abs(on_dashboard - in_fact) <= F.greatest(F.abs(in_fact), F.lit(1.0)) * tolerance
-    )
-    finding = (
-        F.when(F.isnull("shown"), "not_on_dashboard")
-        .when(F.isnull("computed"), "not_in_fact_view")
-        .when(~agrees.eqNullSafe(True), "differs")
-    )
-    return compared.where(finding.isNotNull()).select(
-        "key.*",
-        "measure",
-        finding.alias("finding"),
-        on_dashboard.alias("dashboard_value"),
-        in_fact.alias("fact_value"),
-        (on_dashboard - in_fact).alias("difference"),
-    )

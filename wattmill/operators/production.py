@@ -91,3 +91,33 @@ def cumulative_savings(points: DataFrame, baseline_until: date) -> DataFrame:
         .withColumn("saved_kwh", F.col("expected_kwh") - F.col("actual_kwh"))
         .withColumn("cumulative_saved_kwh", F.sum("saved_kwh").over(so_far))
     )
+
+
+def production_footprint(readings: DataFrame, reports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each line's monthly energy and CO2, divided among good product, scrap, idle shifts and untraced ones.
+
+    A shift is traced if its last report has plausible tonnes. It is then idle if nothing was made, and otherwise
+    divided by the share of good tonnes. The figures per good tonne charge all that was traced to the good product.
+    """
+    good, total = F.col("good_tonnes"), F.col("total_tonnes")
+    traced = current_reports(reports.select(*SHIFT_KEY, "report_id", good, total)).where((good >= 0) & (good <= total))
+    shares = {
+        "product": F.try_divide(good, total),
+        "scrap": F.try_divide(total - good, total),
+        "idle": F.when(total == 0, 1),
+        "untraced": F.when(total.isNull(), 1),
+    }
+    units = {"kwh": "usage_kwh", "co2": "co2tco2"}
+    sums = {f"{part}_{unit}": F.col(unit) * share for unit in units for part, share in shares.items()}
+    return (
+        by_worked_shift(readings, rules)
+        .agg(*[F.sum(column).alias(unit) for unit, column in units.items()])
+        .join(traced, SHIFT_KEY, "left")
+        .groupBy("meter_id", clock.month_start("shift_day").alias("month_start"))
+        .agg(*[F.sum(amount).alias(name) for name, amount in sums.items()], F.sum(good).alias("good_tonnes"))
+        .fillna(0.0, [*sums, "good_tonnes"])
+        .withColumns({
+            f"{unit}_per_good_tonne": F.expr(f"try_divide(product_{unit} + scrap_{unit} + idle_{unit}, good_tonnes)")
+            for unit in units
+        })
+    )

@@ -6,7 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattmill.operators import attribution, demand, outliers, power_factor, production, summaries, wear
+from wattmill.operators import attribution, demand, outliers, power_factor, production, summaries, tariffs, wear
+from wattmill.operators.reliability import reliability
 from wattmill.sources.tables import read_readings, read_table
 from wattmill.workspace import materialize
 
@@ -81,6 +82,23 @@ def energy_savings(spark: SparkSession, data_dir: str, baseline_until: date = BA
     return production.cumulative_savings(materialize(points), baseline_until)
 
 
+def production_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's monthly energy and CO2 traced to good product, scrap and idle shifts, and both per good tonne."""
+    return production.production_footprint(read_readings(spark, data_dir), read_table(spark, data_dir, "shift_output"))
+
+
+def time_of_use_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plant's monthly energy priced by peak and off-peak hours, and what moving its peak load would save."""
+    periods, plants = read_table(spark, data_dir, "tariff_periods"), read_table(spark, data_dir, "plants")
+    return tariffs.time_of_use_cost(read_readings(spark, data_dir), periods, plants)
+
+
+def equipment_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean and median running time between equipment faults, for each plant and process area."""
+    tickets, meters = read_table(spark, data_dir, "fault_log"), read_table(spark, data_dir, "meters")
+    return reliability(read_readings(spark, data_dir), tickets, meters)
+
+
 def power_factor_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's monthly excess of reactive energy, and the capacitor rating that would remove it."""
     return power_factor.correction_needed(read_readings(spark, data_dir))

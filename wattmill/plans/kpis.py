@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattmill.config import DEFAULT_RULES, Period
 from wattmill.functions import clock
-from wattmill.operators import dashboard, dimensions, power_factor, selection, summaries, targets, trends
+from wattmill.operators import dashboard, dimensions, parity, power_factor, selection, summaries, targets, trends
 from wattmill.operators.dashboard import DEFAULT_DATES
 from wattmill.operators.summaries import summarize
 from wattmill.sources.stored import StoredTable
@@ -34,10 +34,15 @@ def dashboard_cube(spark: SparkSession, data_dir: str, folder: str | None = None
 
 
 def dashboard_measure_parity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the dashboard's figures by meter, day and shift differ from the same measures on the fact view."""
-    readings, by = read_readings(spark, data_dir), ["meter_id", "reading_day", "shift_name"]
-    shown = StoredTable(spark, new_folder(spark, "dashboard_extract")).replace(dashboard.as_shown(readings, by))
-    return dashboard.measure_differences(shown.read(), dimensions.fact_view(readings), by)
+    """The values that the dashboard showed and that the same measure on the fact view does not bear out."""
+    fact = dimensions.fact_view(read_readings(spark, data_dir))
+    return parity.shown_differences(read_table(spark, data_dir, "dashboard_values"), fact)
+
+
+def stored_measure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every value of the stored daily table and cube against separately written SQL on the fact view."""
+    fact = dimensions.fact_view(read_readings(spark, data_dir))
+    return parity.audit_stored(daily_kpi_table(spark, data_dir), dashboard_cube(spark, data_dir), fact)
 
 
 def filter_days(spark: SparkSession, data_dir: str) -> DataFrame:

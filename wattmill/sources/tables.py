@@ -35,6 +35,12 @@ SCHEMAS = {
         report_id bigint, meter_id bigint, shift_day date, shift_name string, planned_minutes int,
         run_minutes int, rated_tonnes_per_hour double, total_tonnes double, good_tonnes double""",
     "fault_log": "fault_id bigint, meter_id bigint, failed_at timestamp_ntz, fault_kind string, notes string",
+    "tariff_periods": """
+        period_id bigint, plant_id bigint, valid_from date, day_kind string, start_hour int, end_hour int,
+        is_peak boolean, price_per_kwh double""",
+    "dashboard_values": """
+        value_id bigint, meter_id bigint, shown_day date, shift_name string, measure string,
+        shown_value double, decimals int""",
 }
 
 
