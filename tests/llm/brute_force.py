@@ -28,11 +28,16 @@ def components(size: int, is_linked: Callable[[int, int], bool]) -> list[int]:
 
 def jaccard_groups(texts: Sequence[str | None], width: int, threshold: str) -> list[tuple[int, int]]:
     """Each text's number of shingles and its component."""
-    sequences = [words_of(lower_ascii(text)) for text in texts]
-    sets = [{tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1)) if words} for words in sequences]
+    sets = [
+        {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1)) if words}
+        for words in (words_of(lower_ascii(text)) for text in texts)
+    ]
     least = Fraction(threshold)
-    labels = components(len(sets), lambda a, b: bool(sets[a]) and len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b]))
-    return list(zip(map(len, sets), labels))
+
+    def is_linked(one: int, other: int) -> bool:
+        return len(sets[one] & sets[other]) >= least * len(sets[one] | sets[other]) > 0
+
+    return list(zip(map(len, sets), components(len(sets), is_linked)))
 
 
 def kept_symbols(sequences: Sequence[Sequence], width: int, keep_first: bool) -> list[list]:

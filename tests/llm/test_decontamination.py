@@ -24,11 +24,9 @@ def test_the_edit_distance_is_exact(pattern, text):
 def test_edited_copies_are_found_and_verified(spark):
     random = Random(6)
     items = [prose(random, random.randint(10, 60)) for _ in range(40)]
-    planted = [(number % 40, number % 7 == 0) for number in range(400)]
-    texts = [
-        f"{prose(random, random.randrange(20))} {edited(random, items[item], len(items[item].split()) // 5 + 4 * too_many)}"
-        for item, too_many in planted
-    ]
+    # Every copy has as many edits as allowed, and every seventh has more.
+    planted = [(doc % 40, len(items[doc % 40].split()) // 5 + 4 * (doc % 7 == 0)) for doc in range(400)]
+    texts = [f"{prose(random, random.randrange(20))} {edited(random, items[item], edits)}" for item, edits in planted]
     distances = [brute_force.least_edits(items[item].split(), text.split()) for (item, _), text in zip(planted, texts)]
     expected = {
         (doc, item, edits)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -48,7 +49,7 @@ def test_no_link_is_lost_however_circles_are_cut(spark, words, threshold, chunk_
 
 
 def test_a_pair_right_on_the_threshold_links(spark):
-    texts = [" ".join(f"{name}{i}" for i in range(words)) for name, words in [("a", 20), ("a", 23), ("b", 19), ("b", 22)]]
+    texts = [" ".join(f"{name}{i}" for i in range(words)) for name, words in zip("aabb", [20, 23, 19, 22])]
     rows = in_order(group_near_duplicates(documents(spark, texts), 4, 0.85))
     assert [(row.n_shingles, row.component_id) for row in rows] == [(17, 0), (20, 0), (16, 2), (19, 3)]
 
@@ -62,7 +63,8 @@ def test_sketch_distance_is_a_close_lower_bound():
 def vectors_around_the_threshold() -> list[list[float]]:
     random = np.random.default_rng(4)
     centres = random.normal(size=(30, 24))
-    vectors = centres[[0] * 50 + list(range(30)) * 3] + random.normal(size=(140, 24)) * random.uniform(0, 0.35, (140, 1))
+    noise = random.normal(size=(140, 24)) * random.uniform(0, 0.35, (140, 1))
+    vectors = centres[[0] * 50 + list(range(30)) * 3] + noise
     return random.permutation(np.vstack([vectors, vectors[[0] * 20 + [60, 61]], 3 * vectors[70:72]])).tolist()
 
 
@@ -79,11 +81,12 @@ def test_vectors_are_linked_and_counted_once(spark, chunk_vectors):
 
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
-    rows = [*enumerate([*odd, [1.0, 1.0, 0.0], [1e300, 1e300], [1e-300, 1e-300]]), (13, [1e300, 1e300]), (None, [1.0, 1.0])]
+    huge, tiny = [1e300, 1e300], [1e-300, 1e-300]
+    rows = [*enumerate([*odd, [1.0, 1.0, 0.0], huge, tiny]), (13, huge), (None, [1.0, 1.0])]
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").selectExpr("*", "7 kept", "8 doc_id")
     result = group_similar_vectors(table).select("vec_id", "n_links", "component_id", "kept", "doc_id").collect()
     alone = [(number, 0, number, True, 8) for number in [None, *range(13)]]
-    assert sorted(map(tuple, result), key=str) == sorted([*alone, *[(13, 1, 13, True, 8)] * 2, (14, 1, 13, False, 8)], key=str)
+    assert Counter(map(tuple, result)) == Counter([*alone, *[(13, 1, 13, True, 8)] * 2, (14, 1, 13, False, 8)])
     assert group_similar_vectors(table.limit(0)).collect() == []
 
 

@@ -22,7 +22,8 @@ from wattmill.workspace import materialize
 REPEATED, ENDING = prose(Random(1), 80), prose(Random(2), 80)
 LONG = f"{prose(Random(3), 500_000)}\n{ENDING}"
 ROWS = [(1, None), (2, ""), *[(3, REPEATED)] * 9, (None, ENDING), (-(2**63), ENDING), (4, ENDING), (2**63 - 1, LONG)]
-CLASHING = ["spare", "weight", "key", "start", "spans", "dropped", "_salt", "a.b", "N_TOKENS", "n_removed", "kept", "score"]
+INNER_NAMES = ["spare", "weight", "key", "start", "spans", "dropped", "__salt", "a.b"]
+RESULT_NAMES = ["N_TOKENS", "n_removed", "kept", "score", "item_ids", "kept_text"]
 
 
 def quality(docs):
@@ -50,7 +51,7 @@ CASES = {
 @pytest.fixture(scope="module")
 def odd_docs(spark):
     docs = spark.createDataFrame(ROWS, "doc_id bigint, text string")
-    return materialize(docs.withColumns({name: F.lit("mine") for name in CLASHING}))
+    return materialize(docs.withColumns({name: F.lit("mine") for name in INNER_NAMES + RESULT_NAMES}))
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -67,7 +68,7 @@ def test_odd_rows_have_defined_results(odd_docs, name):
     assert [by_id[doc_id][column] for doc_id in (2, 3, None, 2**63 - 1)][: len(expected)] == expected
     assert all(by_id[1][other] == by_id[2][other] for other in set(result.columns) - {"doc_id", "text", "component_id"})
     assert len({other.lower() for other in result.columns}) == len(result.columns)
-    assert all(row[other] == "mine" for row in rows for other in CLASHING[:8])
+    assert all(row[other] == "mine" for row in rows for other in INNER_NAMES)
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -80,3 +81,10 @@ def test_an_empty_table_gives_an_empty_result(odd_docs, name):
 def test_a_table_without_any_word(odd_docs, name):
     operator, column, expected = CASES[name]
     assert operator(odd_docs.where("doc_id in (1, 2)")).where("doc_id = 2").first()[column] == expected[0]
+
+
+@pytest.mark.parametrize("name", ["passages", "bytes", "lines", "jaccard"])
+def test_different_texts_under_one_id_each_keep_their_row(spark, name):
+    rows = [(1, REPEATED), (2, REPEATED), (3, f"{ENDING}\n{REPEATED}"), (3, "short"), (3, ENDING), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").coalesce(1)
+    assert len(CASES[name][0](docs).collect()) == len(rows)

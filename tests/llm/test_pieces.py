@@ -47,7 +47,7 @@ def write_model(path, pieces, algorithm, collapses_spaces=False) -> str:
     def nested(number: int, content: bytes) -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content
 
-    entries = [nested(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]) for text, score, kind in pieces]
+    entries = [nested(1, text.encode()) + struct.pack("<BfBB", 21, score, 24, kind) for text, score, kind in pieces]
     has_bytes = any(kind == BYTE for *_, kind in pieces)
     options = nested(2, bytes([24, algorithm, 0x98, 2, has_bytes])) + nested(3, bytes([32, collapses_spaces]))
     path.write_bytes(b"".join(nested(1, entry) for entry in entries) + options)
@@ -59,8 +59,9 @@ def test_hand_written_models(tmp_path, algorithm, byte_fallback):
     random = Random(algorithm)
     texts = sorted({*"ab▁", *("".join(random.choices("ab▁", k=random.randint(2, 5))) for _ in range(60))})
     # Merges get few distinct scores, so that many tie.
-    pieces = [(text, -random.randint(1, 6) if algorithm == BPE else -random.randint(1, 999) / 64, NORMAL) for text in texts]
-    pieces += [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL)] + [(f"<0x{i:02X}>", 0, BYTE) for i in range(256 * byte_fallback)]
+    pieces = [(text, -random.randint(1, 6 if algorithm == BPE else 999) / 64, NORMAL) for text in texts]
+    pieces += [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL)]
+    pieces += [(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256 * byte_fallback)]
     path = write_model(tmp_path / "model", pieces, algorithm, collapses_spaces=not byte_fallback)
     inputs = ["".join(random.choices("aaabbb  é?", k=random.randrange(30))) for _ in range(500)]
     library, model = SentencePieceProcessor(model_file=path), PieceModel.read(path)

@@ -29,10 +29,10 @@ PLANTED = {
 
 
 def write_corpus(folder, texts: dict) -> str:
-    ids, unknown = pa.array(texts, pa.int64()), pa.nulls(len(texts), pa.string())
-    lengths = pa.array([text and len(text) or 0 for text in texts.values()], pa.int64())
+    ids, whole = pa.array(texts, pa.int64()), pa.array(texts.values(), pa.string())
+    lengths = pa.array([len(text or "") for text in texts.values()], pa.int64())
     tables = {
-        "documents": {"doc_id": ids, "text": pa.array(texts.values(), pa.string()), "lang": unknown, "n_chars": lengths},
+        "documents": {"doc_id": ids, "text": whole, "lang": pa.nulls(len(texts), pa.string()), "n_chars": lengths},
         "labels": {"doc_id": [*CLEAN, *JUNK], "quality": [1] * len(CLEAN) + [0] * len(JUNK)},
         "benchmark": {"item_id": [1], "text": [ITEM]},
     }
@@ -50,8 +50,9 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
         before, docs = docs, materialize(stage(spark, docs, folder))
         assert docs.dtypes == before.dtypes
         gone.append({row.doc_id for row in before.select("doc_id").exceptAll(docs.select("doc_id")).collect()})
-    assert gone == [set(JUNK), {102}, {105}, {106}]
+    assert gone == [set(JUNK), {102}, {1, 105}, {106}]
     left = {row.doc_id: row for row in docs.collect()}
+    assert {doc: left[doc].text for doc in CLEAN} == CLEAN
     assert [FOOTER in left[doc].text for doc in (100, 101, 103)] == [False, False, True]
     assert all(row.n_chars == len(row.text) and row.score == "mine" for row in left.values())
 

@@ -13,7 +13,7 @@ from wattmill.llm.urls import judge_urls, resolve, url_rules
 
 
 def pages_of(spark, pages):
-    return spark.createDataFrame([(i, *page) for i, page in enumerate(pages)], "page_id bigint, url string, html string")
+    return spark.createDataFrame([(i, *page) for i, page in enumerate(pages)], "page_id long, url string, html string")
 
 
 def test_the_longest_rule_decides(spark):
@@ -29,11 +29,11 @@ def test_the_longest_rule_decides(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    pages = pages_of(spark, [(url, None) for url in cases]).selectExpr("*", "1 rule", "2 HOST", "3 _salt", "4 page")
+    pages = pages_of(spark, [(url, None) for url in cases]).selectExpr("*", "1 rule", "2 HOST", "3 __salt", "4 page")
     rows = in_order(judge_urls(pages.union(pages), url_rules(spark, ALLOWED_URLS, BLOCKED_URLS)), "page_id")
     assert [(row.host, row.path, row.rule, row.verdict) for row in rows[::2]] == list(cases.values())
     assert rows[::2] == rows[1::2]
-    assert {(row._salt, row.page) for row in rows} == {(3, 4)}
+    assert {(row["__salt"], row.page) for row in rows} == {(3, 4)}
 
 
 def test_blocks_spread_to_aliases_unless_a_rule_allows_them(spark):
@@ -51,7 +51,7 @@ def test_blocks_spread_to_aliases_unless_a_rule_allows_them(spark):
         ("http://long.example.org/", "<p>text " * 200_000 + blocked, "block"),
         (None, blocked, "allow"),
     ]
-    hops = [("http://short.example.org/x", "http://gone.example.org"), ("http://gone.example.org/", cases[2][0]), (None, None)]
+    hops = [(cases[4][0], "http://gone.example.org"), ("http://gone.example.org/", cases[2][0]), (None, None)]
     redirects = spark.createDataFrame(hops, "url string, target string")
     rules = url_rules(spark, ALLOWED_URLS, BLOCKED_URLS)
     rows = in_order(judge_urls(pages_of(spark, [case[:2] for case in cases]), rules, redirects), "page_id")
@@ -61,7 +61,7 @@ def test_blocks_spread_to_aliases_unless_a_rule_allows_them(spark):
 
 def test_targets_resolve_as_in_a_browser(spark):
     base = "http://example.org/a/b/c?q=1"
-    targets = ["d", "./d/", "../d?x=../y", "../../../../d", "/d/../e", "..", ".", "?p=2", "//example.net/x", "ftp://x/y"]
+    targets = ["d", "./d/", "../d?x=../y", "../../../../d", "/d/../e", "..", ".", "?p=2", "//a.example/x", "ftp://x/y"]
     resolved = spark.range(1).select(*(resolve(F.lit(base), F.lit(target)) for target in targets)).first()
     assert list(resolved) == [urljoin(base, target) for target in targets]
 

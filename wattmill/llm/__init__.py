@@ -5,8 +5,9 @@ Every operator returns the rows that it was given, with its result columns added
 - Other columns pass through. One that has the name of a result column is replaced.
 - A null text counts as an empty one, and an empty table gives an empty result.
 - Texts are processed whole. A task holds a block of about two megabytes of text, or one longer text.
-- Ids are integers that identify a document. Repeated rows are one document, and each gets its result.
-  A row without an id is compared with nothing and comes back untouched.
+- Ids are integers that identify a document. Repeated rows are one document, and each gets its result. Should
+  different texts share an id, what was found for the id is applied to each as far as it fits.
+- A row without an id is compared with nothing and comes back untouched.
 """
 
 import sys

@@ -71,7 +71,7 @@ def group_near_duplicates(
 
 @settled
 def _components(texts: DataFrame, join: _Join, chunk_bytes: int) -> DataFrame:
-    sets = materialize(_with_originals(texts, join))
+    sets = materialize(_with_originals(texts, join, chunk_bytes))
     members = materialize(_circle_members(texts, sets, join, chunk_bytes))
     components = connected_components(_links(_single_chunks(members), join))
     pairs_of_chunks = _pairs_of_chunks(members, components, chunk_bytes)
@@ -81,10 +81,14 @@ def _components(texts: DataFrame, join: _Join, chunk_bytes: int) -> DataFrame:
     return grouped.select("doc_id", "n_shingles", F.coalesce("component", "original").alias("component_id"))
 
 
-def _with_originals(texts: DataFrame, join: _Join) -> DataFrame:
-    """Each document that has shingles, with the first one that has the same set and stands in for it."""
+def _with_originals(texts: DataFrame, join: _Join, chunk_bytes: int) -> DataFrame:
+    """Each document that has shingles, with the first one that has the same set and stands in for it.
+
+    Its ``size`` is the room it takes in a chunk: at most half, as a long text would otherwise call for empty chunks.
+    """
     digested = with_computed(texts, join.digest, "n_shingles bigint, high bigint, low bigint", text=F.col("text"))
-    facts = F.struct("n_shingles", "high", "low", (F.octet_length("text") + _MEMBER_BYTES).alias("size"))
+    size = F.least(F.octet_length("text") + _MEMBER_BYTES, F.lit(chunk_bytes // 2))
+    facts = F.struct("n_shingles", "high", "low", size.alias("size"))
     sets = digested.where("n_shingles > 0").select("doc_id", facts.alias("facts"))
     sets = materialize(sets.groupBy("doc_id").agg(F.max("facts").alias("facts")).select("doc_id", "facts.*"))
     originals = sets.groupBy("high", "low").agg(F.min("doc_id").alias("original"))

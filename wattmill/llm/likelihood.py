@@ -95,7 +95,7 @@ def score_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add ``n_tokens``, ``log_likelihood`` (summed over all words) and ``perplexity``, which is lower for usual text.
 
     Garbled text has a high perplexity and repetitive text a very low one, so a filter should cut both ends. A text that
-    is null or has no words has a log-likelihood of 0 and a null perplexity. Equal texts score alike to single precision.
+    is null or has no words has a log-likelihood of 0 and a null perplexity. Scores have single precision.
     """
 
     def score(block: pa.RecordBatch) -> Columns:

@@ -122,3 +122,17 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents"), min_bytes=200, keep_first=False)
     n_spans = F.size("removed_spans").cast("long").alias("n_spans")
     return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+QUERIES = (
+    embedding_dedup,
+    jaccard_join,
+    likelihood_scores,
+    quality_scores,
+    decontamination,
+    url_verdicts,
+    substring_dedup,
+    sentencepiece_tokens,
+    line_dedup,
+    suffix_array_dedup,
+)

@@ -5,7 +5,8 @@ WITH RECURSIVE words AS (
     FROM documents
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id,
-           unnest(list_transform(range(1, greatest(len(w) - 2, 2)), lambda i: array_to_string(w[i:i + 3], ' '))) AS shingle
+           unnest(list_transform(range(1, greatest(len(w) - 2, 2)), lambda i: array_to_string(w[i:i + 3], ' ')))
+               AS shingle
     FROM words
     WHERE len(w) > 0
 ), sizes AS MATERIALIZED (
