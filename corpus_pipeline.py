@@ -22,20 +22,14 @@ from wattmill.workspace import materialize
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """What an operator reads, with the whole row set aside in ``doc``, where no result column can replace any of it."""
-    return docs.select("doc_id", "text", F.struct(*(F.col(_quoted(name)) for name in _others(docs))).alias("doc"))
+    """What an operator reads, with all else set aside in ``doc``, where no result column can replace it."""
+    return docs.selectExpr("doc_id", "text", "struct(* EXCEPT (text)) AS doc")
 
 
 def _unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    return rows.select("text", "doc.*").select(*map(_quoted, docs.columns))
-
-
-def _others(docs: DataFrame) -> list[str]:
-    return [name for name in docs.columns if name != "text"]
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    """The columns of ``docs`` again, in their order."""
+    columns = rows.select("text", "doc.*")
+    return columns.select(["`" + name.replace("`", "``") + "`" for name in docs.columns])
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +47,9 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents linked by sharing 80% of their five-word shingles."""
-    return _unpacked(group_near_duplicates(_packed(docs), shingle_words=5, threshold=0.8).where("kept"), docs)
+    """Keep the first of each group of documents linked by sharing 80% of their five-word shingles, as a single row."""
+    kept = group_near_duplicates(_packed(docs), shingle_words=5, threshold=0.8).where("kept")
+    return _unpacked(kept.dropDuplicates(["doc_id", "text"]), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
