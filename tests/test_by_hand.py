@@ -63,7 +63,7 @@ def test_reactive_energy_beyond_the_floor(spark):
 def test_savings_are_measured_against_the_fitted_line(spark):
     baseline = [(1, date(2018, 1, day), 100.0 + 10 * day, float(day)) for day in range(1, 6)]
     later = [(1, date(2018, 2, 1), 110.0, 2.0), (1, date(2018, 2, 1), 125.0, 3.0), (1, date(2018, 2, 2), 104.0, 0.0)]
-    points = spark.createDataFrame(baseline + later, "meter_id long, shift_day date, shift_kwh double, total_tonnes double")
+    points = spark.createDataFrame(baseline + later, ["meter_id", "shift_day", "shift_kwh", "total_tonnes"])
     days = [day[2:] for day in values(production.cumulative_savings(points, date(2018, 1, 31)))]
     assert days == [pytest.approx((235, 250, 15, 15)), pytest.approx((104, 100, -4, 11))]
 

@@ -187,7 +187,7 @@ def test_the_command_line_measures_a_stored_table(spark, loaded, tmp_path, monke
 
 def test_the_command_line_takes_dates_and_rules(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    rows = [(time, usage, 93.0, 0.0, "a", "b", "c") for time, usage in [("3/5/2024 7:00", 30.0), ("9/4/2024 7:00", 10.0)]]
+    rows = [(f"{day}/2024 7:00", usage, 93.0, 0.0, "a", "b", "c") for day, usage in [("3/5", 30.0), ("9/4", 10.0)]]
     spark.createDataFrame(rows, HEADER.split(",")).coalesce(1).write.json(f"{tmp_path}/export")
     cli.main(f"import {tmp_path}/export {tmp_path}/table --format json".split())
     command = f"validate {tmp_path}/table --day 2024-05-03 --output {tmp_path}/out --rule power_factor_floor=95"

@@ -123,7 +123,7 @@ def test_a_meter_on_another_cadence_is_forecast_at_its_own(spark):
 
 def test_the_forecast_learns_from_all_history(spark):
     # The only weekend that the meter ever reported lies three months back.
-    days = {datetime(2018, 1, 6): 5.0, datetime(2018, 1, 7): 5.0, **{datetime(2018, 4, day): 10.0 for day in range(2, 7)}}
+    days = {datetime(2018, 1, day): 5.0 for day in (6, 7)} | {datetime(2018, 4, day): 10.0 for day in range(2, 7)}
     forecasts = forecast_demand(readings(spark, [reading(*day) for day in days.items()]), origin=date(2018, 4, 6))
     assert values(forecasts, "forecast_kwh") == [5] * 2 + [10] * 5
 

@@ -171,7 +171,8 @@ def test_a_month_old_parquet_file_is_counted_once(spark, tmp_path):
 def test_month_old_and_empty_exports_are_handled_once(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    for name, age, text in [("new", 0, f"{awkward.HEADER}\n,1"), ("old", 30, f"{awkward.HEADER}\n,2"), ("empty", 0, "")]:
+    files = [("new", 0, f"{awkward.HEADER}\n,1"), ("old", 30, f"{awkward.HEADER}\n,2"), ("empty", 0, "")]
+    for name, age, text in files:
         (inbox / f"{name}.csv").write_text(text)
         backdate(inbox / f"{name}.csv", age)
         job = ExportIngest(spark, str(tmp_path))

@@ -28,7 +28,7 @@ def forecast_demand(
     that effect removed. A meter that has not seen both kinds of day borrows the typical ratio of all
     meters, and a new one, whose first days are partial, is expected to report at least every interval.
     """
-    history = having(in_period(readings, Period(date.min, origin)), "usage_kwh")
+    history = having(readings.where(F.to_date("reading_ts") <= origin), "usage_kwh")
     full_day = F.greatest(F.col("total_kwh") / F.col("readings") * F.col("usual_readings"), F.lit(0.0))
     weekend, meter = clock.is_weekend("reading_day"), Window.partitionBy("meter_id")
     own_ratio = ratio(F.median(F.when(weekend, full_day)).over(meter), F.median(F.when(~weekend, full_day)).over(meter))

@@ -22,7 +22,7 @@ _SELECTION = ["meter_id", "shown_day", "selection"]
 _WHOLE_DAY = 0
 
 # The measures that are zero, and not blank, where nothing is selected.
-_COUNTING = ("readings", "monitored_hours", "hours_off_target", "inefficiency_co2", "readings_above_limit", "meter_days")
+_COUNTING = ("readings", "monitored_hours", "hours_off_target", "inefficiency_co2", "readings_above_limit")
 
 
 def formulas(rules: Rules = DEFAULT_RULES, one_meter_day: bool = False) -> dict[str, str]:
@@ -107,7 +107,7 @@ def measure_differences(
 
 
 def audit_stored(daily: DataFrame, cube: DataFrame, fact: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """For each measure of the stored daily table and cube, how many values were ``compared``, and the ``differences``."""
+    """For each measure of the stored daily table and cube, the values ``compared`` and the ``differences``."""
     fact = timed(fact).selectExpr("*", "date(reading_ts) AS day").drop("reading_day", "month_start")
     fact = fact.withColumns({"reading_day": F.col("day"), "month_start": F.trunc("day", "month")})
     meter_day, slicers = ["meter_id", "reading_day"], ["plant_id", "month_start", "shift_name", "load_type"]

@@ -26,8 +26,8 @@ checked AS (
                     WHERE measured.meter_id = shown.meter_id
                       AND measured.shift_name IS NOT DISTINCT FROM shown.shift_name
                       AND shown_day - measured.reading_day BETWEEN 0 AND 6)
-                WHEN shown.measure IN ('monitored_hours', 'hours_off_target', 'inefficiency_co2', 'readings_above_limit')
-                    THEN coalesce(amount, 0)
+                WHEN shown.measure IN ('monitored_hours', 'hours_off_target', 'inefficiency_co2',
+                    'readings_above_limit') THEN coalesce(amount, 0)
                 ELSE amount END AS fact_value
     FROM dashboard_values shown
     LEFT JOIN amounts ON amounts.meter_id = shown.meter_id AND amounts.reading_day = shown_day

@@ -12,9 +12,11 @@ defects AS (
     UNION ALL
     SELECT file_id, 1, 1, 'header' FROM headers WHERE NOT is_whole
     UNION ALL
-    SELECT file_id, line_number, 2, 'surplus_fields' FROM csv_lines JOIN headers USING (file_id) WHERE len(fields) > width
+    SELECT file_id, line_number, 2, 'surplus_fields' FROM csv_lines JOIN headers USING (file_id)
+    WHERE len(fields) > width
     UNION ALL
-    SELECT file_id, line_number, 3, 'unreadable_time' FROM read_cells WHERE NOT missing AND name = 'date' AND as_time IS NULL
+    SELECT file_id, line_number, 3, 'unreadable_time' FROM read_cells
+    WHERE NOT missing AND name = 'date' AND as_time IS NULL
     UNION ALL
     SELECT file_id, line_number, 4, 'unreadable_number' FROM read_cells
     WHERE NOT missing AND name IN ('usage_kwh', 'lagging_current_power_factor', 'co2tco2') AND as_number IS NULL

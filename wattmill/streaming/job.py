@@ -71,7 +71,7 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
     def files_of(self, number: int) -> DataFrame:
-        """The ``path`` of every file in a batch of a single file stream, from the checkpoint: also those without rows."""
+        """The ``path`` of each file in a batch of a single file stream, even one without rows."""
         log = f"{self.folder}/checkpoint/sources/0"
         name = str(number) if Folder(self.spark, log).has(str(number)) else f"{number}.compact"
         entries = self.spark.read.schema("path string, batchId long").json(f"{log}/{name}")
