@@ -107,6 +107,15 @@ def test_merges_can_stop_repeat_and_come_in_any_order(spark, awkward_dir, tmp_pa
     )
 
 
+def test_a_merge_after_appended_batches_leaves_only_current_readings(spark, awkward_dir, tmp_path):
+    feed, current = read_table(spark, awkward_dir, "meter_feed"), CurrentReadings(spark, str(tmp_path))
+    current.add(feed.where("meter_id <> 1 AND day(arrived_at) = 1"), 0)
+    current.add(feed.where("meter_id <> 1 AND day(arrived_at) > 1"), 1)
+    current.merge(feed.where("meter_id = 1"))
+    columns = ["meter_id", "reading_ts", "source_id AS record_id", "arrived_at", *NUMBER_COLUMNS]
+    assert_matches_sql(current.readings.current().selectExpr(*columns), SQL["stream_feed_upsert"], awkward_dir)
+
+
 def test_daily_totals_mend_a_stop_between_their_two_tables(spark, awkward_dir, tmp_path, stop_at):
     readings = read_readings(spark, awkward_dir)
     DailyTotals(spark, str(tmp_path)).apply_loads(readings, through=date(2018, 1, 1))

@@ -105,12 +105,16 @@ class StoredTable:
         return {piece.partition for piece in self._pieces if batch is None or piece.batch == batch}
 
     def read(self, partitions: Collection[date | None] | None = None, before_batch: int | None = None) -> DataFrame:
-        """The current rows, perhaps only those of some partitions or of earlier batches."""
+        """The stored rows, perhaps only those of some partitions or of earlier batches."""
         pieces = [piece for piece in self._pieces if partitions is None or piece.partition in partitions]
         if before_batch is not None:
             pieces = [piece for piece in pieces if piece.batch is None or piece.batch < before_batch]
         return self._scan(pieces)
 
+    def current(self, partitions: Collection[date | None] | None = None) -> DataFrame:
+        """The rows that count, from which a rewrite starts. Here those are all; a ``RevisedTable`` has others too."""
+        return self.read(partitions)
+
     def read_groups(self, groups: DataFrame, before_batch: int | None = None) -> DataFrame:
         """The rows that match a row of ``groups``, which holds keys and the partition column, and is materialized.
 
@@ -151,7 +155,7 @@ class StoredTable:
             return self.replace(combine(changes), **notes)
         changes = materialize(changes)
         touched = distinct_days(changes, self.partition_by)
-        changed, others = _matching(self.read(touched), changes.select(*keys))
+        changed, others = _matching(self.current(touched), changes.select(*keys))
         return self.replace_partitions(others.unionByName(combine(changed.unionByName(changes))), touched, **notes)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame, **notes) -> StoredTable:
@@ -162,14 +166,14 @@ class StoredTable:
         if not self.exists:
             return self.replace(rows, **notes)
         touched = distinct_days(groups, self.partition_by)
-        _, others = _matching(self.read(touched), groups)
+        _, others = _matching(self.current(touched), groups)
         return self.replace_partitions(others.unionByName(rows), touched, **notes)
 
     def compact(self) -> str:
         """Bring the table into a single plain Parquet folder, unless it is one, and return that folder."""
         writes = {piece.write for piece in self._pieces}
         if len(writes) != 1 or len(self._pieces) != len(self._written(*writes)):
-            write = self._write_folder(self.read())
+            write = self._write_folder(self.current())
             self._commit(self.read(), self._written(write), self.notes)
             return self._folder(write)
         return self._folder(*writes)
