@@ -203,3 +203,4 @@ def test_the_command_line_loads_into_the_database_that_the_environment_names(spa
     cli.main(["load", source, str(tmp_path), "--to-database"])
     stored = read_database_table(spark, database, "fact_energy_raw", "nsm")
     assert values(stored, "date", "nsm")[-1] == (datetime(2018, 1, 1, 1, 30), 5400)
+    assert read_database_table(spark, database, "dim_shift", "time_key").count() == 1440

@@ -18,7 +18,7 @@ from wattmill.operators.dashboard import DEFAULT_DATES, ValidationDates, validat
 from wattmill.operators.summaries import summarize
 from wattmill.plans.catalog import named_queries
 from wattmill.session import build_session
-from wattmill.sources.database import Database, check_connection, replace_table
+from wattmill.sources.database import Database, check_connection
 from wattmill.sources.stored import StoredTable
 from wattmill.streaming.ingest import ExportIngest, watch_exports
 
@@ -54,7 +54,7 @@ def _load(options: Namespace) -> None:
     if not loaded.table.partitions():
         raise SystemExit(f"{options.source} has no loadable readings")
     if database:
-        replace_table(load.as_exported(loaded.table.read()), database, publish.FACT_TABLE)
+        publish.copy_star(loaded.table.read(), database)
 
 
 def _import(options: Namespace) -> None:
@@ -145,9 +145,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("data_dir")
     loading = command(_load, "source", "table")
     loading.add_argument("--strict", action="store_true", help="change nothing if any file is not sound")
-    loading.add_argument(
-        "--to-database", action="store_true", help="also replace the table in the database that the environment names"
-    )
+    loading.add_argument("--to-database", action="store_true", help="also copy readings and dimensions to the database")
     command(_import, "source", "table").add_argument("--format", default="parquet")
     command(_append, "source", "folder")
     command(_watch, "source", "folder").add_argument(
