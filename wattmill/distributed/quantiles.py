@@ -52,12 +52,13 @@ def summaries(rows: DataFrame, keys: Sequence[str], value: Column, shares: Mappi
     The second tells apart only the values inside a bracket, and merely counts those between. Nulls weigh nothing, but
     a group that has only nulls keeps its row.
     """
-    values = rows.select(F.struct(*keys).alias("key"), value.alias("value"))
+    values = rows.select(*keys, F.struct(*keys).alias("key"), value.alias("value"))
     edges = [min(max(share + side * _MARGIN, 0.0), 1.0) for share in sorted(shares.values()) for side in (-1, 1)]
     # In a small group, the margin would not reach from a quantile's place to the values on both sides of it.
     brackets = F.when(F.count("value") > _ACCURACY, F.percentile_approx("value", edges, _ACCURACY))
     moments = materialize(
-        values.groupBy("key").agg(
+        values.groupBy(*keys).agg(
+            F.struct(*keys).alias("key"),
             F.count("value").alias("value_count"),
             F.avg("value").alias("mean_value"),
             F.stddev_samp("value").alias("std_value"),

@@ -26,8 +26,8 @@ def start_table(readings: DataFrame, target: str) -> StoredTable:
 def as_stored(lines: DataFrame, table: StoredTable) -> DataFrame:
     """Data lines in the columns of such a table. They were received when their file was delivered, and have no id."""
     rows = with_reading_day(lines).withColumnsRenamed({"file_id": "source_file_id", "delivered_at": "received_at"})
-    stored = table.read().dtypes
-    return rows.select([name if name in rows.columns else F.lit(None).cast(kind).alias(name) for name, kind in stored])
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in table.schema if field.name not in rows.columns}
+    return rows.withColumns(absent).select(table.schema.names)
 
 
 @discarding_scratch()

@@ -100,6 +100,13 @@ class StoredTable:
     def exists(self) -> bool:
         return self.version > 0
 
+    @property
+    def schema(self) -> StructType:
+        """The table's columns. Unlike ``read``, this lists no files."""
+        if not self.exists:
+            raise FileNotFoundError(f"no table has been stored at {self.path}")
+        return StructType.fromJson(self._schema)
+
     def partitions(self, batch: int | None = None) -> set[date | None]:
         """The partitions that hold rows, or rows of that batch."""
         return {piece.partition for piece in self._pieces if batch is None or piece.batch == batch}
@@ -193,9 +200,7 @@ class StoredTable:
         return f"{self.path}/data/{_WRITE}{write}/{folder}".rstrip("/")
 
     def _scan(self, pieces: Sequence[Piece]) -> DataFrame:
-        if not self.exists:
-            raise FileNotFoundError(f"no table has been stored at {self.path}")
-        schema = StructType.fromJson(self._schema)
+        schema = self.schema
         if not pieces:
             return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
@@ -218,7 +223,7 @@ class StoredTable:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         if self.exists:
-            stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(self._schema)}
+            stored = {field.name: field.dataType.simpleString() for field in self.schema}
             if dict(rows.dtypes) != stored:
                 raise ValueError(f"{self.path} has the columns {stored}, not {dict(rows.dtypes)}")
         return rows
