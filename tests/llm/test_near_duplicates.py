@@ -14,6 +14,7 @@ from wattmill.distributed.skew import HOT_GROUP_ROWS
 from wattmill.llm.components import connected_components
 from wattmill.llm.embeddings import HashTables, group_similar_vectors
 from wattmill.llm.jaccard import group_near_duplicates, parity_sketches
+from wattmill.llm.tiles import in_tiles
 
 
 def test_components_of_long_chains_and_a_hub(spark, configure):
@@ -26,6 +27,13 @@ def test_components_of_long_chains_and_a_hub(spark, configure):
     assert sorted(found) == [(node, label) for node, label in enumerate(expected) if label != node]
 
 
+def test_a_huge_component_meets_the_others_but_not_itself(spark):
+    members = spark.range(5000).selectExpr("id AS doc_id", "0 AS circle", "least(id, 30) AS component", "1 AS size")
+    tiles = [set(row[1]) for row in in_tiles(members, 20).groupBy("tile").agg({"doc_id": "collect_list"}).collect()]
+    assert max(map(len, tiles)) < 4 * 20 and sum(map(len, tiles)) < 4 * 5000
+    assert all(len(set().union(*(tile for tile in tiles if doc in tile))) == 5000 for doc in range(30))
+
+
 def texts_around_the_threshold() -> list[str | None]:
     random = Random(3)
     texts = [None, "", " ", " ", "One", "oNE ", "one two", "É", "é", "a a a a a a a a", "a a a a a"]

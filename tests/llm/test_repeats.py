@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, in_order, prose
+from tests.test_retries import failing_once
 from wattmill.distributed.skew import BROADCAST_BYTES, HOT_GROUP_ROWS
 from wattmill.llm.lines import remove_common_lines, suspected_lines
 from wattmill.llm.substrings import level_lengths, remove_repeated_passages
@@ -41,6 +42,13 @@ def test_later_copies_of_word_windows_go(spark, many_slices, window, first_windo
         assert row.n_removed or row.kept_text == (row.text or "")
 
 
+def test_lost_tasks_change_nothing(spark):
+    texts = repetitive_texts()
+    expected = brute_force.kept_symbols([tuple(brute_force.words_of(text)) for text in texts], 8, keep_first=True)
+    rows = in_order(remove_repeated_passages(failing_once(documents(spark, texts)), window=8))
+    assert [brute_force.words_of(row.kept_text) for row in rows] == expected
+
+
 def test_doubling_stops_when_nothing_survives(spark):
     texts = [prose(Random(seed), 50) for seed in range(5)]
     assert [row.kept_text for row in in_order(remove_repeated_passages(documents(spark, texts)))] == texts

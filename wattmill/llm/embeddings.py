@@ -6,6 +6,9 @@ several Gaussian directions and cuts each line into cells; close vectors are lik
 Only the tables' keys are shuffled at first. Vectors that share one then meet in a *circle*, named after the first
 vector with that key, so each travels a few times and not once for each table. There the cosines are computed exactly,
 chunk against chunk, and only counts and spanning links leave the task.
+
+Vectors within half the linking angle of one *pivot* all link with each other, by the triangle inequality. Such a *core*
+is counted and not compared, so a huge group of near copies costs no more than its size.
 """
 
 from __future__ import annotations
@@ -20,15 +23,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.distributed.skew import join_lookup
-from wattmill.llm.arrays import enumerate_groups, flatten, mix
-from wattmill.llm.blocks import Columns, map_groups, settled, with_findings
+from wattmill.llm.arrays import enumerate_groups, flatten, lists, mix, run_offsets
+from wattmill.llm.blocks import Columns, map_groups, settled, with_computed, with_findings
 from wattmill.llm.census import TOTALS, Marks, shared_marks, with_totals
 from wattmill.llm.components import connected_components
+from wattmill.llm.tiles import in_tiles
 from wattmill.workspace import materialize
 
 # Cells of this many times the linking distance need the fewest tables for a given selectivity.
 _CELL_WIDTH = 6
 _STRANGERS_PER_VECTOR = 4
+_ROUNDING = 1e-9
 
 
 def group_similar_vectors(
@@ -131,53 +136,72 @@ def _linked_vectors(
     distinct = materialize(usable.groupBy("digest").agg(*first_copy, F.count("*").alias("copies")))
     size = distinct.count()
     tables = HashTables.sized_for(size, threshold, recall, unrelated_cosine, seed)
-    tiles = _tiles(distinct, size, tables, chunk_vectors)
+    members = materialize(_with_cores(distinct, _circles(distinct, size, tables), threshold))
+    seats = members.drop("digest").withColumnRenamed("core", "component")
+    seats = seats.withColumn("size", F.lit(1)).withColumn("circle", F.explode("circles"))
+    tiles = in_tiles(seats, chunk_vectors).withColumn("length", F.size("embedding"))
     schema = "doc_id bigint, parent bigint, n_links bigint"
-    links = materialize(map_groups(tiles, ["circle", "tile"], lambda tile: _compare(tile, threshold), schema))
-
-    components = connected_components(links.select("doc_id", "parent")).withColumnRenamed("node", "doc_id")
-    counts = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
-    results = distinct.join(counts, "doc_id", "left").join(components, "doc_id", "left").select(
-        "digest",
-        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "doc_id").alias("component_id"),
+    links = materialize(map_groups(tiles, ["circle", "tile", "length"], lambda tile: _compare(tile, threshold), schema))
+
+    components = connected_components(links.select("doc_id", "parent").union(members.select("doc_id", "core")))
+    cores = members.groupBy("core").agg(F.sum("copies").alias("core_size"))
+    results = (
+        join_lookup(members.select("doc_id", "digest", "core"), cores, ["core"], small=False)
+        .join(links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links")), "doc_id", "left")
+        .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select(
+            "digest",
+            (F.coalesce("n_links", F.lit(0)) + F.col("core_size") - 1).alias("n_links"),
+            F.coalesce("component", "doc_id").alias("component_id"),
+        )
     )
     linked = join_lookup(usable.select("doc_id", "digest"), results.where("n_links > 0"), ["digest"], small=False)
     return linked.drop("digest")
 
 
-def _tiles(distinct: DataFrame, size: int, tables: HashTables, chunk_vectors: int) -> DataFrame:
-    """Each vector once for each ``tile``, a pair of chunks of a circle, that it is in; with all its ``circles``."""
+def _circles(distinct: DataFrame, size: int, tables: HashTables) -> DataFrame:
+    """The ``circles`` of each vector that shares a key, and as its ``pivot`` the one in which it shares the most."""
 
-    def circles_of(marks: Marks) -> Columns:
+    def conclude(marks: Marks) -> Columns:
         marks = with_totals(marks)
-        seats = pa.table({"doc_id": marks["doc_id"], "circle": marks["first_doc"]})
-        seats = seats.group_by(seats.column_names, use_threads=False).aggregate([])
-        return {name: seats[name].to_numpy() for name in seats.column_names}
+        order = np.lexsort([marks["first_doc"], marks["doc_id"]])
+        seats = run_offsets(marks["doc_id"][order], marks["first_doc"][order])
+        doc_id, circle = marks["doc_id"][order[seats[:-1]]], marks["first_doc"][order[seats[:-1]]]
+        circle, offsets = circle[np.lexsort([-np.diff(seats), doc_id])], run_offsets(doc_id)
+        return {"doc_id": doc_id[offsets[:-1]], "pivot": circle[offsets[:-1]], "circles": lists(circle, offsets)}
 
     rows = distinct.select("doc_id", "embedding", (8 * (F.size("embedding") + tables.tables)).alias("weight"))
-    answer, schema = ["doc_id", *TOTALS], "doc_id bigint, circle bigint"
-    seats = materialize(shared_marks(rows, tables.mark, {}, size * tables.tables, answer, circles_of, schema))
-    chunks = seats.groupBy("circle").agg(F.ceil(F.count("*") / chunk_vectors).alias("chunks"))
-    seats = join_lookup(seats, chunks, ["circle"], small=False)
-    seats = seats.groupBy("doc_id").agg(F.collect_list(F.struct("circle", "chunks")).alias("seats"))
-    members = distinct.join(seats, "doc_id").select(
-        "doc_id", "embedding", "copies", F.col("seats.circle").alias("circles"), F.inline("seats")
-    )
-    members = members.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.col("chunks")))
-    members = members.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    tile = F.array(F.size("embedding"), F.least("chunk", "partner"), F.greatest("chunk", "partner"))
-    return members.withColumn("tile", tile)
+    answer, schema = ["doc_id", *TOTALS], "doc_id bigint, pivot bigint, circles array<bigint>"
+    return materialize(shared_marks(rows, tables.mark, {}, size * tables.tables, answer, conclude, schema))
+
+
+def _with_cores(distinct: DataFrame, circles: DataFrame, threshold: float) -> DataFrame:
+    """Each vector with its ``circles`` and its ``core``: its pivot if that is close enough, and otherwise itself."""
+    half_angle_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING
+
+    def choose(block: pa.RecordBatch) -> Columns:
+        is_close, lengths = np.zeros(len(block), bool), flatten(block["own"])[1]
+        for length in np.unique(lengths):
+            own, pivots = (_units(block[side].filter(lengths == length)) for side in ("own", "pivots"))
+            is_close[lengths == length] = (own * pivots).sum(axis=1) >= half_angle_cosine
+        return {"is_close": is_close}
+
+    pivots = distinct.selectExpr("doc_id AS pivot", "embedding AS pivots")
+    members = distinct.join(join_lookup(circles, pivots, ["pivot"], small=False), "doc_id", "left")
+    vectors = {"own": F.col("embedding"), "pivots": F.coalesce("pivots", "embedding")}
+    members = with_computed(members, choose, "is_close boolean", **vectors, weight=16 * F.size("embedding"))
+    core = F.coalesce(F.when(F.col("is_close"), F.col("pivot")), "doc_id")
+    return members.select(*distinct.columns, "circles", core.alias("core"))
 
 
 def _compare(tile: pa.RecordBatch, threshold: float) -> Columns:
-    """For each linked vector of a tile, the first one that it reaches there and the links that count here."""
+    """For each linked vector of a tile, the first one that it reaches there and its links to other cores."""
     tile = tile.sort_by("doc_id")
     rows = _scaled(tile["embedding"])
     products = rows @ rows.T
     linked = products / np.sqrt(np.outer(products.diagonal(), products.diagonal())) >= threshold
     linked &= tile["partner"].to_numpy()[:, None] == tile["chunk"].to_numpy()
-    np.fill_diagonal(linked, False)
+    linked &= tile["component"].to_numpy()[:, None] != tile["component"].to_numpy()
     involved = np.flatnonzero(linked.any(axis=1))
     if not len(involved):
         return dict.fromkeys(("doc_id", "parent", "n_links"), involved)

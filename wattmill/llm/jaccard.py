@@ -21,7 +21,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.distributed.skew import join_lookup
@@ -38,6 +38,7 @@ from wattmill.llm.blocks import (
 )
 from wattmill.llm.census import TOTALS, Marks, shared_marks, with_totals
 from wattmill.llm.components import connected_components
+from wattmill.llm.tiles import in_tiles, random_chunk
 from wattmill.llm.words import Words
 from wattmill.workspace import materialize
 
@@ -63,7 +64,7 @@ def group_near_duplicates(
     join = _Join(shingle_words, Fraction(threshold).limit_denominator(10**6))
     grouped = with_findings(docs, _components(identified_texts(docs), join, chunk_bytes))
     grouped = grouped.withColumns({
-        "n_shingles": F.coalesce("n_shingles", F.col("doc_id").cast("long") * 0),
+        "n_shingles": F.coalesce("n_shingles", F.when(F.isnotnull("doc_id"), 0)),
         "component_id": F.coalesce("component_id", "doc_id"),
     })
     return grouped.withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
@@ -74,9 +75,10 @@ def _components(texts: DataFrame, join: _Join, chunk_bytes: int) -> DataFrame:
     sets = materialize(_with_originals(texts, join, chunk_bytes))
     members = materialize(_circle_members(texts, sets, join, chunk_bytes))
     components = connected_components(_links(_single_chunks(members), join))
-    pairs_of_chunks = _pairs_of_chunks(members, components, chunk_bytes)
-    if pairs_of_chunks is not None:
-        components = connected_components(components.union(_links(pairs_of_chunks, join)))
+    in_large_circles = members.select("doc_id", "text", F.inline("circles")).where("chunks > 1")
+    if not in_large_circles.isEmpty():
+        further_links = _links(_pairs_of_chunks(in_large_circles, components, chunk_bytes), join)
+        components = connected_components(components.union(further_links))
     grouped = join_lookup(sets, components.withColumnRenamed("node", "original"), ["original"], "left", small=False)
     return grouped.select("doc_id", "n_shingles", F.coalesce("component", "original").alias("component_id"))
 
@@ -119,36 +121,18 @@ def _rarest(marks: Marks) -> Columns:
     return {"doc_id": doc_id[distinct], "circle": circle[distinct]}
 
 
-def _chunk(chunks: Column, deal: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id", "circle", deal), chunks)
-
-
 def _single_chunks(members: DataFrame) -> DataFrame:
     """Each circle in chunks that fit a task. A large one is dealt twice, which ties a dense group together."""
     seats = members.select("doc_id", "text", F.inline("circles"), F.col("doc_id").alias("component"))
     deals = seats.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least("chunks", F.lit(2)))))
-    return deals.withColumn("tile", F.array("deal", _chunk(F.col("chunks"), F.col("deal"))))
+    return deals.withColumn("tile", F.array("deal", random_chunk(F.col("chunks"), F.col("deal"))))
 
 
-def _pairs_of_chunks(members: DataFrame, components: DataFrame, chunk_bytes: int) -> DataFrame | None:
-    """What is left to compare in large circles: every two chunks, unless both hold only its main component."""
-    seats = members.select("doc_id", "text", F.inline("circles")).where("chunks > 1")
-    if seats.isEmpty():
-        return None
+def _pairs_of_chunks(seats: DataFrame, components: DataFrame, chunk_bytes: int) -> DataFrame:
+    """What is left to compare in large circles. A tile is searched as a whole, so no chunk needs one to itself."""
     seats = seats.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     seats = materialize(seats.withColumn("component", F.coalesce("component", "doc_id")))
-    sizes = seats.groupBy("circle", "component").agg(F.sum("size").alias("size"))
-    circles = sizes.groupBy("circle").agg(
-        F.max(F.struct("size", "component"))["component"].alias("main"),
-        F.ceil(F.max("size") / chunk_bytes).alias("main_chunks"),
-        F.ceil((F.sum("size") - F.max("size")) / chunk_bytes).alias("other_chunks"),
-    )
-    seats = join_lookup(seats, circles.where("other_chunks > 0"), ["circle"], small=False)
-    is_main, mains, others = F.col("component") == F.col("main"), F.col("main_chunks"), F.col("other_chunks")
-    chunk = F.when(is_main, others + _chunk(mains, F.lit(0))).otherwise(_chunk(others, F.lit(0)))
-    partners = F.sequence(F.lit(0), F.when(is_main, others).otherwise(others + mains) - 1)
-    paired = seats.withColumn("chunk", chunk).withColumn("partner", F.explode(partners)).where("chunk != partner")
-    return paired.withColumn("tile", F.sort_array(F.array("chunk", "partner")))
+    return in_tiles(seats, chunk_bytes).where("chunk != partner")
 
 
 def _links(tiles: DataFrame, join: _Join) -> DataFrame:
