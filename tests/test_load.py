@@ -126,6 +126,12 @@ def test_a_fingerprint_does_not_depend_on_the_splits(spark, source, configure):
     assert fingerprints(50) == fingerprints(2**20)
 
 
+def test_both_passes_see_the_same_splits(spark, source, configure):
+    lines = csv_files.read_lines(spark, f"{source}/dirty export.csv")
+    configure("spark.sql.files.maxPartitionBytes", 100)
+    assert values(lines, "line_number", "line") == list(enumerate(DIRTY.splitlines(), 1))
+
+
 def test_a_compressed_file_loads_like_a_plain_one(spark, tmp_path):
     (tmp_path / "plain.csv").write_text(DIRTY)
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(DIRTY.encode()))
@@ -162,7 +168,8 @@ def test_a_strict_load_stops_before_it_writes(spark, source, tmp_path):
 def test_folders_and_names_tell_whose_file_it_is(spark, tmp_path):
     (tmp_path / "plant_id=7").mkdir()
     (tmp_path / "plant_id=7" / "meter_id=5,file_id=12,delivered_at=20181104T001500.csv").write_text(HEADER)
-    assert values(csv_files.list_files(spark, str(tmp_path)))[0][:4] == (12, 5, 7, datetime(2018, 11, 4, 0, 15))
+    (file,) = values(csv_files.ExportFolder(spark, str(tmp_path)).files())
+    assert file[:4] == (12, 5, 7, datetime(2018, 11, 4, 0, 15))
 
 
 @pytest.mark.parametrize("stage", ["fact_energy_raw", "dim_time"])

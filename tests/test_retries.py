@@ -27,7 +27,7 @@ def test_stored_readings(spark, awkward_dir, tmp_path):
 
 def test_restored_files(spark, awkward_dir, tmp_path):
     files = read_table(spark, awkward_dir, "csv_exports")
-    restored = csv_files.list_files(spark, restore_exports(failing_once(files), str(tmp_path)))
+    restored = csv_files.ExportFolder(spark, restore_exports(failing_once(files), str(tmp_path))).files()
     assert values(restored.drop("file_name")) == values(files.drop("file_name", "csv_text"))
 
 

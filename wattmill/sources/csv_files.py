@@ -42,14 +42,10 @@ class ExportFolder:
 
     def lines(self, only: Column | None = None) -> DataFrame:
         """Their lines. ``only`` is a condition on the ``FILE_COLUMNS``; files that fail it are not opened."""
-        sides = self._scan, _listed_paths(self._scan)
+        scan, paths = self._scan, _listed_paths(self._scan)
         if only is not None:
-            sides = (_identified(side).where(only).select(side.columns) for side in sides)
-        return lines_of_splits(*sides)
-
-
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    return ExportFolder(spark, folder).files()
+            scan, paths = (_identified(side).where(only).select(side.columns) for side in (scan, paths))
+        return lines_of_splits(_with_fixed_splits(scan), paths)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +63,7 @@ def scan_splits(reader: DataFrameReader | DataStreamReader, folder: str) -> Data
 
 
 def lines_of_splits(scan: DataFrame, paths: DataFrame) -> DataFrame:
-    """The lines of a ``scan_splits`` that has not been shuffled yet, given the ``path`` of all its files.
+    """The lines of a ``scan_splits`` whose splits are fixed, as a stream batch's are, given each file's ``path``.
 
     A first pass sums up each split: how many lines it has, and which is its first with content. From
     that follow the header of each file and the number of each split's first line. Lines are joined
@@ -147,6 +143,12 @@ def _listed_paths(scan: DataFrame) -> DataFrame:
     return DataFrame(listed.toDF(), spark).toDF("path")
 
 
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """The same scan, planned once. Spark sizes splits by the cores at hand, and those can change between two passes."""
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
+
+
 def _identified(paths: DataFrame) -> DataFrame:
     return paths.withColumn("path", _plain_path("path")).select("*", *_identity())
 
