@@ -29,7 +29,6 @@ from wattmill.llm.arrays import changes, enumerate_groups, group_sums, mix, offs
 from wattmill.llm.blocks import (
     Columns,
     identified_texts,
-    map_blocks,
     map_groups,
     never_broadcast,
     settled,
