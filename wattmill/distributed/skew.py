@@ -47,8 +47,7 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), list(keys), how)
     key_hash = F.xxhash64(*keys)
     hottest = _hot_groups(rows, [key_hash]).orderBy(F.desc("count")).take(_SALTED_KEYS)
-    if not hottest:
-        return rows.join(lookup, list(keys), how)
+    # The salt stays even without hot keys. It gives each side a shuffle of its own, which adaptive execution can split.
     salts = F.when(key_hash.isin([row[0] for row in hottest]), shuffle_tasks(rows.sparkSession)).otherwise(1)
     repeated = lookup.withColumn("__salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     salted = rows.withColumn("__salt", F.spark_partition_id() % salts)
