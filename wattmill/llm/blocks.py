@@ -11,7 +11,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +24,7 @@ Columns = Mapping[str, Any]
 
 BLOCK_BYTES = 2 * 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 128
 _VALUES_PER_SLICE = 1024
 _FRUGAL_WITH_DISK = {
@@ -61,12 +62,23 @@ def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches into blocks whose ``weight`` adds up to about ``BLOCK_BYTES``. Rows are never split."""
     for batch in batches:
         weights = batch["weight"].fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
-        for first, last in pairwise(run_offsets(np.cumsum(weights) // BLOCK_BYTES)):
+        blocks = max(round(weights.sum() / BLOCK_BYTES), 1)
+        for first, last in pairwise(run_offsets((np.cumsum(weights) - weights) * blocks // max(weights.sum(), 1))):
             yield batch.slice(first, last - first)
+    # A worker outlives its task. Idle, it would otherwise keep the most memory that it ever needed.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _ask_for_small_batches(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own, have tasks fed about a block at a time, instead of 64 megabytes."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, BLOCK_BYTES)
 
 
 def weighed(rows: DataFrame) -> DataFrame:
     """Prepare rows for ``in_blocks``: unless they state a ``weight``, it is the size of their text."""
+    _ask_for_small_batches(rows.sparkSession)
     return rows if "weight" in rows.columns else rows.withColumn("weight", F.octet_length("text"))
 
 
@@ -101,6 +113,7 @@ def with_computed(
         for block in in_blocks(map(pa.RecordBatch.from_struct_array, columns)):
             yield as_batch(work(block)).to_struct_array()
 
+    _ask_for_small_batches(rows.sparkSession)
     if "weight" not in inputs:
         inputs["text"] = inputs["text"].cast("string")
         inputs["weight"] = F.octet_length(inputs["text"])
