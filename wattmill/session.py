@@ -21,6 +21,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # The JVM leaves larger generated methods uncompiled.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One batch of a stream generates more than the default of 100 classes, and would compile them all anew each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Nothing here adds artifacts to a session, and isolating them makes each stream compile its own classes.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Keep the state of streams, such as one row per meter, off the heap.
