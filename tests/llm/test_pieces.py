@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpora import documents, in_order
+from tests.rows import plan_of
 from wattmill.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED, PieceModel
 from wattmill.llm.pieces import Decoder, Encoder, decode_pieces, encode_pieces
 from wattmill.llm.queries import default_piece_model
@@ -82,6 +83,11 @@ def test_round_trip_through_spark(spark):
     assert [row.lossless for row in rows] == [True] * 4 + [False]
 
 
+def test_each_text_is_encoded_once_even_under_a_filter(spark):
+    encoded = encode_pieces(documents(spark, ["text"]), default_piece_model()).where("lossless AND n_tokens > 0")
+    assert plan_of(encoded).count(") ArrowEvalPython") == 1
+
+
 def test_odd_ids_decode(spark):
     rows = list(enumerate([None, [], [1, 264, 2], [None, -1, 10**12], [3 + 0xFF]]))
     decoded = decode_pieces(spark.createDataFrame(rows, "doc_id int, token_ids array<bigint>"), default_piece_model())

@@ -120,8 +120,8 @@ def with_computed(
     result = StructType.fromDDL(schema)
     computed = F.arrow_udf(compute, result)(F.struct(*(column.alias(name) for name, column in inputs.items())))
     spare = _spare_name(rows)
-    # Unpacking through a generator keeps Spark from copying the computation into later filters.
-    return rows.withColumn(spare, F.array(computed)).drop(*result.names).select("*", F.inline(spare)).drop(spare)
+    # A generator keeps Spark from copying the computation into later filters, and an outer one from inferring its own.
+    return rows.withColumn(spare, F.array(computed)).drop(*result.names).select("*", F.inline_outer(spare)).drop(spare)
 
 
 def with_rewritten(
