@@ -21,6 +21,7 @@ from wattmill.llm.arrays import enumerate_groups, group_sums, offsets_of
 from wattmill.llm.blocks import Columns, in_blocks, map_blocks, sum_over_partitions, weighed, with_computed
 from wattmill.llm.window_network import WindowNetwork
 from wattmill.llm.words import Words
+from wattmill.workspace import discarding_scratch, materialize
 
 _RARE = 0
 _BYTE_PAIRS = 256 * 256
@@ -121,19 +122,20 @@ def _byte_pairs(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.roll(second, 1) << 8 | second, offsets
 
 
+@discarding_scratch()
 def _frequent_words(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the most frequent words, and how often each token occurs. Every word is counted."""
 
     def count(block: pa.RecordBatch) -> Columns:
-        word, counts = np.unique(_words(block).hashes().view(np.int64), return_counts=True)
-        # The row without a word carries the total.
-        word = pa.concat_arrays([pa.array(word), pa.nulls(1, pa.int64())])
-        return {"word": word, "n": np.append(counts, counts.sum())}
-
-    counted = map_blocks(texts, count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    total, *frequent = counted.orderBy(F.desc("n"), F.asc_nulls_first("word")).take(size + 1) or [(None, 0)]
-    vocabulary, counts = np.array(frequent, np.int64).reshape(-1, 2).T.copy()
-    return vocabulary.view(np.uint64), np.append(total[1] - counts.sum() + 1, counts)
+        return dict(zip(("word", "n"), np.unique(_words(block).hashes().view(np.int64), return_counts=True)))
+
+    counted = materialize(map_blocks(texts, count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
+    # A histogram of the counts tells how frequent a word must be, so that not every partition sends in its own best.
+    octaves = counted.groupBy(F.floor(F.log2("n"))).agg(F.min("n"), F.count("*"), F.sum("n")).collect()
+    _, least, words, occurrences = np.array(sorted(octaves, reverse=True), np.int64).reshape(-1, 4).T
+    frequent = counted.where(F.col("n") >= int(least[words.cumsum() >= size].max(initial=1)))
+    vocabulary, counts = np.array(frequent.orderBy(F.desc("n"), "word").take(size), np.int64).reshape(-1, 2).T.copy()
+    return vocabulary.view(np.uint64), np.append(occurrences.sum() - counts.sum() + 1, counts)
 
 
 def _frequency_classes(counts: np.ndarray) -> np.ndarray:
