@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.distributed.skew import join_lookup
-from wattmill.llm.blocks import settled
+from wattmill.llm.blocks import never_broadcast, settled
 from wattmill.llm.components import connected_components
 from wattmill.workspace import materialize
 
@@ -47,7 +47,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     links = page_links(pages)
     if redirects is not None:
         links = links.unionByName(redirects.select("url", "target"))
-    decided = _decided_urls(pages.select("url"), links, rules)
+    decided = never_broadcast(_decided_urls(pages.select("url"), links, rules))
     kept = pages.drop("rule", "blocked_by")
     # Packed into one column, the pages' own columns cannot collide with those of the join.
     packed = kept.select(F.col("url").cast("string"), F.struct("*").alias("page"))
