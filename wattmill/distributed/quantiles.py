@@ -52,13 +52,13 @@ def summaries(rows: DataFrame, keys: Sequence[str], value: Column, shares: Mappi
     The second tells apart only the values inside a bracket, and merely counts those between. Nulls weigh nothing, but
     a group that has only nulls keeps its row.
     """
-    values = rows.select(*keys, F.struct(*keys).alias("key"), value.alias("value"))
+    values = rows.select(*keys, F.struct(*keys).alias("__key"), value.alias("value"))
     edges = [min(max(share + side * _MARGIN, 0.0), 1.0) for share in sorted(shares.values()) for side in (-1, 1)]
     # In a small group, the margin would not reach from a quantile's place to the values on both sides of it.
     brackets = F.when(F.count("value") > _ACCURACY, F.percentile_approx("value", edges, _ACCURACY))
     moments = materialize(
         values.groupBy(*keys).agg(
-            F.struct(*keys).alias("key"),
+            F.struct(*keys).alias("__key"),
             F.count("value").alias("value_count"),
             F.avg("value").alias("mean_value"),
             F.stddev_samp("value").alias("std_value"),
@@ -67,19 +67,19 @@ def summaries(rows: DataFrame, keys: Sequence[str], value: Column, shares: Mappi
             brackets.otherwise(F.array(*[F.min("value"), F.max("value")] * len(shares))).alias("edges"),
         )
     )
-    bounds = moments.select("key", *[F.col("edges")[place].alias(f"edge_{place}") for place in range(len(edges))])
+    bounds = moments.select("__key", *[F.col("edges")[place].alias(f"edge_{place}") for place in range(len(edges))])
     # A value below a bracket counts as its lower edge, and one above them all as infinite. No quantile moves by that.
     stand_ins = [
         F.when(F.col("value") <= F.col(f"edge_{low + 1}"), F.greatest("value", f"edge_{low}"))
         for low in range(0, len(edges), 2)
     ]
-    small = fits_broadcast(bounds.select("key.*", *bounds.columns[1:]))
+    small = fits_broadcast(bounds.select("__key.*", *bounds.columns[1:]))
     counts = (
-        join_lookup(values.where(F.isnotnull("value")), bounds, ["key"], small=small)
-        .groupBy("key", F.coalesce(*stand_ins, F.lit(float("inf"))).alias("value"))
+        join_lookup(values.where(F.isnotnull("value")), bounds, ["__key"], small=small)
+        .groupBy("__key", F.coalesce(*stand_ins, F.lit(float("inf"))).alias("value"))
         .count()
     )
-    placed = running_sums_of_summary(counts, ["key"], ["value"], ["count"])
-    exact = placed.groupBy("key").agg(*[quantile(share).alias(name) for name, share in shares.items()])
-    described = moments.join(exact, "key", "left")
-    return described.select("key.*", "value_count", "mean_value", "std_value", "min_value", *shares, "max_value")
+    placed = running_sums_of_summary(counts, ["__key"], ["value"], ["count"])
+    exact = placed.groupBy("__key").agg(*[quantile(share).alias(name) for name, share in shares.items()])
+    described = moments.join(exact, "__key", "left")
+    return described.select("__key.*", "value_count", "mean_value", "std_value", "min_value", *shares, "max_value")
