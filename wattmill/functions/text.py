@@ -36,9 +36,9 @@ def relabel(value: Column, labels: Mapping[str, str]) -> Column:
 def clean_name(header: Column) -> Column:
     """The standard column name for a header held as data, such as ``co2tco2`` for ``CO2(tCO2)``."""
     name = F.lower(strip(header))
-    for pattern, replacement in NAME_RULES:
+    for pattern, replacement in (*NAME_RULES, *((f"^{old}$", new) for old, new in RENAMED_COLUMNS.items())):
         name = F.regexp_replace(name, pattern, replacement)
-    return relabel(name, RENAMED_COLUMNS)
+    return name
 
 
 def clean_schema_name(header: str) -> str:

@@ -28,6 +28,7 @@ from wattmill.workspace import materialize
 FILE_COLUMNS = ("file_id", "meter_id", "plant_id", "delivered_at", "file_name")
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_NO_SPLIT = -1
 
 
 class ExportFolder:
@@ -78,14 +79,13 @@ def lines_of_splits(scan: DataFrame, paths: DataFrame) -> DataFrame:
     task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     scan = scan.coalesce(max(spark.sparkContext.defaultParallelism, 2 * text_bytes // task_bytes))
     small = lookup_bytes <= setting(spark, BROADCAST_BYTES)
-    lines = join_lookup(scan, splits, ["path", "split"], small=small)
-    without_lines = splits.where(F.isnull("split")).withColumns({"line_number": F.lit(1), "line": F.lit("")})
-    lines = lines.withColumn("line_number", F.col("serial") + F.col("to_line_number"))
-    return _with_fields(lines.unionByName(without_lines, allowMissingColumns=True))
+    empty_lines = splits.where(F.col("split") == _NO_SPLIT).select("path", "split", F.lit("").alias("line"))
+    lines = join_lookup(scan.unionByName(empty_lines, allowMissingColumns=True), splits, ["path", "split"], small=small)
+    return _with_fields(lines.withColumn("line_number", F.expr("coalesce(serial + to_line_number, 1)")))
 
 
 def _described_splits(scan: DataFrame, paths: DataFrame) -> DataFrame:
-    """Each split with what its lines need to know. A file that has no line has one row with a null ``split``."""
+    """Each split with what its lines need to know. A file that has no line has one row, for ``_NO_SPLIT``."""
     content = F.when(_content(F.col("line")) != "", F.struct("serial", "line"))
     file = Window.partitionBy(_plain_path("path"))
     to_line_number = F.sum("lines").over(file.orderBy("split")) - F.col("lines") - F.col("first_serial") + 1
@@ -102,6 +102,7 @@ def _described_splits(scan: DataFrame, paths: DataFrame) -> DataFrame:
         .withColumns({"to_line_number": to_line_number, "splits": F.count("split").over(file), "uri": F.col("path")})
         .withColumn("header", F.min(F.when(F.isnotnull("opening"), opening)).over(file))
         .where("split IS NOT NULL OR splits = 0")
+        .fillna(_NO_SPLIT, "split")
     )
     return _identified(splits).select(
         F.col("uri").alias("path"),
