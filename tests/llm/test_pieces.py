@@ -10,11 +10,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tests.llm.corpora import documents, in_order
 from tests.rows import plan_of
-from wattmill.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED, PieceModel
+from wattmill.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, UNUSED, USER_DEFINED, PieceModel
 from wattmill.llm.pieces import Decoder, Encoder, decode_pieces, encode_pieces
 from wattmill.llm.queries import default_piece_model
 
@@ -42,38 +42,89 @@ def test_long_texts_without_spaces(public_model):
     assert encoder.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
-def write_model(path, pieces, algorithm, collapses_spaces=False) -> str:
+def varint(number: int) -> bytes:
+    return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + varint(number >> 7)
+
+
+def write_model(path, pieces, algorithm, collapses_spaces=False, character_map=b"") -> str:
     """A model file with these pieces, each a text, a score and a kind."""
 
     def nested(number: int, content: bytes) -> bytes:
-        return bytes([number << 3 | 2, len(content)]) + content
+        return bytes([number << 3 | 2]) + varint(len(content)) + content
 
     entries = [nested(1, text.encode()) + struct.pack("<BfBB", 21, score, 24, kind) for text, score, kind in pieces]
     has_bytes = any(kind == BYTE for *_, kind in pieces)
-    options = nested(2, bytes([24, algorithm, 0x98, 2, has_bytes])) + nested(3, bytes([32, collapses_spaces]))
+    trainer, normaliser = bytes([24, algorithm, 0x98, 2, has_bytes]), bytes([32, collapses_spaces])
+    options = nested(2, trainer) + nested(3, nested(2, character_map) + normaliser)
     path.write_bytes(b"".join(nested(1, entry) for entry in entries) + options)
     return str(path)
 
 
-@pytest.mark.parametrize("algorithm, byte_fallback", list(product([UNIGRAM, BPE], [True, False])))
-def test_hand_written_models(tmp_path, algorithm, byte_fallback):
-    random = Random(algorithm)
+def random_pieces(random: Random, algorithm: int, byte_fallback: bool) -> list[tuple[str, float, int]]:
     texts = sorted({*"ab▁", *("".join(random.choices("ab▁", k=random.randint(2, 5))) for _ in range(60))})
     # Merges get few distinct scores, so that many tie.
     pieces = [(text, -random.randint(1, 6 if algorithm == BPE else 999) / 64, NORMAL) for text in texts]
     pieces += [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL)]
-    pieces += [(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256 * byte_fallback)]
-    path = write_model(tmp_path / "model", pieces, algorithm, collapses_spaces=not byte_fallback)
-    inputs = ["".join(random.choices("aaabbb  é?", k=random.randrange(30))) for _ in range(500)]
+    return pieces + [(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256 * byte_fallback)]
+
+
+def assert_as_the_library(path: str, inputs: list[str]) -> None:
     library, model = SentencePieceProcessor(model_file=path), PieceModel.read(path)
     ids = Encoder(model).encode(pa.array(inputs))
     assert ids.to_pylist() == library.encode(inputs)
     assert Decoder(model).decode(ids).to_pylist() == [library.decode(one) for one in ids.to_pylist()]
 
 
-def test_an_unsupported_model_is_refused(tmp_path):
-    with pytest.raises(ValueError, match="user-defined"):
-        PieceModel.read(write_model(tmp_path / "model", [("<unk>", 0, UNKNOWN), ("<x>", 0, USER_DEFINED)], BPE))
+def built_in_map(folder, name: str) -> bytes:
+    (folder / name).write_bytes(SentencePieceNormalizer(rule_name=name).serialized_model_proto())
+    return PieceModel.read(str(folder / name)).character_map
+
+
+@pytest.mark.parametrize("algorithm, byte_fallback", list(product([UNIGRAM, BPE], [True, False])))
+def test_hand_written_models(tmp_path, algorithm, byte_fallback):
+    random = Random(algorithm)
+    pieces = random_pieces(random, algorithm, byte_fallback)
+    path = write_model(tmp_path / "model", pieces, algorithm, collapses_spaces=not byte_fallback)
+    assert_as_the_library(path, ["".join(random.choices("aaabbb  é?", k=random.randrange(30))) for _ in range(500)])
+
+
+@pytest.mark.parametrize("algorithm", [UNIGRAM, BPE])
+def test_user_defined_pieces(tmp_path, algorithm):
+    random = Random(algorithm)
+    own = [(text, 0, USER_DEFINED) for text in ["<x>", "<x>a", "b<", "▁<y>", "\n", "\n\n", "ababab"]]
+    path = write_model(tmp_path / "model", random_pieces(random, algorithm, True) + own, algorithm)
+    fragments = ["a", "b", "ab", "abab", " ", "<x>", "<y>", "<", "\n"]
+    assert_as_the_library(path, ["".join(random.choices(fragments, k=random.randrange(20))) for _ in range(1000)])
+
+
+@pytest.mark.parametrize("rival_score", [0.39, 0.41])
+def test_a_user_defined_piece_earns_a_bonus_by_its_bytes(tmp_path, rival_score):
+    pieces = [("<unk>", 0, UNKNOWN), ("▁é", 0, USER_DEFINED), ("▁", 0, NORMAL), ("é", rival_score, NORMAL)]
+    assert_as_the_library(write_model(tmp_path / "model", pieces, UNIGRAM), ["é"])
+
+
+@pytest.mark.parametrize("name, collapses_spaces", list(product(["nfkc", "nmt_nfkc", "nmt_nfkc_cf"], [True, False])))
+def test_character_maps(tmp_path, name, collapses_spaces):
+    random = Random(name)
+    pieces = random_pieces(random, BPE, True) + [("<Ａ>", 0, USER_DEFINED), ("Ａ>e", 0, USER_DEFINED)]
+    path = write_model(tmp_path / "model", pieces, BPE, collapses_spaces, built_in_map(tmp_path, name))
+    fragments = [*"abAe <>▁Ａﬁ½㌀ﷺ¨ｶﾞ\0\1\t\n\xa0\u0301\u0302\u0323\u1100\u1161\u11a8\u200b\u3000", "<Ａ>", "Ａ>e"]
+    inputs = ["".join(random.choices(fragments, k=random.randrange(20))) for _ in range(2000)]
+    assert_as_the_library(path, [*inputs, "e", "\u0301", "\1", "".join(map(chr, range(0xD800)))])
+    assert_as_the_library(path, [""])
+
+
+def test_a_character_map_travels_to_the_tasks(spark, tmp_path):
+    pieces = random_pieces(Random(0), BPE, True) + [("<Ａ>", 0, USER_DEFINED)]
+    path = write_model(tmp_path / "model", pieces, BPE, True, built_in_map(tmp_path, "nmt_nfkc"))
+    rows = in_order(decode_pieces(encode_pieces(documents(spark, [None, "ab <Ａ>", " Ａ\tﬁ "]), path), path))
+    assert [(row.decoded_text, row.lossless) for row in rows] == [("", True), ("ab <Ａ>", True), ("A fi", False)]
+
+
+@pytest.mark.parametrize("piece, reason", [(("x", 0, UNUSED), "unused"), (("x y", 0, USER_DEFINED), "plain space")])
+def test_an_unsupported_model_is_refused(tmp_path, piece, reason):
+    with pytest.raises(ValueError, match=reason):
+        PieceModel.read(write_model(tmp_path / "model", [("<unk>", 0, UNKNOWN), piece], BPE))
 
 
 def test_round_trip_through_spark(spark):

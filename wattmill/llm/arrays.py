@@ -93,6 +93,15 @@ def merge_spans(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[
     return owners[starts >> 32], starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
 
 
+def leftmost_longest(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which spans are taken by reading from the left, taking the longest that begins first, and going on at its end."""
+    order = np.lexsort([-end, start])
+    taken, onward = np.zeros(1, np.int64), np.append(np.searchsorted(start[order], end[order]), len(order))
+    while taken[-1] < len(order):
+        taken, onward = np.append(taken, onward[taken]), onward[onward]
+    return order[taken[taken < len(order)]]
+
+
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 

@@ -13,7 +13,7 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 
 # The file format's field numbers: of a model, a piece, the trainer's settings and the normaliser's.
-_PIECES, _TRAINER, _NORMALISER = 1, 2, 3
+_PIECES, _TRAINER, _NORMALISER, _DENORMALISER = 1, 2, 3, 5
 _TEXT, _SCORE, _KIND = 1, 2, 3
 _ALGORITHM, _SPACE_AS_SUFFIX = 3, 24
 _CHARACTER_MAP, _DUMMY_PREFIX, _COLLAPSE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
@@ -31,13 +31,20 @@ class PieceModel:
     algorithm: int
     adds_space: bool
     collapses_spaces: bool
+    character_map: bytes
+
+    def pieces(self, *kinds: int) -> dict[str, int]:
+        """The id of each piece of these kinds, by its text."""
+        return {text: piece for piece, text in enumerate(self.texts) if self.kinds[piece] in kinds}
 
     @classmethod
     def read(cls, path: str) -> PieceModel:
         """Read a BPE or unigram model. One with features that are not supported is refused, not approximated."""
         fields = list(_fields(Path(path).read_bytes()))
         pieces = [dict(_fields(value)) for number, value in fields if number == _PIECES]
-        trainer, normaliser = (dict(_fields(dict(fields).get(number, b""))) for number in (_TRAINER, _NORMALISER))
+        trainer, normaliser, denormaliser = (
+            dict(_fields(dict(fields).get(number, b""))) for number in (_TRAINER, _NORMALISER, _DENORMALISER)
+        )
         model = cls(
             texts=tuple(piece[_TEXT].decode().replace(SPACE_MARK, " ") for piece in pieces),
             scores=tuple(struct.unpack("<f", piece.get(_SCORE, bytes(4)))[0] for piece in pieces),
@@ -45,11 +52,13 @@ class PieceModel:
             algorithm=trainer.get(_ALGORITHM, UNIGRAM),
             adds_space=bool(normaliser.get(_DUMMY_PREFIX, True)),
             collapses_spaces=bool(normaliser.get(_COLLAPSE_SPACES, True)),
+            character_map=normaliser.get(_CHARACTER_MAP, b""),
         )
         unsupported = {
             "an algorithm other than BPE or unigram": model.algorithm not in (UNIGRAM, BPE),
-            "user-defined or unused pieces": {USER_DEFINED, UNUSED} & set(model.kinds),
-            "a character map": normaliser.get(_CHARACTER_MAP),
+            "unused pieces": UNUSED in model.kinds,
+            "pieces with a plain space": any(b" " in piece[_TEXT] for piece in pieces),
+            "a character map for decoding": denormaliser.get(_CHARACTER_MAP),
             "trailing or unescaped spaces": trainer.get(_SPACE_AS_SUFFIX) or not normaliser.get(_ESCAPE_SPACES, True),
         }
         if found := [feature for feature, present in unsupported.items() if present]:

@@ -8,9 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.llm.arrays import flatten, lists, offsets_of
+from wattmill.llm.arrays import enumerate_groups, flatten, lists, offsets_of
 from wattmill.llm.blocks import Columns, with_computed
-from wattmill.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
+from wattmill.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
 from wattmill.llm.transducer import Transducer
 from wattmill.llm.words import binaries, bytes_of
 
@@ -23,7 +23,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
 
     No start or end token is added, and the names of special tokens are ordinary text. A null or empty text has no
     tokens. ``lossless`` tells whether decoding the ids gives the text back. With byte fallback it does, unless the
-    normaliser changed it: the space mark U+2581, for one, comes back as a space.
+    normaliser changed it: the space mark U+2581, for one, comes back as a space, and a character map is not undone.
     """
     model = PieceModel.read(model_path)
     encoder, decoder = Encoder(model), Decoder(model)
@@ -60,7 +60,7 @@ class Encoder:
         self.known_words, self.known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        data, offsets = bytes_of(self.transducer.normalise(texts))
+        data, offsets = bytes_of(self.transducer.normaliser.normalise(texts))
         is_cut = np.zeros(len(data) + 1, bool)
         if self.transducer.splits_at_words:
             is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
@@ -100,11 +100,12 @@ class Decoder:
         strips = model.adds_space or model.collapses_spaces
         # As the first of a text, a piece loses the space that the normaliser added; these forms follow the others.
         leading = [
-            surface.removeprefix(b" ") if strips and kind == NORMAL else surface
+            surface.removeprefix(b" ") if strips and kind in (NORMAL, USER_DEFINED) else surface
             for surface, kind in zip(surfaces, model.kinds)
         ]
         self.surfaces, self.unknown = pa.array(surfaces + leading), model.kinds.index(UNKNOWN)
-        self.is_visible = np.array(model.kinds) != CONTROL
+        # A model that collapses spaces also passes over bare ones at the start of a text.
+        self.is_visible = np.array([bool(surface) for surface in (leading if model.collapses_spaces else surfaces)])
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         ids, sizes = flatten(token_ids)
@@ -112,7 +113,8 @@ class Decoder:
         ids = np.where((ids >= 0) & (ids < len(self.is_visible)), ids, self.unknown)
         visible = np.append(np.flatnonzero(self.is_visible[ids]), len(ids))
         first = visible[np.searchsorted(visible, offsets[:-1])]
-        ids[first[first < offsets[1:]]] += len(self.is_visible)
+        row, place = enumerate_groups(np.minimum(first + 1, offsets[1:]) - offsets[:-1])
+        ids[offsets[row] + place] += len(self.is_visible)
         data, byte_offsets = bytes_of(self.surfaces.take(ids))
         texts = binaries(data, byte_offsets[offsets])
         try:

@@ -7,7 +7,8 @@ tropical semiring is the encoding.
 
 For a unigram model a piece weighs minus its score. The scores of a BPE model only order its merges. Its encoding is
 the one path on which no two neighbours would have been merged differently, so all other pairs weigh infinity
-(Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023).
+(Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). A user-defined piece earns a bonus in a unigram
+model; in a BPE model it displaces all arcs that it overlaps, and merges with nothing.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wattmill.llm.arrays import enumerate_groups, lists, offsets_of, run_offsets
-from wattmill.llm.piece_model import BPE, BYTE, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
+from wattmill.llm.arrays import enumerate_groups, leftmost_longest, lists, offsets_of, run_offsets
+from wattmill.llm.normaliser import Normaliser
+from wattmill.llm.piece_model import BPE, BYTE, NORMAL, SPACE_MARK, UNKNOWN, USER_DEFINED, PieceModel
 from wattmill.llm.words import bytes_of
 
 _CHARACTER_BITS = 21
@@ -27,37 +29,32 @@ _LATTICE_CHARACTERS = 2**16
 _REMEMBERED_PAIRS = 1_048_573
 # What a unigram model charges for an unknown character, beyond its dearest piece.
 _UNKNOWN_PENALTY = 10
+# What it credits for each byte of a user-defined piece after the first.
+_USER_DEFINED_BONUS = 0.1
 
 
 class Transducer:
     """The compiled machines. ``fallback``, one past the last id, labels the arc for a character without a piece."""
 
     def __init__(self, model: PieceModel) -> None:
-        self.adds_space, self.collapses_spaces = model.adds_space, model.collapses_spaces
+        self.normaliser = Normaliser(model)
         self.unknown, self.fallback = model.kinds.index(UNKNOWN), len(model.texts)
-        numbered = list(enumerate(zip(model.texts, model.kinds)))
-        pieces = {text: piece for piece, (text, kind) in numbered if kind == NORMAL}
-        by_byte = {int(text[1:-1], 16): piece for piece, (text, kind) in numbered if kind == BYTE}
+        pieces, learned = model.pieces(NORMAL, USER_DEFINED), model.pieces(NORMAL)
+        self.is_user_defined = np.array([*model.kinds, UNKNOWN]) == USER_DEFINED
+        by_byte = {int(text[1:-1], 16): piece for text, piece in model.pieces(BYTE).items()}
         self.byte_ids = np.array([by_byte[byte] for byte in range(256)]) if by_byte else None
         self.trie = _trie(pieces)
         joined = {pair for text in pieces for pair in pairwise(text)}
         self.joined = pa.array([ord(left) << _CHARACTER_BITS | ord(right) for left, right in joined], pa.int64())
         self.splits_at_words = all(left == " " for left, right in joined if right == " ")
         if model.algorithm == BPE:
-            self.merges = _MergeOrder(pieces, model.scores)
+            self.merges = _MergeOrder(learned, model.scores)
             self.weights = np.where(self.merges.reachable, 1, np.inf)
         else:
-            dearest = -min(model.scores[piece] for piece in pieces.values())
+            dearest = -min(model.scores[piece] for piece in learned.values())
             self.weights, self.merges = np.append(np.negative(model.scores), dearest + _UNKNOWN_PENALTY), None
-
-    def normalise(self, texts: pa.Array) -> pa.Array:
-        texts = texts.cast(pa.string()).fill_null("")
-        if self.collapses_spaces:
-            texts = pc.utf8_rtrim(pc.utf8_ltrim(pc.replace_substring_regex(texts, "  +", " "), " "), " " + SPACE_MARK)
-        if SPACE_MARK.encode() in bytes_of(texts)[0].tobytes():
-            texts = pc.replace_substring(texts, SPACE_MARK, " ")
-        prefix = pc.if_else(pc.equal(texts, ""), "", " " * self.adds_space)
-        return pc.binary_join_element_wise(prefix, texts, "")
+            for text, piece in model.pieces(USER_DEFINED).items():
+                self.weights[piece] = -_USER_DEFINED_BONUS * (len(text.replace(" ", SPACE_MARK).encode()) - 1)
 
     def transduce(self, texts: pa.Array) -> pa.ListArray:
         """The ids on the shortest path for each normalised text."""
@@ -104,6 +101,14 @@ class Transducer:
                 break
         return [np.concatenate(column) for column in zip(*arcs)]
 
+    def _undisplaced(self, first: np.ndarray, last: np.ndarray, label: np.ndarray) -> list[np.ndarray]:
+        """The arcs of the user-defined pieces that are met when reading from the left, and all arcs clear of those."""
+        fixed = np.flatnonzero(self.is_user_defined[label])
+        fixed = fixed[leftmost_longest(first[fixed], last[fixed] + 1)]
+        stays = np.searchsorted(last[fixed], first) == np.searchsorted(first[fixed], last, "right")
+        stays[fixed] = True
+        return [first[stays], last[stays], label[stays]]
+
     def _shortest_paths(self, characters: np.ndarray, cuts: np.ndarray) -> np.ndarray:
         """At each character the label of the best path's arc that begins there, or -1.
 
@@ -112,6 +117,8 @@ class Transducer:
         """
         stretch, place = enumerate_groups(np.diff(cuts))
         first, last, label = self._compose(characters, np.diff(cuts)[stretch] - place)
+        if self.merges and self.is_user_defined.any():
+            first, last, label = self._undisplaced(first, last, label)
         level = place[first].astype(np.min_scalar_type(place.max()))
         order = np.argsort(level, kind="stable")
         first, last, label = first[order], last[order], label[order]
