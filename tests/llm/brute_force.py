@@ -26,18 +26,28 @@ def components(size: int, is_linked: Callable[[int, int], bool]) -> list[int]:
     return label
 
 
-def jaccard_groups(texts: Sequence[str | None], width: int, threshold: str) -> list[tuple[int, int]]:
-    """Each text's number of shingles and its component."""
-    sets = [
+def shingle_sets(texts: Sequence[str | None], width: int) -> list[set]:
+    return [
         {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1)) if words}
         for words in (words_of(lower_ascii(text)) for text in texts)
     ]
-    least = Fraction(threshold)
 
-    def is_linked(one: int, other: int) -> bool:
-        return len(sets[one] & sets[other]) >= least * len(sets[one] | sets[other]) > 0
 
-    return list(zip(map(len, sets), components(len(sets), is_linked)))
+def are_similar(one: set, other: set, threshold: str) -> bool:
+    return len(one & other) >= Fraction(threshold) * len(one | other) > 0
+
+
+def jaccard_groups(texts: Sequence[str | None], width: int, threshold: str) -> list[tuple[int, int]]:
+    """Each text's number of shingles and its component."""
+    sets = shingle_sets(texts, width)
+    labels = components(len(sets), lambda one, other: are_similar(sets[one], sets[other], threshold))
+    return list(zip(map(len, sets), labels))
+
+
+def jaccard_links(texts: Sequence[str | None], width: int, threshold: str) -> list[int]:
+    """The number of other texts that each is similar to."""
+    sets = shingle_sets(texts, width)
+    return [sum(are_similar(one, other, threshold) for other in sets if other is not one) for one in sets]
 
 
 def kept_symbols(sequences: Sequence[Sequence], width: int, keep_first: bool) -> list[list]:

@@ -56,6 +56,18 @@ def test_no_link_is_lost_however_circles_are_cut(spark, words, threshold, chunk_
     assert all(row.kept == (row.doc_id == row.component_id) for row in rows)
 
 
+@pytest.mark.parametrize("chunk_bytes", [2**20, 12_000])
+def test_each_link_is_counted_once_however_circles_are_cut(spark, chunk_bytes):
+    texts = texts_around_the_threshold()
+    texts += texts[:40] * 2
+    odd = spark.createDataFrame([(7, texts[7]), (None, texts[7])], "doc_id bigint, text string").coalesce(1)
+    docs = documents(spark, texts).union(odd).selectExpr("*", "'mine' AS N_LINKS", "'mine' AS copies")
+    rows = group_near_duplicates(docs, chunk_bytes=chunk_bytes, count_links=True).collect()
+    links, groups = brute_force.jaccard_links(texts, 5, "0.8"), brute_force.jaccard_groups(texts, 5, "0.8")
+    expected = [(doc, links[doc], groups[doc][1]) for doc in [*range(len(texts)), 7]] + [(None, 0, None)]
+    assert Counter((row.doc_id, row.n_links, row.component_id) for row in rows) == Counter(expected)
+
+
 def test_a_pair_right_on_the_threshold_links(spark):
     texts = [" ".join(f"{name}{i}" for i in range(words)) for name, words in zip("aabb", [20, 23, 19, 22])]
     rows = in_order(group_near_duplicates(documents(spark, texts), 4, 0.85))

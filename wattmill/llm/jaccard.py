@@ -9,12 +9,14 @@ the Hamming distance of their sketches is at most the number ``d`` of shingles i
 2. Documents that offer the same block meet in a *circle*, named after the first document with that block. Blocks
    with the same first document share a circle, so a text travels a few times and not once for each block.
 3. Within a circle, bit sketches rule out pairs and the shingle sets decide the rest. Pairs that are already connected
-   are skipped, so a group of near copies costs about one comparison for each member.
+   are skipped, so a group of near copies costs about one comparison for each member. Only counting the links takes
+   every pair; then the circles are compared chunk against chunk, and only counts leave a task.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.distributed.skew import join_lookup
-from wattmill.llm.arrays import changes, enumerate_groups, group_sums, mix, offsets_of, run_offsets
+from wattmill.llm.arrays import changes, enumerate_groups, flatten, group_sums, mix, offsets_of, run_offsets
 from wattmill.llm.blocks import (
     Columns,
     identified_texts,
@@ -47,7 +49,7 @@ _MEMBER_BYTES = 500
 
 
 def group_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, chunk_bytes: int = 2**20
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, chunk_bytes: int = 2**20, count_links: bool = False
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``threshold`` or more, and group them.
 
@@ -57,11 +59,16 @@ def group_near_duplicates(
 
     Adds ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable by links) and ``kept``, which is true for
     that one document of each group. Without an id, the first two are null and the row is kept.
+
+    ``count_links`` also adds ``n_links``, the number of other documents linked directly, copies included; it is 0
+    without an id. Its cost grows with the square of the number of different texts in a group.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
     join = _Join(shingle_words, Fraction(threshold).limit_denominator(10**6))
-    grouped = with_findings(docs, _components(identified_texts(docs), join, chunk_bytes))
+    grouped = with_findings(docs, _components(identified_texts(docs), join, chunk_bytes, count_links))
+    if count_links:
+        grouped = grouped.withColumn("n_links", F.coalesce("n_links", F.lit(0)))
     grouped = grouped.withColumns({
         "n_shingles": F.coalesce("n_shingles", F.when(F.isnotnull("doc_id"), 0)),
         "component_id": F.coalesce("component_id", "doc_id"),
@@ -70,7 +77,7 @@ def group_near_duplicates(
 
 
 @settled
-def _components(texts: DataFrame, join: _Join, chunk_bytes: int) -> DataFrame:
+def _components(texts: DataFrame, join: _Join, chunk_bytes: int, count_links: bool) -> DataFrame:
     sets = materialize(_with_originals(texts, join, chunk_bytes))
     members = materialize(_circle_members(texts, sets, join, chunk_bytes))
     components = connected_components(_links(_single_chunks(members), join))
@@ -79,7 +86,22 @@ def _components(texts: DataFrame, join: _Join, chunk_bytes: int) -> DataFrame:
         further_links = _links(_pairs_of_chunks(in_large_circles, components, chunk_bytes), join)
         components = connected_components(components.union(further_links))
     grouped = join_lookup(sets, components.withColumnRenamed("node", "original"), ["original"], "left", small=False)
-    return grouped.select("doc_id", "n_shingles", F.coalesce("component", "original").alias("component_id"))
+    results = ["doc_id", "n_shingles", F.coalesce("component", "original").alias("component_id")]
+    if not count_links:
+        return grouped.select(*results)
+    counts = materialize(_link_counts(sets, members, join, chunk_bytes))
+    return join_lookup(materialize(grouped), counts, ["original"], small=False).select(*results, "n_links")
+
+
+def _link_counts(sets: DataFrame, members: DataFrame, join: _Join, chunk_bytes: int) -> DataFrame:
+    """``n_links`` of each ``original``: its own copies, and all documents that the similar originals stand in for."""
+    copies = materialize(sets.groupBy(F.col("original").alias("doc_id")).agg(F.count("*").alias("copies")))
+    seats = members.join(never_broadcast(copies), "doc_id").selectExpr(
+        "doc_id", "doc_id AS component", "text", "copies", "circles.circle AS circles", "inline(circles)"
+    )
+    counts = map_groups(in_tiles(seats, chunk_bytes), ["circle", "tile"], join.count, "original bigint, n_links bigint")
+    counts = counts.union(copies.select("doc_id", F.col("copies") - 1))
+    return counts.groupBy("original").agg(F.sum("n_links").alias("n_links"))
 
 
 def _with_originals(texts: DataFrame, join: _Join, chunk_bytes: int) -> DataFrame:
@@ -200,10 +222,10 @@ class _Join:
             "spare": np.maximum(spare, 0)[sketch],
         }
 
-    def connect(self, tile: pa.RecordBatch) -> Columns:
-        """Links between the components in a tile, enough to connect all that hold similar documents."""
+    def verifier(self, tile: pa.RecordBatch) -> Callable[[int, np.ndarray], list[int]]:
+        """A function that tells which of several rows of the tile are similar to one."""
         shingles, offsets = self.shingles(tile)
-        sizes, component = np.diff(offsets), tile["component"].to_numpy()
+        sizes = np.diff(offsets)
         sets, sketches = np.split(shingles, offsets[1:-1]), parity_sketches(shingles, sizes)
         share, whole = self.threshold.as_integer_ratio()
 
@@ -216,6 +238,26 @@ class _Join:
                 if len(np.setxor1d(sets[one], sets[other], assume_unique=True)) <= most
             ]
 
+        return similar
+
+    def count(self, tile: pa.RecordBatch) -> Columns:
+        """Each member's links into its partner chunk. A pair that shares several circles counts in the first."""
+        doc_id, copies, chunk, partner = (tile[name].to_numpy() for name in ("doc_id", "copies", "chunk", "partner"))
+        circles, counts = flatten(tile["circles"])
+        is_earlier = circles.to_numpy() < tile["circle"][0].as_py()
+        member, circles = enumerate_groups(counts)[0][is_earlier], circles.to_numpy()[is_earlier]
+        similar, n_links = self.verifier(tile), np.zeros(len(tile), np.int64)
+        for one in range(len(tile)):
+            is_due = (doc_id > doc_id[one]) & (chunk == partner[one])
+            is_due[member[np.isin(circles, circles[member == one])]] = False
+            linked = similar(one, np.flatnonzero(is_due))
+            n_links[one] += copies[linked].sum()
+            n_links[linked] += copies[one]
+        return {"original": doc_id[n_links > 0], "n_links": n_links[n_links > 0]}
+
+    def connect(self, tile: pa.RecordBatch) -> Columns:
+        """Links between the components in a tile, enough to connect all that hold similar documents."""
+        similar, component = self.verifier(tile), tile["component"].to_numpy()
         links, unreached = {}, np.argsort(component)
         while len(unreached):
             root = component[unreached[0]]
