@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import struct
+import tracemalloc
 from itertools import product
 from random import Random
 
@@ -42,6 +43,19 @@ def test_long_texts_without_spaces(public_model):
     assert encoder.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_a_long_run_never_has_its_whole_lattice_in_memory(public_model, monkeypatch):
+    monkeypatch.setattr("wattmill.llm.transducer._LATTICE_CHARACTERS", 1000)
+    encoder, _, library = public_model
+    text = "=" * 20_000
+    encoder.encode(pa.array([text[:100]]))
+    tracemalloc.start()
+    try:
+        ids, peak = encoder.encode(pa.array([text])), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert ids.to_pylist() == [library.encode(text)] and peak < 250 * len(text)
+
+
 def varint(number: int) -> bytes:
     return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + varint(number >> 7)
 
@@ -97,6 +111,18 @@ def test_user_defined_pieces(tmp_path, algorithm):
     assert_as_the_library(path, ["".join(random.choices(fragments, k=random.randrange(20))) for _ in range(1000)])
 
 
+@pytest.mark.parametrize("algorithm", [UNIGRAM, BPE])
+def test_long_and_short_stretches_take_the_same_path(tmp_path, monkeypatch, algorithm):
+    random = Random(algorithm)
+    pieces = random_pieces(random, algorithm, True) + [("ababab", 0, USER_DEFINED)]
+    model = PieceModel.read(write_model(tmp_path / "model", pieces, algorithm))
+    inputs = pa.array(["".join(random.choices("aaaabbbb é", k=random.randrange(60))) for _ in range(200)])
+    expected = Encoder(model).encode(inputs)
+    monkeypatch.setattr("wattmill.llm.transducer._LONG_STRETCH", 3)
+    monkeypatch.setattr("wattmill.llm.transducer._LATTICE_CHARACTERS", 7)
+    assert Encoder(model).encode(inputs) == expected
+
+
 @pytest.mark.parametrize("rival_score", [0.39, 0.41])
 def test_a_user_defined_piece_earns_a_bonus_by_its_bytes(tmp_path, rival_score):
     pieces = [("<unk>", 0, UNKNOWN), ("▁é", 0, USER_DEFINED), ("▁", 0, NORMAL), ("é", rival_score, NORMAL)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +20,11 @@ _LABEL, _ENDS_RULE, _IS_FAR, _WAY_SHIFT, _REPLACEMENT = 0x800000FF, 1 << 8, 1 <<
 _UNCHANGED = -1
 
 
+def longest_of(texts: Iterable[str]) -> str:
+    """A pattern for the longest of the texts that fits."""
+    return "|".join(map(re.escape, sorted(texts, key=len, reverse=True)))
+
+
 class Normaliser:
     """Applies a model's character map, such as NFKC, and then its treatment of spaces."""
 
@@ -54,9 +60,8 @@ class _CharacterMap:
         if model.collapses_spaces and b"  " in self.replacements.tobytes():
             raise ValueError("a character map that writes several spaces in a row is not supported")
         self.replacement_ends = np.flatnonzero(self.replacements == 0)
-        protected = [text.replace(" ", SPACE_MARK).encode() for text in model.pieces(USER_DEFINED)]
-        longest_first = b"|".join(map(re.escape, sorted(protected, key=len, reverse=True)))
-        self.protected = re.compile(b"(?=(" + longest_first + b"))") if protected else None
+        protected = longest_of(text.replace(" ", SPACE_MARK) for text in model.pieces(USER_DEFINED))
+        self.protected = re.compile(f"(?=({protected}))".encode()) if protected else None
 
     def rewrite(self, texts: pa.Array) -> pa.Array:
         data, offsets = bytes_of(texts)

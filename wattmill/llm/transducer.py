@@ -8,24 +8,27 @@ tropical semiring is the encoding.
 For a unigram model a piece weighs minus its score. The scores of a BPE model only order its merges. Its encoding is
 the one path on which no two neighbours would have been merged differently, so all other pairs weigh infinity
 (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). A user-defined piece earns a bonus in a unigram
-model; in a BPE model it displaces all arcs that it overlaps, and merges with nothing.
+model; in a BPE model it is taken wherever it is met, and merges with nothing.
 """
 
 from __future__ import annotations
 
+import re
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wattmill.llm.arrays import enumerate_groups, leftmost_longest, lists, offsets_of, run_offsets
-from wattmill.llm.normaliser import Normaliser
+from wattmill.llm.arrays import enumerate_groups, lists, offsets_of, run_offsets
+from wattmill.llm.normaliser import Normaliser, longest_of
 from wattmill.llm.piece_model import BPE, BYTE, NORMAL, SPACE_MARK, UNKNOWN, USER_DEFINED, PieceModel
 from wattmill.llm.words import bytes_of
 
 _CHARACTER_BITS = 21
 _LATTICE_CHARACTERS = 2**16
+_LONG_STRETCH = 2**12
 _REMEMBERED_PAIRS = 1_048_573
 # What a unigram model charges for an unknown character, beyond its dearest piece.
 _UNKNOWN_PENALTY = 10
@@ -40,7 +43,7 @@ class Transducer:
         self.normaliser = Normaliser(model)
         self.unknown, self.fallback = model.kinds.index(UNKNOWN), len(model.texts)
         pieces, learned = model.pieces(NORMAL, USER_DEFINED), model.pieces(NORMAL)
-        self.is_user_defined = np.array([*model.kinds, UNKNOWN]) == USER_DEFINED
+        self.user_defined = model.pieces(USER_DEFINED)
         by_byte = {int(text[1:-1], 16): piece for text, piece in model.pieces(BYTE).items()}
         self.byte_ids = np.array([by_byte[byte] for byte in range(256)]) if by_byte else None
         self.trie = _trie(pieces)
@@ -53,25 +56,32 @@ class Transducer:
         else:
             dearest = -min(model.scores[piece] for piece in learned.values())
             self.weights, self.merges = np.append(np.negative(model.scores), dearest + _UNKNOWN_PENALTY), None
-            for text, piece in model.pieces(USER_DEFINED).items():
+            for text, piece in self.user_defined.items():
                 self.weights[piece] = -_USER_DEFINED_BONUS * (len(text.replace(" ", SPACE_MARK).encode()) - 1)
 
     def transduce(self, texts: pa.Array) -> pa.ListArray:
         """The ids on the shortest path for each normalised text."""
         data, byte_offsets = bytes_of(texts)
-        characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4").astype(np.int64)
+        whole = data.tobytes().decode()
+        characters = np.frombuffer(whole.encode("utf-32-le"), "<u4").astype(np.int64)
         first_byte = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
         text_offsets = np.searchsorted(first_byte, byte_offsets)
         # Every path passes between two characters that no piece joins, so the stretches there are independent.
         is_cut = np.ones(len(characters) + 1, bool)
         is_cut[1:-1] = pc.invert(pc.is_in(characters[:-1] << _CHARACTER_BITS | characters[1:], self.joined))
-        is_cut[text_offsets] = True
+        fixed = self._fixed_arcs(whole, text_offsets)
+        is_cut[text_offsets] = is_cut[[place for match in fixed for place in match.span()]] = True
         cuts = np.flatnonzero(is_cut)
 
-        labels = np.full(len(characters), -1)
-        for first, last in pairwise(run_offsets(cuts[:-1] // _LATTICE_CHARACTERS)):
+        labels, is_long = np.full(len(characters), -1), np.diff(cuts) > _LONG_STRETCH
+        for first, last in pairwise(run_offsets(cuts[:-1] // _LATTICE_CHARACTERS, is_long * cuts[1:])):
             chosen = slice(cuts[first], cuts[last])
-            labels[chosen] = self._shortest_paths(characters[chosen], cuts[first : last + 1] - cuts[first])
+            if is_long[first]:
+                labels[chosen] = self._shortest_long_path(characters[chosen])
+            else:
+                labels[chosen] = self._shortest_paths(characters[chosen], cuts[first : last + 1] - cuts[first])
+        for match in fixed:
+            labels[match.start()], labels[match.start() + 1 : match.end()] = self.user_defined[match[0]], -1
 
         start = np.flatnonzero(labels >= 0)
         spelled = (labels[start] == self.fallback) & (self.byte_ids is not None)
@@ -83,6 +93,13 @@ class Transducer:
         ids[lacking] = self.unknown if self.byte_ids is None else self.byte_ids[its_byte]
         return lists(ids, offsets_of(sizes)[np.searchsorted(start, text_offsets)])
 
+    def _fixed_arcs(self, whole: str, offsets: np.ndarray) -> list[re.Match]:
+        """The user-defined pieces that a BPE model meets when it reads each text from the left."""
+        if not (self.merges and self.user_defined):
+            return []
+        pattern = re.compile(longest_of(self.user_defined))
+        return [match for first, last in pairwise(offsets.tolist()) for match in pattern.finditer(whole, first, last)]
+
     def _compose(self, characters: np.ndarray, room: np.ndarray) -> list[np.ndarray]:
         """First character, last character and label of every arc, from running the lexicon at every position."""
         arcs = []
@@ -101,14 +118,6 @@ class Transducer:
                 break
         return [np.concatenate(column) for column in zip(*arcs)]
 
-    def _undisplaced(self, first: np.ndarray, last: np.ndarray, label: np.ndarray) -> list[np.ndarray]:
-        """The arcs of the user-defined pieces that are met when reading from the left, and all arcs clear of those."""
-        fixed = np.flatnonzero(self.is_user_defined[label])
-        fixed = fixed[leftmost_longest(first[fixed], last[fixed] + 1)]
-        stays = np.searchsorted(last[fixed], first) == np.searchsorted(first[fixed], last, "right")
-        stays[fixed] = True
-        return [first[stays], last[stays], label[stays]]
-
     def _shortest_paths(self, characters: np.ndarray, cuts: np.ndarray) -> np.ndarray:
         """At each character the label of the best path's arc that begins there, or -1.
 
@@ -117,8 +126,6 @@ class Transducer:
         """
         stretch, place = enumerate_groups(np.diff(cuts))
         first, last, label = self._compose(characters, np.diff(cuts)[stretch] - place)
-        if self.merges and self.is_user_defined.any():
-            first, last, label = self._undisplaced(first, last, label)
         level = place[first].astype(np.min_scalar_type(place.max()))
         order = np.argsort(level, kind="stable")
         first, last, label = first[order], last[order], label[order]
@@ -142,6 +149,30 @@ class Transducer:
             end = end[place[end] > 0]
         return labels
 
+    def _shortest_long_path(self, characters: np.ndarray) -> np.ndarray:
+        """The same for one long stretch, such as a run of one character. Its lattice is built a window at a time."""
+
+        @lru_cache(_LATTICE_CHARACTERS)
+        def may_follow(left: int, right: int) -> bool:
+            return not (self.merges and self.merges.weights(np.array([left]), np.array([right]))[0])
+
+        size = len(characters)
+        distance = memoryview(np.append(0, np.full(size, np.inf)))
+        best_start, best_label = map(memoryview, np.full((2, size + 1), self.fallback, np.int32))
+        for base in range(0, size, _LATTICE_CHARACTERS):
+            window = characters[base : base + _LATTICE_CHARACTERS + len(self.trie)]
+            first, last, label = self._compose(window, np.arange(len(window), 0, -1))
+            order = np.argsort(first, kind="stable")[: np.count_nonzero(first < _LATTICE_CHARACTERS)]
+            arcs = base + first[order], base + last[order] + 1, label[order], self.weights[label[order]]
+            for start, end, piece, weight in zip(*map(memoryview, arcs)):
+                if (total := distance[start] + weight) < distance[end] and may_follow(best_label[start], piece):
+                    distance[end], best_start[end], best_label[end] = total, start, piece
+
+        labels, end = np.full(size, -1), size
+        while end:
+            labels[best_start[end]], end = best_label[end], best_start[end]
+        return labels
+
 
 def _trie(pieces: dict[str, int]) -> list[tuple[pa.Array, np.ndarray]]:
     """For each depth, the transition that enters each state, and the piece that the state writes, or -1.
