@@ -21,6 +21,7 @@ from wattmill.sources.archive import restore_exports
 from wattmill.sources.database import Database, read_database_table
 from wattmill.sources.stored import StoredTable
 from wattmill.sources.tables import read_table
+from wattmill.workspace import materialize
 
 DIRTY = """\
 date,Usage_kWh,CO2(tCO2),Lagging_Current_Power_Factor,WeekStatus,Day_of_week,Load_Type,NSM,Reactive.Power,Meter ID
@@ -76,6 +77,17 @@ def test_extra_columns_are_kept_with_inferred_types(loaded):
     assert as_exported(stored).columns[:4] == ["meter_id", "plant_id", "date", "usage_kwh"]
 
 
+def test_only_the_data_lines_of_sound_files_type_the_extra_columns(spark, tmp_path):
+    line = "1/1/2018 0:00,1,1,1,Weekday,Monday,Light_Load"
+    (tmp_path / "whole.csv").write_text(f"{HEADER},a,b,c\n{line},1,2,3")
+    (tmp_path / "wider.csv").write_text(f"{HEADER},b,c\n{line},2.5,x")
+    (tmp_path / "no_lines.csv").write_text(f"{HEADER},a,d\n")
+    (tmp_path / "bad_line.csv").write_text(f"{HEADER},a,e\n{line},x,5\nnever")
+    (tmp_path / "bad_header.csv").write_text(f"\n{HEADER},a,f,f\n{line},x,6,7")
+    kinds = exports.extra_column_types(materialize(exports.parse_folder(spark, str(tmp_path))))
+    assert kinds == {"a": "bigint", "b": "double", "c": "string"}
+
+
 def test_the_reports_describe_the_stored_rows(loaded):
     assert report(loaded, "weekday_mismatches") == [(6, 2)]
     assert report(loaded, "duplicates") == [(6, 1)]

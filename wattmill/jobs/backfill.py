@@ -10,7 +10,6 @@ from wattmill.jobs.load import report_table, store_readings, with_reading_day
 from wattmill.operators import exports
 from wattmill.operators.selection import having, timed
 from wattmill.operators.versions import latest
-from wattmill.sources import csv_files
 from wattmill.sources.stored import StoredTable, distinct_days
 from wattmill.workspace import discarding_scratch, materialize
 
@@ -38,7 +37,7 @@ def reload_days(table: StoredTable, source: str) -> StoredTable:
     changes nothing. Only the days that do change are rewritten. Files that are not sound are listed in
     the table's report ``failed_files``.
     """
-    parsed = materialize(exports.parse_lines(csv_files.read_lines(table.spark, source)))
+    parsed = materialize(exports.parse_folder(table.spark, source))
     failed = report_table(table.spark, table.path, "failed_files").replace(exports.rejected_files(parsed))
     lines = as_stored(timed(exports.sound_readings(parsed, failed.read())), table)
     stored = table.read(distinct_days(lines, "reading_day"))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from wattmill.operators import cleaning, exports, quality
 from wattmill.operators.selection import head_and_tail
 from wattmill.session import in_parallel
-from wattmill.sources import csv_files
 from wattmill.sources.stored import StoredTable
 from wattmill.workspace import discarding_scratch, materialize
 
@@ -48,11 +47,15 @@ def load_exports(spark: SparkSession, source: str, target: str, profile: bool =
     columns are kept. Reports are written to ``<target>/reports/<name>``; without ``profile``, only that list is.
     A source that yields no readings at all is an error rather than a reason to empty the table.
     """
-    parsed = materialize(exports.parse_lines(csv_files.read_lines(spark, source)))
-    failed = report_table(spark, target, "failed_files").replace(exports.rejected_files(parsed))
+    parsed = materialize(exports.parse_folder(spark, source))
+    failed, kinds = in_parallel(
+        spark,
+        lambda: report_table(spark, target, "failed_files").replace(exports.rejected_files(parsed)),
+        lambda: exports.extra_column_types(parsed),
+    )
     if strict and (first := failed.read().orderBy("file_name").first()):
         raise LoadRefused(f"{first.file_name} failed ({first.reason}), so {target} is kept; see {failed.path}")
-    readings = exports.promote_extra_columns(with_reading_day(exports.sound_readings(parsed, failed.read())))
+    readings = exports.promote_extra_columns(with_reading_day(exports.sound_readings(parsed, failed.read())), kinds)
     table = StoredTable(spark, target, "reading_day")
     if table.partitions() and readings.isEmpty():
         raise LoadRefused(f"{source} has no loadable readings, so {target} is kept; see {failed.path}")

@@ -11,7 +11,6 @@ from wattmill.jobs.load import report_table
 from wattmill.operators import exports
 from wattmill.operators.selection import having
 from wattmill.operators.summaries import summarize
-from wattmill.sources import csv_files
 from wattmill.sources.stored import StoredTable
 from wattmill.workspace import discarding_scratch, materialize
 
@@ -24,7 +23,7 @@ def replace_meters(table: StoredTable, source: str) -> StoredTable:
     changes at once. Returns its report ``meter_loads``: each meter with files as ``replaced``, or as ``stopped`` with
     the first defect's ``failed_file_id``, ``failed_line`` and ``reason``.
     """
-    parsed = materialize(exports.parse_lines(csv_files.read_lines(table.spark, source)))
+    parsed = materialize(exports.parse_folder(table.spark, source))
     loads = report_table(table.spark, table.path, "meter_loads").replace(_meter_loads(parsed))
     replaced = loads.read().where("status = 'replaced'").select("meter_id")
     old_days = join_lookup(table.read().select("meter_id", "reading_day").distinct(), replaced, ["meter_id"])

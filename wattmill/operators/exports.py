@@ -7,9 +7,9 @@ Any other file fails as a whole.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.config import DEFAULT_RULES, Rules
@@ -20,7 +20,8 @@ from wattmill.functions.numbers import TOLERANCE
 from wattmill.operators.quality import wrong_weekday
 from wattmill.operators.selection import having
 from wattmill.operators.summaries import TIME_ATTRIBUTES
-from wattmill.sources.csv_files import FILE_COLUMNS
+from wattmill.session import in_parallel
+from wattmill.sources.csv_files import FILE_COLUMNS, read_lines
 from wattmill.sources.tables import LABEL_COLUMNS, NUMBER_COLUMNS, SOURCE_COLUMNS
 from wattmill.workspace import materialize
 
@@ -36,10 +37,20 @@ def parse_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Aggregate or materialize the result before filtering it: Spark would push the filter down, and split
     the line again for each field that the filter depends on.
     """
+    return _line_parser(keep)(lines)
+
+
+def parse_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``parse_lines`` for all files of a folder. The parser's many expressions are built while the headers are read."""
+    lines, parse = in_parallel(spark, lambda: read_lines(spark, folder), _line_parser)
+    return parse(lines)
+
+
+def _line_parser(keep: Sequence[str] = ()) -> Callable[[DataFrame], DataFrame]:
     names = F.col("names")
-    raw = lines.withColumns({f"raw_{name}": _field_named(name) for name in REQUIRED_NAMES})
+    raw = {f"raw_{name}": _field_named(name) for name in REQUIRED_NAMES}
     checked = {"date": "reading_ts"} | {name: name for name in NUMBER_COLUMNS}
-    typed = raw.withColumns(
+    typed = (
         {"reading_ts": fields.read_time(F.col("raw_date"))}
         | {name: fields.read_number(F.col(f"raw_{name}")) for name in NUMBER_COLUMNS}
         | {name: fields.read_label(F.col(f"raw_{name}")) for name in LABEL_COLUMNS}
@@ -54,7 +65,7 @@ def parse_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         F.when(F.col("line_number") == 1, _header_problem(names)),
         F.concat(F.lit("line "), F.col("line_number").cast("string"), F.lit(": "), line_problem),
     )
-    return typed.select(
+    parsed = [
         *FILE_COLUMNS,
         "line_number",
         F.isnotnull("fields").alias("is_data"),
@@ -62,7 +73,8 @@ def parse_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         _extra_columns(names).alias("extra_columns"),
         problem.alias("problem"),
         *keep,
-    )
+    ]
+    return lambda lines: lines.withColumns(raw).withColumns(typed).select(parsed)
 
 
 def defect_kind() -> Column:
@@ -152,14 +164,21 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
-def promote_extra_columns(readings: DataFrame) -> DataFrame:
-    """Replace the map ``extra_columns`` by a typed column for each of its names, however many there are.
+def extra_column_types(parsed: DataFrame) -> dict[str, str]:
+    """The narrowest type that holds each extra column in all sound files. This does not wait for ``rejected_files``."""
+    cells = parsed.selectExpr("file_id", "is_data", "problem", "explode(extra_columns) AS (name, field)")
+    kind = F.when(F.bool_or("is_data"), inferred_type(F.col("field"), F.col("is_data")))
+    columns = cells.groupBy("file_id", "name").agg(kind.alias("kind"), F.count("problem").alias("problems"))
+    # From narrow to wide, the types are also in alphabetical order.
+    return dict(columns.where("problems = 0").groupBy("name").agg(F.max("kind")).dropna().collect())
+
+
+def promote_extra_columns(readings: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+    """Replace the map ``extra_columns`` by a column for each of the ``extra_column_types``, however many there are.
 
     A name that the readings, the fact view or a report already uses becomes ``extra__<name>``. No clean name has a
     double underscore, so that cannot collide again.
     """
-    cells = readings.select(F.explode("extra_columns").alias("name", "field"))
-    kinds = dict(cells.groupBy("name").agg(inferred_type(F.col("field"), F.lit(True))).collect())
     taken = {*readings.columns, *_RESERVED_NAMES}
     promoted = [
         f"CAST(try_element_at(extra_columns, '{name}') AS {kinds[name]}) AS `{'extra__' * (name in taken)}{name}`"
