@@ -98,8 +98,8 @@ def fit_quality_model(
         # A statistic that hardly varies among the examples must not dominate the distance to other texts.
         model = replace(model, frequencies=directions / np.maximum(spread, 0.05)[:, None])
         gram, moments = _normal_equations(examples, model)
-        inverse = np.linalg.inv(gram + np.diag([ridge] * features + [1e-6]))
-        model = replace(model, weights=inverse @ moments)
+        inverse = _inverted(gram + np.diag([ridge] * features + [1e-6]))
+        model = replace(model, weights=(inverse * moments).sum(axis=1))
         return replace(model, curve=_calibration(examples, model, inverse))
 
 
@@ -147,6 +147,21 @@ def _normal_equations(examples: DataFrame, model: QualityModel) -> tuple[np.ndar
     return products[:-1, :-1], products[:-1, -1]
 
 
+def _inverted(matrix: np.ndarray) -> np.ndarray:
+    """The inverse of a positive definite matrix, by Gauss-Jordan elimination.
+
+    NumPy's own runs on a pool of threads, and can hang in a process that has forked to start Spark.
+    """
+    inverse, identity = matrix.copy(), np.eye(len(matrix))
+    for step, unit in enumerate(identity):
+        column = inverse[:, step].copy()
+        inverse[:, step] = unit
+        inverse[step] /= column[step]
+        column[step] = 0
+        inverse -= np.outer(column, inverse[step])
+    return inverse
+
+
 def _calibration(examples: DataFrame, model: QualityModel, inverse: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     def leave_one_out(block: pa.RecordBatch) -> Columns:
         features, label = _read_examples(block, model)
