@@ -11,7 +11,7 @@ import pytest
 from tests.llm.corpora import VOCABULARY, documents, in_order, prose
 from wattmill.llm.likelihood import fit_masked_model, score_likelihood
 from wattmill.llm.quality import fit_quality_model, isotonic_curve, score_quality
-from wattmill.llm.window_network import WindowNetwork
+from wattmill.llm.window_network import Spellings, WindowNetwork
 from wattmill.llm.words import Words
 
 NETWORK = WindowNetwork(np.array([0, 1, 3, 7]), window=2, embedding_size=3, hidden_size=4)
@@ -54,6 +54,37 @@ def test_words_are_predicted_from_both_sides(spark):
     assert (rows[3].n_tokens, rows[3].log_likelihood, rows[3].perplexity) == (0, 0, None)
 
 
+def test_rare_words_are_predicted_from_rare_words_on_both_sides(spark):
+    random = Random(8)
+    docs = documents(spark, [paired_words(random) for _ in range(1500)])
+    model = fit_masked_model(docs, vocabulary_size=2, epochs=3, rounds=1)
+    first, second = model.log_probabilities(Words.of(pa.array([paired_words(random)]))).reshape(-1, 2).mean(axis=0)
+    assert min(first, second) > np.log(0.5)
+
+    # Made-up words that the model has not seen.
+    unseen = ["abc", "abcd", "abcabc", "cba", "a", "a\0", "größe", "電力", "x" * 1000, "x" * 1001]
+    spelled = model.spellings(Words.of(pa.array(unseen)))
+    tokens = {tuple(spelled.tokens[start:][:size]) for start, size in zip(spelled.first[:-1], spelled.sizes)}
+    assert len(tokens) == len(unseen) and spelled.tokens.min() >= 0
+
+
+def test_probabilities_of_the_words_of_two_tokens_add_up_to_one():
+    spellings = Spellings(np.indices((7, 7)).T.ravel(), 2 * np.arange(49), np.full(49, 2))
+    strips = np.array([[1, 30, word, 0, 17] for word in range(49)])
+    assert np.exp(NETWORK.log_probabilities(random_weights(), strips, None, spellings)).sum() == pytest.approx(1)
+
+
+def test_the_gradient_of_spelled_words_matches_finite_differences(monkeypatch):
+    monkeypatch.setattr("wattmill.llm.window_network._TOKENS_AT_ONCE", 11)
+    random, weights = np.random.default_rng(1), random_weights()
+    spellings = Spellings(np.append(7, random.integers(7, size=20)), np.arange(8), np.arange(8) + 1)
+    strips, gradient = random.integers(8, size=(3, 10)), np.zeros_like(weights)
+    loss = -NETWORK.log_probabilities(weights, strips, gradient, spellings).sum()
+    nudges = 1e-6 * np.eye(len(weights))
+    nudged = [-NETWORK.log_probabilities(weights + nudge, strips, None, spellings).sum() for nudge in nudges]
+    assert gradient == pytest.approx((np.array(nudged) - loss) / 1e-6, abs=1e-3)
+
+
 def test_adjacent_violators_are_pooled():
     _, shares = isotonic_curve(np.arange(4), positives=np.array([0, 3, 0, 2]), counts=np.array([2, 4, 2, 2]))
     assert list(shares) == [0, 0.5, 0.5, 1]

@@ -1,13 +1,13 @@
 """Scoring documents by masked pseudo-likelihood: how well each word is predicted from both of its sides.
 
-The model is trained on the whole corpus. Its tokens are the most frequent words and one token for all rare ones, whose
-spelling is then paid for by a model of byte pairs, so that unknown junk does not pass for likely text. In each round
-every task trains the current network on its own documents, and the results are averaged.
+The model is trained on the whole corpus, and no word is unknown to it. The most frequent words are one token each. Any
+other is cut into pieces of three bytes, and a piece that is no token into its bytes, so different words never have the
+same tokens. In each round every task trains the current network on its own documents, and the results are averaged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -19,46 +19,56 @@ from pyspark.sql import functions as F
 
 from wattmill.llm.arrays import enumerate_groups, group_sums, offsets_of
 from wattmill.llm.blocks import Columns, in_blocks, map_blocks, sum_over_partitions, weighed, with_computed
-from wattmill.llm.window_network import WindowNetwork
-from wattmill.llm.words import Words
+from wattmill.llm.window_network import Spellings, WindowNetwork
+from wattmill.llm.words import Words, octets
 from wattmill.workspace import discarding_scratch, materialize
 
-_RARE = 0
-_BYTE_PAIRS = 256 * 256
-_STRIP_TOKENS = 32
+_PIECE_BYTES = 3
+# The key of a piece holds its bytes, above them their number, and above that whether it ends its word.
+_SIZE_SHIFT = 8 * _PIECE_BYTES
+_END_SHIFT = _SIZE_SHIFT + 8
+_STRIP_WORDS = 32
 _STRIPS_PER_STEP = 256
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """Token ``i + 1`` is the word with the hash ``vocabulary[i]``. ``spelling`` has log-probabilities of byte pairs."""
+    """Token ``i`` is the word with the hash, or the piece with the key, ``vocabulary[i]``. Every byte is a piece."""
 
     vocabulary: np.ndarray
     network: WindowNetwork
     weights: np.ndarray
-    spelling: np.ndarray
 
-    def tokens(self, words: Words) -> np.ndarray:
-        return pc.index_in(words.hashes(), pa.array(self.vocabulary)).fill_null(-1).to_numpy() + 1
-
-    def strips(self, words: Words, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def spellings(self, words: Words) -> Spellings:
+        """The tokens of each word, and of one more that is the padding."""
+        whole = _look_up(_word_keys(words), self.vocabulary)
+        cut = np.flatnonzero(whole < 0)
+        word, keys = _pieces(words, cut)
+        pieces = _look_up(keys, self.vocabulary)
+        parts = np.where(pieces < 0, _piece_sizes(keys), 1)
+        tokens = pieces.repeat(parts)
+        tokens[tokens < 0] = _look_up(_single_bytes(keys[pieces < 0])[1], self.vocabulary)
+        sizes = np.ones(len(whole) + 1, np.int64)
+        sizes[cut] = np.bincount(word, parts, len(cut))
+        spelled = np.append(whole, self.network.padding).repeat(sizes)
+        spelled[spelled < 0] = tokens
+        return Spellings(spelled, offsets_of(sizes)[:-1], sizes)
+
+    def strips(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The network's input, with padding between the texts, and the place of each word in its output."""
-        window = self.network.window
-        place = np.arange(len(tokens)) + window * enumerate_groups(words.counts)[0]
-        n_strips = place.max(initial=0) // _STRIP_TOKENS + 1
-        sequence = np.full(n_strips * _STRIP_TOKENS + 2 * window, self.network.padding)
-        sequence[place + window] = tokens
-        return sliding_window_view(sequence, _STRIP_TOKENS + 2 * window)[::_STRIP_TOKENS], place
+        window, numbers = self.network.window, np.arange(len(words.start))
+        place = numbers + window * enumerate_groups(words.counts)[0]
+        n_strips = place.max(initial=0) // _STRIP_WORDS + 1
+        sequence = np.full(n_strips * _STRIP_WORDS + 2 * window, len(numbers))
+        sequence[place + window] = numbers
+        return sliding_window_view(sequence, _STRIP_WORDS + 2 * window)[::_STRIP_WORDS], place
 
     def log_probabilities(self, words: Words) -> np.ndarray:
         """The log-probability of each word given those on both sides of it."""
-        tokens = self.tokens(words)
-        strips, place = self.strips(words, tokens)
+        spellings, (strips, place) = self.spellings(words), self.strips(words)
         steps = np.array_split(strips, len(strips) // _STRIPS_PER_STEP + 1)
-        result = np.concatenate([self.network.log_probabilities(self.weights, step) for step in steps])[place]
-        pairs, offsets = _byte_pairs(words, tokens == _RARE)
-        result[tokens == _RARE] += group_sums(self.spelling[pairs], offsets)
-        return result
+        logs = [self.network.log_probabilities(self.weights, step, spellings=spellings) for step in steps]
+        return np.concatenate(logs)[place]
 
 
 def fit_masked_model(
@@ -71,25 +81,24 @@ def fit_masked_model(
     rounds: int = 3,
     learning_rate: float = 0.1,
     seed: int = 0,
+    n_pieces: int = 4096,
 ) -> MaskedModel:
     """Train on every word of every row of ``docs``, ``epochs`` times, seeing ``window`` words on each side.
 
     Words are separated by ASCII white space, with A to Z in lower case. An epoch has ``rounds`` rounds, each on its own
-    share of the documents. Training repeats for the same partitions and seed. Without any words, the model finds all
-    spellings of one length equally likely.
+    share of the documents. Training repeats for the same partitions and seed. ``vocabulary_size`` words and
+    ``n_pieces`` pieces become tokens, which decides only in how many steps a word is predicted. Without any words, the
+    model finds all spellings of one length equally likely.
     """
     texts = docs.select(F.col("text").cast("string")).dropna()
-    vocabulary, counts = _frequent_words(texts, vocabulary_size)
+    vocabulary, counts = _choose_tokens(texts, vocabulary_size, n_pieces)
     network = WindowNetwork(_frequency_classes(counts), window, embedding_size, hidden_size)
-    model = MaskedModel(vocabulary, network, network.initial_weights(counts, seed), np.empty(0))
-    pairs = np.full(_BYTE_PAIRS, 0.1)
+    model = MaskedModel(vocabulary, network, network.initial_weights(counts, seed))
     for done in range(epochs * rounds):
         lot = F.xxhash64("text", F.lit(seed + done // rounds))
         share = texts.where(F.pmod(lot, F.lit(rounds)) == done % rounds).sortWithinPartitions(lot)
-        model, seen = _train_round(share, model, learning_rate / np.sqrt(1 + done), seed + done)
-        pairs += seen
-    pairs = pairs.reshape(256, 256)
-    return replace(model, spelling=np.log(pairs / pairs.sum(axis=1, keepdims=True)).ravel())
+        model = _train_round(share, model, learning_rate / np.sqrt(1 + done), seed + done)
+    return model
 
 
 def score_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -113,57 +122,96 @@ def _words(block: pa.RecordBatch) -> Words:
     return Words.of(pc.ascii_lower(block["text"]))
 
 
-def _byte_pairs(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of adjacent bytes in the chosen words, each between two spaces, and the offsets of the words."""
-    start, sizes = words.start[chosen], (words.end - words.start)[chosen] + 1
-    offsets = offsets_of(sizes)
-    second = words.data[np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], sizes)].astype(np.uint16)
-    second[offsets[1:] - 1] = ord(" ")
-    return np.roll(second, 1) << 8 | second, offsets
+def _word_keys(words: Words) -> np.ndarray:
+    return words.hashes().view(np.int64)
+
+
+def _look_up(keys: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+    """The place of each key in the vocabulary, or -1."""
+    return pc.index_in(keys, pa.array(vocabulary)).fill_null(-1).to_numpy()
+
+
+def _piece_keys(content: np.ndarray, size: np.ndarray | int, ends_word: np.ndarray) -> np.ndarray:
+    return content & (1 << 8 * size) - 1 | size << _SIZE_SHIFT | ends_word.astype(np.int64) << _END_SHIFT
+
+
+def _piece_sizes(keys: np.ndarray) -> np.ndarray:
+    return keys >> _SIZE_SHIFT & 0xFF
+
+
+def _pieces(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each piece of the chosen words, which of them it belongs to, and its key."""
+    start, end = words.start[chosen], words.end[chosen]
+    word, place = enumerate_groups(-((start - end) // _PIECE_BYTES))
+    position = start[word] + _PIECE_BYTES * place
+    content, left = octets(words.data)[position].view(np.int64), end[word] - position
+    return word, _piece_keys(content, np.minimum(left, _PIECE_BYTES), left <= _PIECE_BYTES)
+
+
+def _single_bytes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte of these pieces, which of them it belongs to, and its own key."""
+    sizes = _piece_sizes(keys)
+    piece, place = enumerate_groups(sizes)
+    return piece, _piece_keys(keys[piece] >> 8 * place, 1, (keys[piece] >> _END_SHIFT) & (place == sizes[piece] - 1))
+
+
+def _choose_tokens(texts: DataFrame, n_words: int, n_pieces: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of frequent words, of frequent pieces of the others and of all bytes, and their counts, falling."""
+    whole, word_counts, _ = _most_frequent(texts, _word_keys, n_words)
+
+    def piece_keys(words: Words) -> np.ndarray:
+        return _pieces(words, np.flatnonzero(_look_up(_word_keys(words), whole) < 0))[1]
+
+    pieces, piece_counts, others = _most_frequent(texts, piece_keys, n_pieces)
+    # Counts only start the training, so the other pieces are taken to consist of the same bytes as the frequent ones.
+    piece, used_bytes = _single_bytes(pieces)
+    byte_counts = piece_counts[piece] * (others / max(piece_counts.sum(), 1))
+    all_bytes = _piece_keys(np.arange(512), 1, np.arange(512) >= 256)
+    keys, token = np.unique(np.concatenate([whole, pieces, used_bytes, all_bytes]), return_inverse=True)
+    counts = np.bincount(token, np.concatenate([word_counts, piece_counts, byte_counts, np.ones(len(all_bytes))]))
+    order = np.argsort(-counts, kind="stable")
+    return keys[order], counts[order]
 
 
 @discarding_scratch()
-def _frequent_words(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the most frequent words, and how often each token occurs. Every word is counted."""
+def _most_frequent(
+    texts: DataFrame, keys_of: Callable[[Words], np.ndarray], size: int
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """The most frequent keys, how often each occurs, and how often all others do. Every key is counted."""
 
     def count(block: pa.RecordBatch) -> Columns:
-        return dict(zip(("word", "n"), np.unique(_words(block).hashes().view(np.int64), return_counts=True)))
+        return dict(zip(("key", "n"), np.unique(keys_of(_words(block)), return_counts=True)))
 
-    counted = materialize(map_blocks(texts, count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
-    # A histogram of the counts tells how frequent a word must be, so that not every partition sends in its own best.
+    counted = materialize(map_blocks(texts, count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")))
+    # A histogram of the counts tells how frequent a key must be, so that not every partition sends in its own best.
     octaves = counted.groupBy(F.floor(F.log2("n"))).agg(F.min("n"), F.count("*"), F.sum("n")).collect()
-    _, least, words, occurrences = np.array(sorted(octaves, reverse=True), np.int64).reshape(-1, 4).T
-    frequent = counted.where(F.col("n") >= int(least[words.cumsum() >= size].max(initial=1)))
-    vocabulary, counts = np.array(frequent.orderBy(F.desc("n"), "word").take(size), np.int64).reshape(-1, 2).T.copy()
-    return vocabulary.view(np.uint64), np.append(occurrences.sum() - counts.sum() + 1, counts)
+    _, least, distinct, occurrences = np.array(sorted(octaves, reverse=True), np.int64).reshape(-1, 4).T
+    frequent = counted.where(F.col("n") >= int(least[distinct.cumsum() >= size].max(initial=1)))
+    keys, counts = np.array(frequent.orderBy(F.desc("n"), "key").take(size), np.int64).reshape(-1, 2).T.copy()
+    return keys, counts, occurrences.sum() - counts.sum()
 
 
 def _frequency_classes(counts: np.ndarray) -> np.ndarray:
-    """Class offsets that give the rare token its own class, and the others equal sums of root frequencies."""
-    mass = offsets_of(np.sqrt(counts[1:]).round().astype(np.int64))
-    cuts = np.searchsorted(mass, np.linspace(0, mass[-1], int(np.sqrt(len(counts)) / 2) + 2))
-    return np.union1d([0], cuts + 1)
+    """Class offsets that give the classes equal sums of root frequencies."""
+    mass = offsets_of(np.sqrt(counts).round().astype(np.int64))
+    return np.unique(np.searchsorted(mass, np.linspace(0, mass[-1], int(np.sqrt(len(counts)) / 2) + 2)))
 
 
-def _train_round(texts: DataFrame, model: MaskedModel, rate: float, seed: int) -> tuple[MaskedModel, np.ndarray]:
-    """Run AdaGrad in each partition and average the weights by words seen. Also count the rare words' byte pairs."""
+def _train_round(texts: DataFrame, model: MaskedModel, rate: float, seed: int) -> MaskedModel:
+    """Run AdaGrad in each partition and average the weights by words seen."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> np.ndarray | None:
         random = np.random.default_rng(seed)
-        weights, squares = model.weights.copy(), np.ones_like(model.weights)
-        seen, pairs = 0, np.zeros(_BYTE_PAIRS)
+        weights, squares, seen = model.weights.copy(), np.ones_like(model.weights), 0
         for words in map(_words, in_blocks(batches)):
-            tokens = model.tokens(words)
-            strips = random.permutation(model.strips(words, tokens)[0])
+            spellings, strips = model.spellings(words), random.permutation(model.strips(words)[0])
             for step in np.array_split(strips, len(strips) // _STRIPS_PER_STEP + 1):
                 gradient = np.zeros_like(weights)
-                model.network.log_probabilities(weights, step, gradient)
+                model.network.log_probabilities(weights, step, gradient, spellings)
                 squares += gradient * gradient
                 weights -= np.float32(rate) * gradient / np.sqrt(squares)
-            seen += len(tokens)
-            pairs += np.bincount(_byte_pairs(words, tokens == _RARE)[0], minlength=_BYTE_PAIRS)
-        return np.concatenate([[seen], pairs, np.float32(seen) * (weights - model.weights)]) if seen else None
+            seen += len(words.start)
+        return np.concatenate([[seen], np.float32(seen) * (weights - model.weights)]) if seen else None
 
-    totals = sum_over_partitions(weighed(texts), train, 1 + _BYTE_PAIRS + len(model.weights))
-    (seen,), pairs, change = np.split(totals, [1, 1 + _BYTE_PAIRS])
-    return replace(model, weights=(model.weights + change / max(seen, 1)).astype(np.float32)), pairs
+    (seen,), change = np.split(sum_over_partitions(weighed(texts), train, 1 + len(model.weights)), [1])
+    return replace(model, weights=(model.weights + change / max(seen, 1)).astype(np.float32))

@@ -1,7 +1,8 @@
-"""A small network that predicts a token from the tokens on both sides of it.
+"""A small network that predicts a word, token by token, from the words on both sides of it.
 
-The neighbours' embeddings are concatenated and pass one hidden layer. The softmax is factored, which makes it cheap:
-first over classes of tokens of like frequency, then over the tokens of the class (Goodman, 2001).
+A word's embedding is the mean of its tokens'. Those of the neighbours, and of the word's own preceding tokens, are
+concatenated and pass one hidden layer. The softmax is factored, which makes it cheap: first over classes of tokens of
+like frequency, then over the tokens of the class (Goodman, 2001).
 """
 
 from __future__ import annotations
@@ -11,7 +12,18 @@ from itertools import pairwise
 
 import numpy as np
 
-from wattmill.llm.arrays import offsets_of
+from wattmill.llm.arrays import enumerate_groups, offsets_of, run_offsets
+
+_TOKENS_AT_ONCE = 2**15
+
+
+@dataclass(frozen=True)
+class Spellings:
+    """Word ``i`` consists of the ``sizes[i]`` entries of ``tokens`` from ``first[i]`` on, which are at least one."""
+
+    tokens: np.ndarray
+    first: np.ndarray
+    sizes: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -19,7 +31,7 @@ class WindowNetwork:
     """The network's shape. Its weights are one flat vector, so that those of many tasks can be averaged.
 
     Class ``c`` has the tokens ``class_offsets[c]`` up to ``class_offsets[c + 1]``. The input is a matrix of *strips*:
-    consecutive tokens, of which all but ``window`` at each end are predicted. ``padding`` is never predicted.
+    consecutive words, of which all but ``window`` at each end are predicted. The token ``padding`` is never predicted.
     """
 
     class_offsets: np.ndarray
@@ -35,12 +47,13 @@ class WindowNetwork:
         return [
             (self.padding + 1, self.embedding_size),
             (2 * self.window * self.embedding_size, self.hidden_size),
+            (self.window * self.embedding_size, self.hidden_size),
             (len(self.class_offsets) - 1, self.hidden_size),
             (self.padding, self.hidden_size),
         ]
 
     def _layers(self, vector: np.ndarray) -> list[np.ndarray]:
-        """Views of the embeddings and of the hidden, class and token layers."""
+        """Views of the embeddings and of the context, prefix, class and token layers."""
         shapes = self._shapes()
         parts = np.split(vector, offsets_of([rows * columns for rows, columns in shapes])[1:-1])
         return [part.reshape(shape) for part, shape in zip(parts, shapes)]
@@ -49,67 +62,119 @@ class WindowNetwork:
         """Weights that predict each token by its frequency alone. Hidden unit 0 is constant, and carries the biases."""
         random = np.random.default_rng(seed)
         weights = np.zeros(sum(rows * columns for rows, columns in self._shapes()), np.float32)
-        embeddings, hidden_layer, class_layer, token_layer = self._layers(weights)
+        embeddings, context_layer, prefix_layer, class_layer, token_layer = self._layers(weights)
         embeddings[:] = random.normal(0, 0.1, embeddings.shape)
-        hidden_layer[:] = random.normal(0, len(hidden_layer) ** -0.5, hidden_layer.shape)
+        for layer in (context_layer, prefix_layer):
+            layer[:] = random.normal(0, len(layer) ** -0.5, layer.shape)
         class_counts = np.add.reduceat(counts, self.class_offsets[:-1])
         class_layer[:, 0] = np.log(class_counts / counts.sum())
         token_layer[:, 0] = np.log(counts / np.repeat(class_counts, np.diff(self.class_offsets)))
         return weights
 
     def log_probabilities(
-        self, weights: np.ndarray, strips: np.ndarray, gradient: np.ndarray | None = None
+        self,
+        weights: np.ndarray,
+        strips: np.ndarray,
+        gradient: np.ndarray | None = None,
+        spellings: Spellings | None = None,
     ) -> np.ndarray:
-        """The log-probability of each predicted token given its neighbours, strip after strip; 0 for padding.
+        """The log-probability of each predicted word given its neighbours, strip after strip; 0 for padding.
 
-        A vector of zeros given as ``gradient`` receives that of the loss, which is minus their sum.
+        A vector of zeros given as ``gradient`` receives that of the loss, which is minus their sum. Without
+        ``spellings``, each word is the one token of its number.
         """
-        embeddings, hidden_layer, class_layer, token_layer = self._layers(weights)
+        embeddings, context_layer, prefix_layer, *_ = self._layers(weights)
         width = strips.shape[1] - 2 * self.window
         shifts = [shift for shift in range(2 * self.window + 1) if shift != self.window]
-        tokens = strips[:, self.window : -self.window].ravel()
-        # In the order of their tokens, the positions of each class are adjacent and padding comes last.
-        order = np.argsort(tokens.astype(np.min_scalar_type(self.padding)), kind="stable")
-        bounds = np.searchsorted(tokens[order], self.class_offsets)
-        order = order[: bounds[-1]]
-        neighbours = np.stack([strips[:, shift : shift + width].ravel()[order] for shift in shifts], axis=1)
-        inputs = embeddings.take(neighbours, axis=0).reshape(len(order), len(hidden_layer))
-        hidden = (inputs @ hidden_layer).clip(-1, 1)
-        hidden[:, 0] = 1
+        sizes = spellings.sizes[strips.ravel()] if spellings else np.ones(strips.size, np.int64)
+        cell, place = enumerate_groups(sizes)
+        tokens = spellings.tokens[spellings.first[strips.ravel()][cell] + place] if spellings else strips.ravel()
+        share = (1 / sizes).astype(weights.dtype).reshape(*strips.shape, 1)
+        words = _row_sums(embeddings.take(tokens, axis=0), offsets_of(sizes)).reshape(*strips.shape, -1) * share
+        inputs = np.dstack([words[:, shift : shift + width] for shift in shifts]).reshape(-1, len(context_layer))
+        context = inputs @ context_layer
+        output = np.full(strips.shape, -1)
+        output[:, self.window : -self.window] = np.arange(len(context)).reshape(-1, width)
+        output = output.ravel()[cell]
+        predicted = np.flatnonzero((output >= 0) & (tokens != self.padding))
+
+        learning = gradient is not None
+        if learning:
+            d_embeddings, d_context_layer, d_prefix_layer, *_ = self._layers(gradient)
+            d_context, d_tokens = np.zeros_like(context), np.zeros((len(tokens), self.embedding_size), weights.dtype)
+        result, back = np.zeros(len(context)), np.arange(1, self.window + 1)
+        for first in range(0, len(predicted), _TOKENS_AT_ONCE):
+            at = predicted[first : first + _TOKENS_AT_ONCE]
+            word, in_word = output[at], place[at, None] >= back
+            before = np.where(in_word, tokens[at[:, None] - back], self.padding)
+            prefix = embeddings.take(before, axis=0).reshape(len(at), -1)
+            hidden = (context.take(word, axis=0) + prefix @ prefix_layer).clip(-1, 1)
+            hidden[:, 0] = 1
+            logs, d_hidden = self._predict(weights, hidden, tokens[at], gradient)
+            result += np.bincount(word, logs, len(result))
+            if learning:
+                d_hidden *= np.abs(hidden) < 1
+                d_prefix_layer += prefix.T @ d_hidden
+                runs = run_offsets(word)
+                d_context[word[runs[:-1]]] += _row_sums(d_hidden, runs)
+                for distance, own, part in zip(back, in_word.T, np.split(prefix_layer, self.window)):
+                    d_prefix = d_hidden @ part.T
+                    d_tokens[at[own] - distance] += d_prefix.compress(own, axis=0)
+                    d_embeddings[self.padding] += (~own).astype(weights.dtype) @ d_prefix
+
+        if learning:
+            d_context_layer[:] = inputs.T @ d_context
+            d_words = np.zeros_like(words)
+            for shift, part in zip(shifts, np.split(context_layer, len(shifts))):
+                d_words[:, shift : shift + width] += (d_context @ part.T).reshape(len(strips), width, -1)
+            d_tokens += (d_words * share).reshape(strips.size, -1).take(cell, axis=0)
+            for unit, values in enumerate(d_tokens.T):
+                d_embeddings[:, unit] += np.bincount(tokens, values, len(embeddings))
+        return result
 
+    def _predict(
+        self, weights: np.ndarray, hidden: np.ndarray, tokens: np.ndarray, gradient: np.ndarray | None
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """The log-probability of each token given its hidden units and, when learning, the gradient of those units."""
         learning = gradient is not None
-        d_embeddings, d_hidden_layer, d_class_layer, d_token_layer = self._layers(gradient if learning else weights)
+        *_, class_layer, token_layer = self._layers(weights)
+        *_, d_class_layer, d_token_layer = self._layers(gradient if learning else weights)
+        # In the order of their tokens, the positions of each class are adjacent.
+        order = np.argsort(tokens.astype(np.min_scalar_type(self.padding)), kind="stable")
+        hidden, targets = hidden.take(order, axis=0), tokens[order]
+        bounds = np.searchsorted(targets, self.class_offsets)
         probability, d_hidden = np.ones(len(order)), np.zeros_like(hidden) if learning else None
 
         def softmax(rows: slice, layer: np.ndarray, d_layer: np.ndarray, target: np.ndarray) -> None:
             # The hidden units are bounded, which keeps the exponents far from overflowing.
             odds = layer @ hidden[rows].T
             np.exp(odds, out=odds)
-            total, chosen = odds.sum(axis=0), (target, np.arange(len(target)))
-            probability[rows] *= odds[chosen] / total
+            total, chosen = odds.sum(axis=0), target * len(target) + np.arange(len(target))
+            probability[rows] *= odds.take(chosen) / total
             if learning:
-                odds[chosen] -= total
+                odds.put(chosen, odds.take(chosen) - total)
                 odds *= 1 / total
-                d_layer[:] = odds @ hidden[rows]
+                d_layer += odds @ hidden[rows]
                 d_hidden[rows] += odds.T @ layer
 
-        targets = tokens[order]
         softmax(slice(None), class_layer, d_class_layer, np.repeat(np.arange(len(class_layer)), np.diff(bounds)))
         for (first, last), (low, high) in zip(pairwise(bounds.tolist()), pairwise(self.class_offsets.tolist())):
             if last > first and high - low > 1:
                 softmax(slice(first, last), token_layer[low:high], d_token_layer[low:high], targets[first:last] - low)
 
-        if learning:
-            d_hidden *= np.abs(hidden) < 1
-            d_hidden_layer[:] = inputs.T @ d_hidden
-            in_place = np.zeros((len(tokens), self.hidden_size), weights.dtype)
-            in_place[order] = d_hidden
-            d_strips = np.zeros((*strips.shape, self.embedding_size), weights.dtype)
-            for shift, part in zip(shifts, np.split(hidden_layer, len(shifts))):
-                d_strips[:, shift : shift + width] += (in_place @ part.T).reshape(len(strips), width, -1)
-            for unit, values in enumerate(d_strips.reshape(-1, self.embedding_size).T):
-                d_embeddings[:, unit] = np.bincount(strips.ravel(), values, len(embeddings))
-
-        result = np.zeros(len(tokens))
-        result[order] = np.log(np.maximum(probability, 1e-300))
-        return result
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        return np.log(np.maximum(probability, 1e-300))[rank], d_hidden.take(rank, axis=0) if learning else None
+
+
+def _row_sums(rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each consecutive group of rows. None is empty, and most are so short that ``reduceat`` is slow."""
+    first, sizes, short = offsets[:-1], np.diff(offsets), 5
+    sums = rows.take(first, axis=0)
+    for place in range(1, short):
+        longer = np.flatnonzero(sizes > place)
+        sums[longer] += rows.take(first[longer] + place, axis=0)
+    longer = np.flatnonzero(sizes > short)
+    group, place = enumerate_groups(sizes[longer] - short)
+    sums[longer] += np.add.reduceat(rows.take(first[longer][group] + short + place, axis=0), np.flatnonzero(place == 0))
+    return sums
