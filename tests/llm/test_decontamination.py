@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from random import Random
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, in_order, prose
 from wattmill.llm.cgk import best_match
-from wattmill.llm.decontamination import find_leaks, flag_contaminated
+from wattmill.llm.decontamination import find_leaks, flag_contaminated, skipped_items
 
 ITEMS = "item_id bigint, text string"
 
@@ -57,3 +58,22 @@ def test_case_punctuation_long_items_and_odd_items(spark):
     expected = [(True, [1, 2], 0), (True, [3], 0), (True, [], 0)] + [(False, [], None)] * 3
     assert [(row.contaminated, row.item_ids, row.min_edits) for row in result] == expected
     assert flag_contaminated(documents(spark, texts), benchmark.limit(0)).where("contaminated").isEmpty()
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    items = ["Who repaired the northern furnace?", "Lichtbogenofenelektrode", "北方的电炉昨天夜里用了多少电？", "電気炉の温度", "yes", "?"]
+    texts = [
+        "They asked: “who repaired the NORTHERN furnace”",
+        "who repaired the southern furnace? yes",
+        "eine Lichtbogenofenelektrode",
+        "请问北方的电炉昨天夜里用了多少电呢",
+        "请问北方的电炉，今天夜里用了多少电呢",
+        "これは電気炉の温度です",
+        "これは電気炉の速度です",
+    ]
+    benchmark = spark.createDataFrame(list(enumerate(items)), ITEMS)
+    with pytest.warns(UserWarning, match="too short to be sought: 2"):
+        leaks = find_leaks(documents(spark, texts), benchmark)
+    found = sorted(map(tuple, leaks.select("doc_id", "item_id", "edits").collect()))
+    assert found == [(0, 0, 0), (2, 1, 0), (3, 2, 0), (4, 2, 1), (5, 3, 0)]
+    assert sorted(row.item_id for row in skipped_items(benchmark).collect()) == [4, 5]

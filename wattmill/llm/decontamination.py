@@ -9,6 +9,7 @@ The corpus is never shuffled. The benchmark goes to the tasks, in as many slices
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -20,10 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.distributed.skew import fits_broadcast
-from wattmill.llm.arrays import changes, enumerate_groups, merge_spans, window_hashes
-from wattmill.llm.blocks import Columns, identified_texts, map_blocks, settled, total_bytes, with_findings
+from wattmill.llm.arrays import changes, enumerate_groups, group_sums, merge_spans, window_hashes
+from wattmill.llm.blocks import (
+    Columns,
+    identified_texts,
+    map_blocks,
+    settled,
+    total_bytes,
+    with_computed,
+    with_findings,
+)
 from wattmill.llm.cgk import EditHasher, best_match
-from wattmill.llm.words import ALPHANUMERIC, Words
+from wattmill.llm.words import Words
 from wattmill.workspace import materialize
 
 _LEAKS = "doc_id bigint, item_id bigint, n_words int, edits int, end_word int"
@@ -35,9 +44,11 @@ _SLOT_BITS = 22
 class Matching:
     """What counts as a leak: a stretch of a document within ``edit_ratio`` word edits per word of an item.
 
-    Words are runs of letters and digits, in any case. A verbatim copy is always found, one with as many edits as
-    allowed in about ``recall`` of all cases, and nothing beyond that. An item of under ``min_words`` words is ordinary
-    language and no evidence. One of over ``piece_words`` is sought in equal pieces, any of which counts.
+    Words are runs of letters and digits, in any case; in scripts without spaces, such as Chinese, each character is
+    one. A verbatim copy is always found, one with as many edits as allowed in about ``recall`` of all cases, and
+    nothing beyond that. An item of over ``piece_words`` words is sought in equal pieces, any of which counts. One of
+    under ``min_words`` is sought without edits. If its words also have under ``min_bytes`` bytes of UTF-8, it is
+    ordinary language and no evidence: a warning counts such items, and ``skipped_items`` lists them.
     """
 
     edit_ratio: float = 0.2
@@ -45,17 +56,20 @@ class Matching:
     min_words: int = 8
     piece_words: int = 64
     seed: int = 0
+    min_bytes: int = 12
 
     def __post_init__(self) -> None:
         if not (0 <= self.edit_ratio < 0.5 and 0 < self.recall < 1 and 1 <= self.min_words <= self.piece_words):
             raise ValueError("the edit ratio must be under 0.5, the recall between 0 and 1, and pieces not too short")
+        if self.piece_words >= 2**16:
+            raise ValueError("pieces must have under 65,536 words")
 
     def edits(self, length: np.ndarray | int) -> np.ndarray:
         return np.floor(self.edit_ratio * length + 1e-9).astype(np.int64)
 
-    def intact_runs(self, length: np.ndarray, run_words: int) -> np.ndarray:
-        """How many runs of ``run_words`` words survive, at the least, in an allowed copy of a piece."""
-        return length - run_words + 1 - run_words * self.edits(length)
+    def is_evidence(self, items: Words) -> np.ndarray:
+        n_bytes = group_sums(items.end - items.start, items.offsets)
+        return (items.counts >= self.min_words) | (n_bytes >= max(self.min_bytes, 1))
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -73,6 +87,16 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     })
 
 
+def skipped_items(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The rows of ``benchmark`` that are too short to be evidence of a leak, and so are not sought."""
+
+    def judge(items: pa.RecordBatch) -> Columns:
+        return {"is_evidence": matching.is_evidence(_words(items["text"]))}
+
+    judged = with_computed(benchmark, judge, "is_evidence boolean", text=F.make_valid_utf8("text"))
+    return judged.where("not is_evidence").drop("is_evidence")
+
+
 @settled
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), slice_bytes: int = 4 * 2**20
@@ -85,6 +109,8 @@ def find_leaks(
     texts = identified_texts(docs).withColumn("text", F.make_valid_utf8("text"))
     items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     items = materialize(items.dropna(subset="text").distinct())
+    if skipped := skipped_items(items, matching).count():
+        warnings.warn(f"benchmark items too short to be sought: {skipped}; see skipped_items", stacklevel=3)
     slices = total_bytes(items) // slice_bytes + 1
 
     def search(number: int) -> DataFrame:
@@ -95,7 +121,22 @@ def find_leaks(
 
 
 def _words(texts: pa.Array) -> Words:
-    return Words.of(pc.utf8_lower(texts), ALPHANUMERIC)
+    return Words.of_any_script(pc.utf8_lower(texts))
+
+
+def _shape(length: np.ndarray, edits: np.ndarray) -> np.ndarray:
+    """One number for the words of a piece and the edits that it allows."""
+    return length << 16 | edits
+
+
+def _length_and_edits(shape: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    return shape >> 16, shape & 0xFFFF
+
+
+def _run_words(shape: np.ndarray) -> np.ndarray:
+    """The most words, up to three, of which a run survives in every allowed copy of a piece."""
+    length, edits = _length_and_edits(shape)
+    return np.minimum(length // (edits + 1), 3)
 
 
 class _Postings:
@@ -104,7 +145,7 @@ class _Postings:
     def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
         order = np.lexsort([values, keys])
         order = order[changes(keys[order], values[order])]
-        self.keys, self.values = keys[order], values[order].astype(np.int32)
+        self.keys, self.values = keys[order], values[order].astype(np.uint32)
         self.occupied = np.zeros(2**_SLOT_BITS, bool)
         self.occupied[self.keys >> 64 - _SLOT_BITS] = True
 
@@ -122,33 +163,36 @@ class _Index:
     def __init__(self, items: pa.Table, matching: Matching) -> None:
         words = _words(items["text"].combine_chunks())
         counts = words.counts
-        pieces = -(-counts // matching.piece_words) * (counts >= matching.min_words)
+        pieces = -(-counts // matching.piece_words) * matching.is_evidence(words)
         item, place = enumerate_groups(pieces)
         first, last = (words.offsets[item] + counts[item] * cut // pieces[item] for cut in (place, place + 1))
-        self.matching, self.symbols = matching, words.hashes()
+        self.symbols, self.edits = words.hashes(), matching.edits(last - first) * (counts[item] >= matching.min_words)
         self.item_id, self.first, self.length = items["item_id"].combine_chunks().take(item), first, last - first
 
-        self.run_words = next(size for size in (3, 2, 1) if (matching.intact_runs(self.length, size) > 0).all())
-        piece, place = enumerate_groups(self.length - self.run_words + 1)
-        self.runs = _Postings(window_hashes(self.symbols, self.run_words)[first[piece] + place], self.length[piece])
+        shape = _shape(self.length, self.edits)
+        self.widths, runs = np.unique(_run_words(shape)).tolist(), [(self.symbols[:0], item[:0])]
+        for width in self.widths:
+            piece, place = enumerate_groups((self.length - width + 1) * (_run_words(shape) == width))
+            runs.append((window_hashes(self.symbols, width)[first[piece] + place], shape[piece]))
+        self.runs = _Postings(*map(np.concatenate, zip(*runs)))
 
         self.hashers = {
-            length: EditHasher.reaching(matching.recall, length, int(matching.edits(length)), matching.seed)
-            for length in np.unique(self.length).tolist()
+            kind: EditHasher.reaching(matching.recall, *_length_and_edits(kind), matching.seed)
+            for kind in np.unique(shape).tolist()
         }
-        signed = [(np.empty(0, np.uint64), item[:0]), *self._signatures(self.symbols, first, last, self.length)]
+        signed = [(np.empty(0, np.uint64), item[:0]), *self._signatures(self.symbols, first, last, shape)]
         self.signatures = _Postings(*map(np.concatenate, zip(*signed)))
 
     def search(self, docs: pa.RecordBatch) -> Columns:
         words = _words(docs["text"])
         symbols = words.hashes()
-        row, start, length = self._possible_windows(words, symbols)
+        row, start, shape = self._possible_windows(words, symbols)
         first = words.offsets[row] + start
         # Each stretch to verify belongs to a pair of a document and a piece.
         stretches = [(row[:0],) * 3]
-        for signatures, window in self._signatures(symbols, first, words.offsets[row + 1], length):
+        for signatures, window in self._signatures(symbols, first, words.offsets[row + 1], shape):
             signature, piece = self.signatures.look_up(signatures)
-            window, slack = window[signature], self.matching.edits(self.length[piece])
+            window, slack = window[signature], self.edits[piece]
             end = np.minimum(start[window] + self.length[piece] + slack, words.counts[row[window]])
             stretches.append(merge_spans(row[window] << 32 | piece, np.maximum(start[window] - slack, 0), end))
 
@@ -157,21 +201,24 @@ class _Index:
             row, piece = pair >> 32, pair & 0xFFFFFFFF
             sought = self.symbols[self.first[piece] :][: self.length[piece]]
             edits, last = best_match(sought.tolist(), symbols[words.offsets[row] :][start:end].tolist())
-            if edits <= self.matching.edits(len(sought)):
+            if edits <= self.edits[piece]:
                 leaks.append((row, piece, edits, start + last))
         row, piece, edits, end_word = np.array(leaks, np.int64).reshape(-1, 4).T
         found = {"doc_id": docs["doc_id"].take(row), "item_id": self.item_id.take(piece), "n_words": self.length[piece]}
         return found | {"edits": edits, "end_word": end_word}
 
     def _possible_windows(self, words: Words, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, start and length of the windows that hold enough runs from the pieces of that length."""
-        position, length = self.runs.look_up(window_hashes(symbols, self.run_words))
+        """Text, start and shape of the windows that hold enough runs from the pieces of that shape."""
+        hits = [self.runs.look_up(window_hashes(symbols, width)) for width in self.widths]
+        position, shape = map(np.concatenate, zip((words.start[:0],) * 2, *hits))
         row = np.searchsorted(words.offsets, position, "right") - 1
-        inside = np.flatnonzero(position + self.run_words <= words.offsets[row + 1])
-        order = inside[np.argsort(length[inside], kind="stable")]
-        owner, length, place = (row << 32 | length)[order], length[order], (position - words.offsets[row])[order]
-        last = np.arange(len(owner)) + self.matching.intact_runs(length, self.run_words) - 1
-        reach = length + self.matching.edits(length) - self.run_words
+        inside = np.flatnonzero(position + _run_words(shape) <= words.offsets[row + 1])
+        order = inside[np.argsort(shape[inside], kind="stable")]
+        owner, shape, place = (row << 32 | shape)[order], shape[order], (position - words.offsets[row])[order]
+        (length, edits), width = _length_and_edits(shape), _run_words(shape)
+        # An edit destroys at most as many runs as a run has words.
+        last = np.arange(len(owner)) + length - width - width * edits
+        reach = length + edits - width
         earliest = np.maximum(place.take(last, mode="clip") - reach, 0)
         enough = (last < len(owner)) & (owner.take(last, mode="clip") == owner) & (earliest <= place)
         owner, start, end = merge_spans(owner[enough], earliest[enough], place[enough] + 1)
@@ -179,13 +226,13 @@ class _Index:
         return owner[run] >> 32, start[run] + step, owner[run] & 0xFFFFFFFF
 
     def _signatures(
-        self, symbols: np.ndarray, first: np.ndarray, limit: np.ndarray, length: np.ndarray
+        self, symbols: np.ndarray, first: np.ndarray, limit: np.ndarray, shape: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """In batches, the signatures of windows, which are padded from ``limit`` on, and the window of each."""
-        for size in np.unique(length).tolist():
-            alike = np.flatnonzero(length == size)
+        for kind in np.unique(shape).tolist():
+            alike, hasher = np.flatnonzero(shape == kind), self.hashers[kind]
             for window in np.array_split(alike, len(alike) // _WINDOWS_AT_ONCE + 1):
-                position = first[window, None] + np.arange(size)
+                position = first[window, None] + np.arange(hasher.length)
                 contents = symbols.take(position, mode="clip").astype(np.uint32) * (position < limit[window, None])
-                signatures = self.hashers[size].signatures(contents)
+                signatures = hasher.signatures(contents)
                 yield signatures.ravel(), window.repeat(signatures.shape[1])

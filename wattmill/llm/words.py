@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -17,6 +18,9 @@ WHITE_SPACE = " \t\n\v\f\r"
 NOT_SPACE = bytes(chr(byte) not in WHITE_SPACE for byte in range(256))
 ALPHANUMERIC = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 
+# How the Unicode names begin in scripts that are written without spaces.
+_UNSPACED = "CJK", "IDEOGRAPHIC", "HIRAGANA", "KATAKANA", "HALFWIDTH", "THAI", "LAO", "KHMER", "MYANMAR", "YI ", "TAI "
+
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and where each text begins and the last ends. Null is empty."""
@@ -73,6 +77,19 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, seed: int =
     return hashes
 
 
+def _wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start and size of each character outside ASCII, whether it separates words, and whether it is one itself."""
+    start = np.flatnonzero(data >= 0xC0)
+    size = 2 + (data[start] >= 0xE0) + (data[start] >= 0xF0)
+    codes = pa.array(octets(data)[start].view(np.int64) & (1 << 8 * size) - 1).dictionary_encode()
+    characters = [code.to_bytes(4, "little").decode()[0] for code in codes.dictionary.to_pylist()]
+    kinds, which = [unicodedata.category(character) for character in characters], codes.indices.to_numpy()
+    separates = np.array([kind.startswith(("P", "Z", "Cc", "Cf")) for kind in kinds], bool)
+    is_symbol = np.array([kind.startswith("S") for kind in kinds], bool)
+    unspaced = np.array([unicodedata.name(character, "").startswith(_UNSPACED) for character in characters], bool)
+    return start, size, separates[which], ((is_symbol | unspaced) & ~separates)[which]
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a block of texts. Text ``i`` has the words ``offsets[i]`` up to ``offsets[i + 1]``."""
@@ -90,6 +107,20 @@ class Words:
         start, end = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
         return cls(data, text_start, start, end, np.searchsorted(start, text_start))
 
+    @classmethod
+    def of_any_script(cls, texts: pa.Array) -> Words:
+        """Runs of letters and digits in valid UTF-8. Symbols outside ASCII and unspaced scripts go by characters."""
+        data, text_start = bytes_of(pc.binary_join_element_wise(texts.cast(pa.binary()), b"", b" "))
+        in_word = np.frombuffer(bytearray(data).translate(ALPHANUMERIC), bool)
+        first, size, separates, alone = _wide_characters(data)
+        character, place = enumerate_groups(size[separates])
+        in_word[first[separates][character] + place] = False
+        edge = np.diff(in_word, prepend=False)
+        edge[first[alone]] = edge[first[alone] + size[alone]] = True
+        edges = np.flatnonzero(edge)
+        start, end = edges[in_word[edges]], edges[in_word[edges - 1]]
+        return cls(data, text_start, start, end, np.searchsorted(start, text_start))
+
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.offsets)
