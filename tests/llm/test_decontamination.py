@@ -77,3 +77,24 @@ def test_short_items_and_scripts_without_spaces(spark):
     found = sorted(map(tuple, leaks.select("doc_id", "item_id", "edits").collect()))
     assert found == [(0, 0, 0), (2, 1, 0), (3, 2, 0), (4, 2, 1), (5, 3, 0)]
     assert sorted(row.item_id for row in skipped_items(benchmark).collect()) == [4, 5]
+
+
+def test_a_large_benchmark_gives_the_same_leaks_in_two_readings_of_the_corpus(spark):
+    random = Random(8)
+    items = [*(prose(random, 20) for _ in range(30)), prose(random, 100), "Lichtbogenofenelektrode", "電気炉の温度"]
+    texts = [f"{prose(random, 10)} {edited(random, item, len(item.split()) // 10)} {item[:9]}" for item in items]
+    rows = [*enumerate(texts), (0, texts[0]), (1, texts[2])]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(2)
+    benchmark = spark.createDataFrame([*enumerate(items), (None, items[3])], ITEMS)
+    joined = set(find_leaks(docs.mapInArrow(counted, docs.schema), benchmark, slice_bytes=500).collect())
+    assert rows_read.value <= 2 * len(rows)
+    assert joined == set(find_leaks(docs, benchmark).collect())
+    expected = {(doc, doc) for doc in range(len(items))} | {(1, 2), (3, None)}
+    assert {(row.doc_id, row.item_id) for row in joined} == expected

@@ -4,15 +4,16 @@ Windows of an item's size are embedded by random walks and hashed (see ``cgk``).
 an item is verified by the exact edit distance. Walking every window would be wasteful, so a lossless count comes first:
 an edit destroys only a few runs of words, and a window with too few of the benchmark's runs cannot be close to an item.
 
-The corpus is never shuffled. The benchmark goes to the tasks, in as many slices of bounded size as it takes.
+Tasks compute the benchmark's runs and signatures. If they are few, they go to all tasks and the corpus is not shuffled.
+Otherwise they are joined with the documents' by key, so the number of passes does not grow with the benchmark.
 """
 
 from __future__ import annotations
 
 import warnings
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +21,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.distributed.skew import fits_broadcast
-from wattmill.llm.arrays import changes, enumerate_groups, group_sums, merge_spans, window_hashes
+from wattmill.distributed.skew import BROADCAST_BYTES, fits_broadcast, join_lookup, setting
+from wattmill.llm.arrays import changes, enumerate_groups, flatten, group_sums, lists, merge_spans, window_hashes
 from wattmill.llm.blocks import (
     Columns,
     identified_texts,
+    in_blocks,
     map_blocks,
+    never_broadcast,
     settled,
     total_bytes,
+    weighed,
     with_computed,
     with_findings,
 )
@@ -36,6 +40,8 @@ from wattmill.llm.words import Words
 from wattmill.workspace import materialize
 
 _LEAKS = "doc_id bigint, item_id bigint, n_words int, edits int, end_word int"
+_PIECES = "item_id bigint, shape bigint, symbols array<bigint>, weight bigint"
+_DOCUMENT = ["doc_id", "text_hash"]
 _WINDOWS_AT_ONCE = 1024
 _SLOT_BITS = 22
 
@@ -104,7 +110,8 @@ def find_leaks(
     """A row for each place where a document holds an item (``item_id``, ``text``) of ``benchmark``, or a piece of one.
 
     Its columns are ``doc_id``, ``item_id``, the ``n_words`` sought, the ``edits`` needed, and the ``end_word`` of the
-    match in the document. The corpus is read once for every ``slice_bytes`` of the benchmark.
+    match in the document. A task indexes ``slice_bytes`` of the benchmark. The corpus is read once if there is one such
+    slice and its index can be broadcast, and otherwise twice, with the same result.
     """
     texts = identified_texts(docs).withColumn("text", F.make_valid_utf8("text"))
     items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
@@ -112,12 +119,79 @@ def find_leaks(
     if skipped := skipped_items(items, matching).count():
         warnings.warn(f"benchmark items too short to be sought: {skipped}; see skipped_items", stacklevel=3)
     slices = total_bytes(items) // slice_bytes + 1
+    pieces = map_blocks(items.repartition(slices), partial(_cut, matching), _PIECES)
+    pieces = materialize(pieces.withColumn("piece", F.monotonically_increasing_id()))
+    signer = _Signer([shape for (shape,) in pieces.select("shape").distinct().collect()], matching)
+    sliced = pieces.repartition(slices)
+    runs = materialize(_map_to_numbers(sliced, signer.piece_runs, ["key", "shape"]).distinct())
+    signatures = materialize(_map_to_numbers(sliced, signer.piece_signatures, ["key", "piece"]))
+    if slices == 1 and fits_broadcast(runs.union(signatures)):
+        return map_blocks(texts, _Index(pieces, runs, signatures, signer).search, _LEAKS).distinct()
+    return _search_by_joins(texts, pieces, runs, signatures, signer).distinct()
+
+
+def _search_by_joins(
+    texts: DataFrame, pieces: DataFrame, runs: DataFrame, signatures: DataFrame, signer: _Signer
+) -> DataFrame:
+    """The steps of ``_Index.search``, with a join for each look-up."""
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    known_runs, known_signatures = _KeyFilter(runs), _KeyFilter(signatures)
 
-    def search(number: int) -> DataFrame:
-        index = _Index(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == number).toArrow(), matching)
-        return materialize(map_blocks(texts, index.search, _LEAKS))
-
-    return reduce(DataFrame.union, map(search, range(slices))).distinct()
+    def document_runs(docs: pa.RecordBatch) -> Iterator[Columns]:
+        words = _words(docs["text"])
+        symbols = words.hashes()
+        for width in signer.widths:
+            row, place = words.windows(width)
+            keys = window_hashes(symbols, width)[words.offsets[row] + place].view(np.int64)
+            kept = known_runs.may_hold(keys)
+            yield {name: docs[name].take(row[kept]) for name in _DOCUMENT} | {"key": keys[kept], "place": place[kept]}
+
+    def window_signatures(docs: pa.RecordBatch) -> Iterator[Columns]:
+        words, (hits, counts) = _words(docs["text"]), flatten(docs["hits"])
+        place, shape = (field.to_numpy() for field in hits.flatten())
+        for keys, row, start in signer.windows(words, words.hashes(), enumerate_groups(counts)[0], place, shape):
+            kept = known_signatures.may_hold(keys := keys.view(np.int64))
+            yield {name: docs[name].take(row[kept]) for name in _DOCUMENT} | {"key": keys[kept], "start": start[kept]}
+
+    def verify(docs: pa.RecordBatch) -> Columns:
+        words, (met, counts) = _words(docs["text"]), flatten(docs["met"])
+        met = pa.RecordBatch.from_struct_array(met)
+        start, n_starts = flatten(met["starts"])
+        piece = enumerate_groups(n_starts)[0]
+        candidates = enumerate_groups(counts)[0][piece], start.to_numpy(), piece
+        return _Pieces(met).verify(docs, words, words.hashes(), [candidates])
+
+    hits = materialize(_map_to_numbers(texts, document_runs, [*_DOCUMENT, "key", "place"]))
+    hits = join_lookup(hits, runs, ["key"]).groupBy(*_DOCUMENT)
+    hits = hits.agg(F.collect_set(F.struct("place", "shape")).alias("hits"))
+    suspects = materialize(texts.join(never_broadcast(hits), _DOCUMENT))
+    met = materialize(_map_to_numbers(suspects, window_signatures, [*_DOCUMENT, "key", "start"]))
+    met = join_lookup(met, signatures, ["key"]).groupBy(*_DOCUMENT, "piece").agg(F.collect_set("start").alias("starts"))
+    met = join_lookup(materialize(met), never_broadcast(pieces), ["piece"], small=False).groupBy(*_DOCUMENT)
+    met = met.agg(F.collect_list(F.struct("item_id", "shape", "symbols", "starts")).alias("met"))
+    return map_blocks(suspects.drop("hits").join(never_broadcast(met), _DOCUMENT), verify, _LEAKS)
+
+
+def _map_to_numbers(rows: DataFrame, work: Callable[..., Iterator[Columns]], names: list[str]) -> DataFrame:
+    """Like ``map_blocks``, for work that makes too many rows of 64-bit integers to hold those of a block at once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches):
+            yield from (pa.record_batch({name: columns[name] for name in names}) for columns in work(block))
+
+    return weighed(rows).mapInArrow(run, ", ".join(f"{name} bigint" for name in names))
+
+
+def _cut(matching: Matching, items: pa.RecordBatch) -> Columns:
+    """The pieces in which the items are sought."""
+    words = _words(items["text"])
+    counts, sought = words.counts, matching.is_evidence(words)
+    pieces = -(-counts // matching.piece_words) * sought
+    item, place = enumerate_groups(pieces)
+    length = counts[item] * (place + 1) // pieces[item] - counts[item] * place // pieces[item]
+    shape = _shape(length, matching.edits(length) * (counts[item] >= matching.min_words))
+    symbols = lists(words.hashes().view(np.int64)[sought.repeat(counts)], np.append(0, length.cumsum()))
+    return {"item_id": items["item_id"].take(item), "shape": shape, "symbols": symbols, "weight": 8 * length}
 
 
 def _words(texts: pa.Array) -> Words:
@@ -157,44 +231,38 @@ class _Postings:
         return asked[match], self.values[first[match] + place].astype(np.int64)
 
 
-class _Index:
-    """A slice of the benchmark, cut into pieces, with their runs of words and their signatures."""
-
-    def __init__(self, items: pa.Table, matching: Matching) -> None:
-        words = _words(items["text"].combine_chunks())
-        counts = words.counts
-        pieces = -(-counts // matching.piece_words) * matching.is_evidence(words)
-        item, place = enumerate_groups(pieces)
-        first, last = (words.offsets[item] + counts[item] * cut // pieces[item] for cut in (place, place + 1))
-        self.symbols, self.edits = words.hashes(), matching.edits(last - first) * (counts[item] >= matching.min_words)
-        self.item_id, self.first, self.length = items["item_id"].combine_chunks().take(item), first, last - first
-
-        shape = _shape(self.length, self.edits)
-        self.widths, runs = np.unique(_run_words(shape)).tolist(), [(self.symbols[:0], item[:0])]
-        for width in self.widths:
-            piece, place = enumerate_groups((self.length - width + 1) * (_run_words(shape) == width))
-            runs.append((window_hashes(self.symbols, width)[first[piece] + place], shape[piece]))
-        self.runs = _Postings(*map(np.concatenate, zip(*runs)))
+class _KeyFilter:
+    """A bit set of bounded size for a table's ``key``. It only saves shuffling: when full, it lets all keys pass."""
 
-        self.hashers = {
-            kind: EditHasher.reaching(matching.recall, *_length_and_edits(kind), matching.seed)
-            for kind in np.unique(shape).tolist()
-        }
-        signed = [(np.empty(0, np.uint64), item[:0]), *self._signatures(self.symbols, first, last, shape)]
-        self.signatures = _Postings(*map(np.concatenate, zip(*signed)))
+    def __init__(self, table: DataFrame) -> None:
+        size = min(table.count() // 4, setting(table.sparkSession, BROADCAST_BYTES) // 32)
+        self.bits = np.zeros(max(size, 1), np.int64)
+        slots = table.groupBy(F.pmod(F.shiftright("key", 6), F.lit(len(self.bits))))
+        slot, bits = slots.agg(F.expr("bit_or(shiftleft(1L, int(key & 63)))")).toArrow().columns
+        self.bits[slot.to_numpy()] = bits.to_numpy()
 
-    def search(self, docs: pa.RecordBatch) -> Columns:
-        words = _words(docs["text"])
-        symbols = words.hashes()
-        row, start, shape = self._possible_windows(words, symbols)
-        first = words.offsets[row] + start
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        return self.bits[(keys >> 6) % len(self.bits)] >> (keys & 63) & 1 == 1
+
+
+class _Pieces:
+    """A block of pieces of benchmark items."""
+
+    def __init__(self, rows: pa.RecordBatch | pa.Table) -> None:
+        self.item_id, self.shape = rows["item_id"], rows["shape"].to_numpy()
+        self.symbols = flatten(rows["symbols"])[0].to_numpy().view(np.uint64)
+        self.length, self.edits = _length_and_edits(self.shape)
+        self.first = self.length.cumsum() - self.length
+
+    def verify(
+        self, docs: pa.RecordBatch, words: Words, symbols: np.ndarray, candidates: Iterable[tuple[np.ndarray, ...]]
+    ) -> Columns:
+        """The leaks among batches of candidates, each of which is a text, the start of a window in it, and a piece."""
         # Each stretch to verify belongs to a pair of a document and a piece.
-        stretches = [(row[:0],) * 3]
-        for signatures, window in self._signatures(symbols, first, words.offsets[row + 1], shape):
-            signature, piece = self.signatures.look_up(signatures)
-            window, slack = window[signature], self.edits[piece]
-            end = np.minimum(start[window] + self.length[piece] + slack, words.counts[row[window]])
-            stretches.append(merge_spans(row[window] << 32 | piece, np.maximum(start[window] - slack, 0), end))
+        stretches = [(words.start[:0],) * 3]
+        for row, start, piece in candidates:
+            end = np.minimum(start + self.length[piece] + self.edits[piece], words.counts[row])
+            stretches.append(merge_spans(row << 32 | piece, np.maximum(start - self.edits[piece], 0), end))
 
         leaks = []
         for pair, start, end in zip(*merge_spans(*map(np.concatenate, zip(*stretches)))):
@@ -207,23 +275,44 @@ class _Index:
         found = {"doc_id": docs["doc_id"].take(row), "item_id": self.item_id.take(piece), "n_words": self.length[piece]}
         return found | {"edits": edits, "end_word": end_word}
 
-    def _possible_windows(self, words: Words, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, start and shape of the windows that hold enough runs from the pieces of that shape."""
-        hits = [self.runs.look_up(window_hashes(symbols, width)) for width in self.widths]
-        position, shape = map(np.concatenate, zip((words.start[:0],) * 2, *hits))
-        row = np.searchsorted(words.offsets, position, "right") - 1
-        inside = np.flatnonzero(position + _run_words(shape) <= words.offsets[row + 1])
-        order = inside[np.argsort(shape[inside], kind="stable")]
-        owner, shape, place = (row << 32 | shape)[order], shape[order], (position - words.offsets[row])[order]
+
+class _Signer:
+    """Makes the keys by which windows meet pieces of these shapes."""
+
+    def __init__(self, shapes: list[int], matching: Matching) -> None:
+        self.widths = np.unique(_run_words(np.array(shapes, np.int64))).tolist()
+        self.hashers = {
+            shape: EditHasher.reaching(matching.recall, *_length_and_edits(shape), matching.seed) for shape in shapes
+        }
+
+    def piece_runs(self, block: pa.RecordBatch) -> Iterator[Columns]:
+        pieces = _Pieces(block)
+        for width in self.widths:
+            piece, place = enumerate_groups((pieces.length - width + 1) * (_run_words(pieces.shape) == width))
+            keys = window_hashes(pieces.symbols, width)[pieces.first[piece] + place]
+            yield {"key": keys.view(np.int64), "shape": pieces.shape[piece]}
+
+    def piece_signatures(self, block: pa.RecordBatch) -> Iterator[Columns]:
+        pieces = _Pieces(block)
+        for keys, piece in self._signatures(pieces.symbols, pieces.first, pieces.first + pieces.length, pieces.shape):
+            yield {"key": keys.view(np.int64), "piece": block["piece"].take(piece)}
+
+    def windows(
+        self, words: Words, symbols: np.ndarray, row: np.ndarray, place: np.ndarray, shape: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """In batches, signature, text and start of the windows with enough of these runs from pieces of one shape."""
+        order = np.lexsort([place, shape, row])
+        owner, shape, place = (row << 32 | shape)[order], shape[order], place[order]
         (length, edits), width = _length_and_edits(shape), _run_words(shape)
         # An edit destroys at most as many runs as a run has words.
         last = np.arange(len(owner)) + length - width - width * edits
-        reach = length + edits - width
-        earliest = np.maximum(place.take(last, mode="clip") - reach, 0)
+        earliest = np.maximum(place.take(last, mode="clip") - (length + edits - width), 0)
         enough = (last < len(owner)) & (owner.take(last, mode="clip") == owner) & (earliest <= place)
         owner, start, end = merge_spans(owner[enough], earliest[enough], place[enough] + 1)
         run, step = enumerate_groups(end - start)
-        return owner[run] >> 32, start[run] + step, owner[run] & 0xFFFFFFFF
+        row, start, shape = owner[run] >> 32, start[run] + step, owner[run] & 0xFFFFFFFF
+        for keys, window in self._signatures(symbols, words.offsets[row] + start, words.offsets[row + 1], shape):
+            yield keys, row[window], start[window]
 
     def _signatures(
         self, symbols: np.ndarray, first: np.ndarray, limit: np.ndarray, shape: np.ndarray
@@ -236,3 +325,30 @@ class _Index:
                 contents = symbols.take(position, mode="clip").astype(np.uint32) * (position < limit[window, None])
                 signatures = hasher.signatures(contents)
                 yield signatures.ravel(), window.repeat(signatures.shape[1])
+
+
+class _Index:
+    """The pieces, runs and signatures of a small benchmark, in memory."""
+
+    def __init__(self, pieces: DataFrame, runs: DataFrame, signatures: DataFrame, signer: _Signer) -> None:
+        stored = pieces.toArrow().sort_by("piece")
+        self.pieces, self.signer = _Pieces(stored), signer
+        keys, shape = (column.to_numpy() for column in runs.toArrow().columns)
+        self.runs = _Postings(keys.view(np.uint64), shape)
+        keys, piece = (column.to_numpy() for column in signatures.toArrow().columns)
+        self.signatures = _Postings(keys.view(np.uint64), np.searchsorted(stored["piece"].to_numpy(), piece))
+
+    def search(self, docs: pa.RecordBatch) -> Columns:
+        words = _words(docs["text"])
+        symbols = words.hashes()
+        return self.pieces.verify(docs, words, symbols, self._candidates(words, symbols))
+
+    def _candidates(self, words: Words, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        hits = [self.runs.look_up(window_hashes(symbols, width)) for width in self.signer.widths]
+        position, shape = map(np.concatenate, zip((words.start[:0],) * 2, *hits))
+        row = np.searchsorted(words.offsets, position, "right") - 1
+        inside = position + _run_words(shape) <= words.offsets[row + 1]
+        runs = row[inside], (position - words.offsets[row])[inside], shape[inside]
+        for keys, row, start in self.signer.windows(words, symbols, *runs):
+            window, piece = self.signatures.look_up(keys)
+            yield row[window], start[window], piece
