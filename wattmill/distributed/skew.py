@@ -12,8 +12,9 @@ from wattmill.workspace import materialize
 
 HOT_GROUP_ROWS = "spark.wattmill.hotGroupRows"
 BROADCAST_BYTES = "spark.wattmill.broadcastBytes"
+TASK_ROWS = "spark.wattmill.taskRows"
 
-_DEFAULTS = {HOT_GROUP_ROWS: 200_000, BROADCAST_BYTES: 64 * 2**20}
+_DEFAULTS = {HOT_GROUP_ROWS: 200_000, BROADCAST_BYTES: 64 * 2**20, TASK_ROWS: 500_000}
 
 # A key that is not among the thousand hottest holds less than a thousandth of the rows.
 _SALTED_KEYS = 1000
@@ -27,6 +28,27 @@ def _hot_groups(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     return rows.groupBy(*keys).count().where(F.col("count") > setting(rows.sparkSession, HOT_GROUP_ROWS))
 
 
+def _split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None, int]:
+    """The rows of the ordinary groups, those of the hot ones if there are any, and the number of all rows."""
+    count, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+    if largest <= setting(rows.sparkSession, HOT_GROUP_ROWS):
+        return rows, None, count
+    hot_keys = materialize(_hot_groups(rows, keys).select(*keys))
+    small = fits_broadcast(hot_keys)
+    ordinary, hot = (join_lookup(rows, hot_keys, keys, how, small) for how in ("left_anti", "left_semi"))
+    return ordinary, hot, count
+
+
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], count: int, by_range: bool = False) -> DataFrame:
+    """Bring each key's rows together, in so many tasks that each works on about ``TASK_ROWS`` of ``count`` rows.
+
+    Adaptive execution never adds tasks for an aggregate, and merges them by compressed bytes, not by memory.
+    """
+    spark, deal = rows.sparkSession, rows.repartitionByRange if by_range else rows.repartition
+    tasks = -(-count // setting(spark, TASK_ROWS))
+    return deal(max(tasks, spark.sparkContext.defaultParallelism), *keys) if tasks > 1 else deal(*keys)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table of flat columns, counting its texts in full, against the broadcast limit."""
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
@@ -54,6 +76,22 @@ def join_lookup(
     return salted.join(repeated, [*keys, "__salt"], how).drop("__salt")
 
 
+def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them, divide ``rows`` into those that may match a row of ``keys`` and those that cannot.
+
+    The keys become a Bloom filter within the broadcast limit, each setting four bits of one word. More keys only
+    let more rows through. Rows with the same key end on the same side, and null matches null.
+    """
+    words = max(1, setting(rows.sparkSession, BROADCAST_BYTES) // 64)
+    digest = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in keys.columns])
+    hashed = {"__digest": digest, "__word": F.shiftrightunsigned(digest, 24) % words}
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(__digest, {shift}) & 63))" for shift in range(0, 24, 6)))
+    bloom = materialize(keys.withColumns(hashed).groupBy("__word").agg(F.bit_or(bits).alias("__bits")))
+    probed = rows.withColumns(hashed).join(F.broadcast(bloom), "__word", "left")
+    passes = F.coalesce("__bits", F.lit(0)).bitwiseAND(bits) == bits
+    return probed.where(passes).select(rows.columns), probed.where(~passes).select(rows.columns)
+
+
 def rebalance_salted(rows: DataFrame, key: str) -> DataFrame:
     """Bring each key's rows together, except that a hot key with over a tenth of them is salted.
 
@@ -68,6 +106,16 @@ def rebalance_salted(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("__salt", salt).hint("rebalance", key, "__salt").drop("__salt")
 
 
+def reduce_in_ranges(rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``reduce``, which groups by ``keys`` and accepts its own output, leaving each task a range of the keys.
+
+    That takes one shuffle. Where all keys but the last make a hot group, its rows are also reduced beforehand.
+    """
+    ordinary, hot, count = _split_hot(rows, keys[:-1])
+    gathered = ordinary if hot is None else ordinary.unionByName(reduce(hot))
+    return reduce(in_bounded_tasks(gathered.select(rows.columns), keys, count, by_range=True))
+
+
 def per_group(
     rows: DataFrame,
     keys: Sequence[str],

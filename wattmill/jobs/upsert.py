@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmill.distributed.skew import reduce_in_ranges
 from wattmill.functions import clock
 from wattmill.jobs.load import with_reading_day
 from wattmill.operators.cleaning import clean_records, rejected_records
@@ -16,6 +17,8 @@ from wattmill.sources.stored import StoredTable
 from wattmill.sources.tables import SOURCE_COLUMNS
 from wattmill.workspace import discarding_scratch
 
+_STORED_KEY = ("reading_day", *READING_KEY)
+
 
 def quarantine_records(
     feed: DataFrame, quarantine: StoredTable, need_time: bool = False, strict: bool = False
@@ -40,9 +43,11 @@ class CurrentReadings:
         self.readings = RevisedTable(spark, f"{folder}/readings", "reading_day", _resolve)
         self.quarantine = RevisedTable(spark, f"{folder}/quarantine", "arrival_month", _once_each)
 
+    @discarding_scratch()
     def start_from(self, history: DataFrame) -> None:
         """Replace the table with the latest version of each timed reading in ``history``."""
-        self.readings.replace(_resolve(_versions(history, "reading_id", "received_at", "kept")))
+        versions = _versions(history, "reading_id", "received_at", "kept")
+        self.readings.replace(_resolve_by_day(versions), arranged=True)
 
     @discarding_scratch()
     def merge(self, feed: DataFrame) -> None:
@@ -50,7 +55,7 @@ class CurrentReadings:
         changes = _versions(clean_records(feed), "record_id", "arrived_at", "inserted")
         in_parallel(
             self.spark,
-            lambda: self.readings.merge(changes, READING_KEY, _resolve),
+            lambda: self.readings.merge(changes, READING_KEY, _resolve_by_day),
             lambda: quarantine_records(feed, self.quarantine, need_time=True),
         )
 
@@ -85,9 +90,14 @@ def _versions(rows: DataFrame, source_id: str, arrived_at: str, outcome: str) ->
     )
 
 
+def _resolve_by_day(versions: DataFrame) -> DataFrame:
+    """Resolve with one shuffle, which also arranges the rows as the table stores them."""
+    return reduce_in_ranges(versions, _STORED_KEY, _resolve)
+
+
 def _resolve(versions: DataFrame) -> DataFrame:
     in_history = F.bool_or(F.col("outcome") != "inserted").alias("in_history")
     marked = versions.withColumn("from_feed", F.col("outcome") != "kept")
-    winners = latest(marked, READING_KEY, ["from_feed", "arrived_at", "source_id"], in_history)
+    winners = latest(marked, _STORED_KEY, ["from_feed", "arrived_at", "source_id"], in_history)
     outcome = F.when(~F.col("from_feed"), "kept").when(F.col("in_history"), "updated").otherwise("inserted")
     return winners.withColumn("outcome", outcome).select(versions.columns)

@@ -34,6 +34,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Readings take some 10 bytes a row in Parquet and over 100 in memory, so a split of Spark's usual size is gigabytes.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 16 * 2**20, "spark.sql.files.openCostInBytes": 2**19}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` unset under ``spark-submit``."""
@@ -66,6 +69,22 @@ def bulk_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return using_settings(spark, {name: str(min(int(spark.conf.get(name)), tasks))})
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """While this is open, files are read in splits that a task can sort in memory. Smaller settings hold."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    before = {name: spark.conf.get(name) for name in _SMALL_SPLITS}
+    # Only what this call lowered is put back, so calls that overlap in parallel steps leave nothing behind.
+    lowered = [name for name, limit in _SMALL_SPLITS.items() if as_bytes(before[name]) > limit]
+    try:
+        for name in lowered:
+            spark.conf.set(name, str(_SMALL_SPLITS[name]))
+        yield
+    finally:
+        for name in lowered:
+            spark.conf.set(name, before[name])
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at the same time, so that their Spark jobs share the executors."""
     with ThreadPoolExecutor(len(steps)) as pool:

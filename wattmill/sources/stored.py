@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattmill.distributed.ordering import sorted_in_slices
-from wattmill.distributed.skew import fits_broadcast, join_lookup, rebalance_salted
+from wattmill.distributed.skew import TASK_ROWS, fits_broadcast, join_lookup, rebalance_salted, setting, sieve
+from wattmill.session import small_splits
 from wattmill.sources.folders import Folder
 from wattmill.workspace import materialize
 
@@ -56,11 +57,10 @@ def distinct_days(rows: DataFrame, day: Column | str) -> set[date | None]:
     return {row[0] for row in rows.select(day).distinct().collect()}
 
 
-def _matching(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that match one of ``keys``, and the others. Inside a struct, null matches null."""
-    key, small = F.struct(*keys.columns).alias("__key"), fits_broadcast(keys)
-    keyed, lookup = rows.select("*", key), keys.distinct().select(key)
-    return tuple(join_lookup(keyed, lookup, ["__key"], how, small).drop("__key") for how in ("left_semi", "left_anti"))
+def _matching(rows: DataFrame, keys: DataFrame, small: bool, how: str = "left_semi") -> DataFrame:
+    """The rows that match one of ``keys``, or with ``left_anti`` the others. Inside a struct, null matches null."""
+    key = F.struct(*keys.columns).alias("__key")
+    return join_lookup(rows.select("*", key), keys.distinct().select(key), ["__key"], how, small).drop("__key")
 
 
 def _version_file(version: int) -> str:
@@ -79,6 +79,7 @@ class StoredTable:
     """A table at ``path``, divided by the date column ``partition_by`` if one is given.
 
     A table of raw rows, among which one may be repeated without bound, should be written ``salted``.
+    Rows that are ``arranged`` already lie in tasks of few partitions each, and are written without a shuffle.
     The keyword ``notes`` of a change are stored with it, for jobs to remember how far they got.
     """
 
@@ -132,24 +133,28 @@ class StoredTable:
         rows = self.read({partition for partition, _, _ in ranges}, before_batch)
         if ranges and key in _SORT_KEYS:
             rows = rows.where(F.col(key).between(min(row[1] for row in ranges), max(row[2] for row in ranges)))
-        return _matching(rows, groups)[0]
+        return _matching(rows, groups, fits_broadcast(groups))
 
     def read_batch(self, batch: int) -> DataFrame:
         return self._scan([piece for piece in self._pieces if piece.batch == batch])
 
-    def replace(self, rows: DataFrame, order: Sequence[Column | str] = (), **notes) -> StoredTable:
+    def replace(
+        self, rows: DataFrame, order: Sequence[Column | str] = (), arranged: bool = False, **notes
+    ) -> StoredTable:
         """Make ``rows`` the whole table, schema included, and store them sorted if ``order`` is given."""
-        return self._commit(rows, self._write(rows, order=order), notes)
+        return self._commit(rows, self._write(rows, order=order, arranged=arranged), notes)
 
     def append(self, rows: DataFrame, batch: int, **notes) -> StoredTable:
         """Add the rows of the newest batch. They take the place of any earlier attempt at that batch."""
         kept = self._folded([piece for piece in self._pieces if piece.batch != batch])
         return self._commit(rows, kept + self._write(self._conform(rows), batch), self.notes | notes)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[date | None], **notes) -> StoredTable:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[date | None], arranged: bool = False, **notes
+    ) -> StoredTable:
         """Put ``rows`` in the place of these partitions. The files of the others are not touched."""
         kept = [piece for piece in self._pieces if piece.partition not in partitions]
-        return self._commit(rows, kept + self._write(self._conform(rows)), self.notes | notes)
+        return self._commit(rows, kept + self._write(self._conform(rows), arranged=arranged), self.notes | notes)
 
     def merge(
         self, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], **notes
@@ -162,8 +167,9 @@ class StoredTable:
             return self.replace(combine(changes), **notes)
         changes = materialize(changes)
         touched = distinct_days(changes, self.partition_by)
-        changed, others = _matching(self.current(touched), changes.select(*keys))
-        return self.replace_partitions(others.unionByName(combine(changed.unionByName(changes))), touched, **notes)
+        stored_days = ", ".join(["NULL", *(f"DATE '{day}'" for day in touched & self.partitions() if day)])
+        sought = changes.where(f"`{self.partition_by}` IS NULL OR `{self.partition_by}` IN ({stored_days})")
+        return self._rewrite(touched, sought.select(*keys), lambda old: combine(old.unionByName(changes)), notes)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame, **notes) -> StoredTable:
         """Put ``rows`` in the place of all stored rows that match a row of ``groups``.
@@ -173,7 +179,7 @@ class StoredTable:
         if not self.exists:
             return self.replace(rows, **notes)
         touched = distinct_days(groups, self.partition_by)
-        _, others = _matching(self.current(touched), groups)
+        others = _matching(self.current(touched), groups, fits_broadcast(groups), "left_anti")
         return self.replace_partitions(others.unionByName(rows), touched, **notes)
 
     def compact(self) -> str:
@@ -196,6 +202,32 @@ class StoredTable:
             unused += [self._folder(write, folder) for folder in ([""] if stale == folders else stale)]
         return unused
 
+    def _rewrite(
+        self, partitions: set[date | None], keys: DataFrame, renew: Callable[[DataFrame], DataFrame], notes: dict
+    ) -> StoredTable:
+        """In these partitions, put ``renew`` of the rows that match ``keys`` in their place.
+
+        The other rows go from file to file without a shuffle, unless their files are so small that it pays to merge.
+        """
+        near, small = self.current(partitions), fits_broadcast(keys)
+        if small:
+            unmoved, moved = _matching(near, keys, small, "left_anti"), renew(_matching(near, keys, small))
+        else:
+            near, unmoved = sieve(near, keys)
+            near = materialize(near)
+            moved = _matching(near, keys, small, "left_anti").unionByName(renew(_matching(near, keys, small)))
+        in_place = self._has_large_files(partitions)
+        rows = unmoved.unionByName(self._gathered(moved) if in_place else moved)
+        return self.replace_partitions(rows, partitions, arranged=in_place, **notes)
+
+    def _has_large_files(self, partitions: set[date | None]) -> bool:
+        """Whether each of these partitions is one piece, and their average file has a tenth of a task's rows."""
+        pieces = [piece for piece in self._pieces if piece.partition in partitions]
+        if not pieces or len(pieces) > len(self._by_partition(pieces)):
+            return False
+        stored = self._scan(pieces)
+        return 10 * stored.count() >= len(stored._jdf.inputFiles()) * setting(self.spark, TASK_ROWS)
+
     def _folder(self, write: str, folder: str = "") -> str:
         return f"{self.path}/data/{_WRITE}{write}/{folder}".rstrip("/")
 
@@ -228,19 +260,25 @@ class StoredTable:
                 raise ValueError(f"{self.path} has the columns {stored}, not {dict(rows.dtypes)}")
         return rows
 
-    def _write(self, rows: DataFrame, batch: int | None = None, order: Sequence[Column | str] = ()) -> list[Piece]:
-        return self._written(self._write_folder(rows, order), batch)
+    def _write(
+        self, rows: DataFrame, batch: int | None = None, order: Sequence[Column | str] = (), arranged: bool = False
+    ) -> list[Piece]:
+        return self._written(self._write_folder(rows, order, arranged), batch)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return rebalance_salted(rows, self.partition_by) if self.salted else rows.hint("rebalance", self.partition_by)
 
-    def _write_folder(self, rows: DataFrame, order: Sequence[Column | str] = ()) -> str:
+    def _write_folder(self, rows: DataFrame, order: Sequence[Column | str] = (), arranged: bool = False) -> str:
         """All layouts give a partition few files, yet spread a very large one over many tasks."""
         partition = [self.partition_by] if self.partition_by else []
         if order:
             rows = sorted_in_slices(rows, [*partition, *order])
         elif partition:
-            rows = rebalance_salted(rows, *partition) if self.salted else rows.hint("rebalance", *partition)
+            rows = rows if arranged else self._gathered(rows)
             rows = rows.sortWithinPartitions(*partition, *[key for key in _SORT_KEYS if key in rows.columns][:1])
         write = f"w{uuid.uuid4().hex[:16]}"
-        rows.write.parquet(self._folder(write), partitionBy=partition or None)
+        with small_splits(rows.sparkSession):
+            rows.write.parquet(self._folder(write), partitionBy=partition or None)
         return write
 
     def _written(self, write: str, batch: int | None = None) -> list[Piece]:
