@@ -11,6 +11,7 @@ from tests.compare import assert_matches_sql
 from tests.rows import plan_of, reading, readings, values
 from wattmill.distributed import skew
 from wattmill.jobs.upsert import CurrentReadings
+from wattmill.operators.targets import target_crossings
 from wattmill.plans.catalog import expected_sql, named_queries
 from wattmill.session import small_splits
 from wattmill.sources.stored import StoredTable
@@ -124,3 +125,12 @@ def test_small_splits_last_only_while_open_and_leave_smaller_ones(spark, configu
     with small_splits(spark):
         assert spark.conf.get(SPLIT_BYTES) == "1m"
     assert spark.conf.get(SPLIT_BYTES) == "1m"
+
+
+def test_more_readings_make_more_tasks_for_crossings_not_larger_ones(history):
+    meters_per_task = values(target_crossings(history).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(meters_per_task) == 300 and max(meters_per_task) < 30
+
+
+def test_crossings_are_the_same_with_meter_days_too_many_to_broadcast(check_without_broadcasts):
+    check_without_broadcasts("stream_target_crossing")

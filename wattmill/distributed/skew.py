@@ -125,12 +125,9 @@ def per_group(
     """Do ``work`` that stays within groups, with a single shuffle for all groups that fit a task.
 
     The groups are counted first, from their keys alone, which must not be null. The ordinary ones are
-    then brought together, so none of their aggregates and windows shuffles again. Hot groups are left
-    spread out; they go to ``hot_work`` if ``work`` needs a group in one place.
+    then brought together in tasks of bounded size, so none of their aggregates and windows shuffles again. Hot
+    groups are left spread out; they go to ``hot_work`` if ``work`` needs a group in one place.
     """
-    hot_keys = materialize(_hot_groups(rows, keys).select(*keys))
-    if hot_keys.isEmpty():
-        return work(rows.repartition(*keys))
-    small = fits_broadcast(hot_keys)
-    ordinary, hot = (join_lookup(rows, hot_keys, keys, how, small) for how in ("left_anti", "left_semi"))
-    return work(ordinary.repartition(*keys)).unionByName((hot_work or work)(hot))
+    ordinary, hot, count = _split_hot(rows, keys)
+    done = work(in_bounded_tasks(ordinary, keys, count))
+    return done if hot is None else done.unionByName((hot_work or work)(hot))

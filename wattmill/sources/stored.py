@@ -128,12 +128,27 @@ class StoredTable:
 
         Only their partitions are scanned, and in those only the range of meters or plants that they span.
         """
+        rows, small = self._spanned(groups, before_batch), fits_broadcast(groups)
+        return _matching(rows if small else sieve(rows, groups)[0], groups, small)
+
+    def summarize_groups(self, groups: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``summarize`` of ``read_groups``, which must work within the groups and keep their columns.
+
+        Groups too many to broadcast are joined with the summaries, which spares the rows that shuffle.
+        """
+        rows = self._spanned(groups)
+        if fits_broadcast(groups):
+            return summarize(_matching(rows, groups, small=True))
+        with small_splits(self.spark):
+            return _matching(materialize(summarize(sieve(rows, groups)[0])), groups, small=False)
+
+    def _spanned(self, groups: DataFrame, before_batch: int | None = None) -> DataFrame:
         key = next(name for name in (*_SORT_KEYS, *groups.columns) if name in groups.columns)
         ranges = groups.groupBy(self.partition_by).agg(F.min(key), F.max(key)).collect()
         rows = self.read({partition for partition, _, _ in ranges}, before_batch)
         if ranges and key in _SORT_KEYS:
             rows = rows.where(F.col(key).between(min(row[1] for row in ranges), max(row[2] for row in ranges)))
-        return _matching(rows, groups, fits_broadcast(groups))
+        return rows
 
     def read_batch(self, batch: int) -> DataFrame:
         return self._scan([piece for piece in self._pieces if piece.batch == batch])

@@ -127,7 +127,7 @@ class TargetCrossings(StreamJob):
         self.usage.append(batch, number)
         month = {"reading_month": clock.month_start("reading_day")}
         touched = materialize(batch.select(*_METER_DAY).distinct())
-        crossings = target_crossings(self.usage.read_groups(touched), self.rules)
+        crossings = self.usage.summarize_groups(touched, lambda usage: target_crossings(usage, self.rules))
         self.crossings.revise(crossings.withColumns(month), number, touched.withColumns(month))
 
     def result(self) -> DataFrame:

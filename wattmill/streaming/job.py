@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from wattmill.distributed.skew import join_lookup
-from wattmill.session import bulk_listing
+from wattmill.session import bulk_listing, small_splits
 from wattmill.sources.folders import Folder
 from wattmill.sources.stored import StoredTable, distinct_days
 from wattmill.sources.tables import SCHEMAS
@@ -82,7 +82,9 @@ class StreamJob(ABC):
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         writer = writer.foreachBatch(discarding_scratch()(self.apply))
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        # The stream keeps a copy of the settings that it starts under.
+        with small_splits(self.spark):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process all input that is present now, then stop."""
