@@ -1,20 +1,21 @@
 """What keeps shuffles and tasks small on large tables, tried on small ones under low limits."""
 
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
-from tests.rows import plan_of, reading, readings, values
+from tests.rows import plan_of, reading, readings, table, values
 from wattmill.distributed import skew
 from wattmill.jobs.upsert import CurrentReadings
 from wattmill.operators.targets import target_crossings
 from wattmill.plans.catalog import expected_sql, named_queries
 from wattmill.session import small_splits
 from wattmill.sources.stored import StoredTable
+from wattmill.streaming.dashboard import FeedDashboard
 
 MONDAY = date(2018, 1, 1)
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -134,3 +135,12 @@ def test_more_readings_make_more_tasks_for_crossings_not_larger_ones(history):
 
 def test_crossings_are_the_same_with_meter_days_too_many_to_broadcast(check_without_broadcasts):
     check_without_broadcasts("stream_target_crossing")
+
+
+def test_the_dashboard_joins_many_meter_days_with_subtotals_only(spark, tmp_path, history, configure, shuffled_rows):
+    configure(skew.BROADCAST_BYTES, 64)
+    records = [(meter, meter, 1, datetime(2018, 1, 2), "1/1/2018 7:00", "1", *[""] * 5) for meter in range(200)]
+    job = FeedDashboard(spark, str(tmp_path)).start_from(history)
+    job.apply(table(spark, "meter_feed", records), 0)
+    assert max(shuffled_rows) <= 1000
+    assert values(job.result(), "readings", "total_kwh") == [(1200, 120_000 - 200 * 99), (1800, 180_000)]

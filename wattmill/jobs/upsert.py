@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmill.distributed.skew import reduce_in_ranges
+from wattmill.distributed.skew import per_group, reduce_in_ranges
 from wattmill.functions import clock
 from wattmill.jobs.load import with_reading_day
 from wattmill.operators.cleaning import clean_records, rejected_records
@@ -15,7 +17,7 @@ from wattmill.session import in_parallel
 from wattmill.sources.revised import RevisedTable
 from wattmill.sources.stored import StoredTable
 from wattmill.sources.tables import SOURCE_COLUMNS
-from wattmill.workspace import discarding_scratch
+from wattmill.workspace import discarding_scratch, materialize
 
 _STORED_KEY = ("reading_day", *READING_KEY)
 
@@ -59,15 +61,24 @@ class CurrentReadings:
             lambda: quarantine_records(feed, self.quarantine, need_time=True),
         )
 
+    @discarding_scratch()
     def add(self, feed: DataFrame, batch: int) -> None:
         """Append a stream's batch of raw records as new versions. No stored row is read or rewritten for them."""
-        changes = _resolve(_versions(clean_records(feed), "record_id", "arrived_at", "inserted"))
+        changes = _versions(clean_records(feed), "record_id", "arrived_at", "inserted")
         in_parallel(
             self.spark,
-            lambda: self.readings.append(changes, batch),
+            lambda: self.readings.append(_resolve_by_day(materialize(changes)), batch, arranged=True),
             lambda: self.quarantine.append(_rejected(feed, need_time=True), batch),
         )
 
+    def summarize_days(self, meter_days: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``summarize`` of the current readings of these meter-days; see ``StoredTable.summarize_groups``."""
+
+        def summaries(versions: DataFrame) -> DataFrame:
+            return per_group(versions, meter_days.columns, lambda rows: summarize(_resolve(rows)))
+
+        return self.readings.summarize_groups(meter_days, summaries)
+
 
 def _rejected(feed: DataFrame, need_time: bool, strict: bool = False) -> DataFrame:
     month = clock.month_start(F.to_date("arrived_at"))

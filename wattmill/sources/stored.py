@@ -159,10 +159,10 @@ class StoredTable:
         """Make ``rows`` the whole table, schema included, and store them sorted if ``order`` is given."""
         return self._commit(rows, self._write(rows, order=order, arranged=arranged), notes)
 
-    def append(self, rows: DataFrame, batch: int, **notes) -> StoredTable:
+    def append(self, rows: DataFrame, batch: int, arranged: bool = False, **notes) -> StoredTable:
         """Add the rows of the newest batch. They take the place of any earlier attempt at that batch."""
         kept = self._folded([piece for piece in self._pieces if piece.batch != batch])
-        return self._commit(rows, kept + self._write(self._conform(rows), batch), self.notes | notes)
+        return self._commit(rows, kept + self._write(self._conform(rows), batch, arranged=arranged), self.notes | notes)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[date | None], arranged: bool = False, **notes

@@ -49,7 +49,7 @@ class FeedDashboard(StreamJob):
         self.current.add(batch, number)
         touched = materialize(self.current.readings.read_batch(number).select(*_METER_DAY).distinct())
         outdated = self.subtotals.read_groups(touched, before_batch=number) if self.subtotals.exists else None
-        self.subtotals.revise(self._subtotals(self.current.readings.current_of(touched)), number, outdated)
+        self.subtotals.revise(self.current.summarize_days(touched, self._subtotals), number, outdated)
         shifts = materialize(self.subtotals.versions.read_batch(number).select(*_PLANT_SHIFT).distinct())
         self.figures.revise(_figures(self.subtotals.read_groups(shifts)), number, _with_month(shifts))
 
