@@ -11,6 +11,7 @@ from tests.compare import assert_matches_sql
 from tests.rows import plan_of, reading, readings, table, values
 from wattmill.distributed import skew
 from wattmill.jobs.upsert import CurrentReadings
+from wattmill.operators.outliers import clipped_baseline
 from wattmill.operators.targets import target_crossings
 from wattmill.plans.catalog import expected_sql, named_queries
 from wattmill.session import small_splits
@@ -144,3 +145,9 @@ def test_the_dashboard_joins_many_meter_days_with_subtotals_only(spark, tmp_path
     job.apply(table(spark, "meter_feed", records), 0)
     assert max(shuffled_rows) <= 1000
     assert values(job.result(), "readings", "total_kwh") == [(1200, 120_000 - 200 * 99), (1800, 180_000)]
+
+
+def test_more_readings_make_more_tasks_for_baselines_not_larger_ones(history, written):
+    assert values(clipped_baseline(history), "kept", "baseline_kwh") == [(10, 100)] * 300
+    meters_per_task = values(written["scratch"][-1].groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(meters_per_task) == 300 and max(meters_per_task) < 30

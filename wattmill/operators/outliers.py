@@ -16,6 +16,7 @@ from wattmill.distributed.skew import fits_broadcast, join_lookup, per_group
 from wattmill.functions import clock
 from wattmill.functions.numbers import TOLERANCE
 from wattmill.operators.selection import having
+from wattmill.session import small_splits
 from wattmill.workspace import materialize
 
 _PEERS = ["meter_id", "hour", "weekend"]
@@ -62,12 +63,15 @@ def clipped_baseline(readings: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Mean usage per meter and load type after dropping values beyond ``deviations``, until none is left."""
     if deviations < 1:
         raise ValueError("fewer than one deviation could discard a whole group")
-    return per_group(
+    baselines = per_group(
         having(readings, "usage_kwh", "load_type").select("reading_id", *_LOAD_GROUP, "usage_kwh"),
         _LOAD_GROUP,
         lambda values: _clip_in_task(values.distinct(), deviations),
         lambda values: _clip_in_passes(values.distinct().drop("reading_id"), deviations),
     )
+    # A shuffle into many tasks sorts each input split in memory.
+    with small_splits(readings.sparkSession):
+        return materialize(baselines)
 
 
 def _clip_in_task(values: DataFrame, deviations: float) -> DataFrame:
