@@ -15,6 +15,7 @@ from wattmill.operators.outliers import clipped_baseline
 from wattmill.operators.targets import target_crossings
 from wattmill.plans.catalog import expected_sql, named_queries
 from wattmill.session import small_splits
+from wattmill.sources.csv_files import read_lines
 from wattmill.sources.stored import StoredTable
 from wattmill.streaming.dashboard import FeedDashboard
 
@@ -151,3 +152,30 @@ def test_more_readings_make_more_tasks_for_baselines_not_larger_ones(history, wr
     assert values(clipped_baseline(history), "kept", "baseline_kwh") == [(10, 100)] * 300
     meters_per_task = values(written["scratch"][-1].groupBy(F.spark_partition_id()).count(), "count")
     assert sum(meters_per_task) == 300 and max(meters_per_task) < 30
+
+
+@pytest.mark.parametrize("broadcast_bytes", [640, 2**20])
+def test_replacing_groups_does_not_shuffle_the_rest_of_their_day(numbers, configure, shuffled_rows, broadcast_bytes):
+    configure(skew.BROADCAST_BYTES, broadcast_bytes)
+    groups = numbers.read().where("id < 100").drop("x")
+    numbers.replace_groups(groups, groups.where("id >= 50").withColumn("x", F.lit(1)))
+    assert 50 <= max(shuffled_rows) < 1000
+    assert values(numbers.read(), "id", "x") == [(number, int(number < 100)) for number in range(50, 5000)]
+
+
+def test_replacing_groups_still_merges_small_files(numbers, configure):
+    configure(skew.TASK_ROWS, 500_000)
+    changed = numbers.read().where("id = 7")
+    assert len(numbers.replace_groups(changed.drop("x"), changed).read().inputFiles()) == 1
+
+
+def test_the_largest_exports_do_not_all_fall_to_one_task(spark, tmp_path, configure):
+    configure("spark.sql.files.minPartitionNum", 8)
+    for number in range(96):
+        (tmp_path / f"{number}.csv").write_text("date,usage\n" + "1/1/2018 7:00,1.5\n" * (20_000 if number < 8 else 1))
+    lines_per_task = values(read_lines(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count(), "count")
+    assert max(lines_per_task) < 0.3 * sum(lines_per_task)
+
+
+def test_days_are_reloaded_alike_with_files_too_many_to_broadcast(check_without_broadcasts):
+    check_without_broadcasts("reload_exported_days")

@@ -57,18 +57,26 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", small: bool | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    small: bool | None = None,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Inner, left, semi or anti join of ``rows``, however skewed, with a stored table that has few rows per key.
 
     The lookup is broadcast if it is ``small``, which is measured unless the caller has done so. Otherwise
     both sides are shuffled, and each hot key is salted: its rows are dealt out over all tasks, and its
-    lookup rows repeated for each. The keys must have the same types on both sides.
+    lookup rows repeated for each. The keys must have the same types on both sides. Finding the hot keys costs a
+    pass over ``rows``, unless the lookup's column ``counted_in`` tells how many each key has.
     """
     if fits_broadcast(lookup) if small is None else small:
         return rows.join(F.broadcast(lookup), list(keys), how)
     key_hash = F.xxhash64(*keys)
-    hottest = _hot_groups(rows, [key_hash]).orderBy(F.desc("count")).take(_SALTED_KEYS)
+    sizes = lookup.select(key_hash, F.col(counted_in).alias("count")) if counted_in else rows.groupBy(key_hash).count()
+    hot = sizes.where(F.col("count") > setting(rows.sparkSession, HOT_GROUP_ROWS))
+    hottest = hot.orderBy(F.desc("count")).take(_SALTED_KEYS)
     # The salt stays even without hot keys. It gives each side a shuffle of its own, which adaptive execution can split.
     salts = F.when(key_hash.isin([row[0] for row in hottest]), shuffle_tasks(rows.sparkSession)).otherwise(1)
     repeated = lookup.withColumn("__salt", F.explode(F.sequence(F.lit(0), salts - 1)))

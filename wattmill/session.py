@@ -35,7 +35,8 @@ RECOMMENDED_SETTINGS = {
 }
 
 # Readings take some 10 bytes a row in Parquet and over 100 in memory, so a split of Spark's usual size is gigabytes.
-_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 16 * 2**20, "spark.sql.files.openCostInBytes": 2**19}
+# With Spark's usual cost of opening a file, a task would get 32 small files, however few bytes they hold.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 16 * 2**20, "spark.sql.files.openCostInBytes": 16 * 2**10}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

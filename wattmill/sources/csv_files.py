@@ -23,6 +23,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from wattmill.distributed.skew import BROADCAST_BYTES, join_lookup, setting
 from wattmill.functions import fields, text
+from wattmill.session import small_splits
 from wattmill.workspace import materialize
 
 FILE_COLUMNS = ("file_id", "meter_id", "plant_id", "delivered_at", "file_name")
@@ -74,13 +75,11 @@ def lines_of_splits(scan: DataFrame, paths: DataFrame) -> DataFrame:
     scan = scan.withColumn("serial", F.monotonically_increasing_id())
     splits = materialize(_described_splits(scan, paths))
     own_bytes = F.octet_length(F.concat_ws(",", "path", "file_name", "names")) + 16 * len(splits.columns)
-    text_bytes, lookup_bytes = splits.agg(F.sum("text_bytes"), F.sum(own_bytes)).fillna(0).first()
-    # Spark would give a task only 32 small files, and whatever is written from them would be as fragmented.
-    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    scan = scan.coalesce(max(spark.sparkContext.defaultParallelism, 2 * text_bytes // task_bytes))
+    lookup_bytes = splits.agg(F.sum(own_bytes)).first()[0] or 0
     small = lookup_bytes <= setting(spark, BROADCAST_BYTES)
     empty_lines = splits.where(F.col("split") == _NO_SPLIT).select("path", "split", F.lit("").alias("line"))
-    lines = join_lookup(scan.unionByName(empty_lines, allowMissingColumns=True), splits, ["path", "split"], small=small)
+    lines = scan.unionByName(empty_lines, allowMissingColumns=True)
+    lines = join_lookup(lines, splits, ["path", "split"], small=small, counted_in="lines")
     return _with_fields(lines.withColumn("line_number", F.expr("coalesce(serial + to_line_number, 1)")))
 
 
@@ -94,7 +93,6 @@ def _described_splits(scan: DataFrame, paths: DataFrame) -> DataFrame:
         scan.groupBy("path", "split")
         .agg(
             F.count("*").alias("lines"),
-            F.sum(F.octet_length("line")).alias("text_bytes"),
             F.min("serial").alias("first_serial"),
             F.min(content).alias("opening"),
         )
@@ -106,7 +104,7 @@ def _described_splits(scan: DataFrame, paths: DataFrame) -> DataFrame:
     )
     return _identified(splits).select(
         F.col("uri").alias("path"),
-        *("split", *FILE_COLUMNS, "text_bytes", "to_line_number"),
+        *("split", *FILE_COLUMNS, "lines", "to_line_number"),
         F.col("header.number").alias("header_number"),
         _clean_names(_content(F.col("header.line"))).alias("names"),
     )
@@ -147,7 +145,8 @@ def _listed_paths(scan: DataFrame) -> DataFrame:
 def _with_fixed_splits(scan: DataFrame) -> DataFrame:
     """The same scan, planned once. Spark sizes splits by the cores at hand, and those can change between two passes."""
     spark = scan.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
+    with small_splits(spark):
+        return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
 
 
 def _identified(paths: DataFrame) -> DataFrame:

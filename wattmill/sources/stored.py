@@ -193,9 +193,7 @@ class StoredTable:
         """
         if not self.exists:
             return self.replace(rows, **notes)
-        touched = distinct_days(groups, self.partition_by)
-        others = _matching(self.current(touched), groups, fits_broadcast(groups), "left_anti")
-        return self.replace_partitions(others.unionByName(rows), touched, **notes)
+        return self._rewrite(distinct_days(groups, self.partition_by), groups, lambda _: rows, notes)
 
     def compact(self) -> str:
         """Bring the table into a single plain Parquet folder, unless it is one, and return that folder."""
