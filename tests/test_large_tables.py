@@ -11,6 +11,7 @@ from tests.compare import assert_matches_sql
 from tests.rows import plan_of, reading, readings, table, values
 from wattmill.distributed import skew
 from wattmill.jobs.upsert import CurrentReadings
+from wattmill.operators.dashboard import cube
 from wattmill.operators.outliers import clipped_baseline
 from wattmill.operators.targets import target_crossings
 from wattmill.plans.catalog import expected_sql, named_queries
@@ -179,3 +180,10 @@ def test_the_largest_exports_do_not_all_fall_to_one_task(spark, tmp_path, config
 
 def test_days_are_reloaded_alike_with_files_too_many_to_broadcast(check_without_broadcasts):
     check_without_broadcasts("reload_exported_days")
+
+
+def test_the_cube_merges_the_copies_of_meter_days_in_bounded_tasks(spark, history):
+    figures = cube(history)
+    (by_meter_day,) = [shuffle for shuffle in shuffles(figures) if "meter_id" in shuffle]
+    assert f", {max(48, spark.sparkContext.defaultParallelism)})" in by_meter_day
+    assert values(figures.where("rolled_up = 15"), "readings", "meter_days") == [(3000, 300)]

@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.config import DEFAULT_RULES, Period, Rules
+from wattmill.distributed.skew import in_bounded_tasks
 from wattmill.functions import clock, shifts
 from wattmill.functions.measures import Measures, change_in_thousands
 from wattmill.functions.numbers import comparable
 from wattmill.operators.selection import in_period
 from wattmill.operators.summaries import daily_totals, grouped
 from wattmill.operators.targets import calendar_target
+from wattmill.session import small_splits
+from wattmill.workspace import materialize
 
 DAILY_MEASURES = (
     "readings", "monitored_hours", "total_kwh", "min_kwh", "avg_kwh", "peak_kwh", "co2_tonnes", "avg_power_factor",
@@ -111,11 +114,12 @@ def cube(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     A distinct count under ``cube`` would copy every reading 16 times. Instead readings are first
     summed per meter-day, shift and load type. A meter-day lies in one month, so only the other three
-    attributes need their own distinct meter-days; months then simply add up.
+    attributes need their own distinct meter-days; months then simply add up. The sums of a meter-day are
+    brought together first, so their copies are made and merged within a task of bounded size.
     """
     sums = {name: F.sum for name in ("readings", "total_kwh", "factors", "factor_values")} | {"peak_kwh": F.max}
     merged = [merge(name).alias(name) for name, merge in sums.items()]
-    slicers, meter_day = ["plant_id", "shift_name", "load_type"], ["meter_id", "reading_day"]
+    slicers, meter_day = {"plant_id": 8, "shift_name": 2, "load_type": 1}, ["meter_id", "reading_day"]
 
     cells = grouped(readings, [*meter_day, *slicers], rules).agg(
         F.count("*").alias("readings"),
@@ -124,11 +128,16 @@ def cube(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         F.count("lagging_current_power_factor").alias("factor_values"),
         F.max("usage_kwh").alias("peak_kwh"),
     )
-    subsets = [[*meter_day, *chosen] for size in range(4) for chosen in combinations(slicers, size)]
-    left_out = F.grouping("plant_id") * 8 + F.grouping("shift_name") * 2 + F.grouping("load_type")
+    subsets = [sum(chosen) for size in range(4) for chosen in combinations(slicers.values(), size)]
+    with small_splits(readings.sparkSession):
+        cells = materialize(cells)
+    cells = in_bounded_tasks(cells, meter_day, len(subsets) * cells.count())
+    kept = [F.when(F.col("left_out").bitwiseAND(bit) == 0, F.col(name)).alias(name) for name, bit in slicers.items()]
+    # After ``groupingSets``, Spark would forget how the rows are dealt out, and shuffle all the copies.
     months = (
-        cells.groupingSets(subsets, *meter_day, *slicers)
-        .agg(left_out.alias("left_out"), *merged)
+        cells.withColumn("left_out", F.explode(F.lit(subsets)))
+        .groupBy(*meter_day, "left_out", *kept)
+        .agg(*merged)
         .groupBy("left_out", *slicers, clock.month_start("reading_day").alias("month_start"))
         .agg(F.count("*").alias("meter_days"), *merged)
     )
