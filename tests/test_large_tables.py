@@ -13,6 +13,7 @@ from wattmill.distributed import skew
 from wattmill.jobs.upsert import CurrentReadings
 from wattmill.operators.dashboard import cube
 from wattmill.operators.outliers import clipped_baseline
+from wattmill.operators.quality import duplicate_count
 from wattmill.operators.targets import target_crossings
 from wattmill.plans.catalog import expected_sql, named_queries
 from wattmill.session import small_splits
@@ -187,3 +188,12 @@ def test_the_cube_merges_the_copies_of_meter_days_in_bounded_tasks(spark, histor
     (by_meter_day,) = [shuffle for shuffle in shuffles(figures) if "meter_id" in shuffle]
     assert f", {max(48, spark.sparkContext.defaultParallelism)})" in by_meter_day
     assert values(figures.where("rolled_up = 15"), "readings", "meter_days") == [(3000, 300)]
+
+
+@pytest.mark.parametrize("hot_rows", [200, 200_000])
+def test_duplicates_are_counted_in_bounded_tasks(spark, history, configure, written, hot_rows):
+    configure(skew.HOT_GROUP_ROWS, hot_rows)
+    copies = readings(spark, [reading(None, usage) for usage in [0.0, -0.0, None, float("nan")] * 250])
+    assert values(duplicate_count(history.union(copies), ["meter_id"]).where("duplicates > 0")) == [(1, 1010, 997)]
+    tasks = max(40, spark.sparkContext.defaultParallelism)
+    assert any(f", {tasks})" in shuffle for shuffle in shuffles(written["scratch"][-1]))

@@ -12,12 +12,14 @@ from wattmill.config import DEFAULT_RULES, Rules
 from wattmill.distributed import quantiles
 from wattmill.distributed.ordering import ranked, running_sums_of_summary
 from wattmill.distributed.sequences import chain_spans, time_gaps, with_successor
-from wattmill.distributed.skew import per_group
+from wattmill.distributed.skew import HOT_GROUP_ROWS, per_group, setting
 from wattmill.functions import clock, text
 from wattmill.operators.selection import having
 from wattmill.operators.summaries import summarize
 from wattmill.operators.versions import current_usage
+from wattmill.session import small_splits
 from wattmill.sources.tables import LABEL_COLUMNS, SOURCE_COLUMNS
+from wattmill.workspace import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -32,10 +34,22 @@ def weekday_mismatches(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
 
 def duplicate_count(readings: DataFrame, by: Sequence[str] = (), columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
-    """How many rows repeat an earlier one of their group in all ``columns``, nulls being equal."""
-    copies = readings.groupBy(*by, *columns).agg(F.count("*").alias("__copies"))
+    """How many rows repeat an earlier one of their group in all ``columns``, nulls being equal.
+
+    A hash deals the rows into small lots, within which they are compared in full. Only copies can make a lot hot,
+    and those collapse before their shuffle.
+    """
+
+    def count_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("__lot", *by, *columns).agg(F.count("*").alias("__copies"))
+
+    spark = readings.sparkSession
+    lots = 1 + 20 * readings.count() // setting(spark, HOT_GROUP_ROWS)
+    dealt = readings.withColumn("__lot", F.pmod(F.xxhash64(*by, *columns), F.lit(lots)))
+    copies = per_group(dealt, ["__lot"], count_copies)
     rows = F.coalesce(F.sum("__copies"), F.lit(0))
-    return copies.groupBy(*by).agg(rows.alias("readings"), (rows - F.count("*")).alias("duplicates"))
+    with small_splits(spark):
+        return materialize(copies.groupBy(*by).agg(rows.alias("readings"), (rows - F.count("*")).alias("duplicates")))
 
 
 def cadence_histogram(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
