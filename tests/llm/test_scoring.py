@@ -11,7 +11,7 @@ import pytest
 from tests.llm.corpora import VOCABULARY, documents, in_order, prose
 from wattmill.llm.likelihood import fit_masked_model, score_likelihood
 from wattmill.llm.quality import fit_quality_model, isotonic_curve, score_quality
-from wattmill.llm.window_network import Spellings, WindowNetwork
+from wattmill.llm.window_network import Spellings, WindowNetwork, _add_to_rows, _product, _row_sums
 from wattmill.llm.words import Words
 
 NETWORK = WindowNetwork(np.array([0, 1, 3, 7]), window=2, embedding_size=3, hidden_size=4)
@@ -85,6 +85,20 @@ def test_the_gradient_of_spelled_words_matches_finite_differences(monkeypatch):
     assert gradient == pytest.approx((np.array(nudged) - loss) / 1e-6, abs=1e-3)
 
 
+@pytest.mark.parametrize("groups", [1, 256, 700])
+def test_the_quick_row_operations_agree_with_the_plain_ones(groups):
+    random = np.random.default_rng(2)
+    rows, layer = random.normal(size=(900, 6)), random.normal(size=(6, 4))
+    offsets = np.append(0, random.integers(1, 12, groups).cumsum())
+    index, distinct = random.integers(900, size=offsets[-1]), random.permutation(900)[:groups]
+    sums, expected = _row_sums(rows, index, offsets), rows.copy()
+    assert sums == pytest.approx(np.add.reduceat(rows[index], offsets[:-1]))
+    assert _product(sums, layer) == pytest.approx(sums @ layer)
+    expected[distinct] += sums
+    _add_to_rows(rows, distinct, sums)
+    assert np.array_equal(rows, expected)
+
+
 def test_adjacent_violators_are_pooled():
     _, shares = isotonic_curve(np.arange(4), positives=np.array([0, 3, 0, 2]), counts=np.array([2, 4, 2, 2]))
     assert list(shares) == [0, 0.5, 0.5, 1]

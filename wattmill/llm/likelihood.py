@@ -203,13 +203,16 @@ def _train_round(texts: DataFrame, model: MaskedModel, rate: float, seed: int) -
     def train(batches: Iterator[pa.RecordBatch]) -> np.ndarray | None:
         random = np.random.default_rng(seed)
         weights, squares, seen = model.weights.copy(), np.ones_like(model.weights), 0
+        gradient, spare = np.empty_like(weights), np.empty_like(weights)
         for words in map(_words, in_blocks(batches)):
             spellings, strips = model.spellings(words), random.permutation(model.strips(words)[0])
             for step in np.array_split(strips, len(strips) // _STRIPS_PER_STEP + 1):
-                gradient = np.zeros_like(weights)
+                gradient.fill(0)
                 model.network.log_probabilities(weights, step, gradient, spellings)
-                squares += gradient * gradient
-                weights -= np.float32(rate) * gradient / np.sqrt(squares)
+                squares += np.square(gradient, out=spare)
+                gradient *= np.float32(rate)
+                gradient /= np.sqrt(squares, out=spare)
+                weights -= gradient
             seen += len(words.start)
         return np.concatenate([[seen], np.float32(seen) * (weights - model.weights)]) if seen else None
 

@@ -15,6 +15,7 @@ import numpy as np
 from wattmill.llm.arrays import enumerate_groups, offsets_of, run_offsets
 
 _TOKENS_AT_ONCE = 2**15
+_BAND_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -90,9 +91,12 @@ class WindowNetwork:
         cell, place = enumerate_groups(sizes)
         tokens = spellings.tokens[spellings.first[strips.ravel()][cell] + place] if spellings else strips.ravel()
         share = (1 / sizes).astype(weights.dtype).reshape(*strips.shape, 1)
-        words = _row_sums(embeddings.take(tokens, axis=0), offsets_of(sizes)).reshape(*strips.shape, -1) * share
-        inputs = np.dstack([words[:, shift : shift + width] for shift in shifts]).reshape(-1, len(context_layer))
-        context = inputs @ context_layer
+        words = _row_sums(embeddings, tokens, offsets_of(sizes)).reshape(*strips.shape, -1)
+        words *= share
+        cells = np.arange(strips.size).reshape(strips.shape)
+        neighbours = np.dstack([cells[:, shift : shift + width] for shift in shifts])
+        inputs = words.reshape(strips.size, -1).take(neighbours, axis=0).reshape(-1, len(context_layer))
+        context = _product(inputs, context_layer)
         output = np.full(strips.shape, -1)
         output[:, self.window : -self.window] = np.arange(len(context)).reshape(-1, width)
         output = output.ravel()[cell]
@@ -105,28 +109,30 @@ class WindowNetwork:
         result, back = np.zeros(len(context)), np.arange(1, self.window + 1)
         for first in range(0, len(predicted), _TOKENS_AT_ONCE):
             at = predicted[first : first + _TOKENS_AT_ONCE]
-            word, in_word = output[at], place[at, None] >= back
-            before = np.where(in_word, tokens[at[:, None] - back], self.padding)
+            word, in_word = output[at], place[at] >= back[:, None]
+            before = np.column_stack(tuple(np.where(in_word, tokens[at - back[:, None]], self.padding)))
             prefix = embeddings.take(before, axis=0).reshape(len(at), -1)
-            hidden = (context.take(word, axis=0) + prefix @ prefix_layer).clip(-1, 1)
+            hidden = _product(prefix, prefix_layer)
+            hidden += context.take(word, axis=0)
+            hidden.clip(-1, 1, out=hidden)
             hidden[:, 0] = 1
             logs, d_hidden = self._predict(weights, hidden, tokens[at], gradient)
             result += np.bincount(word, logs, len(result))
             if learning:
-                d_hidden *= np.abs(hidden) < 1
+                d_hidden *= np.abs(hidden, out=hidden) < 1
                 d_prefix_layer += prefix.T @ d_hidden
                 runs = run_offsets(word)
-                d_context[word[runs[:-1]]] += _row_sums(d_hidden, runs)
-                for distance, own, part in zip(back, in_word.T, np.split(prefix_layer, self.window)):
-                    d_prefix = d_hidden @ part.T
-                    d_tokens[at[own] - distance] += d_prefix.compress(own, axis=0)
+                _add_to_rows(d_context, word[runs[:-1]], _row_sums(d_hidden, np.arange(len(at)), runs))
+                for distance, own, part in zip(back, in_word, np.split(prefix_layer, self.window)):
+                    d_prefix = _product(d_hidden, part.T)
+                    _add_to_rows(d_tokens, at.compress(own) - distance, d_prefix.compress(own, axis=0))
                     d_embeddings[self.padding] += (~own).astype(weights.dtype) @ d_prefix
 
         if learning:
             d_context_layer[:] = inputs.T @ d_context
             d_words = np.zeros_like(words)
             for shift, part in zip(shifts, np.split(context_layer, len(shifts))):
-                d_words[:, shift : shift + width] += (d_context @ part.T).reshape(len(strips), width, -1)
+                d_words[:, shift : shift + width] += _product(d_context, part.T).reshape(len(strips), width, -1)
             d_tokens += (d_words * share).reshape(strips.size, -1).take(cell, axis=0)
             for unit, values in enumerate(d_tokens.T):
                 d_embeddings[:, unit] += np.bincount(tokens, values, len(embeddings))
@@ -162,19 +168,48 @@ class WindowNetwork:
             if last > first and high - low > 1:
                 softmax(slice(first, last), token_layer[low:high], d_token_layer[low:high], targets[first:last] - low)
 
-        rank = np.empty_like(order)
-        rank[order] = np.arange(len(order))
+        rank = _inverse(order)
         return np.log(np.maximum(probability, 1e-300))[rank], d_hidden.take(rank, axis=0) if learning else None
 
 
-def _row_sums(rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The sum of each consecutive group of rows. None is empty, and most are so short that ``reduceat`` is slow."""
-    first, sizes, short = offsets[:-1], np.diff(offsets), 5
-    sums = rows.take(first, axis=0)
+def _bands(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A stack of bands of rows, and the rows left over. BLAS multiplies a small band without copying it first."""
+    whole = len(rows) - len(rows) % _BAND_ROWS
+    return rows[:whole].reshape(-1, _BAND_ROWS, rows.shape[1]), rows[whole:]
+
+
+def _product(rows: np.ndarray, layer: np.ndarray) -> np.ndarray:
+    """``rows @ layer``, band by band."""
+    result, layer = np.empty((len(rows), layer.shape[1]), rows.dtype), np.ascontiguousarray(layer)
+    for part, into in zip(_bands(rows), _bands(result)):
+        np.matmul(part, layer, out=into)
+    return result
+
+
+def _inverse(order: np.ndarray) -> np.ndarray:
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    return rank
+
+
+def _add_to_rows(target: np.ndarray, distinct: np.ndarray, rows: np.ndarray) -> None:
+    """``target[distinct] += rows``, moving each row as one item. ``rows`` is used up."""
+    rows += target.take(distinct, axis=0)
+    whole_row = np.dtype((np.void, target.itemsize * target.shape[1]))
+    target.view(whole_row).put(distinct, rows.view(whole_row))
+
+
+def _row_sums(rows: np.ndarray, index: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each consecutive group of ``rows[index]``. None is empty, and most are too short for ``reduceat``."""
+    sizes, short = np.diff(offsets), 5
+    # With the longest groups first, those that reach a place are adjacent.
+    order = np.argsort(np.maximum(short + 1 - sizes, 0).astype(np.uint8), kind="stable")
+    first, sizes = offsets[order], sizes[order]
+    sums = rows.take(index[first], axis=0)
     for place in range(1, short):
-        longer = np.flatnonzero(sizes > place)
-        sums[longer] += rows.take(first[longer] + place, axis=0)
-    longer = np.flatnonzero(sizes > short)
-    group, place = enumerate_groups(sizes[longer] - short)
-    sums[longer] += np.add.reduceat(rows.take(first[longer][group] + short + place, axis=0), np.flatnonzero(place == 0))
-    return sums
+        longer = np.count_nonzero(sizes > place)
+        sums[:longer] += rows.take(index[first[:longer] + place], axis=0)
+    longer = np.count_nonzero(sizes > short)
+    group, place = enumerate_groups(sizes[:longer] - short)
+    sums[:longer] += np.add.reduceat(rows.take(index[first[group] + short + place], axis=0), np.flatnonzero(place == 0))
+    return sums.take(_inverse(order), axis=0)
