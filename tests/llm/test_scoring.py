@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -9,7 +11,8 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import VOCABULARY, documents, in_order, prose
-from wattmill.llm.likelihood import fit_masked_model, score_likelihood
+from wattmill.llm.arrays import offsets_of
+from wattmill.llm.likelihood import _count_keys, _descend, fit_masked_model, score_likelihood
 from wattmill.llm.quality import fit_quality_model, isotonic_curve, score_quality
 from wattmill.llm.window_network import Spellings, WindowNetwork, _add_to_rows, _product, _row_sums
 from wattmill.llm.words import Words
@@ -99,6 +102,70 @@ def test_the_quick_row_operations_agree_with_the_plain_ones(groups):
     assert np.array_equal(rows, expected)
 
 
+def random_step(network: WindowNetwork, n_strips: int) -> tuple[np.ndarray, np.ndarray, Spellings]:
+    """Weights, and strips of 36 words that have one to three tokens."""
+    random = np.random.default_rng(3)
+    weights = random.normal(0, 0.3, len(network.initial_weights(np.ones(network.padding), 0)))
+    sizes = random.integers(1, 4, 36 * n_strips)
+    spellings = Spellings(random.integers(network.padding, size=sizes.sum()), offsets_of(sizes)[:-1], sizes)
+    return weights, random.permutation(len(sizes)).reshape(n_strips, -1), spellings
+
+
+def test_scoring_never_holds_the_odds_of_all_tokens_at_once():
+    network = WindowNetwork(np.arange(0, 4001, 20), window=2, embedding_size=16, hidden_size=32)
+    weights, strips, spellings = random_step(network, 256)
+    weights = weights.astype(np.float32)
+    tracemalloc.start()
+    try:
+        network.log_probabilities(weights, strips, None, spellings)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 200 * spellings.sizes[strips[:, 2:-2]].sum() * weights.itemsize
+
+
+@pytest.mark.parametrize("n_strips", [1, 12, 40])
+def test_steps_that_are_done_in_parts_agree_with_the_plain_formulas(n_strips):
+    network = WindowNetwork(np.array([0, 1, 4, 70, 400, 900]), window=2, embedding_size=16, hidden_size=32)
+    weights, strips, spellings = random_step(network, n_strips)
+    embeddings, context_layer, prefix_layer, class_layer, token_layer = network._layers(weights)
+    words, expected = np.split(spellings.tokens, spellings.first[1:]), []
+    for window in np.lib.stride_tricks.sliding_window_view(strips, 5, axis=1).reshape(-1, 5):
+        context = np.concatenate([embeddings[words[word]].mean(axis=0) for word in window[[0, 1, 3, 4]]])
+        before, total = [network.padding] * 2, 0
+        for token in words[window[2]]:
+            hidden = np.append(1, (context @ context_layer + embeddings[before].ravel() @ prefix_layer).clip(-1, 1)[1:])
+            group = np.searchsorted(network.class_offsets, token, "right") - 1
+            low, high = network.class_offsets[group : group + 2]
+            for logits, target in (class_layer @ hidden, group), (token_layer[low:high] @ hidden, token - low):
+                total += logits[target] - np.log(np.exp(logits).sum())
+            before = [token, before[0]]
+        expected.append(total)
+    gradient = np.zeros_like(weights)
+    assert network.log_probabilities(weights, strips, gradient, spellings) == pytest.approx(expected)
+
+    for layer in range(5):
+        nudge = np.zeros_like(weights)
+        np.random.default_rng(layer).standard_normal(out=network._layers(nudge)[layer])
+        down, up = (network.log_probabilities(weights + by * nudge, strips, None, spellings) for by in (-1e-8, 1e-8))
+        assert gradient @ nudge == pytest.approx((down - up).sum() / 2e-8, rel=1e-5)
+
+
+def test_every_weight_takes_its_step_and_the_gradient_is_cleared():
+    weights, squares, gradient = np.random.default_rng(4).random((3, 70_000)) + 0.5
+    expected_squares = squares + gradient**2
+    expected = weights - 0.5 * gradient / np.sqrt(expected_squares)
+    _descend(weights, squares, gradient, np.float32(0.5))
+    assert np.array_equal(weights, expected) and np.array_equal(squares, expected_squares) and not gradient.any()
+
+
+def test_keys_are_counted_over_several_blocks_at_a_time():
+    blocks = [pa.record_batch({"text": [text], "weight": [len(text)]}) for text in [""] * 8 + ["a bb a"] * 11]
+    rows = [row for batch in _count_keys(blocks, lambda words: words.end - words.start) for row in batch.to_pylist()]
+    assert sum((Counter({row["key"]: row["n"]}) for row in rows), Counter()) == {1: 22, 2: 11}
+    assert len(rows) == 4
+
+
 def test_adjacent_violators_are_pooled():
     _, shares = isotonic_curve(np.arange(4), positives=np.array([0, 3, 0, 2]), counts=np.array([2, 4, 2, 2]))
     assert list(shares) == [0, 0.5, 0.5, 1]

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.llm.arrays import enumerate_groups, group_sums, offsets_of
-from wattmill.llm.blocks import Columns, in_blocks, map_blocks, sum_over_partitions, weighed, with_computed
-from wattmill.llm.window_network import Spellings, WindowNetwork
+from wattmill.llm.blocks import Columns, in_blocks, sum_over_partitions, weighed, with_computed
+from wattmill.llm.window_network import Spellings, WindowNetwork, aligned_copy
 from wattmill.llm.words import Words, octets
 from wattmill.workspace import discarding_scratch, materialize
 
@@ -29,6 +31,9 @@ _SIZE_SHIFT = 8 * _PIECE_BYTES
 _END_SHIFT = _SIZE_SHIFT + 8
 _STRIP_WORDS = 32
 _STRIPS_PER_STEP = 256
+_WEIGHTS_AT_ONCE = 2**15
+_BLOCKS_PER_COUNT = 8
+_WORKING_BYTES = 31 * 2**20
 
 
 @dataclass(frozen=True)
@@ -66,8 +71,8 @@ class MaskedModel:
     def log_probabilities(self, words: Words) -> np.ndarray:
         """The log-probability of each word given those on both sides of it."""
         spellings, (strips, place) = self.spellings(words), self.strips(words)
-        steps = np.array_split(strips, len(strips) // _STRIPS_PER_STEP + 1)
-        logs = [self.network.log_probabilities(self.weights, step, spellings=spellings) for step in steps]
+        weights, steps = aligned_copy(self.weights), np.array_split(strips, len(strips) // _STRIPS_PER_STEP + 1)
+        logs = [self.network.log_probabilities(weights, step, spellings=spellings) for step in steps]
         return np.concatenate(logs)[place]
 
 
@@ -119,6 +124,8 @@ def score_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
 
 def _words(block: pa.RecordBatch) -> Words:
+    # Once it has freed so large an array, glibc keeps smaller ones for reuse instead of paging them in anew each time.
+    np.empty(_WORKING_BYTES, np.uint8)
     return Words.of(pc.ascii_lower(block["text"]))
 
 
@@ -178,11 +185,8 @@ def _most_frequent(
     texts: DataFrame, keys_of: Callable[[Words], np.ndarray], size: int
 ) -> tuple[np.ndarray, np.ndarray, int]:
     """The most frequent keys, how often each occurs, and how often all others do. Every key is counted."""
-
-    def count(block: pa.RecordBatch) -> Columns:
-        return dict(zip(("key", "n"), np.unique(keys_of(_words(block)), return_counts=True)))
-
-    counted = materialize(map_blocks(texts, count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")))
+    counts = weighed(texts).mapInArrow(partial(_count_keys, keys_of=keys_of), "key bigint, n bigint")
+    counted = materialize(counts.groupBy("key").agg(F.sum("n").alias("n")))
     # A histogram of the counts tells how frequent a key must be, so that not every partition sends in its own best.
     octaves = counted.groupBy(F.floor(F.log2("n"))).agg(F.min("n"), F.count("*"), F.sum("n")).collect()
     _, least, distinct, occurrences = np.array(sorted(octaves, reverse=True), np.int64).reshape(-1, 4).T
@@ -191,28 +195,44 @@ def _most_frequent(
     return keys, counts, occurrences.sum() - counts.sum()
 
 
+def _count_keys(batches: Iterator[pa.RecordBatch], keys_of: Callable[[Words], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """How often each key occurs in several blocks at a time, which leaves Spark fewer rows to add up."""
+    keys = (keys_of(_words(block)) for block in in_blocks(batches))
+    while several := list(islice(keys, _BLOCKS_PER_COUNT)):
+        yield pa.record_batch(list(np.unique(np.concatenate(several), return_counts=True)), ["key", "n"])
+
+
 def _frequency_classes(counts: np.ndarray) -> np.ndarray:
     """Class offsets that give the classes equal sums of root frequencies."""
     mass = offsets_of(np.sqrt(counts).round().astype(np.int64))
     return np.unique(np.searchsorted(mass, np.linspace(0, mass[-1], int(np.sqrt(len(counts)) / 2) + 2)))
 
 
+def _descend(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rate: np.float32) -> None:
+    """Take one step of AdaGrad and clear the gradient, in stretches that stay in the cache."""
+    for first in range(0, len(weights), _WEIGHTS_AT_ONCE):
+        part = slice(first, first + _WEIGHTS_AT_ONCE)
+        change, sums = gradient[part], squares[part]
+        spare = np.square(change)
+        sums += spare
+        change *= rate
+        change /= np.sqrt(sums, out=spare)
+        weights[part] -= change
+        change.fill(0)
+
+
 def _train_round(texts: DataFrame, model: MaskedModel, rate: float, seed: int) -> MaskedModel:
     """Run AdaGrad in each partition and average the weights by words seen."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> np.ndarray | None:
         random = np.random.default_rng(seed)
-        weights, squares, seen = model.weights.copy(), np.ones_like(model.weights), 0
-        gradient, spare = np.empty_like(weights), np.empty_like(weights)
+        weights, squares, seen = aligned_copy(model.weights), aligned_copy(np.ones_like(model.weights)), 0
+        gradient = aligned_copy(np.zeros_like(weights))
         for words in map(_words, in_blocks(batches)):
             spellings, strips = model.spellings(words), random.permutation(model.strips(words)[0])
             for step in np.array_split(strips, len(strips) // _STRIPS_PER_STEP + 1):
-                gradient.fill(0)
                 model.network.log_probabilities(weights, step, gradient, spellings)
-                squares += np.square(gradient, out=spare)
-                gradient *= np.float32(rate)
-                gradient /= np.sqrt(squares, out=spare)
-                weights -= gradient
+                _descend(weights, squares, gradient, np.float32(rate))
             seen += len(words.start)
         return np.concatenate([[seen], np.float32(seen) * (weights - model.weights)]) if seen else None
 

@@ -7,15 +7,26 @@ like frequency, then over the tokens of the class (Goodman, 2001).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import reduce
+from itertools import accumulate, compress, pairwise
+from math import prod
 
 import numpy as np
 
 from wattmill.llm.arrays import enumerate_groups, offsets_of, run_offsets
 
 _TOKENS_AT_ONCE = 2**15
-_BAND_ROWS = 256
+_CACHED_ROWS = 1024
+# OpenBLAS cuts the long sums of a product into parts of this length too, so cutting them first rounds no differently.
+_TERMS_AT_ONCE = 448
+# A class with no more odds than this would spend most of its work on spare columns.
+_FEW_ODDS = 2048
+# Up to this many multiplications, BLAS takes the factors of a product as they are, without copying them.
+_SMALL_PRODUCT = 10**6
+# The single-precision numbers in a cache line, and in the widest vector register.
+_LANES = 16
 
 
 @dataclass(frozen=True)
@@ -56,8 +67,8 @@ class WindowNetwork:
     def _layers(self, vector: np.ndarray) -> list[np.ndarray]:
         """Views of the embeddings and of the context, prefix, class and token layers."""
         shapes = self._shapes()
-        parts = np.split(vector, offsets_of([rows * columns for rows, columns in shapes])[1:-1])
-        return [part.reshape(shape) for part, shape in zip(parts, shapes)]
+        bounds = pairwise(accumulate((rows * columns for rows, columns in shapes), initial=0))
+        return [vector[first:last].reshape(shape) for (first, last), shape in zip(bounds, shapes)]
 
     def initial_weights(self, counts: np.ndarray, seed: int) -> np.ndarray:
         """Weights that predict each token by its frequency alone. Hidden unit 0 is constant, and carries the biases."""
@@ -84,106 +95,214 @@ class WindowNetwork:
         A vector of zeros given as ``gradient`` receives that of the loss, which is minus their sum. Without
         ``spellings``, each word is the one token of its number.
         """
-        embeddings, context_layer, prefix_layer, *_ = self._layers(weights)
+        embeddings, context_layer, *_ = self._layers(weights)
         width = strips.shape[1] - 2 * self.window
         shifts = [shift for shift in range(2 * self.window + 1) if shift != self.window]
         sizes = spellings.sizes[strips.ravel()] if spellings else np.ones(strips.size, np.int64)
-        cell, place = enumerate_groups(sizes)
-        tokens = spellings.tokens[spellings.first[strips.ravel()][cell] + place] if spellings else strips.ravel()
+        offsets, cell = offsets_of(sizes), np.arange(strips.size).repeat(sizes)
+        tokens = strips.ravel()
+        if spellings:
+            tokens = spellings.tokens[(spellings.first[tokens] - offsets[:-1])[cell] + np.arange(len(cell))]
         share = (1 / sizes).astype(weights.dtype).reshape(*strips.shape, 1)
-        words = _row_sums(embeddings, tokens, offsets_of(sizes)).reshape(*strips.shape, -1)
-        words *= share
-        cells = np.arange(strips.size).reshape(strips.shape)
-        neighbours = np.dstack([cells[:, shift : shift + width] for shift in shifts])
-        inputs = words.reshape(strips.size, -1).take(neighbours, axis=0).reshape(-1, len(context_layer))
-        context = _product(inputs, context_layer)
+        words, longest_first = _sorted_row_sums(embeddings, tokens, offsets)
+        several = np.count_nonzero(sizes > 1)
+        words[:several] *= share.take(longest_first[:several, None])
+        row = _inverse(longest_first).reshape(strips.shape)
+        neighbours = np.dstack([row[:, shift : shift + width] for shift in shifts]).reshape(-1, len(shifts))
+        context = _aligned((len(neighbours), self.hidden_size), weights.dtype)
+        for rows, inputs in _side_by_side(words, neighbours, context_layer):
+            np.matmul(inputs, context_layer, out=context[rows])
         output = np.full(strips.shape, -1)
         output[:, self.window : -self.window] = np.arange(len(context)).reshape(-1, width)
         output = output.ravel()[cell]
         predicted = np.flatnonzero((output >= 0) & (tokens != self.padding))
+        before = np.empty((len(tokens), self.window), np.int64)
+        for nearer, further in pairwise([tokens, *before.T]):
+            further[1:], further[offsets[:-1]] = nearer[:-1], self.padding
 
         learning = gradient is not None
         if learning:
             d_embeddings, d_context_layer, d_prefix_layer, *_ = self._layers(gradient)
             d_context, d_tokens = np.zeros_like(context), np.zeros((len(tokens), self.embedding_size), weights.dtype)
-        result, back = np.zeros(len(context)), np.arange(1, self.window + 1)
+        result = np.zeros(len(context))
         for first in range(0, len(predicted), _TOKENS_AT_ONCE):
             at = predicted[first : first + _TOKENS_AT_ONCE]
-            word, in_word = output[at], place[at] >= back[:, None]
-            before = np.column_stack(tuple(np.where(in_word, tokens[at - back[:, None]], self.padding)))
-            prefix = embeddings.take(before, axis=0).reshape(len(at), -1)
-            hidden = _product(prefix, prefix_layer)
-            hidden += context.take(word, axis=0)
-            hidden.clip(-1, 1, out=hidden)
-            hidden[:, 0] = 1
-            logs, d_hidden = self._predict(weights, hidden, tokens[at], gradient)
-            result += np.bincount(word, logs, len(result))
+            # In the order of their tokens, the positions of each class are adjacent.
+            order = np.argsort(tokens[at].astype(np.min_scalar_type(self.padding)), kind="stable")
+            word, by_token, rank = output[at], at[order], _inverse(order)
+            hidden = self._hidden(weights, context, output[by_token], before.take(by_token, axis=0))
+            logs, d_hidden = self._predict(weights, hidden, tokens[by_token], gradient)
+            result += np.bincount(word, logs[rank], len(result))
             if learning:
-                d_hidden *= np.abs(hidden, out=hidden) < 1
-                d_prefix_layer += prefix.T @ d_hidden
-                runs = run_offsets(word)
-                _add_to_rows(d_context, word[runs[:-1]], _row_sums(d_hidden, np.arange(len(at)), runs))
-                for distance, own, part in zip(back, in_word, np.split(prefix_layer, self.window)):
-                    d_prefix = _product(d_hidden, part.T)
-                    _add_to_rows(d_tokens, at.compress(own) - distance, d_prefix.compress(own, axis=0))
-                    d_embeddings[self.padding] += (~own).astype(weights.dtype) @ d_prefix
+                d_prefix = self._through_prefix(weights, d_hidden, rank, before.take(at, axis=0), d_prefix_layer)
+                runs, place = run_offsets(word), at - offsets[cell[at]]
+                (_add_to_rows if first else _put_rows)(d_context, word[runs[:-1]], _row_sums(d_hidden, rank, runs))
+                for slot in range(self.window):
+                    own = np.flatnonzero(place > slot)
+                    _add_to_rows(d_tokens, at[own] - (slot + 1), d_prefix.take(own * self.window + slot, axis=0))
+                    d_embeddings[self.padding] += (place <= slot).astype(weights.dtype) @ d_prefix[slot :: self.window]
 
         if learning:
-            d_context_layer[:] = inputs.T @ d_context
-            d_words = np.zeros_like(words)
-            for shift, part in zip(shifts, np.split(context_layer, len(shifts))):
-                d_words[:, shift : shift + width] += _product(d_context, part.T).reshape(len(strips), width, -1)
-            d_tokens += (d_words * share).reshape(strips.size, -1).take(cell, axis=0)
-            for unit, values in enumerate(d_tokens.T):
-                d_embeddings[:, unit] += np.bincount(tokens, values, len(embeddings))
+            for rows, inputs in _side_by_side(words, neighbours, context_layer):
+                d_context_layer += inputs.T @ d_context[rows]
+            d_words = self._through_context(weights, d_context.reshape(len(strips), width, -1), shifts)
+            d_words *= share
+            d_tokens += d_words.reshape(strips.size, -1).take(cell, axis=0)
+            d_embeddings += _sums_by_key(d_tokens, tokens, len(embeddings))
         return result
 
+    def _hidden(self, weights: np.ndarray, context: np.ndarray, word: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Each token's hidden units, from its word's context and the tokens before it. ``_LANES`` zero rows follow."""
+        embeddings, _, prefix_layer, *_ = self._layers(weights)
+        hidden = _aligned((len(word) + _LANES, self.hidden_size), weights.dtype)
+        # NumPy compares two whole arrays faster than it clips one. Both bounds of the constant unit are 1.
+        most_rows = min(len(word), max(_TERMS_AT_ONCE, _SMALL_PRODUCT // prefix_layer.size))
+        low, high = aligned_copy(np.ones((2, most_rows, self.hidden_size), hidden.dtype))
+        low[:, 1:] = -1
+        for rows, prefix in _side_by_side(embeddings, before, prefix_layer):
+            sums = np.matmul(prefix, prefix_layer, out=hidden[rows])
+            sums += context.take(word[rows], axis=0)
+            np.minimum(np.maximum(sums, low[: len(sums)], out=sums), high[: len(sums)], out=sums)
+        hidden[len(word) :] = 0
+        return hidden
+
     def _predict(
         self, weights: np.ndarray, hidden: np.ndarray, tokens: np.ndarray, gradient: np.ndarray | None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The log-probability of each token given its hidden units and, when learning, the gradient of those units."""
+        """The log-probability of each of the sorted tokens and, when learning, the gradient of its unclipped units.
+
+        Both softmaxes are done class by class in the same small piece of memory, which so stays in the cache. A token
+        is a column there, and spare columns fill up the last vector register.
+        """
         learning = gradient is not None
         *_, class_layer, token_layer = self._layers(weights)
         *_, d_class_layer, d_token_layer = self._layers(gradient if learning else weights)
-        # In the order of their tokens, the positions of each class are adjacent.
-        order = np.argsort(tokens.astype(np.min_scalar_type(self.padding)), kind="stable")
-        hidden, targets = hidden.take(order, axis=0), tokens[order]
-        bounds = np.searchsorted(targets, self.class_offsets)
-        probability, d_hidden = np.ones(len(order)), np.zeros_like(hidden) if learning else None
-
-        def softmax(rows: slice, layer: np.ndarray, d_layer: np.ndarray, target: np.ndarray) -> None:
+        bounds, n_classes = np.searchsorted(tokens, self.class_offsets), len(class_layer)
+        sizes, heights = np.diff(bounds), n_classes + np.diff(self.class_offsets)
+        widths = sizes + -sizes % _LANES
+        # Where the odds of each token's class, and of the token itself, will lie among all odds of that class.
+        chosen = np.stack([np.arange(n_classes), n_classes - self.class_offsets[:-1]]) * widths - bounds[:-1]
+        chosen = chosen.repeat(sizes, axis=1) + np.arange(len(tokens))
+        chosen[1] += tokens * widths.repeat(sizes)
+        # Multiplying by this adds up the odds of the classes, and those of the tokens.
+        levels = np.eye(2, dtype=hidden.dtype).repeat([n_classes, heights.max()], axis=1)
+        space = _aligned((((self.hidden_size + heights) * widths).max(),), hidden.dtype)
+        class_errors = np.empty((n_classes, len(tokens)), hidden.dtype) if learning else None
+        d_hidden = _aligned(hidden.shape, hidden.dtype) if learning else None
+
+        picked, totals = [], []
+        classes = zip(pairwise(bounds.tolist()), pairwise(self.class_offsets.tolist()), widths.tolist())
+        for (first, last), (low, high), width in compress(classes, sizes):
+            size, layer, units = last - first, token_layer[low:high], hidden[first : first + width]
+            table = space[: (self.hidden_size + n_classes + high - low) * width].reshape(-1, width)
+            columns, odds = table[: self.hidden_size], table[self.hidden_size :]
+            columns[:] = units.T
+            of_class = _product(class_layer, columns, odds[:n_classes])
+            of_token, few = odds[n_classes:], len(layer) * size <= _FEW_ODDS
+            if few:
+                of_token[:, :size], of_token[:, size:] = layer @ units[:size].T, 0
+            else:
+                _product(layer, columns, of_token)
             # The hidden units are bounded, which keeps the exponents far from overflowing.
-            odds = layer @ hidden[rows].T
-            np.exp(odds, out=odds)
-            total, chosen = odds.sum(axis=0), target * len(target) + np.arange(len(target))
-            probability[rows] *= odds.take(chosen) / total
+            total = levels[:, : len(odds)] @ np.exp(odds, out=odds)
+            if few or 2 * odds.size > _SMALL_PRODUCT:
+                # Here the product would round differently from a plain sum.
+                total[1, :size] = of_token[:, :size].sum(axis=0)
+            picked.append(odds.take(chosen[:, first:last]))
+            totals.append(total[:, :size])
             if learning:
-                odds.put(chosen, odds.take(chosen) - total)
-                odds *= 1 / total
-                d_layer += odds @ hidden[rows]
-                d_hidden[rows] += odds.T @ layer
-
-        softmax(slice(None), class_layer, d_class_layer, np.repeat(np.arange(len(class_layer)), np.diff(bounds)))
-        for (first, last), (low, high) in zip(pairwise(bounds.tolist()), pairwise(self.class_offsets.tolist())):
-            if last > first and high - low > 1:
-                softmax(slice(first, last), token_layer[low:high], d_token_layer[low:high], targets[first:last] - low)
-
-        rank = _inverse(order)
-        return np.log(np.maximum(probability, 1e-300))[rank], d_hidden.take(rank, axis=0) if learning else None
-
-
-def _bands(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A stack of bands of rows, and the rows left over. BLAS multiplies a small band without copying it first."""
-    whole = len(rows) - len(rows) % _BAND_ROWS
-    return rows[:whole].reshape(-1, _BAND_ROWS, rows.shape[1]), rows[whole:]
+                odds.ravel()[chosen[:, first:last]] = picked[-1] - totals[-1]
+                of_class *= np.reciprocal(total[0])
+                of_token *= np.reciprocal(total[1])
+                class_errors[:, first:last], units = of_class[:, :size], units[:size]
+                errors = (of_token[:, :size].copy() if few else of_token[:, :size]).T
+                d_token_layer[low:high] += _outer_sum(errors, units)
+                d_units = _product(of_class.T, class_layer, d_hidden[first : first + width])[:size]
+                spare = columns.reshape(width, -1)[:size]
+                d_units += _product(errors, layer, spare)
+                clipped = np.floor(np.abs(units, out=spare), out=spare)
+                d_units *= np.subtract(1, clipped, out=spare)
 
+        if learning:
+            d_class_layer += _outer_sum(class_errors.T, hidden[: len(tokens)])
+        probability = np.multiply(*np.concatenate(picked, axis=1) / np.concatenate(totals, axis=1), dtype=float)
+        return np.log(np.maximum(probability, 1e-300)), d_hidden
 
-def _product(rows: np.ndarray, layer: np.ndarray) -> np.ndarray:
-    """``rows @ layer``, band by band."""
-    result, layer = np.empty((len(rows), layer.shape[1]), rows.dtype), np.ascontiguousarray(layer)
-    for part, into in zip(_bands(rows), _bands(result)):
-        np.matmul(part, layer, out=into)
-    return result
+    def _through_prefix(
+        self, weights: np.ndarray, d_hidden: np.ndarray, rank: np.ndarray, before: np.ndarray, d_layer: np.ndarray
+    ) -> np.ndarray:
+        """The gradient of each embedding of ``before``, from ``d_hidden[rank]``. ``d_layer`` gains the layer's own."""
+        embeddings, _, prefix_layer, *_ = self._layers(weights)
+        backwards, change = aligned_copy(prefix_layer.T), np.zeros_like(prefix_layer)
+        d_prefix = _aligned((len(before), len(prefix_layer)), weights.dtype)
+        for rows, prefix in _side_by_side(embeddings, before, prefix_layer):
+            d_sums = d_hidden.take(rank[rows], axis=0)
+            change += prefix.T @ d_sums
+            np.matmul(d_sums, backwards, out=d_prefix[rows])
+        d_layer += change
+        return d_prefix.reshape(before.size, -1)
+
+    def _through_context(self, weights: np.ndarray, d_context: np.ndarray, shifts: list[int]) -> np.ndarray:
+        """The gradient of the embedding of each word of the strips, from that of each predicted word's context."""
+        n_strips, width, _ = d_context.shape
+        backwards = aligned_copy(self._layers(weights)[1].reshape(len(shifts), self.embedding_size, -1).mT)
+        d_words = np.zeros((n_strips, width + 2 * self.window, self.embedding_size), weights.dtype)
+        step = max(_CACHED_ROWS // width, 1)
+        for first in range(0, n_strips, step):
+            d_inputs = d_context[first : first + step].reshape(-1, self.hidden_size) @ backwards
+            for shift, part in zip(shifts, d_inputs.reshape(len(shifts), -1, width, self.embedding_size)):
+                d_words[first : first + step, shift : shift + width] += part
+        return d_words
+
+
+def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An empty array that begins with a cache line, so that vector instructions never straddle two."""
+    memory = np.empty(prod(shape) + _LANES, dtype)
+    first = -memory.ctypes.data // memory.itemsize % _LANES
+    return memory[first : first - _LANES].reshape(shape)
+
+
+def aligned_copy(values: np.ndarray) -> np.ndarray:
+    """A copy that begins with a cache line. The network is fastest with such weights."""
+    copy = _aligned(values.shape, values.dtype)
+    copy[:] = values
+    return copy
+
+
+def _product(left: np.ndarray, right: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """``left @ right``, cut into as few bands of rows as make each a small product."""
+    step = _SMALL_PRODUCT // right.size
+    if len(left) <= step or step < _LANES or len(right) > _TERMS_AT_ONCE:
+        return np.matmul(left, right, out)
+    out = np.empty((len(left), right.shape[1]), left.dtype) if out is None else out
+    bands = -(-len(left) // step)
+    for band in range(bands):
+        rows = slice(len(left) * band // bands, len(left) * (band + 1) // bands)
+        np.matmul(left[rows], right, out[rows])
+    return out
+
+
+def _parts(n_rows: int, cells: int) -> list[slice]:
+    """Cut rows that meet a matrix of ``cells`` cells into short parts, of which the last two are about equal."""
+    if n_rows * cells <= _SMALL_PRODUCT or n_rows <= _TERMS_AT_ONCE:
+        return [slice(n_rows)]
+    cuts = range(0, n_rows - _TERMS_AT_ONCE, _TERMS_AT_ONCE)
+    half = (n_rows - cuts[-1]) // 2
+    return [slice(*ends) for ends in pairwise([*cuts, cuts[-1] + half + -half % _LANES, n_rows])]
+
+
+def _side_by_side(vectors: np.ndarray, index: np.ndarray, layer: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The input of ``layer``, part by part: for each row of ``index``, its vectors concatenated."""
+    for rows in _parts(len(index), layer.size):
+        yield rows, vectors.take(index[rows], axis=0).reshape(-1, len(layer))
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left.T @ right``, part by part."""
+    if left.size * right.shape[1] <= _SMALL_PRODUCT:
+        return left.T @ right
+    parts = _parts(len(left), left.shape[1] * right.shape[1])
+    return reduce(np.add, [_product(left[rows].T, right[rows]) for rows in parts])
 
 
 def _inverse(order: np.ndarray) -> np.ndarray:
@@ -192,15 +311,37 @@ def _inverse(order: np.ndarray) -> np.ndarray:
     return rank
 
 
-def _add_to_rows(target: np.ndarray, distinct: np.ndarray, rows: np.ndarray) -> None:
-    """``target[distinct] += rows``, moving each row as one item. ``rows`` is used up."""
-    rows += target.take(distinct, axis=0)
+def _put_rows(target: np.ndarray, distinct: np.ndarray, rows: np.ndarray) -> None:
+    """``target[distinct] = rows``, moving each row as one item."""
     whole_row = np.dtype((np.void, target.itemsize * target.shape[1]))
     target.view(whole_row).put(distinct, rows.view(whole_row))
 
 
+def _add_to_rows(target: np.ndarray, distinct: np.ndarray, rows: np.ndarray) -> None:
+    """``target[distinct] += rows``. ``rows`` is used up."""
+    rows += target.take(distinct, axis=0)
+    _put_rows(target, distinct, rows)
+
+
+def _sums_by_key(rows: np.ndarray, keys: np.ndarray, n_keys: int) -> np.ndarray:
+    """The sum of the rows of each key, in double precision. As a complex number, two columns are added at once."""
+    sums, item = np.zeros((n_keys, rows.shape[1])), float if rows.shape[1] % 2 else complex
+    cells = np.arange(sums.view(item).size).reshape(n_keys, -1)
+    for first in range(0, len(rows), _CACHED_ROWS):
+        band = slice(first, first + _CACHED_ROWS)
+        values = rows[band].astype(float).view(item)
+        np.add.at(sums.view(item).ravel(), cells.take(keys[band], axis=0).ravel(), values.ravel())
+    return sums
+
+
 def _row_sums(rows: np.ndarray, index: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each consecutive group of ``rows[index]``. None is empty, and most are too short for ``reduceat``."""
+    sums, order = _sorted_row_sums(rows, index, offsets)
+    return sums.take(_inverse(order), axis=0)
+
+
+def _sorted_row_sums(rows: np.ndarray, index: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same sums with those of long groups first, and which group each belongs to."""
     sizes, short = np.diff(offsets), 5
     # With the longest groups first, those that reach a place are adjacent.
     order = np.argsort(np.maximum(short + 1 - sizes, 0).astype(np.uint8), kind="stable")
@@ -212,4 +353,4 @@ def _row_sums(rows: np.ndarray, index: np.ndarray, offsets: np.ndarray) -> np.nd
     longer = np.count_nonzero(sizes > short)
     group, place = enumerate_groups(sizes[:longer] - short)
     sums[:longer] += np.add.reduceat(rows.take(index[first[group] + short + place], axis=0), np.flatnonzero(place == 0))
-    return sums.take(_inverse(order), axis=0)
+    return sums, order
